@@ -1,0 +1,353 @@
+"""Nest the tags of one page as a browser with scripting on would.
+
+Cleaning removes whole subtrees, so it matters where an element ends even when the page does not
+say. Misnested formatting tags are not reopened, which changes no text.
+"""
+
+from newsmill.functions import _html_syntax as syntax
+
+_START, _BEFORE_HTML, _BEFORE_HEAD, _HEAD, _AFTER_HEAD, _BODY, _AFTER_BODY, _AFTER_HTML = range(8)
+
+# Start tags that end an open element: what they end, and where the search for it stops.
+_ENDS_OPEN = {
+    "button": ({"button"}, syntax.SCOPE),
+    "dd": ({"dd", "dt"}, syntax.ITEM_SCOPE),
+    "dt": ({"dd", "dt"}, syntax.ITEM_SCOPE),
+    "li": ({"li"}, syntax.ITEM_SCOPE),
+    "table": ({"table"}, {"caption", "td", "template", "th"}),
+}
+# Start tags that end the innermost element while it is one of these.
+_ENDS_CURRENT = {
+    **dict.fromkeys(syntax.HEADINGS, syntax.HEADINGS),
+    **dict.fromkeys(("rb", "rtc"), {"rb", "rp", "rt", "rtc"}),
+    **dict.fromkeys(("rp", "rt"), {"rb", "rp", "rt"}),
+    **dict.fromkeys(("hr", "optgroup"), {"optgroup", "option"}),
+    "option": {"option"},
+}
+# Where an end tag stops looking for its element. All others stop at any special element.
+_END_SCOPES = {
+    **dict.fromkeys(syntax.BLOCKS | syntax.BUTTON_SCOPE, syntax.SCOPE),
+    **dict.fromkeys(("table", *syntax.TABLE_PARTS), syntax.TABLE_SCOPE),
+    "li": syntax.LIST_SCOPE,
+    "p": syntax.BUTTON_SCOPE,
+    "template": (),
+}
+
+
+class Element:
+    """An element. ``source`` is the text of its attributes, which are read only if needed."""
+
+    __slots__ = ("children", "name", "source")
+
+    def __init__(self, name: str, source: str = ""):
+        self.name = name
+        self.source = source
+        self.children: list[Element | str] = []
+
+
+class RawText(str):
+    """The content of a script or its like: text that is written out without escaping."""
+
+
+class Declaration(str):
+    """A comment or a doctype, with its delimiters."""
+
+
+def parse(html: str) -> list[Element | str]:
+    """The top-level nodes of a page. Any string parses, whatever its length or depth."""
+    html = html.replace("\r\n", "\n").replace("\r", "\n") if "\r" in html else html
+    tree = _Tree()
+    position, size, next_token = 0, len(html), syntax.TOKEN.match
+    while position < size:
+        token = next_token(html, position)
+        position = token.end()
+        text, slash, name, source, closer, other = token.groups()
+        if text:
+            tree.add_text(syntax.decode_entities(text) if "&" in text else text)
+        if closer:
+            name = name if name.islower() else syntax.fold_name(name)
+            if slash:
+                tree.end_tag(name)
+                continue
+            tree.start_tag(name, source, closer == "/>")
+            if name in syntax.RAW_TEXT and tree.names[-1] == name:
+                content = syntax.RAW_TEXT[name].match(html, position)
+                tree.fill_raw_element(content[0])
+                position = next_token(html, content.end()).end()
+        elif other and other.startswith("<![CDATA[") and tree.names[-1][0] == ":":
+            start = token.start(6) + len("<![CDATA[")
+            end = html.find("]]>", start) % (size + 1)
+            tree.add_text(html[start:end])
+            position = end + len("]]>")
+        elif other and other != "</>":
+            tree.add_declaration(Declaration(syntax.canonical_declaration(other)))
+    return tree.finish()
+
+
+class _Tree:
+    """A document under construction, with the stack of its open elements and of their names."""
+
+    def __init__(self):
+        self.html, self.head, self.body = Element("html"), Element("head"), Element("body")
+        self.open = [Element("#document")]
+        self.names = ["#document"]
+        self.phase = _START
+        self.phase_outside_template = None
+        self.standards_mode = False
+        self.form = None
+        self.paragraph_may_be_open = False
+        self.fresh_listing = None
+        self.table_parents: dict[Element, Element] = {}
+
+    def add_text(self, text: str) -> None:
+        if self.phase != _BODY:
+            visible = text.lstrip(syntax.SPACE)
+            if self.phase >= _HEAD:
+                self.open[-1].children.append(text.removesuffix(visible))
+            if not visible:
+                return
+            self._enter(_BODY)
+            text = visible
+        current = self.open[-1]
+        if current is self.fresh_listing and not current.children:
+            text = text.removeprefix("\n")
+        if "\0" in text:
+            text = text.replace("\0", "")
+        if self.names[-1] in syntax.TABLE_FRAME and text.strip(syntax.SPACE):
+            self._put_before_table(text)
+        else:
+            current.children.append(text)
+
+    def fill_raw_element(self, text: str) -> None:
+        name = self.names.pop()
+        text = text.replace("\0", "\ufffd")
+        node = syntax.decode_entities(text) if name in ("textarea", "title") else RawText(text)
+        self.open.pop().children.append(node.removeprefix("\n") if name == "textarea" else node)
+
+    def add_declaration(self, declaration: Declaration) -> None:
+        if declaration.startswith("<!--"):
+            depth = {_AFTER_HTML: 0, _AFTER_BODY: 1}.get(self.phase, -1)
+            self.open[depth].children.append(declaration)
+        elif self.phase == _START:
+            self.open[0].children.append(declaration)
+            self.standards_mode = bool(syntax.STANDARDS_DOCTYPE.match(declaration))
+            self.phase = _BEFORE_HTML
+
+    def start_tag(self, name: str, source: str, self_closing: bool) -> None:
+        foreign = self.names[-1][0] == ":" and self._stays_foreign(name)
+        if not foreign:
+            if self.phase != _BODY and self._start_outside_body(name, source):
+                return
+            if "select" in self.names[-3:] and not self._passes_select(name):
+                return
+            if name in syntax.TABLE_PARTS:
+                self._start_table_part(name, source)
+                return
+            if name in {"body", "form", "frame", "frameset", "head", "html"}:
+                if self._absorbs_repeat(name, source):
+                    return
+            self._end_implied_by(name)
+        if foreign or name in {"math", "svg"}:
+            self._insert(Element(name, source), None if self_closing else f":{name}")
+        else:
+            self._insert_html(Element("img" if name == "image" else name, source))
+
+    def end_tag(self, name: str) -> None:
+        names = self.names
+        if names[-1] == name and name not in {"body", "form", "head", "html", "template"}:
+            self.phase = _BODY
+            del names[-1], self.open[-1]
+        elif names[-1][0] == ":" and (depth := self._find({f":{name}"}, syntax.BLOCKS)):
+            self._close(depth)
+        elif self.phase >= _BODY or name in {"body", "br", "html"}:
+            self._enter(_BODY)
+            self._end_in_body(name)
+        elif name == "head":
+            self._enter(_AFTER_HEAD)
+
+    def finish(self) -> list[Element | str]:
+        self.phase = self.phase_outside_template or self.phase
+        self._enter(_BODY)
+        return self.open[0].children
+
+    def _enter(self, phase: int) -> None:
+        """Move to a part of the document, supplying the frame elements that it lacks."""
+        if self.phase < _BEFORE_HEAD <= phase:
+            self._push(self.html, self.open[0])
+        if self.phase < _HEAD <= phase:
+            self._push(self.head, self.html)
+        if self.phase < _BODY and phase >= _AFTER_HEAD:
+            self._close(2)
+        if self.phase < _BODY <= phase:
+            self._push(self.body, self.html)
+        self.phase = phase
+
+    def _start_outside_body(self, name: str, source: str) -> bool:
+        """Place a tag that belongs to the frame or the head; any other begins the body."""
+        if name == "html":
+            self._enter(max(self.phase, _BEFORE_HEAD))
+            return False
+        if name == "head" and self.phase < _BODY:
+            self.head.source = source if self.phase < _HEAD else self.head.source
+            self._enter(max(self.phase, _HEAD))
+        elif name == "frameset" and self.phase < _BODY:
+            self.body = Element(name, source)
+            self._enter(_BODY)
+        elif name in syntax.HEAD_CONTENT and self.phase <= _AFTER_HEAD - (name == "noscript"):
+            self._enter(max(self.phase, _HEAD))
+            self._push(Element(name, source), self.head)
+            if name == "template":
+                self.phase_outside_template, self.phase = self.phase, _BODY
+        else:
+            self._enter(_BODY)
+            return False
+        return True
+
+    def _stays_foreign(self, name: str) -> bool:
+        """Whether a tag inside svg or math belongs there. Plain HTML tags end the drawing."""
+        while self.names[-1][0] == ":" and self.names[-1] not in syntax.HTML_ISLANDS:
+            if name not in syntax.LEAVES_FOREIGN:
+                return True
+            self._close(-1)
+        return False
+
+    def _passes_select(self, name: str) -> bool:
+        """A select holds only options. Other controls and table tags end it, the rest are lost."""
+        table_tag = name == "table" or name in syntax.TABLE_PARTS
+        if name in {"input", "keygen", "select", "textarea"} or table_tag and "table" in self.names:
+            self._close(self._find({"select"}))
+            return name != "select"
+        return name in syntax.SELECT_CONTENT
+
+    def _absorbs_repeat(self, name: str, source: str) -> bool:
+        """Whether this tag opens nothing here. A second html or body only adds attributes."""
+        if name in {"body", "html"}:
+            (self.body if name == "body" else self.html).source += f" {source}"
+        if name == "form":
+            return self.form is not None
+        return not (name.startswith("frame") and self.names[-1] == "frameset")
+
+    def _start_table_part(self, name: str, source: str) -> None:
+        table = self._find(syntax.TABLE_SCOPE)
+        if not table:
+            return
+        depth = table + 1
+        for choices in syntax.TABLE_PARTS[name]:
+            if depth < len(self.names) and self.names[depth] in choices:
+                depth += 1
+            elif self.names[table] == "table":
+                self._close(depth)
+                self._push(Element(choices[0]), self.open[-1])
+                depth += 1
+        self._close(depth)
+        self._push(Element(name, source), self.open[-1])
+
+    def _end_implied_by(self, name: str) -> None:
+        if name in _ENDS_OPEN:
+            self._close(self._find(*_ENDS_OPEN[name]))
+        elif name in {"a", "nobr"} and name in self.names:
+            self._end_formatting(name)
+        if self.paragraph_may_be_open and (
+            name in syntax.BLOCKS or name == "table" and self.standards_mode
+        ):
+            self.paragraph_may_be_open = "p" in self.names
+            if self.paragraph_may_be_open:
+                self._close(self._find({"p"}, syntax.BUTTON_SCOPE))
+        while name in _ENDS_CURRENT and self.names[-1] in _ENDS_CURRENT[name]:
+            self._close(-1)
+
+    def _insert_html(self, element: Element) -> None:
+        name = element.name
+        if name == "p":
+            self.paragraph_may_be_open = True
+        elif name in {"listing", "pre"}:
+            self.fresh_listing = element
+        elif name == "table":
+            self.table_parents[element] = self.open[-1]
+        elif name == "form":
+            self.form = element
+        if self.names[-1] in syntax.TABLE_FRAME and _may_stand_between_cells(element):
+            self._push(element, self.open[-1])
+            if name == "form":
+                self._close(-1)
+        else:
+            self._insert(element, None if name in syntax.VOID else name)
+
+    def _end_in_body(self, name: str) -> None:
+        if name in {"body", "html"}:
+            if self._find({"body"}, syntax.SCOPE):
+                self.phase = _AFTER_BODY if name == "body" else _AFTER_HTML
+        elif name == "form":
+            self._end_form()
+        elif name in syntax.FORMATTING:
+            self._end_formatting(name)
+        elif depth := self._find(
+            syntax.HEADINGS if name in syntax.HEADINGS else {name},
+            _END_SCOPES.get(name, syntax.SPECIAL),
+        ):
+            self._close(depth)
+            if self.phase_outside_template and "template" not in self.names:
+                self.phase, self.phase_outside_template = self.phase_outside_template, None
+        elif name in {"br", "p"}:
+            self.start_tag(name, "", False)
+            if self.names[-1] == name:
+                self._close(-1)
+
+    def _end_form(self) -> None:
+        depth, form, self.form = self._find({"form"}, syntax.SCOPE), self.form, None
+        if self.open[depth] is form:
+            while self.names[-1] in syntax.SELF_ENDING:
+                self._close(-1)
+            del self.open[depth], self.names[depth]
+
+    def _end_formatting(self, name: str) -> None:
+        """End a formatting element. Blocks opened inside it stay open, and it ends with them."""
+        depth = self._find({name}, syntax.SCOPE)
+        if depth and syntax.SPECIAL.isdisjoint(self.names[depth:]):
+            self._close(depth)
+        elif depth:
+            del self.open[depth], self.names[depth]
+
+    def _insert(self, element: Element, open_as: str | None) -> None:
+        if self.names[-1] in syntax.TABLE_FRAME:
+            self._put_before_table(element)
+        else:
+            self.open[-1].children.append(element)
+        if open_as:
+            self.open.append(element)
+            self.names.append(open_as)
+
+    def _put_before_table(self, node: Element | str) -> None:
+        parent = self.table_parents.get(self.open[self._find(syntax.TABLE_SCOPE)])
+        if parent:
+            parent.children.insert(-1, node)
+        else:
+            self.open[-1].children.append(node)
+
+    def _push(self, element: Element, parent: Element) -> None:
+        parent.children.append(element)
+        if element.name not in syntax.VOID:
+            self.open.append(element)
+            self.names.append(element.name)
+
+    def _find(self, wanted, barriers=()) -> int:
+        """The depth of the innermost open element with a wanted name, or 0 if out of reach."""
+        depth = len(self.names)
+        for name in reversed(self.names):
+            depth -= 1
+            if name in wanted:
+                return depth
+            if name in barriers:
+                break
+        return 0
+
+    def _close(self, depth: int) -> None:
+        """End the element at ``depth`` and all inside it. Depth 0 ends nothing."""
+        if depth:
+            del self.open[depth:], self.names[depth:]
+
+
+def _may_stand_between_cells(element: Element) -> bool:
+    if element.name == "input":
+        return syntax.read_attributes(element.source).get("type", "").lower() == "hidden"
+    return element.name in {"form", "script", "style", "template"}

@@ -1,0 +1,95 @@
+"""What is read off a parsed page: its markup, its text and its elements, under cleaning rules."""
+
+import re
+from collections import Counter
+from functools import lru_cache
+
+from newsmill.functions._html_syntax import VOID, escape, read_attributes
+from newsmill.functions._html_tree import Declaration, Element
+from newsmill.functions.text import WHITE_SPACE
+from newsmill.rules import CleanRules
+
+_CLASS_TOKEN = re.compile(f"[^{WHITE_SPACE}]+")
+_TEXTLESS = frozenset({"noscript", "script", "style"})
+# Pages of one site repeat their start tags, so what was worked out for a tag is remembered.
+_REMEMBERED_TAGS = 8192
+
+Nodes = list[Element | str]
+
+
+class PrunedView:
+    """Reads pages as they are once the rules have removed their elements and attributes."""
+
+    def __init__(self, rules: CleanRules):
+        self._tags = {tag.lower() for tag in rules.tags}
+        self._exempt = {tag.lower() for tag in rules.class_exempt_tags}
+        self._removes_token = re.compile(rules.class_pattern()).search
+        self._attributes = {name.lower() for name in rules.attributes}
+        self._prefixes = tuple(prefix.lower() for prefix in rules.attribute_prefixes)
+        self._tags_of = lru_cache(_REMEMBERED_TAGS)(self._write_tags)
+
+    def markup(self, nodes: Nodes) -> str:
+        """The page written out as a well-formed document."""
+        parts, tags_of = [], self._tags_of
+        unfinished = [(iter(nodes), "")]
+        while unfinished:
+            for node in unfinished[-1][0]:
+                kind = type(node)
+                if kind is not Element:
+                    parts.append(escape(node) if kind is str else node)
+                elif tags := tags_of(node.name, node.source):
+                    parts.append(tags[0])
+                    unfinished.append((iter(node.children), tags[1]))
+                    break
+            else:
+                parts.append(unfinished.pop()[1])
+        return "".join(parts)
+
+    def text(self, nodes: Nodes, separator: str = "") -> str:
+        """The page's text nodes in document order, without those of scripts and styles."""
+        parts, tags_of = [], self._tags_of
+        waiting = nodes[::-1]
+        while waiting:
+            node = waiting.pop()
+            kind = type(node)
+            if kind is Element:
+                if node.name not in _TEXTLESS and tags_of(node.name, node.source):
+                    waiting += node.children[::-1]
+            elif node and kind is not Declaration:
+                parts.append(node)
+        return separator.join(parts)
+
+    def _write_tags(self, name: str, source: str) -> tuple[str, str] | None:
+        """An element's start and end tag, or None if the rules remove it."""
+        if name in self._tags:
+            return None
+        attributes = read_attributes(source)
+        if name not in self._exempt and any(map(self._removes_token, _class_tokens(attributes))):
+            return None
+        kept = "".join(
+            f' {key}="{escape(value)}"'
+            for key, value in attributes.items()
+            if key not in self._attributes and not key.startswith(self._prefixes)
+        )
+        return (f"<{name}{kept}/>", "") if name in VOID else (f"<{name}{kept}>", f"</{name}>")
+
+
+def count_elements(nodes: Nodes) -> list[tuple]:
+    """``(name, attribute names, class tokens, count)`` for each kind of element on the page."""
+    shapes, waiting = [], list(nodes)
+    while waiting:
+        node = waiting.pop()
+        if type(node) is Element:
+            shapes.append(_shape(node.name, node.source))
+            waiting += node.children
+    return [(*shape, count) for shape, count in Counter(shapes).items()]
+
+
+@lru_cache(_REMEMBERED_TAGS)
+def _shape(name: str, source: str) -> tuple:
+    attributes = read_attributes(source)
+    return name, tuple(attributes), tuple(dict.fromkeys(_class_tokens(attributes)))
+
+
+def _class_tokens(attributes: dict[str, str]) -> list[str]:
+    return _CLASS_TOKEN.findall(attributes["class"].lower()) if "class" in attributes else []

@@ -1,0 +1,128 @@
+"""A cheap page classifier: logistic regression on the words of the model text."""
+
+import json
+from dataclasses import asdict, dataclass
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from newsmill import storage
+from newsmill.functions.prompts import FALLBACK_LABEL, LABELS
+from newsmill.scorers import Model, Scorer, prompt_text
+from newsmill.tasks import apply_to_column
+
+# What separates words. Training splits in the JVM and scoring in Arrow, by this one pattern.
+_WORD_GAP = r"[^\p{L}\p{N}]+"
+
+_VOCABULARY_SIZE = 50_000
+_MIN_PAGES_PER_WORD = 3
+_PREDICTION = pa.struct({"predicted": pa.string(), "confidence": pa.float64()})
+
+
+@dataclass(frozen=True)
+class WordModel:
+    """A trained classifier: for each label an intercept, and a weight per word."""
+
+    labels: list[str]
+    intercepts: list[float]
+    words: list[str]
+    weights: list[list[float]]
+
+    def predict(self, texts: pa.Array) -> pa.Array:
+        """Each text's most likely label as ``predicted``, and its probability as ``confidence``."""
+        words = pc.split_pattern_regex(pc.utf8_lower(texts), _WORD_GAP)
+        known = pa.table(
+            {
+                "page": pc.list_parent_indices(words),
+                "word": pc.index_in(words.flatten(), self._vocabulary),
+            }
+        )
+        present = known.drop_null().group_by(["page", "word"], use_threads=False).aggregate([])
+        scores = np.tile(self.intercepts, (len(texts), 1))
+        np.add.at(scores, present["page"].to_numpy(), self._matrix[present["word"].to_numpy()])
+        confidence = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        predicted = pa.array(self.labels).take(scores.argmax(axis=1))
+        return pa.StructArray.from_arrays([predicted, confidence.round(6)], type=_PREDICTION)
+
+    def prediction(self, text: Column | str) -> Column:
+        """:meth:`predict` as a struct column."""
+        return apply_to_column(text, lambda texts: self.predict(texts), _PREDICTION)
+
+    def save(self, folder: str) -> "TrainedScorer":
+        """Write the model into a folder, given as a URI, and return a scorer that uses it."""
+        draft = storage.unique_name(folder, "_draft")
+        storage.create_folder(folder)
+        with storage.create_file(draft) as file:
+            file.write(json.dumps(asdict(self)).encode())
+        storage.publish(draft, f"{folder}/model.json")
+        return TrainedScorer(folder)
+
+    @cached_property
+    def _vocabulary(self) -> pa.Array:
+        return pa.array(self.words, pa.string())
+
+    @cached_property
+    def _matrix(self) -> np.ndarray:
+        return np.reshape(self.weights, (len(self.words), len(self.labels)))
+
+
+@dataclass(frozen=True, eq=False)
+class TrainedScorer(Scorer):
+    """Answers with the :class:`WordModel` saved in ``folder``, a URI that executors can read."""
+
+    folder: str
+
+    def load(self) -> Model:
+        with storage.open_file(f"{self.folder}/model.json") as file:
+            model = WordModel(**json.loads(file.read()))
+
+        def answer(prompts: list[str]) -> list[str]:
+            texts = pa.array([prompt_text(prompt) for prompt in prompts])
+            return model.predict(texts).field("predicted").to_pylist()
+
+        return answer
+
+
+def fit_word_model(examples: DataFrame, balanced: bool = False) -> WordModel:
+    """Train on ``text, label`` rows. Only the vocabulary, which is capped, is collected.
+
+    Args:
+        examples: The training rows. They are read several times, so pass a stored table.
+        balanced: Weigh all labels alike, which favours recall on rare labels over accuracy.
+    """
+    counts = dict(examples.where(F.col("label").isin(*LABELS)).groupBy("label").count().collect())
+    labels = sorted(counts)
+    words = F.array_distinct(F.array_remove(F.split(F.lower("text"), _WORD_GAP), ""))
+    pages = examples.where(F.col("label").isin(labels)).select("label", words.alias("words"))
+    vocabulary = _common_words(pages) if len(labels) > 1 else []
+    if not vocabulary:
+        return _constant_model(counts)
+
+    weights = [sum(counts.values()) / counts[label] if balanced else 1.0 for label in labels]
+    target = F.array_position(F.lit(labels), F.col("label")).cast("int") - 1
+    training = pages.withColumns({"label": target, "weight": F.get(F.lit(weights), target)})
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    regression = LogisticRegression(
+        family="multinomial", weightCol="weight", regParam=0.005, standardization=False, maxIter=20
+    )
+    fitted = regression.fit(vectorizer.transform(training))
+    by_word = fitted.coefficientMatrix.toArray().T
+    return WordModel(labels, fitted.interceptVector.toArray().tolist(), vocabulary, by_word.tolist())
+
+
+def _common_words(pages: DataFrame) -> list[str]:
+    counts = pages.select(F.explode("words").alias("word")).groupBy("word").count()
+    common = counts.where(F.col("count") >= _MIN_PAGES_PER_WORD).orderBy(F.desc("count"), "word")
+    return [row.word for row in common.take(_VOCABULARY_SIZE)]
+
+
+def _constant_model(counts: dict[str, int]) -> WordModel:
+    """With no words to learn from, predict the commonest label, or else the fallback."""
+    labels = sorted(LABELS, key=lambda label: label != FALLBACK_LABEL)
+    return WordModel(labels, np.log1p([counts.get(label, 0) for label in labels]).tolist(), [], [])
