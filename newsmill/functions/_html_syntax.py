@@ -27,73 +27,80 @@ BLOCKS = HEADINGS | _names(
 )
 FORMATTING = _names("a b big code em font i nobr s small strike strong tt u")
 SELF_ENDING = _names("dd dt li optgroup option p rb rp rt rtc")
-SELECT_CONTENT = _names("hr optgroup option script template")
+DROPS_FIRST_LINE_END = _names("listing pre textarea")
 TABLE_FRAME = _names("colgroup table tbody tfoot thead tr")
+TABLE_CELLS = _names("caption td th")
+FITS_BETWEEN_CELLS = _names("input script style template")
 HTML_ISLANDS = _names(":desc :foreignobject :mi :mn :mo :ms :mtext :title")
 LEAVES_FOREIGN = HEADINGS | _names(
     "b big blockquote body br center code dd div dl dt em embed head hr i img li listing menu "
     "meta nobr ol p pre ruby s small span strike strong sub sup table tt u ul var"
 )
 
-# Elements past which the search for an open element does not look.
-TABLE_SCOPE = _names("table template")
-SCOPE = TABLE_SCOPE | HTML_ISLANDS | _names("applet caption marquee object select td th")
-BUTTON_SCOPE = SCOPE | {"button"}
-LIST_SCOPE = SCOPE | {"ol", "ul"}
-SPECIAL = (BLOCKS - {"dialog"}) | BUTTON_SCOPE | TABLE_FRAME
-ITEM_SCOPE = SPECIAL - {"address", "div", "p"}
+# The parents that each table part can have. The first is implied where it is missing.
+TABLE_PARENTS = {
+    **dict.fromkeys(("caption", "colgroup", "tbody", "tfoot", "thead"), ("table",)),
+    **dict.fromkeys(("td", "th"), ("tr",)),
+    "col": ("colgroup",),
+    "tr": ("tbody", "tfoot", "thead"),
+}
+
+# Start tags, and the elements that each ends instead of nesting in them.
+RIVALS = {
+    **dict.fromkeys(HEADINGS, HEADINGS),
+    **dict.fromkeys(("dd", "dt"), _names("dd dt")),
+    **dict.fromkeys(("optgroup", "option"), _names("option")),
+    **dict.fromkeys(("rb", "rtc"), _names("rb rp rt rtc")),
+    **dict.fromkeys(("rp", "rt"), _names("rb rp rt")),
+    "li": _names("li"),
+}
 
-# The ancestors that each table part needs below <table>. The first of each choice is implied.
-_SECTIONS = ("tbody", "tfoot", "thead")
-TABLE_PARTS = {
-    **dict.fromkeys(("caption", "colgroup", *_SECTIONS), ()),
-    "col": (("colgroup",),),
-    "tr": (_SECTIONS,),
-    "td": (_SECTIONS, ("tr",)),
-    "th": (_SECTIONS, ("tr",)),
+# Elements, and the inner ones that shield each from its end tag. SPECIAL shields all others.
+_SCOPE = TABLE_CELLS | HTML_ISLANDS | _names("applet marquee object select table template")
+SPECIAL = (BLOCKS - {"dialog"}) | _SCOPE | TABLE_FRAME | {"button"}
+SHIELDS = {
+    **dict.fromkeys(BLOCKS | FORMATTING | _SCOPE | {"body", "button"}, _SCOPE),
+    **dict.fromkeys(TABLE_FRAME | TABLE_CELLS, _names("table template")),
+    "li": _SCOPE | {"ol", "ul"},
+    "p": _SCOPE | {"button"},
+    "template": frozenset(),
 }
+ITEM_SCOPE = SPECIAL - {"address", "div", "p"}
 
 _FLAGS = re.VERBOSE | re.DOTALL | re.ASCII
+_TAG_NAME = r"[A-Za-z][^\t\n\f />]*+"
+_ATTRIBUTES = r"""
+    (?: [\t\n\f ]*+ [^\t\n\f />][^\t\n\f />=]*+
+        (?: [\t\n\f ]*+ = [\t\n\f ]*+ (?: "[^"]*+"? | '[^']*+'? | [^\t\n\f >]*+ ) | )
+      | [\t\n\f ]++ | /(?!>) )*+"""
 
-# A run of text and the tag, comment or declaration that ends it.
+# A run of text, and the tag, comment or declaration that ends it.
 TOKEN = re.compile(
-    r"""
-    ( [^<]*+ (?: <(?![A-Za-z!?]|/.) [^<]*+ )*+ )                    # text
-    (?: <(/?) ([A-Za-z][^\t\n\f />]*+)                              # slash, name
-        ( (?: [\t\n\f ]++ | /(?!>) | [^\t\n\f />][^\t\n\f />=]*+    # attributes
-              (?: [\t\n\f ]*+ = [\t\n\f ]*+ (?: "[^"]*+"? | '[^']*+'? | [^\t\n\f >]*+ ) )?+ )*+ )
-        (/?>|)                                                      # closer, empty if cut off
-      | ( <!--(?: -?> | .*?--!?> | .* ) | <[^>]*+>? | )             # any other markup
-    )
-    """,
+    rf"""( [^<]*+ (?: <(?![A-Za-z!?]|/.) [^<]*+ )*+ )
+         ( </?{_TAG_NAME} (?: > | {_ATTRIBUTES} /?>? )
+         | <!-- (?: -?> | .*?--!?> | .* ) | <[^>]*+>? | )""",
     _FLAGS,
 )
+CDATA = re.compile(r"<!\[CDATA\[ (.*?) (?:\]\]>|\Z)", _FLAGS)
+LINE_END = re.compile(r"\n|&#0*10;|&#[xX]0*[aA];|&NewLine;|")
 
 # The content of elements that hold text only. In a script, "<!-- <script>" hides one end tag.
 RAW_TEXT = {
     **{
-        name: re.compile(rf"(?: [^<]++ | <(?!/{name}[\t\n\f />]) )*+", _FLAGS | re.IGNORECASE)
+        name: re.compile(rf"(?: [^<]++ | <(?!/(?i:{name})[\t\n\f />]) )*+", _FLAGS)
         for name in _names("iframe noembed noframes noscript style textarea title xmp")
     },
     "plaintext": re.compile(".*", _FLAGS),
     "script": re.compile(
-        r"""
-        (?: [^<]++
-          | <!(?=--) (?: (?!-->|</?script[\t\n\f />]).
-                       | <script (?:(?!-->|</script[\t\n\f />]).)*+ (?:</script)? )*+
-          | <(?!/script[\t\n\f />])
-        )*+
-        """,
-        _FLAGS | re.IGNORECASE,
+        r"""(?: [^<]++
+              | <!(?=--) (?i: (?!-->|</?script[\t\n\f />]).
+                            | <script (?:(?!-->|</script[\t\n\f />]).)*+ (?:</script)? )*+
+              | <(?!/(?i:script)[\t\n\f />]) )*+""",
+        _FLAGS,
     ),
 }
 
-# Doctypes under which a table ends an open paragraph: HTML5, XHTML and fully declared HTML 4.
-STANDARDS_DOCTYPE = re.compile(
-    r'<!DOCTYPE html(>| SYSTEM| PUBLIC "[^"]*(XHTML|HTML 4\.01?//|HTML 4\.01[^"]*" "))',
-    re.IGNORECASE,
-)
-
+_TAG = re.compile(rf"<(/?) ({_TAG_NAME}) ({_ATTRIBUTES}) (/?>|)", _FLAGS)
 _ATTRIBUTE = re.compile(
     r"""([^\t\n\f />][^\t\n\f />=]*)
         (?: [\t\n\f ]*+ = [\t\n\f ]* (?: "([^"]*)" | '([^']*)' | ([^\t\n\f ]*) ) )?""",
@@ -105,29 +112,53 @@ _DOCTYPE = re.compile(
         (?: \s+ (public|system) \s* ("[^"]*"|'[^']*') \s* ("[^"]*"|'[^']*')? )?""",
     _FLAGS | re.IGNORECASE,
 )
-_ENTITY = re.compile(r"& (?: \#([0-9]+);? | \#[xX]([0-9A-Fa-f]+);? | ([0-9A-Za-z]+[;=]?) )", _FLAGS)
+# Doctypes that turn quirks mode off: HTML5, XHTML and fully declared HTML 4.
+_STANDARDS_DOCTYPE = re.compile(
+    r'(?i)<!DOCTYPE html(>| SYSTEM| PUBLIC "[^"]*(XHTML|HTML 4\.01?//|HTML 4\.01[^"]*" "))'
+)
+_ENTITY = re.compile(r"&(?: \#([0-9]+);? | \#[xX]([0-9A-Fa-f]+);? | ([0-9A-Za-z]+[;=]?) )", _FLAGS)
 _ASCII_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
 
-def fold_name(name: str) -> str:
-    """Lower-case the ASCII letters of a tag or attribute name."""
-    return name.lower() if name.isascii() else name.translate(_ASCII_LOWER)
+def read_markup(markup: str) -> tuple[str, str, str, bool]:
+    """The kind, name, source and self-closing flag of the markup that ``TOKEN`` found.
+
+    The source is a tag's attributes, or the well-formed spelling of a comment or doctype. A tag
+    that the end of the page cuts off has no kind.
+    """
+    markup = replace_nulls(markup)
+    if tag := _TAG.match(markup):
+        slash, name, source, closer = tag.groups()
+        name = _fold(name)
+        kind = "" if not closer else "end" if slash and name != "br" else "start"
+        return kind, name, "" if slash else source, closer == "/>"
+    if doctype := _DOCTYPE.match(markup):
+        name, keyword, *identifiers = doctype.groups()
+        words = [_fold(name), keyword.upper()] if keyword else [_fold(name)]
+        words += [word if '"' in word else f'"{word[1:-1]}"' for word in identifiers if word]
+        spelling = f"<!DOCTYPE {' '.join(words)}>"
+        return "doctype", "standards" if _STANDARDS_DOCTYPE.match(spelling) else "", spelling, False
+    if comment := _COMMENT.fullmatch(markup):
+        return "comment", "", f"<!--{comment[1] or ''}-->", False
+    content = (markup[1:] if markup.startswith("<?") else markup[2:]).removesuffix(">")
+    kind = "" if markup in ("", "</>") else "comment"
+    return kind, "#cdata" if markup.startswith("<![CDATA[") else "", f"<!--{content}-->", False
 
 
 def read_attributes(source: str) -> dict[str, str]:
     """The attributes of a tag in source order. Of a repeated name, the first counts."""
     attributes: dict[str, str] = {}
-    for name, double, single, bare in _ATTRIBUTE.findall(source.replace("\0", "\ufffd")):
+    for name, double, single, bare in _ATTRIBUTE.findall(source):
         value = double or single or bare
         if "&" in value:
             value = _ENTITY.sub(_decode_in_attribute, value)
-        attributes.setdefault(fold_name(name), value)
+        attributes.setdefault(_fold(name), value)
     return attributes
 
 
 def decode_entities(text: str) -> str:
     """Replace named and numeric entities by their characters."""
-    return _ENTITY.sub(_decode, text)
+    return _ENTITY.sub(_decode, text) if "&" in text else text
 
 
 def escape(text: str) -> str:
@@ -136,18 +167,20 @@ def escape(text: str) -> str:
     return text.replace('"', "&#34;").replace("'", "&#39;").replace("\r", "&#13;")
 
 
-def canonical_declaration(markup: str) -> str:
-    """The well-formed spelling of a doctype, or of anything else that HTML takes as a comment."""
-    markup = markup.replace("\0", "\ufffd")
-    if doctype := _DOCTYPE.match(markup):
-        name, keyword, *identifiers = doctype.groups()
-        words = [fold_name(name), keyword.upper()] if keyword else [fold_name(name)]
-        words += [word if '"' in word else f'"{word[1:-1]}"' for word in identifiers if word]
-        return f"<!DOCTYPE {' '.join(words)}>"
-    if comment := _COMMENT.fullmatch(markup):
-        return f"<!--{comment[1] or ''}-->"
-    content = markup[1:] if markup.startswith("<?") else markup[2:]
-    return f"<!--{content.removesuffix('>')}-->"
+def respell(text: str) -> str:
+    """Source text with exactly the entities that :func:`escape` writes."""
+    if "&" in text or "'" in text or '"' in text or ">" in text or "<" in text:
+        return escape(decode_entities(text))
+    return text
+
+
+def replace_nulls(text: str) -> str:
+    """Turn U+0000 into the replacement character."""
+    return text.replace("\0", "\N{REPLACEMENT CHARACTER}")
+
+
+def _fold(name: str) -> str:
+    return name.lower() if name.isascii() else name.translate(_ASCII_LOWER)
 
 
 def _decode(entity: re.Match) -> str:

@@ -1,17 +1,15 @@
-"""Expressions that need a parsed page.
+"""Expressions that need a parsed page. Null gives null.
 
-Spark has no HTML parser, so these run in Python. Each parses a page once, however many rules
-apply and results are wanted, and parses equal pages in a batch only once. Null gives null.
+Spark has no HTML parser, so the parsing runs in Python. It takes one pass over a page however
+many rules apply, and equal pages in a batch are read only once.
 """
 
-from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column
 
-from newsmill.functions._html_tree import parse
-from newsmill.functions._html_views import Nodes, PrunedView, count_elements
+from newsmill.functions._html_reader import ElementView, MarkupView, TextView
 from newsmill.functions.text import squeeze_markup, without_comments
 from newsmill.rules import NO_RULES, CleanRules
 from newsmill.tasks import apply_to_column
@@ -24,7 +22,7 @@ _ELEMENT = pa.struct(
 
 def pruned_markup(html: Column | str, rules: CleanRules = NO_RULES) -> Column:
     """The page as a well-formed document, without what the rules remove."""
-    return _read_page(html, lambda nodes: _view(rules).markup(nodes), pa.string())
+    return _read_pages(html, pa.string(), MarkupView, rules)
 
 
 def cleaned_markup(html: Column | str, rules: CleanRules) -> Column:
@@ -33,31 +31,13 @@ def cleaned_markup(html: Column | str, rules: CleanRules) -> Column:
 
 
 def page_text(html: Column | str, separator: str = "") -> Column:
-    """The page's text nodes joined in document order, leaving out scripts and styles."""
-    return _read_page(html, lambda nodes: _view(NO_RULES).text(nodes, separator), pa.string())
-
-
-def cleaned_texts(html: Column | str, **rule_sets: CleanRules) -> Column:
-    """A struct with the text that cleaning leaves under each of the named rule sets."""
-    return _read_page(
-        without_comments(html),
-        lambda nodes: tuple(_view(rules).text(nodes) for rules in rule_sets.values()),
-        pa.struct(dict.fromkeys(rule_sets, pa.string())),
-    )
+    """The page's runs of text joined in document order, leaving out scripts and styles."""
+    return _read_pages(html, pa.string(), TextView, NO_RULES, separator)
 
 
 def cleaned_text(html: Column | str, rules: CleanRules) -> Column:
     """The :func:`page_text` of the cleaned page, without writing the page out in between."""
-    return cleaned_texts(html, text=rules)["text"]
-
-
-def pruned_markup_and_text(html: Column | str, rules: CleanRules) -> Column:
-    """A struct of the :func:`pruned_markup` as ``html`` and its :func:`page_text` as ``text``."""
-    return _read_page(
-        html,
-        lambda nodes: (_view(rules).markup(nodes), _view(rules).text(nodes)),
-        pa.struct({"html": pa.string(), "text": pa.string()}),
-    )
+    return _read_pages(without_comments(html), pa.string(), TextView, rules)
 
 
 def page_elements(html: Column | str) -> Column:
@@ -65,18 +45,19 @@ def page_elements(html: Column | str) -> Column:
 
     Attribute names and class tokens are lower-cased and distinct. Implied elements count.
     """
-    return _read_page(html, count_elements, pa.list_(_ELEMENT))
+    return _read_pages(html, pa.list_(_ELEMENT), ElementView, NO_RULES)
 
 
-@lru_cache(maxsize=8)
-def _view(rules: CleanRules) -> PrunedView:
-    return PrunedView(rules)
+def _read_pages(html: Column | str, result_type: pa.DataType, *view_spec) -> Column:
+    def parse_pages(pages: pa.Array) -> pa.Array:
+        view, encoded = _view(*view_spec), pages.dictionary_encode()
+        results = [view.read(page.as_py()) for page in encoded.dictionary]
+        return pa.array(results, result_type).take(encoded.indices)
 
+    return apply_to_column(html, parse_pages, result_type)
 
-def _read_page(html: Column | str, read: Callable[[Nodes], object], kind: pa.DataType) -> Column:
-    def parse_pages(pages: pa.Array) -> pa.Array:
-        encoded = pages.dictionary_encode()
-        results = [read(parse(page.as_py())) for page in encoded.dictionary]
-        return pa.array(results, kind).take(encoded.indices)
 
-    return apply_to_column(html, parse_pages, kind)
+@lru_cache(maxsize=4)
+def _view(view_class: type, *arguments):
+    """A view that lives as long as its Python worker, with the tags that it has learnt."""
+    return view_class(*arguments)

@@ -4,22 +4,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from newsmill.functions.markup import (
-    cleaned_text,
-    cleaned_texts,
-    page_elements,
-    page_text,
-    pruned_markup_and_text,
-)
+from newsmill.functions.markup import cleaned_markup, cleaned_text, page_elements, page_text
 from newsmill.functions.names import url_host
 from newsmill.functions.prompts import MODEL_TEXT_BYTES
-from newsmill.functions.text import (
-    byte_length,
-    squeeze_markup,
-    squeeze_text,
-    truncate_bytes,
-    without_comments,
-)
+from newsmill.functions.text import byte_length, squeeze_text, truncate_bytes, without_comments
 from newsmill.operators.texts import distinct_pages, full_texts
 from newsmill.rules import NO_RULES, CleanRules, collect_rules
 
@@ -68,11 +56,11 @@ def removed_class_tokens(raw_pages: DataFrame, rules: CleanRules) -> DataFrame:
 
 def compare_rule_sets(raw_pages: DataFrame, default: CleanRules, trial: CleanRules) -> DataFrame:
     """The pages whose text ``trial`` would change, and whether the model would see the change."""
-    both = raw_pages.withColumn("text", cleaned_texts("html", default=default, trial=trial))
-    texts = both.where(F.col("text.default") != F.col("text.trial")).withColumns(
-        {"default": squeeze_text("text.default"), "trial": squeeze_text("text.trial")}
+    rule_sets = {"default": default, "trial": trial}
+    texts = raw_pages.withColumns(
+        {name: squeeze_text(cleaned_text("html", rules)) for name, rules in rule_sets.items()}
     )
-    seen_now, seen_then = (truncate_bytes(name, MODEL_TEXT_BYTES) for name in ("default", "trial"))
+    seen_now, seen_then = (truncate_bytes(name, MODEL_TEXT_BYTES) for name in rule_sets)
     return texts.where(F.col("default") != F.col("trial")).select(
         "page_id",
         "url",
@@ -84,16 +72,15 @@ def compare_rule_sets(raw_pages: DataFrame, default: CleanRules, trial: CleanRul
 
 def cleaning_yield_by_host(raw_pages: DataFrame, rules: CleanRules) -> DataFrame:
     """Per site, the bytes of markup before and after cleaning, and of the text that is left."""
-    cleaned = pruned_markup_and_text(without_comments("html"), rules)
     return (
         raw_pages.where(F.isnotnull("html"))
-        .withColumn("cleaned", cleaned)
+        .withColumns({"cleaned": cleaned_markup("html", rules), "text": cleaned_text("html", rules)})
         .groupBy(url_host("url").alias("host"))
         .agg(
             F.count("*").alias("pages"),
             F.sum(byte_length("html")).alias("raw_bytes"),
-            F.sum(byte_length(squeeze_markup("cleaned.html"))).alias("clean_bytes"),
-            F.sum(byte_length(squeeze_text("cleaned.text"))).alias("text_bytes"),
+            F.sum(byte_length("cleaned")).alias("clean_bytes"),
+            F.sum(byte_length(squeeze_text("text"))).alias("text_bytes"),
         )
         .withColumn("kept_share", F.try_divide("clean_bytes", "raw_bytes"))
     )
