@@ -66,6 +66,11 @@ class Context:
     owed: tuple[str, ...] = ()
     comment_lane: int = NOWHERE
 
+    @property
+    def in_drawing(self) -> bool:
+        """Whether tags here are those of svg or math."""
+        return self.name[0] == ":" and self.name not in syntax.HTML_ISLANDS
+
 
 class Step(NamedTuple):
     """An action, the lane for the token, the next context, and whether to try the token again."""
@@ -138,7 +143,7 @@ def _among_frames(here: Context, token: Token) -> Step:
 def _start(here: Context, token: Token) -> Step:
     name, endable = token.name, here.endable
     between_cells = "table" in endable and endable.isdisjoint(syntax.TABLE_CELLS)
-    if here.name[0] == ":" and here.name not in syntax.HTML_ISLANDS:
+    if here.in_drawing:
         return _CLOSE_FIRST if name in syntax.LEAVES_FOREIGN else _open(here, token, here.lane, ":")
     if "select" in endable and (step := _start_in_select(here, name)):
         return step

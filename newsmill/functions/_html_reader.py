@@ -29,7 +29,7 @@ class _View:
         self.token = lru_cache(_REMEMBERED_TAGS)(self._token)
         self.shortcut = lru_cache(_REMEMBERED_TAGS)(self._shortcut)
 
-    def start_tag(self, name: str, attributes: dict[str, str]) -> object:
+    def start_tag(self, name: str, attributes: dict[str, str], void: bool) -> object:
         return ""
 
     def end_tag(self, name: str) -> str:
@@ -44,27 +44,29 @@ class _View:
     def raw_text(self, text: str) -> str:
         return text
 
-    def _element(self, name: str, source: str) -> object | None:
+    def _element(self, name: str, source: str, void: bool = False) -> object | None:
         """The piece for a start tag, or None if its element is removed."""
         if name in self.removed_tags:
             return None
         attributes = syntax.read_attributes(source)
         if name not in self.exempt_tags and any(map(self.removes_class, _classes(attributes))):
             return None
-        return self.start_tag(name, attributes)
+        return self.start_tag(name, attributes, void)
 
-    def _token(self, markup: str) -> tuple[Token | None, object]:
+    def _token(self, markup: str, in_drawing: bool = False) -> tuple[Token | None, object]:
         kind, name, source, self_closing = syntax.read_markup(markup)
         if kind != "start":
             return Token(kind, name) if kind else None, self.declaration(source)
         if name in nesting.FRAME_TAG_LANES:
             return Token(kind, name), source
-        piece = self.element(name, source)
+        foreign = in_drawing and name not in syntax.LEAVES_FOREIGN
+        name = "img" if name == "image" and not foreign else name
+        piece = self.element(name, source, name in syntax.VOID and not foreign)
         return Token(kind, name, piece is None, self_closing), piece
 
     def _shortcut(self, here: Context, markup: str) -> tuple:
         """The action, lane, piece and context of a tag that takes one plain step, as most do."""
-        token, piece = self.token(markup)
+        token, piece = self.token(markup, here.in_drawing)
         if token and token.name != "form" and (token.kind == "end" or token.name not in _SWITCHES):
             action, lane, context, again = decide(here, token)
             if action in (BECOME, OPEN, PLACE) and not again:
@@ -88,17 +90,16 @@ class MarkupView(_View):
     def read(self, html: str) -> str:
         return "".join(_Page(self).read(html))
 
-    def start_tag(self, name: str, attributes: dict[str, str]) -> str:
+    def start_tag(self, name: str, attributes: dict[str, str], void: bool) -> str:
         kept = "".join(
             f' {key}="{syntax.escape(value)}"'
             for key, value in attributes.items()
             if key not in self.removed_attributes and not key.startswith(self.removed_prefixes)
         )
-        return f"<{name}{kept}/>" if name in syntax.VOID else f"<{name}{kept}>"
+        return f"<{name}{kept}/>" if void else f"<{name}{kept}>"
 
     def end_tag(self, name: str) -> str:
-        name = name.removeprefix(":")
-        return "" if name in syntax.VOID else f"</{name}>"
+        return f"</{name.removeprefix(':')}>"
 
 
 class TextView(_View):
@@ -124,7 +125,7 @@ class ElementView(_View):
         counts = Counter(filter(None, _Page(self).read(html)))
         return [(*kind, count) for kind, count in counts.items()]
 
-    def start_tag(self, name: str, attributes: dict[str, str]) -> tuple:
+    def start_tag(self, name: str, attributes: dict[str, str], void: bool) -> tuple:
         return name, tuple(attributes), tuple(dict.fromkeys(_classes(attributes)))
 
 
@@ -198,7 +199,7 @@ class _Page:
 
     def _place_markup(self, match: re.Match) -> int | None:
         """Place a token that has no shortcut. If it takes more of the page, say where that ends."""
-        token, piece = self.view.token(match[2])
+        token, piece = self.view.token(match[2], self.stack[-1].in_drawing)
         if token is None:
             return None
         html, name = match.string, token.name

@@ -1,43 +1,51 @@
 """Expressions that need a parsed page. Null gives null.
 
 Spark has no HTML parser, so the parsing runs in Python. It takes one pass over a page however
-many rules apply, and equal pages in a batch are read only once.
+many rules apply, and equal pages in a batch are read only once. White space is collapsed on the
+same Arrow batch, since the JVM's regular expressions would take as long as the parsing itself.
 """
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from newsmill.functions._html_reader import ElementView, MarkupView, TextView
-from newsmill.functions.text import squeeze_markup, without_comments
+from newsmill.functions.text import HTML_WHITE_SPACE, WHITE_SPACE, without_comments
 from newsmill.rules import NO_RULES, CleanRules
 from newsmill.tasks import apply_to_column
 
-_NAMES = pa.list_(pa.string())
+_TEXT, _NAMES = pa.string(), pa.list_(pa.string())
 _ELEMENT = pa.struct(
-    {"name": pa.string(), "attributes": _NAMES, "classes": _NAMES, "occurrences": pa.int64()}
+    {"name": _TEXT, "attributes": _NAMES, "classes": _NAMES, "occurrences": pa.int64()}
 )
 
 
 def pruned_markup(html: Column | str, rules: CleanRules = NO_RULES) -> Column:
     """The page as a well-formed document, without what the rules remove."""
-    return _read_pages(html, pa.string(), MarkupView, rules)
+    return _read_pages(html, lambda: _view(MarkupView, rules))
 
 
 def cleaned_markup(html: Column | str, rules: CleanRules) -> Column:
     """The page without comments and boilerplate, well-formed and on one line."""
-    return squeeze_markup(pruned_markup(without_comments(html), rules))
+    return _read_pages(without_comments(html), lambda: _view(MarkupView, rules), HTML_WHITE_SPACE)
 
 
 def page_text(html: Column | str, separator: str = "") -> Column:
     """The page's runs of text joined in document order, leaving out scripts and styles."""
-    return _read_pages(html, pa.string(), TextView, NO_RULES, separator)
+    return _read_pages(html, lambda: _view(TextView, NO_RULES, separator))
+
+
+def full_text(html: Column | str) -> Column:
+    """The :func:`page_text` with its white space collapsed and trimmed."""
+    return _read_pages(html, lambda: _view(TextView, NO_RULES), WHITE_SPACE)
 
 
 def cleaned_text(html: Column | str, rules: CleanRules) -> Column:
-    """The :func:`page_text` of the cleaned page, without writing the page out in between."""
-    return _read_pages(without_comments(html), pa.string(), TextView, rules)
+    """The :func:`full_text` of the cleaned page, without writing the page out in between."""
+    return _read_pages(without_comments(html), lambda: _view(TextView, rules), WHITE_SPACE)
 
 
 def page_elements(html: Column | str) -> Column:
@@ -45,18 +53,28 @@ def page_elements(html: Column | str) -> Column:
 
     Attribute names and class tokens are lower-cased and distinct. Implied elements count.
     """
-    return _read_pages(html, pa.list_(_ELEMENT), ElementView, NO_RULES)
+    return _read_pages(html, lambda: _view(ElementView, NO_RULES), result_type=pa.list_(_ELEMENT))
+
 
+def _read_pages(
+    html: Column | str, view: Callable, collapse: str = "", result_type: pa.DataType = _TEXT
+) -> Column:
+    """Read each page through a view. Runs of the ``collapse`` characters then become a space."""
 
-def _read_pages(html: Column | str, result_type: pa.DataType, *view_spec) -> Column:
     def parse_pages(pages: pa.Array) -> pa.Array:
-        view, encoded = _view(*view_spec), pages.dictionary_encode()
-        results = [view.read(page.as_py()) for page in encoded.dictionary]
-        return pa.array(results, result_type).take(encoded.indices)
+        read, encoded = view().read, pages.dictionary_encode()
+        results = pa.array([read(page.as_py()) for page in encoded.dictionary], result_type)
+        return (_collapse(results, collapse) if collapse else results).take(encoded.indices)
 
     return apply_to_column(html, parse_pages, result_type)
 
 
+def _collapse(texts: pa.Array, characters: str) -> pa.Array:
+    # A lone space is already right. Not matching it saves one replacement per word.
+    runs = f"[{characters}]{{2,}}|[{characters.replace(' ', '')}]"
+    return pc.utf8_trim(pc.replace_substring_regex(texts, runs, " "), WHITE_SPACE)
+
+
 @lru_cache(maxsize=4)
 def _view(view_class: type, *arguments):
     """A view that lives as long as its Python worker, with the tags that it has learnt."""

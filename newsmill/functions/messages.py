@@ -39,9 +39,12 @@ def header_map(lines: Column | str) -> Column:
 
 def body_offset(content: Column | str) -> Column:
     """How many bytes of an HTTP message precede its body, or null if the head never ends."""
-    # Searching binary data directly would count UTF-8 characters. In Latin-1 each byte is one.
-    message = F.decode(content, "ISO-8859-1")
-    offsets = [F.nullifzero(F.instr(message, end)) + (len(end) - 1) for end in HEAD_ENDS]
+    # instr() would count characters, whereas substring_index() cuts at a byte position.
+    message = as_column(content).cast("string")
+    offsets = [
+        F.when(message.contains(end), F.octet_length(F.substring_index(message, end, 1)) + len(end))
+        for end in HEAD_ENDS
+    ]
     return F.coalesce(*offsets)
 
 

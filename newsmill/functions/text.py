@@ -10,6 +10,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 ASCII_WHITE_SPACE = "\t\n\v\f\r "
+HTML_WHITE_SPACE = "\t\n\f\r "
 
 
 def trim_white_space(text: Column | str, characters: str = WHITE_SPACE) -> Column:
@@ -17,19 +18,14 @@ def trim_white_space(text: Column | str, characters: str = WHITE_SPACE) -> Colum
     return F.btrim(text, F.lit(characters))
 
 
-def has_visible_text(text: Column | str) -> Column:
-    """Whether the text holds anything but white space."""
-    return F.octet_length(F.ltrim(text, F.lit(WHITE_SPACE))) > 0
-
-
 def squeeze_text(text: Column | str) -> Column:
     """Turn each run of Unicode white space into one space, and leave none at the ends."""
-    return F.trim(_squeeze(text, r"\p{IsWhite_Space}"))
+    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
 
 
 def squeeze_markup(html: Column | str) -> Column:
     """Put markup on one line: runs of HTML white space become one space, the ends are trimmed."""
-    return trim_white_space(_squeeze(html, r"[\t\n\f\r ]"))
+    return trim_white_space(F.regexp_replace(html, f"[{HTML_WHITE_SPACE}]+", " "))
 
 
 def without_comments(html: Column | str) -> Column:
@@ -57,8 +53,3 @@ def byte_length(value: Column | str) -> Column:
 def as_column(column: Column | str) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
-
-
-def _squeeze(text: Column | str, space: str) -> Column:
-    # A lone space is already right. Not matching it saves one replacement per word.
-    return F.regexp_replace(text, f"{space}(?:{space}+|(?<! ))", " ")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.functions.prompts import LABELS, answer_label, continuation, reply_answers
+from newsmill.partitioning import drop_copies
+from newsmill.workspace import checkpoint
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
@@ -19,12 +21,13 @@ def batch_sizes(items: DataFrame) -> DataFrame:
 
 def parse_replies(replies: DataFrame) -> DataFrame:
     """One row per reply, with its ``answers`` stripped of echoed prompts. It may be a stream."""
-    return replies.select(
+    parsed = replies.select(
         "batch_id",
         "answered_at",
         F.isnotnull("reply_body").alias("has_body"),
         F.transform(reply_answers("reply_body"), continuation).alias("answers"),
-    ).dropDuplicates(["batch_id"])
+    )
+    return drop_copies(parsed, ["batch_id"])
 
 
 def with_outcome(batches: DataFrame) -> DataFrame:
@@ -45,34 +48,16 @@ def check_replies(items: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def attach_answers(items: DataFrame, replies: DataFrame) -> DataFrame:
-    """Give each item of a sound batch its ``answer`` and ``label``, matched in slot order.
-
-    Only sound batches are gathered, so no group is larger than the one reply that answers it.
-    """
-    sound = check_replies(items, replies).where(F.col("outcome") == "ok")
-    # The answers ride on one item only; on all of them they would grow quadratically.
-    carried = F.when(F.col("slot") == F.col("first_slot"), F.col("answers"))
-    batches = (
-        distinct_items(items)
-        .join(sound, "batch_id")
-        .select("batch_id", "answered_at", "slot", "page_id", carried.alias("answers"))
-        .groupBy("batch_id", "answered_at")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("slot", "page_id"))).alias("item"),
-            F.flatten(F.collect_list("answers")).alias("answer"),
-        )
-    )
-    pairs = batches.select("batch_id", "answered_at", F.inline(F.arrays_zip("item", "answer")))
-    label = answer_label("answer").alias("label")
-    return pairs.select("batch_id", "item.*", "answer", label, "answered_at")
+    """Give each item of a sound batch its ``answer`` and ``label``, matched in slot order."""
+    return _answered_items(items, check_replies(items, replies))
 
 
 def settle_items(items: DataFrame, replies: DataFrame) -> DataFrame:
     """Every item sent, with either its answer or, as ``reason``, the outcome of its batch."""
-    failed = check_replies(items, replies).where(F.col("outcome") != "ok")
-    reasons = failed.select("batch_id", F.col("outcome").alias("reason"))
-    lost = distinct_items(items).join(reasons, "batch_id")
-    return attach_answers(items, replies).unionByName(lost, allowMissingColumns=True)
+    batches = checkpoint(check_replies(items, replies))
+    reasons = batches.select("batch_id", F.col("outcome").alias("reason"))
+    lost = distinct_items(items).join(reasons.where(F.col("reason") != "ok"), "batch_id")
+    return _answered_items(items, batches).unionByName(lost, allowMissingColumns=True)
 
 
 def current_labels(answers: DataFrame) -> DataFrame:
@@ -86,3 +71,23 @@ def current_verdicts(reviews: DataFrame) -> DataFrame:
     newest_first = F.struct((-F.unix_micros("reviewed_at")).alias("age"), "review_label")
     valid = reviews.where(F.col("review_label").isin(*LABELS))
     return valid.groupBy("page_id").agg(F.min(newest_first)["review_label"].alias("verdict"))
+
+
+def _answered_items(items: DataFrame, checked: DataFrame) -> DataFrame:
+    """Only sound batches are gathered, so no group is larger than the reply that answers it."""
+    sound = checked.where(F.col("outcome") == "ok")
+    # The answers ride on one item only; on all of them they would grow quadratically.
+    carried = F.when(F.col("slot") == F.col("first_slot"), F.col("answers"))
+    batches = (
+        distinct_items(items)
+        .join(sound, "batch_id")
+        .select("batch_id", "answered_at", "slot", "page_id", carried.alias("answers"))
+        .groupBy("batch_id", "answered_at")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("slot", "page_id"))).alias("item"),
+            F.flatten(F.collect_list("answers")).alias("answer"),
+        )
+    )
+    pairs = batches.select("batch_id", "answered_at", F.inline(F.arrays_zip("item", "answer")))
+    label = answer_label("answer").alias("label")
+    return pairs.select("batch_id", "item.*", "answer", label, "answered_at")

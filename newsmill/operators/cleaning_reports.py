@@ -4,47 +4,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from newsmill.functions.markup import cleaned_markup, cleaned_text, page_elements, page_text
+from newsmill.functions.markup import cleaned_markup, cleaned_text, full_text, page_elements
 from newsmill.functions.names import url_host
 from newsmill.functions.prompts import MODEL_TEXT_BYTES
-from newsmill.functions.text import byte_length, squeeze_text, truncate_bytes, without_comments
+from newsmill.functions.text import byte_length, truncate_bytes, without_comments
 from newsmill.operators.texts import distinct_pages, full_texts
-from newsmill.rules import NO_RULES, CleanRules, collect_rules
+from newsmill.rules import NO_RULES, RULE_KINDS, CleanRules, collect_rules
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
 
 def rule_hits(raw_pages: DataFrame, rule_table: DataFrame) -> DataFrame:
-    """Try each rule alone: how many ``matches`` it has, and on how many ``pages``.
-
-    A tag, an attribute name or an element's class list is written between spaces. Every kind of
-    rule is then a search for a needle: `` nav `` for a whole name, `` on`` for a prefix.
-    """
-    rules = [{**rule.asDict(), **_as_search(rule)} for rule in collect_rules(rule_table)]
-
-    def search(subject: str, names: Column) -> Column:
-        needles = sorted({rule["needle"] for rule in rules if rule.get("subject") == subject})
-        return F.struct(
-            F.lit(subject).alias("subject"),
-            F.when(F.size(names) > 0, F.concat_ws(" ", F.lit(""), names, F.lit(""))).alias("names"),
-            F.lit(needles).cast("array<string>").alias("needles"),
-        )
-
-    searches = F.concat(
-        F.array(search("tag", F.array("name")), search("class", _exposed_classes(NO_RULES))),
-        F.transform("attributes", lambda name: search("attribute", F.array(name))),
-    )
-    found = F.filter("needles", lambda needle: F.contains("names", needle))
+    """Try each rule alone: how many ``matches`` it has, and on how many ``pages``."""
+    rules = [{**rule.asDict(), "needle": _needle(rule)} for rule in collect_rules(rule_table)]
+    needles = {
+        kind: sorted({rule["needle"] for rule in rules if rule["rule_kind"] == kind} - {None})
+        for kind in RULE_KINDS
+    }
     hits = (
         _raw_elements(raw_pages)
-        .select("page_id", "occurrences", F.inline(searches))
-        .select("page_id", "occurrences", "subject", F.explode(found).alias("needle"))
+        .withColumn("classes", _exposed_classes(NO_RULES))
+        .withColumns(_needles_found(needles))
+        .unpivot(["page_id", "occurrences"], list(RULE_KINDS), "rule_kind", "found")
+        .withColumn("needle", F.explode("found"))
     )
-    counts = _count_elements(hits, "subject", "needle").withColumnRenamed("occurrences", "matches")
-    columns = ("rule_set", "rule_kind", "rule_value", "subject", "needle")
-    listed = pa.Table.from_pylist(rules, pa.schema(dict.fromkeys(columns, pa.string())))
-    report = raw_pages.sparkSession.createDataFrame(listed).join(counts, ["subject", "needle"], "left")
-    return report.drop("subject", "needle").fillna(0)
+    key = ["rule_kind", "needle"]
+    counts = _count_elements(hits, *key).withColumnRenamed("occurrences", "matches")
+    columns = ["rule_set", "rule_kind", "rule_value"]
+    listed = pa.Table.from_pylist(rules, pa.schema(dict.fromkeys([*columns, "needle"], pa.string())))
+    report = raw_pages.sparkSession.createDataFrame(listed).join(counts, key, "left")
+    return report.select(*columns, "matches", "pages").fillna(0)
 
 
 def removed_class_tokens(raw_pages: DataFrame, rules: CleanRules) -> DataFrame:
@@ -58,7 +47,7 @@ def compare_rule_sets(raw_pages: DataFrame, default: CleanRules, trial: CleanRul
     """The pages whose text ``trial`` would change, and whether the model would see the change."""
     rule_sets = {"default": default, "trial": trial}
     texts = raw_pages.withColumns(
-        {name: squeeze_text(cleaned_text("html", rules)) for name, rules in rule_sets.items()}
+        {name: cleaned_text("html", rules) for name, rules in rule_sets.items()}
     )
     seen_now, seen_then = (truncate_bytes(name, MODEL_TEXT_BYTES) for name in rule_sets)
     return texts.where(F.col("default") != F.col("trial")).select(
@@ -80,7 +69,7 @@ def cleaning_yield_by_host(raw_pages: DataFrame, rules: CleanRules) -> DataFrame
             F.count("*").alias("pages"),
             F.sum(byte_length("html")).alias("raw_bytes"),
             F.sum(byte_length("cleaned")).alias("clean_bytes"),
-            F.sum(byte_length(squeeze_text("text"))).alias("text_bytes"),
+            F.sum(byte_length("text")).alias("text_bytes"),
         )
         .withColumn("kept_share", F.try_divide("clean_bytes", "raw_bytes"))
     )
@@ -91,8 +80,8 @@ def overcleaned_pages(raw_pages: DataFrame, rules: CleanRules, shrinkage: int =
     sizes = raw_pages.select(
         "page_id",
         "url",
-        byte_length(squeeze_text(page_text("html"))).alias("before_bytes"),
-        byte_length(squeeze_text(cleaned_text("html", rules))).alias("after_bytes"),
+        byte_length(full_text("html")).alias("before_bytes"),
+        byte_length(cleaned_text("html", rules)).alias("after_bytes"),
     )
     return sizes.where(shrinkage * F.col("after_bytes") < F.col("before_bytes"))
 
@@ -164,17 +153,29 @@ def _exposed_classes(rules: CleanRules, element: Column | None = None) -> Column
     return F.when(exempt, F.array()).otherwise(element["classes"])
 
 
-def _as_search(rule: Row) -> dict[str, str]:
-    """The ``subject`` that a rule searches and its ``needle``; nothing if it cannot match."""
-    kind, value = rule.rule_kind, rule.rule_value
+def _needle(rule: Row) -> str | None:
+    """What a rule looks for. A keyword's anchor becomes the space before or after a token."""
+    value = rule.rule_value
+    if rule.rule_kind != "class_keyword":
+        return value.lower()
     if " " in value:
-        return {}
-    if kind in ("tag", "class", "attribute"):
-        return {"subject": kind, "needle": f" {value.lower()} "}
-    if kind == "attribute_prefix":
-        return {"subject": "attribute", "needle": f" {value.lower()}"}
-    if kind != "class_keyword":
-        return {}
+        return None
     if value.startswith("^"):
-        return {"subject": "class", "needle": f" {value[1:]}"}
-    return {"subject": "class", "needle": f"{value[:-1]} " if value.endswith("$") else value}
+        return f" {value[1:]}"
+    return f"{value[:-1]} " if value.endswith("$") else value
+
+
+def _needles_found(needles: dict[str, list[str]]) -> dict[str, Column]:
+    """Per kind of rule, an array with a needle for each of its matches on an element."""
+    keywords = F.lit(needles["class_keyword"]).cast("array<string>")
+    prefixes = F.lit(needles["attribute_prefix"]).cast("array<string>")
+    spaced_classes = F.concat_ws(" ", F.lit(""), "classes", F.lit(""))
+    by_keyword = F.filter(keywords, lambda keyword: spaced_classes.contains(keyword))
+    by_prefix = F.transform("attributes", lambda name: F.filter(prefixes, lambda p: name.startswith(p)))
+    return {
+        "tag": F.when(F.col("name").isin(needles["tag"]), F.array("name")),
+        "class": F.filter("classes", lambda token: token.isin(needles["class"])),
+        "class_keyword": F.when(F.size("classes") > 0, by_keyword),
+        "attribute_prefix": F.flatten(by_prefix),
+        "attribute": F.filter("attributes", lambda name: name.isin(needles["attribute"])),
+    }

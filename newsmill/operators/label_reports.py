@@ -8,16 +8,10 @@ from newsmill.functions.messages import http_body, http_head, http_status
 from newsmill.functions.names import url_host
 from newsmill.functions.prompts import LABELS, MODEL_TEXT_BYTES
 from newsmill.functions.text import byte_length
-from newsmill.operators.answers import batch_sizes, parse_replies, with_outcome
+from newsmill.operators.answers import parse_replies, with_outcome
 from newsmill.operators.records import RECORD_KEY, distinct_records, responses_with_body
 from newsmill.operators.scoring import classify_pages
-from newsmill.operators.texts import (
-    distinct_pages,
-    full_texts,
-    model_texts,
-    normalize_text,
-    truncate_text,
-)
+from newsmill.operators.texts import distinct_pages, full_texts, model_texts, truncate_text
 from newsmill.rules import CleanRules
 from newsmill.scorers import Scorer
 from newsmill.session import core_count
@@ -91,7 +85,7 @@ def labels_by_http_status(records: DataFrame, rules: CleanRules, scorer: Scorer)
         http_status(http_head("content")).alias("status"),
         cleaned_text(http_body("content"), rules).alias("text"),
     )
-    scored = classify_pages(distinct_records(truncate_text(normalize_text(texts))), scorer)
+    scored = classify_pages(distinct_records(truncate_text(texts)), scorer)
     unlabelled = F.when(F.isnull("reason"), "no_text").otherwise("failed")
     return (
         scored.groupBy("status", F.coalesce("label", unlabelled).alias("label"))
@@ -125,15 +119,15 @@ def sample_model_texts(pages: DataFrame, size: int) -> DataFrame:
         fraction *= 4
 
 
-def scoring_health(items: DataFrame, replies: DataFrame) -> DataFrame:
+def scoring_health(sizes: DataFrame, replies: DataFrame) -> DataFrame:
     """Per UTC day, the replies, how many failed, and the pages scored and lost by them.
 
-    The replies may be a stream.
+    ``sizes`` says how many items were ``sent`` in each batch. The replies may be a stream.
     """
     day = F.date_from_unix_date(F.floor(F.unix_seconds("answered_at") / 86_400).cast("int"))
     ok, sent = F.col("outcome") == "ok", F.col("sent")
     return (
-        with_outcome(parse_replies(replies).join(batch_sizes(items), "batch_id"))
+        with_outcome(parse_replies(replies).join(sizes, "batch_id"))
         .groupBy(day.alias("reply_day"))
         .agg(
             F.count("*").alias("replies"),

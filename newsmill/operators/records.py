@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from newsmill.functions.markup import cleaned_markup
 from newsmill.functions.messages import has_body, header_map, header_value, http_body
+from newsmill.partitioning import drop_copies
 from newsmill.rules import CleanRules
 
 RECORD_KEY = ["archive_name", "record_idx"]
@@ -13,7 +14,7 @@ RECORD_KEY = ["archive_name", "record_idx"]
 def distinct_records(rows: DataFrame) -> DataFrame:
     """Keep one copy of each record. This shuffles, so call it once the rows are narrow."""
     # Archive names share a long start, so sorting on the position first is much quicker.
-    return rows.dropDuplicates(["record_idx", "archive_name"])
+    return drop_copies(rows, ["record_idx", "archive_name"])
 
 
 def parse_headers(records: DataFrame) -> DataFrame:

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsmill.functions.markup import page_text
+from newsmill.functions.markup import full_text, page_text
 from newsmill.functions.prompts import MODEL_TEXT_BYTES, PROMPT_END, PROMPT_START, prompt
-from newsmill.functions.text import has_visible_text, squeeze_text, truncate_bytes
+from newsmill.functions.text import squeeze_text, truncate_bytes
+from newsmill.partitioning import drop_copies
 
 
 def distinct_pages(rows: DataFrame) -> DataFrame:
     """Keep one copy of each page. This shuffles, so call it once the rows are narrow."""
-    return rows.dropDuplicates(["page_id"])
+    return drop_copies(rows, ["page_id"])
 
 
 def extract_text(pages: DataFrame, separator: str = "") -> DataFrame:
@@ -32,13 +33,13 @@ def truncate_text(texts: DataFrame, max_bytes: int = MODEL_TEXT_BYTES) -> DataFr
 
 
 def drop_empty_text(texts: DataFrame) -> DataFrame:
-    """Keep the rows whose ``text`` holds more than white space."""
-    return texts.where(has_visible_text("text"))
+    """Keep the rows whose ``text`` is neither null nor empty."""
+    return texts.where(F.octet_length("text") > 0)
 
 
 def full_texts(pages: DataFrame) -> DataFrame:
     """Add ``text``: all the text of each page on one line, ``''`` if it has none."""
-    return normalize_text(extract_text(pages))
+    return pages.withColumn("text", F.coalesce(full_text("html"), F.lit("")))
 
 
 def model_texts(pages: DataFrame, keep_textless: bool = False) -> DataFrame:
@@ -46,8 +47,8 @@ def model_texts(pages: DataFrame, keep_textless: bool = False) -> DataFrame:
 
     Pages without text are dropped, or kept with ``''`` if ``keep_textless`` is set.
     """
-    texts = extract_text(pages)
-    cut = truncate_text(normalize_text(texts if keep_textless else drop_empty_text(texts)))
+    texts = full_texts(pages)
+    cut = truncate_text(texts if keep_textless else drop_empty_text(texts))
     return cut.withColumn("truncated", F.col("cut_bytes") > 0).drop("cut_bytes")
 
 

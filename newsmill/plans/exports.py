@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from newsmill.functions.names import safe_file_name, swap_suffix
 from newsmill.operators.records import clean_records, distinct_records
-from newsmill.operators.texts import distinct_pages, drop_empty_text, extract_text, normalize_text
+from newsmill.operators.texts import distinct_pages, drop_empty_text, full_texts
+from newsmill.partitioning import cluster_by_archive
 from newsmill.plans.ingest import clean_archives
 from newsmill.rules import CleanRules
 from newsmill.sources.file_sink import write_files
@@ -29,7 +30,7 @@ class Export(NamedTuple):
 def export_wrc(pages: DataFrame, out_dir: str) -> Export:
     """Write stored pages as one gzip ``<name>.wrc.gz`` per archive. A rerun replaces the files.
 
-    Pages that the format cannot hold are kept in ``_rejects`` with a reason.
+    Pages that the format cannot hold are kept in ``rejects/`` with a reason.
     """
     return _export(distinct_pages(pages), distinct_pages(_unwritable(pages)), out_dir, False)
 
@@ -47,7 +48,7 @@ def with_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
 def export_articles(pages: DataFrame, labels: DataFrame, out_table: str) -> DataFrame:
     """Write the pages labelled as articles, with their full text, and return the table."""
     articles = with_labels(pages, labels.where(F.col("label") == "article"))
-    texts = normalize_text(drop_empty_text(extract_text(articles)))
+    texts = drop_empty_text(full_texts(articles))
     return write_table(texts.select("page_id", "archive_name", "url", "text"), out_table)
 
 
@@ -80,12 +81,11 @@ def _unwritable(pages: DataFrame) -> DataFrame:
 
 def _export(pages: DataFrame, rejects: DataFrame, out_dir: str, labelled: bool) -> Export:
     suffix = ".labelled.wrc" if labelled else ".wrc.gz"
-    entries = pages.select(
+    entries = cluster_by_archive(pages).select(
         swap_suffix(safe_file_name("archive_name"), ".warc.gz", suffix).alias("file"),
         "archive_name",
         F.col("record_idx").alias("position"),
         wrc_entry(labelled).alias("data"),
     )
-    # Rebalancing gathers each small archive in one task and splits a large one over several.
-    files = write_files(entries.hint("rebalance", "file"), out_dir, compress=not labelled)
-    return Export(files, write_table(rejects, f"{out_dir}/_rejects"))
+    files = write_files(entries, out_dir, compress=not labelled)
+    return Export(files, write_table(rejects, f"{out_dir}/rejects"))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmill import storage
+from newsmill.operators.learning import fit_word_model
 from newsmill.operators.texts import distinct_pages, model_texts
-from newsmill.operators.word_model import TrainedScorer, fit_word_model
 from newsmill.sources.results import write_table
+from newsmill.word_model import TrainedScorer
 from newsmill.workspace import checkpoint
 
 HOLD_OUT_ONE_IN = 5
@@ -35,7 +36,7 @@ def train_scorer(
     """Learn ``labels`` from the pages' model texts, and save model and evaluation in ``out_dir``.
 
     Pages whose id is divisible by five are held out, and influence neither vocabulary nor
-    weights. ``balanced`` is passed to :func:`~newsmill.operators.word_model.fit_word_model`.
+    weights. ``balanced`` is passed to :func:`~newsmill.operators.learning.fit_word_model`.
     """
     texts = checkpoint(
         distinct_pages(model_texts(pages).select("page_id", "text"))

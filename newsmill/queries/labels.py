@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.operators import answers, label_reports
-from newsmill.operators.texts import drop_empty_text, extract_text
+from newsmill.operators.texts import drop_empty_text, full_texts
 from newsmill.plans import exports, validate
 from newsmill.plans.training import train_scorer
 from newsmill.queries.scoring import STAND_IN
@@ -51,7 +51,7 @@ def rescore_unlabelled(spark: SparkSession, tables_dir: str, scorer: Scorer = ST
     rescored = validate.rescore_unlabelled(pages, table, scorer)
 
     logged = exports.with_labels(pages, table.labels().where(F.isnotnull("batch_id")))
-    kept = drop_empty_text(extract_text(logged)).withColumn("origin", F.lit("kept"))
+    kept = drop_empty_text(full_texts(logged)).withColumn("origin", F.lit("kept"))
     sent = items.select("page_id").distinct().withColumn("origin", F.lit("retried"))
     added = rescored.join(sent, "page_id", "left").fillna({"origin": "new"})
     columns = ["page_id", "label", "origin"]
@@ -117,7 +117,7 @@ def distil_model_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _call_log(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     items = load_table(spark, tables_dir, "batch_items")
-    return items, load_table(spark, tables_dir, "model_replies")
+    return items, load_for_parsing(spark, tables_dir, "model_replies")
 
 
 def _current_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def boilerplate_free_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model text that is left of each raw web page once boilerplate is removed."""
     text = cleaned_text("html", load_rules(spark, tables_dir)).alias("text")
     pages = load_for_parsing(spark, tables_dir, "pages").select("page_id", "url", text)
-    return texts.truncate_text(texts.normalize_text(texts.drop_empty_text(pages))).drop("cut_bytes")
+    return texts.truncate_text(texts.drop_empty_text(pages)).drop("cut_bytes")
 
 
 def build_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ class CleanRules:
         for name, entries in lists.items():
             if name not in {field.name for field in fields(cls)}:
                 raise ValueError(f"remove_selectors has no list called {name!r}")
-            if not isinstance(entries, list | tuple | None):
+            if entries and not isinstance(entries, list | tuple):
                 raise ValueError(f"remove_selectors.{name} must be a list")
             values[name] = tuple(sorted({str(entry) for entry in entries or ()}))
         rules = cls(**values)

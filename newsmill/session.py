@@ -38,3 +38,8 @@ def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
 def core_count(spark: SparkSession) -> int:
     """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def listing_options(spark: SparkSession) -> dict[str, str]:
+    """Options under which Spark lists many paths in one task per core, not one task per path."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark))}

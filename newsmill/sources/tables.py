@@ -2,6 +2,7 @@
 
 from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from newsmill import storage
@@ -34,7 +35,8 @@ SCHEMAS = {
     "clean_rules": "rule_set string, rule_kind string, rule_value string",
 }
 
-_SMALL_BYTES_PER_CORE = 16 << 20
+_NEGLIGIBLE_BYTES = 256 << 10
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,15 +47,14 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def load_for_parsing(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a table whose rows take far longer to work on than to scan.
 
-    A large table splits into enough tasks by itself and is never shuffled here. A small one may
-    be a single row group, and is dealt out so that every core has work.
+    A large table splits into enough tasks by itself and is never shuffled here. One that would
+    leave cores idle, because it is small or has few row groups, is dealt out to them all.
     """
     table = load_table(spark, tables_dir, name)
-    cores, files = core_count(spark), table.inputFiles()
-    if len(files) >= cores:
+    cores, files = core_count(spark), [unquote(file) for file in table.inputFiles()]
+    if len(files) >= cores or sum(map(storage.file_size, files)) < _NEGLIGIBLE_BYTES:
         return table
-    size = sum(storage.file_size(unquote(file)) for file in files)
-    return table.repartition(cores) if size < cores * _SMALL_BYTES_PER_CORE else table
+    return table if sum(map(_splits, files)) >= cores else table.repartition(cores)
 
 
 def load_rules(spark: SparkSession, tables_dir: str, rule_set: str = "default") -> CleanRules:
@@ -65,3 +66,10 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Follow a folder into which Parquet files with a table's schema are delivered."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     return reader.option("maxBytesPerTrigger", core_count(spark) << 30).parquet(folder)
+
+
+def _splits(file: str) -> int:
+    """Into how many tasks with rows Spark can cut a Parquet file."""
+    system, path = storage.locate(file)
+    row_groups = pq.read_metadata(path, filesystem=system).num_row_groups
+    return min(row_groups, storage.file_size(file) // _SMALLEST_SPLIT_BYTES + 1)

@@ -38,52 +38,54 @@ def as_uri(path: str | os.PathLike, default_system: str = "file:///") -> str:
         else:
             raise ValueError(f"{path!r} must be absolute to be found on {default_system}")
     scheme, authority, rest = _URI.match(path).groups()
+    if not authority and default_system.startswith(f"{scheme}:"):
+        authority = _URI.match(default_system)[2]
     rest = posixpath.normpath(rest or "/").rstrip("/")
     return f"{scheme}://{authority}{rest}" if authority else f"{scheme}:{rest}"
 
 
 def exists(uri: str) -> bool:
     """Whether a file or folder is there."""
-    system, path = _locate(uri)
+    system, path = locate(uri)
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
 def file_size(uri: str) -> int | None:
     """The size of a file in bytes, or None if there is none."""
-    system, path = _locate(uri)
+    system, path = locate(uri)
     return system.get_file_info(path).size
 
 
 def entries(folder: str, recursive: bool = False) -> Iterator[tuple[str, int | None]]:
     """``(relative path, size)`` of everything in a folder. Folders have no size."""
-    system, path = _locate(folder)
+    system, path = locate(folder)
     for entry in system.get_file_info(fs.FileSelector(path, True, recursive)):
         yield entry.path[len(path) + 1 :], entry.size if entry.is_file else None
 
 
 def open_file(uri: str) -> pa.NativeFile:
     """A stream of the file's bytes, exactly as stored."""
-    system, path = _locate(uri)
+    system, path = locate(uri)
     return system.open_input_stream(path, compression=None)
 
 
 def create_file(uri: str) -> pa.NativeFile:
     """A stream that writes a new file in an existing folder."""
-    system, path = _locate(uri)
+    system, path = locate(uri)
     return system.open_output_stream(path, compression=None, buffer_size=BLOCK_BYTES)
 
 
 def create_folder(uri: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    system, path = _locate(uri)
+    system, path = locate(uri)
     system.create_dir(path)
 
 
 def publish(draft: str, target: str) -> None:
     """Give a finished file its final name, so that no reader ever sees half of it."""
-    system, path = _locate(target)
+    system, path = locate(target)
     system.create_dir(posixpath.dirname(path))
-    system.move(_locate(draft)[1], path)
+    system.move(locate(draft)[1], path)
 
 
 def unique_name(folder: str, prefix: str) -> str:
@@ -95,7 +97,7 @@ def unique_name(folder: str, prefix: str) -> str:
 def private_folder(parent: str, prefix: str = "_drafts") -> Iterator[str]:
     """Make a uniquely named folder for unfinished files, and remove that folder afterwards."""
     folder = unique_name(parent, prefix)
-    system, path = _locate(folder)
+    system, path = locate(folder)
     system.create_dir(path)
     try:
         yield folder
@@ -103,7 +105,8 @@ def private_folder(parent: str, prefix: str = "_drafts") -> Iterator[str]:
         system.delete_dir(path)
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a URI, and the path within it."""
     scheme, authority, path = _URI.match(uri).groups()
     system, root = _file_system(scheme, authority or "")
     return system, root + path

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newsmill.operators.archives import ARCHIVE_KEY, archive_paths, parse_archive_names, with_logged
 from newsmill.operators.crawl_reports import archive_progress
 from newsmill.operators.records import clean_records, distinct_records
+from newsmill.partitioning import drop_copies
 from newsmill.rules import CleanRules
 from newsmill.sources.results import Result
 from newsmill.streaming.job import StreamJob, append_job, read_epochs, table_folder, write_epoch
@@ -22,14 +23,12 @@ def queue_pending_archives(
 
     Lines with a bad name are kept as rejects. The ledger is a static table.
     """
-    lines = with_logged(parse_archive_names(archive_paths(manifest_lines)), ledger_lines)
-    wanted = lines.where("not (valid_name and logged)").select(
-        *ARCHIVE_KEY,
-        "out_name",
-        "warc_path",
-        F.when(~F.col("valid_name"), "bad_name").alias("reason"),
-    )
-    return append_job(wanted.dropDuplicates([*ARCHIVE_KEY, "reason"]), out_dir, "queue")
+    lines = parse_archive_names(archive_paths(manifest_lines))
+    first_listings = drop_copies(lines, [*ARCHIVE_KEY, "valid_name"])
+    unfinished = with_logged(first_listings, ledger_lines).where("not (valid_name and logged)")
+    reason = F.when(~F.col("valid_name"), "bad_name").alias("reason")
+    queue = unfinished.select(*ARCHIVE_KEY, "out_name", "warc_path", reason)
+    return append_job(queue, out_dir, "queue")
 
 
 def clean_record_feed(records: DataFrame, rules: CleanRules, out_dir: str) -> StreamJob[Result]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from newsmill import storage
-from newsmill.session import default_options
+from newsmill.session import default_options, listing_options
 from newsmill.sources.results import Result, read_result, with_status
 from newsmill.workspace import ship_package
 
@@ -42,7 +42,8 @@ class StreamJob(Generic[Output]):
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self._start(availableNow=True).awaitTermination()
+        with default_options(self.spark, listing_options(self.spark)):
+            self._start(availableNow=True).awaitTermination()
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing what arrives until the query is stopped."""

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsmill.operators.answers import attach_answers
+from newsmill.operators.answers import attach_answers, batch_sizes
 from newsmill.operators.label_reports import scoring_health
 from newsmill.streaming.job import StreamJob, read_epochs, table_folder, write_epoch
+from newsmill.workspace import checkpoint
 
 
 def join_answer_feeds(items: DataFrame, replies: DataFrame, out_dir: str) -> StreamJob[DataFrame]:
@@ -47,9 +48,10 @@ def join_answer_feeds(items: DataFrame, replies: DataFrame, out_dir: str) -> Str
 def track_scoring_health(items: DataFrame, replies: DataFrame, out_dir: str) -> StreamJob[DataFrame]:
     """Keep the daily counts of failed batches and lost pages in ``<out_dir>/days``.
 
-    ``items`` is a static table. With one row per day, each micro-batch rewrites the whole result.
+    ``items`` is a static table, and is counted once. With one row per day, each micro-batch
+    simply rewrites the whole result.
     """
-    spark, days = replies.sparkSession, scoring_health(items, replies)
+    spark, days = replies.sparkSession, scoring_health(checkpoint(batch_sizes(items)), replies)
     table = table_folder(spark, out_dir, "days")
     writer = days.writeStream.outputMode("complete")
     writer = writer.foreachBatch(lambda rows, _: rows.write.parquet(table, mode="overwrite"))

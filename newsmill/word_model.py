@@ -1,27 +1,22 @@
-"""A cheap page classifier: logistic regression on the words of the model text."""
+"""A cheap page classifier that weighs the words of the model text, and its scorer."""
 
 import json
+import string
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 
 from newsmill import storage
-from newsmill.functions.prompts import FALLBACK_LABEL, LABELS
 from newsmill.scorers import Model, Scorer, prompt_text
 from newsmill.tasks import apply_to_column
 
-# What separates words. Training splits in the JVM and scoring in Arrow, by this one pattern.
-_WORD_GAP = r"[^\p{L}\p{N}]+"
+# Punctuation that is taken off the ends of a word.
+_PUNCTUATION = string.punctuation + "«»‘’“”…—·"
 
-_VOCABULARY_SIZE = 50_000
-_MIN_PAGES_PER_WORD = 3
 _PREDICTION = pa.struct({"predicted": pa.string(), "confidence": pa.float64()})
 
 
@@ -36,7 +31,7 @@ class WordModel:
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """Each text's most likely label as ``predicted``, and its probability as ``confidence``."""
-        words = pc.split_pattern_regex(pc.utf8_lower(texts), _WORD_GAP)
+        words = split_words(texts)
         known = pa.table(
             {
                 "page": pc.list_parent_indices(words),
@@ -89,40 +84,7 @@ class TrainedScorer(Scorer):
         return answer
 
 
-def fit_word_model(examples: DataFrame, balanced: bool = False) -> WordModel:
-    """Train on ``text, label`` rows. Only the vocabulary, which is capped, is collected.
-
-    Args:
-        examples: The training rows. They are read several times, so pass a stored table.
-        balanced: Weigh all labels alike, which favours recall on rare labels over accuracy.
-    """
-    counts = dict(examples.where(F.col("label").isin(*LABELS)).groupBy("label").count().collect())
-    labels = sorted(counts)
-    words = F.array_distinct(F.array_remove(F.split(F.lower("text"), _WORD_GAP), ""))
-    pages = examples.where(F.col("label").isin(labels)).select("label", words.alias("words"))
-    vocabulary = _common_words(pages) if len(labels) > 1 else []
-    if not vocabulary:
-        return _constant_model(counts)
-
-    weights = [sum(counts.values()) / counts[label] if balanced else 1.0 for label in labels]
-    target = F.array_position(F.lit(labels), F.col("label")).cast("int") - 1
-    training = pages.withColumns({"label": target, "weight": F.get(F.lit(weights), target)})
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    regression = LogisticRegression(
-        family="multinomial", weightCol="weight", regParam=0.005, standardization=False, maxIter=20
-    )
-    fitted = regression.fit(vectorizer.transform(training))
-    by_word = fitted.coefficientMatrix.toArray().T
-    return WordModel(labels, fitted.interceptVector.toArray().tolist(), vocabulary, by_word.tolist())
-
-
-def _common_words(pages: DataFrame) -> list[str]:
-    counts = pages.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = counts.where(F.col("count") >= _MIN_PAGES_PER_WORD).orderBy(F.desc("count"), "word")
-    return [row.word for row in common.take(_VOCABULARY_SIZE)]
-
-
-def _constant_model(counts: dict[str, int]) -> WordModel:
-    """With no words to learn from, predict the commonest label, or else the fallback."""
-    labels = sorted(LABELS, key=lambda label: label != FALLBACK_LABEL)
-    return WordModel(labels, np.log1p([counts.get(label, 0) for label in labels]).tolist(), [], [])
+def split_words(texts: pa.Array) -> pa.Array:
+    """The lower-cased words of each text, the same for training and for scoring."""
+    pieces = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    return pa.ListArray.from_arrays(pieces.offsets, pc.utf8_trim(pieces.values, _PUNCTUATION))

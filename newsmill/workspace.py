@@ -23,12 +23,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session that runs on one machine may leave the setting out.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        root = storage.qualify(spark, configured)
+        if not (current and storage.as_uri(current).startswith(f"{root}/")):
+            context.setCheckpointDir(root)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="newsmill-"))
-    return storage.qualify(spark, context.getCheckpointDir())
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="newsmill-"))
+    return storage.as_uri(context.getCheckpointDir())
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

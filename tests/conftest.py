@@ -2,17 +2,20 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
 from newsmill.session import build_session
 from newsmill.settings import Settings
 from newsmill.sources.tables import SCHEMAS
-from tests import odd_crawl
+from tests import fakes, odd_crawl
 from tests.brute_force.crawl import Crawl
 from tests.builders import arrow_table, put_table
+from tests.fakes import CallLog, SpyScorer
 
 
 @pytest.fixture(scope="session")
 def spark():
+    cloudpickle.register_pickle_by_value(fakes)
     session = build_session(
         {
             "spark.master": "local[4]",
@@ -62,3 +65,8 @@ def crawl(request, spark, data_root, tmp_path_factory):
     for name, rows in tables.items():
         put_table(folder / f"{name}.parquet", name, rows)
     return Crawl(folder)
+
+
+@pytest.fixture
+def spy(tmp_path):
+    return SpyScorer(CallLog(tmp_path / "scorer-calls"))
