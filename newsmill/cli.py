@@ -1,6 +1,9 @@
 """Turn news-crawl archives into clean, labelled pages."""
 
 import argparse
+import os
+import sys
+import time
 from collections.abc import Sequence
 from datetime import datetime
 from pkgutil import resolve_name
@@ -24,10 +27,16 @@ SCORER_FORMS = "keyword, language-model[:<model id>], trained:<folder> or <modul
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. Its intermediate results are removed when it ends."""
     arguments = _parser().parse_args(argv)
-    settings = Settings.load(arguments.settings)
-    spark = SparkSession.getActiveSession() or build_session()
-    with temporary_workspace(spark), default_options(spark, listing_options(spark)):
-        arguments.job(spark, settings, arguments)
+    # On one machine a single JVM runs every task, and Spark's default of 1 GB is too little.
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", f"{max(2048, 512 * os.cpu_count())}m")
+    try:
+        settings = Settings.load(arguments.settings)
+        spark = SparkSession.getActiveSession() or build_session()
+        with temporary_workspace(spark), default_options(spark, listing_options(spark)):
+            arguments.job(spark, settings, arguments)
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
+        print(f"newsmill: {error}", file=sys.stderr)
+        return 1
     return 0
 
 
@@ -98,10 +107,18 @@ def _watch_pages(spark: SparkSession, settings: Settings, args: argparse.Namespa
 
 
 def _drive(job: StreamJob, args: argparse.Namespace) -> None:
-    if args.every:
-        job.follow(args.every).awaitTermination()
-    else:
+    if not args.every:
         job.catch_up()
+        return
+    query = job.follow(args.every)
+    try:
+        # Waiting in Python, not in the JVM, lets Ctrl-C end the stream cleanly.
+        while query.isActive:
+            time.sleep(1)
+    except KeyboardInterrupt:
+        query.stop()
+    else:
+        query.awaitTermination()
 
 
 def _show_counts(rows: DataFrame, *columns: str) -> None:

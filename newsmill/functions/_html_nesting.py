@@ -16,7 +16,7 @@ from newsmill.functions import _html_syntax as syntax
 # its own while it is open, so that content it cannot hold can still go in front of it.
 NOWHERE, PROLOG, BEFORE_HEAD, HEAD, AFTER_HEAD, BODY, AFTER_BODY, AFTER_HTML = range(8)
 FRAME_TAG_LANES = {"html": 8, "head": 9, "body": 10}
-_LANES_PER_TABLE = 16
+_FIRST_TABLE_LANE = 11
 
 # What can happen to a token.
 OPEN, CLOSE, PLACE, OPEN_AND_CLOSE, IMPLY, BECOME = range(6)
@@ -40,6 +40,7 @@ class Token(NamedTuple):
     name: str = ""
     removed: bool = False
     self_closing: bool = False
+    foreign: bool = False
 
 
 @dataclass(frozen=True, eq=False, slots=True)
@@ -50,6 +51,7 @@ class Context:
         name: The element, or the stage before the body.
         lane: Where its tags and content go.
         outside: The lane around the innermost table.
+        next_table_lane: The lane of a table that is opened here.
         endable: The open elements that an end tag can reach from here.
         item: The open ``li``, ``dd`` or ``dt`` that another one would end.
         standards: Whether the doctype lets a table end a paragraph.
@@ -60,6 +62,7 @@ class Context:
     name: str = "#start"
     lane: int = PROLOG
     outside: int = NOWHERE
+    next_table_lane: int = _FIRST_TABLE_LANE
     endable: frozenset[str] = frozenset({"body"})
     item: str = ""
     standards: bool = False
@@ -144,7 +147,7 @@ def _start(here: Context, token: Token) -> Step:
     name, endable = token.name, here.endable
     between_cells = "table" in endable and endable.isdisjoint(syntax.TABLE_CELLS)
     if here.in_drawing:
-        return _CLOSE_FIRST if name in syntax.LEAVES_FOREIGN else _open(here, token, here.lane, ":")
+        return _open(here, token, here.lane, ":") if token.foreign else _CLOSE_FIRST
     if "select" in endable and (step := _start_in_select(here, name)):
         return step
     if name in syntax.TABLE_PARENTS:
@@ -216,16 +219,16 @@ def _open(here: Context, token: Token, lane: int, prefix: str = "") -> Step:
     name, lane = prefix + token.name, NOWHERE if token.removed else lane
     if name in syntax.VOID:
         return Step(PLACE, lane)
-    outside = here.lane if name == "table" else here.outside
-    if name == "table" and lane:
-        lane += _LANES_PER_TABLE
+    table_lanes = here.outside, here.next_table_lane
+    if name == "table":
+        table_lanes, lane = (here.lane, here.next_table_lane + 1), lane and here.next_table_lane
     reachable = (
         outer
         for outer in here.endable
         if (prefix if outer[0] == ":" else name not in syntax.SHIELDS.get(outer, syntax.SPECIAL))
     )
     item = name if name in ("dd", "dt", "li") else "" if name in syntax.ITEM_SCOPE else here.item
-    inside = _context(name, lane, outside, frozenset({name, *reachable}), item, here.standards)
+    inside = _context(name, lane, *table_lanes, frozenset({name, *reachable}), item, here.standards)
     return Step(OPEN_AND_CLOSE if prefix and token.self_closing else OPEN, lane, inside)
 
 

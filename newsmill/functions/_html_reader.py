@@ -14,8 +14,8 @@ _CLASS_TOKEN = re.compile(f"[^{WHITE_SPACE}]+")
 # Tokens after which the page may not go on as ordinary markup.
 _SWITCHES = frozenset({"#cdata", *syntax.DROPS_FIRST_LINE_END, *syntax.RAW_TEXT})
 _SPACE, _TEXT = Token("space"), Token("text")
-# Pages repeat their tags, so what a view made of a tag is remembered.
-_REMEMBERED_TAGS = 1 << 14
+# Pages repeat their tags, so what a view made of a tag is remembered, within these bounds.
+_REMEMBERED_TAGS, _REMEMBERED_CHARACTERS = 1 << 14, 1 << 23
 
 
 class _View:
@@ -28,6 +28,7 @@ class _View:
         self.element = lru_cache(_REMEMBERED_TAGS)(self._element)
         self.token = lru_cache(_REMEMBERED_TAGS)(self._token)
         self.shortcut = lru_cache(_REMEMBERED_TAGS)(self._shortcut)
+        self.characters_learnt = 0
 
     def start_tag(self, name: str, attributes: dict[str, str], void: bool) -> object:
         return ""
@@ -62,10 +63,11 @@ class _View:
         foreign = in_drawing and name not in syntax.LEAVES_FOREIGN
         name = "img" if name == "image" and not foreign else name
         piece = self.element(name, source, name in syntax.VOID and not foreign)
-        return Token(kind, name, piece is None, self_closing), piece
+        return Token(kind, name, piece is None, self_closing, foreign), piece
 
     def _shortcut(self, here: Context, markup: str) -> tuple:
         """The action, lane, piece and context of a tag that takes one plain step, as most do."""
+        self._make_room(len(markup))
         token, piece = self.token(markup, here.in_drawing)
         if token and token.name != "form" and (token.kind == "end" or token.name not in _SWITCHES):
             action, lane, context, again = decide(here, token)
@@ -75,6 +77,13 @@ class _View:
                 return action, here.lane, self.end_tag(here.name), None
         return None, nesting.NOWHERE, None, None
 
+    def _make_room(self, characters: int) -> None:
+        self.characters_learnt += characters
+        if self.characters_learnt > _REMEMBERED_CHARACTERS:
+            self.characters_learnt = 0
+            for cached in (self.element, self.token, self.shortcut):
+                cached.cache_clear()
+
 
 class MarkupView(_View):
     """Reads a page as a well-formed document."""

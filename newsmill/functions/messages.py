@@ -5,7 +5,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsmill.functions.text import ASCII_WHITE_SPACE, as_column, trim_white_space
+from newsmill.functions.columns import as_column, let
+from newsmill.functions.text import ASCII_WHITE_SPACE, trim_white_space
 
 # What ends the head of an HTTP message. The second counts only if the first occurs nowhere.
 HEAD_ENDS = ("\r\n\r\n", "\n\n")
@@ -25,16 +26,18 @@ def header_value(lines: Column | str, name: str) -> Column:
 def header_map(lines: Column | str) -> Column:
     """Header lines as a map. Lines without a colon are ignored; the last of a name wins."""
 
-    def add(headers: Column, line: Column) -> Column:
-        others = F.map_filter(headers, lambda name, _: name != line["name"])
-        return F.map_concat(others, F.create_map(line["name"], line["value"]))
+    def last_of_each_name(pairs: Column) -> Column:
+        def comes_again(pair: Column, index: Column) -> Column:
+            return F.array_contains(F.slice(pairs["name"], index + 2, F.size(pairs)), pair["name"])
+
+        return F.filter(pairs, lambda pair, index: ~comes_again(pair, index))
 
     def split(line: Column) -> Column:
         value = trim_white_space(F.substr(line, F.instr(line, ":") + 1))
         return F.struct(_header_name(line).alias("name"), value.alias("value"))
 
     pairs = F.transform(F.filter(lines, lambda line: line.contains(":")), split)
-    return F.aggregate(pairs, F.create_map().cast("map<string,string>"), add)
+    return F.map_from_entries(let(pairs, last_of_each_name))
 
 
 def body_offset(content: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsmill.functions.text import as_column
+from newsmill.functions.columns import as_column
 
 # A news archive's name: a 14-digit time that starts with year and month, then a serial number.
 ARCHIVE_NAME = r"CC-NEWS-(\d{4})(\d{2})\d{8}-\d{5}\.warc\.gz"

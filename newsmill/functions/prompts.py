@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsmill.functions.columns import let
+
 # What a page can be: a news article, an error page, or neither.
 LABELS = ("article", "error", "unknown")
 FALLBACK_LABEL = "unknown"
@@ -56,5 +58,4 @@ def reply_answers(body: Column | str) -> Column:
         strings = F.forall(answers, lambda a: F.schema_of_variant(a).eqNullSafe("STRING"))
         return F.when(sound & strings, answers.cast("array<string>"))
 
-    # A one-element array lets the parsed envelope be used several times but computed once.
-    return F.transform(F.array(envelope), strings_only)[0]
+    return let(envelope, strings_only)

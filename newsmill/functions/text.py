@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsmill.functions.columns import as_column
+
 # The characters with Unicode's White_Space property. Spark's trim() takes spaces only, and
 # Python's str.strip() also takes U+001C to U+001F, so both are handed this list.
 WHITE_SPACE = (
@@ -48,8 +50,3 @@ def truncate_bytes(text: Column | str, max_bytes: int) -> Column:
 def byte_length(value: Column | str) -> Column:
     """The size of a string or binary value in bytes, with null counting as 0."""
     return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
-
-
-def as_column(column: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(column) if isinstance(column, str) else column

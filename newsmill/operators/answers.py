@@ -1,12 +1,15 @@
 """Read labels out of the log of model calls: the items sent and the replies received."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsmill.functions.prompts import LABELS, answer_label, continuation, reply_answers
 from newsmill.partitioning import drop_copies
 from newsmill.workspace import checkpoint
 
+# Items are gathered in chunks of 2**10 neighbouring slots, however many a batch has.
+_CHUNK_BITS = 10
+
 
 def distinct_items(items: DataFrame) -> DataFrame:
     """One ``batch_id, slot, page_id`` row per item sent."""
@@ -14,9 +17,8 @@ def distinct_items(items: DataFrame) -> DataFrame:
 
 
 def batch_sizes(items: DataFrame) -> DataFrame:
-    """How many items were ``sent`` in each batch, and its ``first_slot``."""
-    by_batch = distinct_items(items).groupBy("batch_id")
-    return by_batch.agg(F.count("*").alias("sent"), F.min("slot").alias("first_slot"))
+    """How many items were ``sent`` in each batch."""
+    return distinct_items(items).groupBy("batch_id").agg(F.count("*").alias("sent"))
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -43,13 +45,13 @@ def with_outcome(batches: DataFrame) -> DataFrame:
 
 
 def check_replies(items: DataFrame, replies: DataFrame) -> DataFrame:
-    """One row per batch sent. It is ``ok``, or has ``no_reply``, ``bad_body`` or ``wrong_count``."""
+    """Each batch's ``outcome``: ``no_reply``, ``bad_body``, ``wrong_count`` or ``ok``."""
     return with_outcome(batch_sizes(items).join(parse_replies(replies), "batch_id", "left"))
 
 
 def attach_answers(items: DataFrame, replies: DataFrame) -> DataFrame:
     """Give each item of a sound batch its ``answer`` and ``label``, matched in slot order."""
-    return _answered_items(items, check_replies(items, replies))
+    return _answered_items(items, parse_replies(replies))
 
 
 def settle_items(items: DataFrame, replies: DataFrame) -> DataFrame:
@@ -73,21 +75,22 @@ def current_verdicts(reviews: DataFrame) -> DataFrame:
     return valid.groupBy("page_id").agg(F.min(newest_first)["review_label"].alias("verdict"))
 
 
-def _answered_items(items: DataFrame, checked: DataFrame) -> DataFrame:
-    """Only sound batches are gathered, so no group is larger than the reply that answers it."""
-    sound = checked.where(F.col("outcome") == "ok")
-    # The answers ride on one item only; on all of them they would grow quadratically.
-    carried = F.when(F.col("slot") == F.col("first_slot"), F.col("answers"))
-    batches = (
-        distinct_items(items)
-        .join(sound, "batch_id")
-        .select("batch_id", "answered_at", "slot", "page_id", carried.alias("answers"))
-        .groupBy("batch_id", "answered_at")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("slot", "page_id"))).alias("item"),
-            F.flatten(F.collect_list("answers")).alias("answer"),
-        )
+def _answered_items(items: DataFrame, parsed_replies: DataFrame) -> DataFrame:
+    """Hand each chunk of a sound batch its slice of the answers. No batch is gathered whole."""
+    chunk = F.zeroifnull(F.shiftright("slot", _CHUNK_BITS)).alias("chunk")
+    chunks = items.groupBy("batch_id", chunk).agg(
+        F.sort_array(F.collect_set(F.struct("slot", "page_id"))).alias("item")
+    )
+    batch = Window.partitionBy("batch_id")
+    places = chunks.select("batch_id", "chunk", F.size("item").alias("size")).withColumns(
+        {"end": F.sum("size").over(batch.orderBy("chunk")), "sent": F.sum("size").over(batch)}
+    )
+    share = F.slice("answers", (F.col("end") - F.col("size") + 1).cast("int"), F.col("size"))
+    if_sound = F.when(F.array_size("answers") == F.col("sent"), share).alias("answer")
+    shares = places.join(parsed_replies.select("batch_id", "answered_at", "answers"), "batch_id")
+    shares = shares.select("batch_id", "chunk", "answered_at", if_sound)
+    pairs = chunks.join(shares, ["batch_id", "chunk"]).select(
+        "batch_id", "answered_at", F.inline(F.arrays_zip("item", "answer"))
     )
-    pairs = batches.select("batch_id", "answered_at", F.inline(F.arrays_zip("item", "answer")))
     label = answer_label("answer").alias("label")
     return pairs.select("batch_id", "item.*", "answer", label, "answered_at")

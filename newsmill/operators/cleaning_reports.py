@@ -31,13 +31,14 @@ def rule_hits(raw_pages: DataFrame, rule_table: DataFrame) -> DataFrame:
     key = ["rule_kind", "needle"]
     counts = _count_elements(hits, *key).withColumnRenamed("occurrences", "matches")
     columns = ["rule_set", "rule_kind", "rule_value"]
-    listed = pa.Table.from_pylist(rules, pa.schema(dict.fromkeys([*columns, "needle"], pa.string())))
-    report = raw_pages.sparkSession.createDataFrame(listed).join(counts, key, "left")
+    schema = pa.schema(dict.fromkeys([*columns, "needle"], pa.string()))
+    listed = raw_pages.sparkSession.createDataFrame(pa.Table.from_pylist(rules, schema))
+    report = listed.join(counts, key, "left")
     return report.select(*columns, "matches", "pages").fillna(0)
 
 
 def removed_class_tokens(raw_pages: DataFrame, rules: CleanRules) -> DataFrame:
-    """Each class ``token`` that causes removal, with the ``elements`` and ``pages`` that have it."""
+    """Each class ``token`` that causes removal, and how many ``elements`` and ``pages`` have it."""
     tokens = _raw_elements(raw_pages).withColumn("token", F.explode(_exposed_classes(rules)))
     removed = tokens.where(F.col("token").rlike(rules.class_pattern()))
     return _count_elements(removed, "token").withColumnRenamed("occurrences", "elements")
@@ -61,9 +62,10 @@ def compare_rule_sets(raw_pages: DataFrame, default: CleanRules, trial: CleanRul
 
 def cleaning_yield_by_host(raw_pages: DataFrame, rules: CleanRules) -> DataFrame:
     """Per site, the bytes of markup before and after cleaning, and of the text that is left."""
+    results = {"cleaned": cleaned_markup("html", rules), "text": cleaned_text("html", rules)}
     return (
         raw_pages.where(F.isnotnull("html"))
-        .withColumns({"cleaned": cleaned_markup("html", rules), "text": cleaned_text("html", rules)})
+        .withColumns(results)
         .groupBy(url_host("url").alias("host"))
         .agg(
             F.count("*").alias("pages"),
@@ -100,7 +102,7 @@ def surviving_markup(pages: DataFrame) -> DataFrame:
 def frequent_class_tokens(pages: DataFrame, min_percent: float = 1) -> DataFrame:
     """The class tokens found on at least ``min_percent`` of stored pages, counted exactly."""
     marked_up = pages.where(F.isnotnull("html"))
-    classes = F.transform(page_elements("html"), lambda element: _exposed_classes(NO_RULES, element))
+    classes = F.transform(page_elements("html"), lambda found: _exposed_classes(NO_RULES, found))
     tokens = marked_up.select("page_id", F.array_distinct(F.flatten(classes)).alias("tokens"))
     total = marked_up.agg(F.count_distinct("page_id")).scalar()
     return (
@@ -171,7 +173,9 @@ def _needles_found(needles: dict[str, list[str]]) -> dict[str, Column]:
     prefixes = F.lit(needles["attribute_prefix"]).cast("array<string>")
     spaced_classes = F.concat_ws(" ", F.lit(""), "classes", F.lit(""))
     by_keyword = F.filter(keywords, lambda keyword: spaced_classes.contains(keyword))
-    by_prefix = F.transform("attributes", lambda name: F.filter(prefixes, lambda p: name.startswith(p)))
+    by_prefix = F.transform(
+        "attributes", lambda name: F.filter(prefixes, lambda prefix: name.startswith(prefix))
+    )
     return {
         "tag": F.when(F.col("name").isin(needles["tag"]), F.array("name")),
         "class": F.filter("classes", lambda token: token.isin(needles["class"])),

@@ -40,7 +40,10 @@ def fit_word_model(examples: DataFrame, balanced: bool = False) -> WordModel:
     )
     training = checkpoint(training)
     vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=_MIN_PAGES_PER_WORD
+        inputCol="words",
+        outputCol="features",
+        vocabSize=_VOCABULARY_SIZE,
+        minDF=_MIN_PAGES_PER_WORD,
     ).fit(training)
     if not (words := vectorizer.vocabulary):
         return _constant_model(counts)

@@ -26,7 +26,8 @@ def drop_copies(rows: DataFrame, key: list[str]) -> DataFrame:
             firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].to_numpy())
 
-    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).dropDuplicates(key)
+    thinned = rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows
+    return thinned.dropDuplicates(key)
 
 
 def cluster_by_archive(rows: DataFrame, tasks_per_core: int = 1) -> DataFrame:

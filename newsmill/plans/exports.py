@@ -32,12 +32,14 @@ def export_wrc(pages: DataFrame, out_dir: str) -> Export:
 
     Pages that the format cannot hold are kept in ``rejects/`` with a reason.
     """
-    return _export(distinct_pages(pages), distinct_pages(_unwritable(pages)), out_dir, False)
+    rejects = distinct_pages(_unwritable(pages))
+    return _export(distinct_pages(pages), rejects, out_dir, labelled=False)
 
 
 def export_labelled(pages: DataFrame, labels: DataFrame, out_dir: str) -> Export:
     """Like :func:`export_wrc` for the pages that have a label, as plain ``<name>.labelled.wrc``."""
-    return _export(with_labels(pages, labels), with_labels(_unwritable(pages), labels), out_dir, True)
+    rejects = with_labels(_unwritable(pages), labels)
+    return _export(with_labels(pages, labels), rejects, out_dir, labelled=True)
 
 
 def with_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def preview_archives(
         F.col("record_idx").alias("position"),
         wrc_entry().alias("data"),
     )
-    write_files(entries, out_dir)
+    write_files(entries, out_dir, in_order=True)
     return rows.where(F.col("kind") == "page").select("file", "record_idx", "url", "html")
 
 

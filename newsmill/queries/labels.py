@@ -38,7 +38,9 @@ def merge_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.labels().select("page_id", "label", "batch_id")
 
 
-def rescore_unlabelled(spark: SparkSession, tables_dir: str, scorer: Scorer = STAND_IN) -> DataFrame:
+def rescore_unlabelled(
+    spark: SparkSession, tables_dir: str, scorer: Scorer = STAND_IN
+) -> DataFrame:
     """Finish a partly failed validation: the label of every page with text, and its ``origin``.
 
     That is ``kept`` for a logged label, ``retried`` for a page that was sent before without
@@ -70,7 +72,8 @@ def write_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pages that the model labelled as articles, with their full text, written as a table."""
-    pages, labels = load_table(spark, tables_dir, "stored_pages"), _current_labels(spark, tables_dir)
+    pages = load_table(spark, tables_dir, "stored_pages")
+    labels = _current_labels(spark, tables_dir)
     return exports.export_articles(pages, labels, new_folder(spark, "articles"))
 
 

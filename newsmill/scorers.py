@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 from newsmill.functions.prompts import PROMPT_END, PROMPT_START
 
+# How many pages go to a model in one call.
+DEFAULT_BATCH_SIZE = 4
+
 Model = Callable[[list[str]], list[str]]
 
 
@@ -106,9 +109,10 @@ class LanguageModelScorer(Scorer):
                 "attn_implementation": self.attention,
             },
         )
+        tokenizer = generator.tokenizer
         # Padding on the right would come between a short prompt and its answer.
-        generator.tokenizer.padding_side = "left"
-        generator.tokenizer.pad_token = generator.tokenizer.pad_token or generator.tokenizer.eos_token
+        tokenizer.padding_side = "left"
+        tokenizer.pad_token = tokenizer.pad_token or tokenizer.eos_token
 
         def answer(prompts: list[str]) -> list[str]:
             results = generator(

@@ -5,12 +5,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_OPTIONS = {
+# Options that must be known before the session starts.
+STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let micro-batches and retries reuse the code that Spark has already compiled for them.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# Options that apply unless the cluster or the caller sets them.
+RECOMMENDED_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
-    # A page can take a megabyte, so column batches of the usual 4,096 rows would not fit.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A page can take a megabyte, so batches of the usual size would not fit in memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -18,16 +27,16 @@ RECOMMENDED_OPTIONS = {
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended options and the given ones. Any other session works too."""
-    config = {**RECOMMENDED_OPTIONS, **(options or {})}
-    return SparkSession.builder.appName("newsmill").config(map=config).getOrCreate()
+    config = {**STARTUP_OPTIONS, **(options or {})}
+    spark = SparkSession.builder.appName("newsmill").config(map=config).getOrCreate()
+    _set_where_unset(spark, RECOMMENDED_OPTIONS)
+    return spark
 
 
 @contextmanager
 def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL options for the duration of a block, except those the session sets itself."""
-    unset = [key for key in options if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, options[key])
+    unset = _set_where_unset(spark, options)
     try:
         yield
     finally:
@@ -43,3 +52,10 @@ def core_count(spark: SparkSession) -> int:
 def listing_options(spark: SparkSession) -> dict[str, str]:
     """Options under which Spark lists many paths in one task per core, not one task per path."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark))}
+
+
+def _set_where_unset(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
+    unset = [key for key in options if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, options[key])
+    return unset

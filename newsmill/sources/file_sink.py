@@ -19,7 +19,9 @@ from newsmill.workspace import checkpoint, ship_package
 _GZIP_LEVEL = 6
 
 
-def write_files(pieces: DataFrame, folder: str, compress: bool = False) -> DataFrame:
+def write_files(
+    pieces: DataFrame, folder: str, *, compress: bool = False, in_order: bool = False
+) -> DataFrame:
     """Write one file per distinct ``file``, replacing any of that name, and list the files.
 
     The content is not shuffled. Each task writes, and compresses, what it holds of a file as a
@@ -33,6 +35,7 @@ def write_files(pieces: DataFrame, folder: str, compress: bool = False) -> DataF
             constant within a file.
         folder: Where the files go.
         compress: Whether to write gzip.
+        in_order: Whether the rows already come file by file and by position, which saves a sort.
 
     Returns:
         A file table with ``file``, the further columns, ``path`` and ``size``.
@@ -40,6 +43,7 @@ def write_files(pieces: DataFrame, folder: str, compress: bool = False) -> DataF
     spark = pieces.sparkSession
     folder = storage.qualify(spark, folder)
     identity = [name for name in pieces.columns if name not in ("position", "data")]
+    pieces = pieces if in_order else pieces.sortWithinPartitions("file", "position")
     with storage.private_folder(folder) as drafts:
 
         def assemble(file: str, parts: list[str], size: int) -> Iterator[tuple]:
@@ -53,8 +57,8 @@ def write_files(pieces: DataFrame, folder: str, compress: bool = False) -> DataF
             .groupBy(*identity)
             .agg(parts_in_order.alias("parts"), F.sum("size").alias("size"))
         )
-        outputs = {"path": pa.string(), "size": pa.int64()}
-        return checkpoint(expand_rows(files, assemble, ["file", "parts", "size"], outputs, identity))
+        inputs, outputs = ["file", "parts", "size"], {"path": pa.string(), "size": pa.int64()}
+        return checkpoint(expand_rows(files, assemble, inputs, outputs, keep=identity))
 
 
 def _write_parts(pieces: DataFrame, identity: list[str], drafts: str, compress: bool) -> DataFrame:
@@ -72,16 +76,17 @@ def _write_parts(pieces: DataFrame, identity: list[str], drafts: str, compress:
             parts.append(dict(zip(schema.names, (*key, position, part, storage.file_size(part)))))
         yield pa.RecordBatch.from_pylist(parts, to_arrow_schema(schema))
 
-    ordered = pieces.select(*identity, "position", F.col("data").cast("binary"))
-    return ordered.sortWithinPartitions("file", "position").mapInArrow(write, schema)
+    as_bytes = pieces.select(*identity, "position", F.col("data").cast("binary"))
+    return as_bytes.mapInArrow(write, schema)
 
 
 def _write_part(part: str, chunks: Iterable[bytes | None], compress: bool) -> None:
-    with storage.create_file(part) as raw:
-        packer = gzip.GzipFile("", "wb", _GZIP_LEVEL, raw, mtime=0) if compress else nullcontext(raw)
-        with packer as target:
-            for chunk in filter(None, chunks):
-                target.write(chunk)
+    with (
+        storage.create_file(part) as raw,
+        gzip.GzipFile("", "wb", _GZIP_LEVEL, raw, mtime=0) if compress else nullcontext(raw) as out,
+    ):
+        for chunk in filter(None, chunks):
+            out.write(chunk)
 
 
 def _publish_parts(parts: list[str], drafts: str, target: str) -> None:

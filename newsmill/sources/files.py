@@ -16,13 +16,15 @@ from newsmill.session import core_count
 from newsmill.tasks import expand_rows
 from newsmill.workspace import checkpoint
 
-_BYTES_PER_TASK = 128 << 20
+_BYTES_PER_TASK = 32 << 20
 _SMALLEST_SHARED_FILE = 1 << 20
 _LANDED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A snapshot of :func:`walk_files`, which later changes to the folder do not affect."""
+    """A snapshot of :func:`walk_files` for a folder that must exist."""
+    if not storage.exists(storage.qualify(spark, folder)):
+        raise FileNotFoundError(f"There is no folder {folder}")
     return checkpoint(walk_files(spark, folder))
 
 
@@ -76,7 +78,7 @@ def scan_files(
     Args:
         files: The file table.
         read: Takes a path and yields tuples that fit ``outputs``.
-        outputs: Names and types of the columns read.
+        outputs: Names and types of the columns read. The first is the position in the file.
         outer: Give a file without rows one row of nulls, so that it can still be accounted for.
         balance: Set this if heavy work follows. Gzip cannot be split, so one task must read a
             file, but the rows of a file far above one core's share are then dealt out to all
@@ -97,12 +99,15 @@ def scan_files(
     tasks = max(1, min(count, max(cores, math.ceil(total / _BYTES_PER_TASK))))
 
     def scan(chosen: DataFrame) -> DataFrame:
-        return expand_rows(chosen.drop("size").repartition(tasks), read_file, ["path"], outputs)
+        # Ranges hold equally many files. Dealing at random would give some tasks several more.
+        even = chosen.drop("size").repartitionByRange(tasks, F.xxhash64("path"))
+        return expand_rows(even, read_file, ["path"], outputs)
 
-    oversize = max(2 * total // max(cores, tasks), _SMALLEST_SHARED_FILE)
+    oversize = max(2 * total // cores, _SMALLEST_SHARED_FILE)
     if not balance or largest <= oversize:
         return scan(files)
     shared = scan(files.where(F.col("size") > oversize)).repartition(cores)
+    shared = shared.sortWithinPartitions(*files.drop("path", "size").columns, next(iter(outputs)))
     return scan(files.where(F.col("size") <= oversize)).unionByName(shared)
 
 
@@ -111,7 +116,8 @@ def _branches(root: str) -> dict[str, bool]:
     trunk = ""
     while True:
         found = list(storage.entries(f"{root}/{trunk}".rstrip("/")))
-        folders = [f"{trunk}{name}/" for name, size in found if size is None and name[0] not in "._"]
+        names = [name for name, size in found if size is None and name[0] not in "._"]
+        folders = [f"{trunk}{name}/" for name in names]
         if len(found) != 1 or not folders:
             return {trunk: False, **dict.fromkeys(folders, True)}
         trunk = folders[0]

@@ -9,7 +9,7 @@ from newsmill import storage
 from newsmill.operators.answers import current_labels
 from newsmill.workspace import checkpoint
 
-_SCHEMA = "page_id bigint, answered_at timestamp, batch_id bigint, slot int, label string, bucket int"
+_SCHEMA = "page_id long, answered_at timestamp, batch_id long, slot int, label string, bucket int"
 
 # Pages ingested together have neighbouring ids, so an upsert tends to touch few buckets.
 _BUCKETS = 32

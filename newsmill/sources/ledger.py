@@ -4,12 +4,13 @@ A month's ledger is the text files ``<data_dir>/<year>/<MM>/completed*``, one ou
 line. Appending adds a file, so it works on object stores and cannot lose an earlier line.
 """
 
+import re
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsmill import storage
 from newsmill.functions.names import month_path, original_name
 from newsmill.sources.file_sink import write_files
 from newsmill.sources.files import walk_files
@@ -17,15 +18,20 @@ from newsmill.sources.manifests import read_monthly_lines
 
 LEDGER_NAME = "completed"
 
+_LEDGER_FILE = LEDGER_NAME + "(-[0-9a-f]{32})?"
+
 
 def read_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all ledgers: ``out_name, crawl_year, crawl_month``. A missing one is empty."""
-    try:
-        return read_monthly_lines(spark, [f"{data_dir}/[0-9]*/[0-9]*/{LEDGER_NAME}*"], "out_name")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return read_monthly_lines(spark, [], "out_name")
+    paths = [storage.qualify(spark, data_dir)]
+    for level in ("-?[0-9]+", "-?[0-9]+", _LEDGER_FILE):
+        paths = [
+            f"{folder}/{name}"
+            for folder in paths
+            for name, size in storage.entries(folder)
+            if re.fullmatch(level, name) and (size is None or level == _LEDGER_FILE)
+        ]
+    return read_monthly_lines(spark, paths, "out_name")
 
 
 def append_to_ledgers(outputs: DataFrame, data_dir: str) -> None:
@@ -55,4 +61,4 @@ def as_outputs(files: DataFrame) -> DataFrame:
 
 def without_bookkeeping(files: DataFrame) -> DataFrame:
     """A file table of a data folder without its ledgers and Parquet tables."""
-    return files.where(~F.col("file").rlike(rf"(^|/){LEDGER_NAME}(-\w{{32}})?\z|\.parquet\z"))
+    return files.where(~F.col("file").rlike(rf"(^|/){_LEDGER_FILE}\z|\.parquet\z"))

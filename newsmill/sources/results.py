@@ -1,11 +1,17 @@
 """Store what a job produced: a plain table, or good rows and rejects in one pass."""
 
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from newsmill import storage
+
+# How the entries of a table that this module wrote begin.
+_TABLE_ENTRIES = ("part-", "status=", "_SUCCESS", "_temporary", ".part-", "._SUCCESS")
+
 
 class Result(NamedTuple):
     """What a job stored: the rows it kept, and those it set aside with a ``reason``."""
@@ -16,6 +22,7 @@ class Result(NamedTuple):
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and read it back."""
+    _check_replaceable(rows, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -26,6 +33,7 @@ def write_result(rows: DataFrame, path: str) -> Result:
     Rows with a ``reason`` go to ``status=rejected``, the others to ``status=kept``. The rows are
     computed once, so a model is not asked again for the second half.
     """
+    _check_replaceable(rows, path)
     writer = with_status(rows).write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy="status")
     return read_result(rows.sparkSession, path, rows.schema)
@@ -42,3 +50,14 @@ def read_result(spark: SparkSession, path: str, schema: StructType) -> Result:
 def with_status(rows: DataFrame) -> DataFrame:
     """Add the ``status`` column by which results are partitioned."""
     return rows.withColumn("status", F.when(F.isnull("reason"), "kept").otherwise("rejected"))
+
+
+def _check_replaceable(rows: DataFrame, path: str) -> None:
+    """Spark empties the folder that it overwrites, so it may hold only an earlier result."""
+    folder = storage.qualify(rows.sparkSession, path)
+    present = [name for name, _ in storage.entries(folder)]
+    if foreign := [name for name in present if not name.startswith(_TABLE_ENTRIES)]:
+        raise FileExistsError(f"{path} holds {foreign[0]!r}, so it is not a table to replace")
+    inputs = [storage.as_uri(unquote(file)) for file in rows.inputFiles()] if present else []
+    if any(file.startswith(f"{folder}/") for file in inputs):
+        raise FileExistsError(f"{path} is an input of the rows that would replace it")

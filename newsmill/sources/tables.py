@@ -26,7 +26,9 @@ SCHEMAS = {
     ),
     "pages": "page_id bigint, url string, html string",
     "raw_pages": "page_id bigint, url string, html string",
-    "stored_pages": "page_id bigint, archive_name string, record_idx bigint, url string, html string",
+    "stored_pages": (
+        "page_id bigint, archive_name string, record_idx bigint, url string, html string"
+    ),
     "documents": "doc_id bigint, text string",
     # The logged calls to the model, its replies, and the verdicts that people gave.
     "batch_items": "batch_id bigint, slot int, page_id bigint, sent_at timestamp",

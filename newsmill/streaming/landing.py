@@ -10,8 +10,7 @@ from newsmill.functions.names import is_archive_path
 from newsmill.plans.ingest import clean_archives
 from newsmill.plans.validate import score_entries
 from newsmill.rules import CleanRules
-from newsmill.scorers import Scorer
-from newsmill.settings import DEFAULT_BATCH_SIZE
+from newsmill.scorers import DEFAULT_BATCH_SIZE, Scorer
 from newsmill.sources.files import stream_files, walk_files
 from newsmill.sources.ledger import without_bookkeeping
 from newsmill.sources.results import Result, read_result, write_result

@@ -29,10 +29,10 @@ def join_answer_feeds(items: DataFrame, replies: DataFrame, out_dir: str) -> Str
     def write(new: DataFrame, epoch: int) -> None:
         write_epoch(new, inbox, epoch)
         events = read_epochs(spark, inbox, arrivals)
-        touched = events.where(F.col("epoch") == epoch).select("batch_id")
+        touched = events.where(F.col("epoch") == epoch).select("batch_id").distinct()
         # Batch ids rise over time, so their range lets Parquet skip most of the inbox.
         lowest, highest = touched.agg(F.min("batch_id"), F.max("batch_id")).first()
-        nearby, touched = events.where(F.col("batch_id").between(lowest, highest)), touched.distinct()
+        nearby = events.where(F.col("batch_id").between(lowest, highest))
         answers = answers_of(nearby.join(touched, "batch_id", "left_semi"))
         write_epoch(answers.unionByName(touched, allowMissingColumns=True), table, epoch)
 
@@ -45,7 +45,9 @@ def join_answer_feeds(items: DataFrame, replies: DataFrame, out_dir: str) -> Str
     return StreamJob(spark, arrivals.writeStream.foreachBatch(write), out_dir, current_answers)
 
 
-def track_scoring_health(items: DataFrame, replies: DataFrame, out_dir: str) -> StreamJob[DataFrame]:
+def track_scoring_health(
+    items: DataFrame, replies: DataFrame, out_dir: str
+) -> StreamJob[DataFrame]:
     """Keep the daily counts of failed batches and lost pages in ``<out_dir>/days``.
 
     ``items`` is a static table, and is counted once. With one row per day, each micro-batch

@@ -69,7 +69,10 @@ class WordModel:
 
 @dataclass(frozen=True, eq=False)
 class TrainedScorer(Scorer):
-    """Answers with the :class:`WordModel` saved in ``folder``, a URI that executors can read."""
+    """Answers with the :class:`WordModel` saved in ``folder``, a URI that executors can read.
+
+    No two of these compare equal, so a worker never keeps a model that has been retrained.
+    """
 
     folder: str
 

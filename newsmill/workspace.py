@@ -9,6 +9,7 @@ import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,5 +81,5 @@ def ship_package(spark: SparkSession) -> None:
     path = f"{new_folder(spark, package.name)}.zip"
     with storage.create_file(path) as target:
         target.write(content.getvalue())
-    context.addPyFile(path)
+    context.addPyFile(quote(path, safe="/:@"))
     _applications_with_code.add(context.applicationId)

@@ -50,7 +50,7 @@ def ratio(part, whole):
 class Crawl:
     def __init__(self, tables_dir):
         self.tables_dir = str(tables_dir)
-        self.clean = cache(lambda html, rule_set="default": markup.clean(html, self.rules(rule_set)))
+        self.clean = cache(lambda html, rules="default": markup.clean(html, self.rules(rules)))
         self.full_text = cache(markup.full_text)
         self.table = cache(self._read_table)
 
@@ -121,8 +121,10 @@ class Crawl:
         return [(*key, self.clean_message(content)) for *key, content in self.messages]
 
     def response_profile(self):
-        contents = [content for *_, content in self.messages]
-        sizes = grouped((files.http_fields(c)[:2], len(files.split_message(c)[1])) for c in contents)
+        sizes = grouped(
+            (files.http_fields(content)[:2], len(files.split_message(content)[1]))
+            for *_, content in self.messages
+        )
         return [(*key, len(group), sum(group)) for key, group in sizes.items()]
 
     def resolve_redirects(self):
@@ -223,8 +225,9 @@ class Crawl:
                 yield page, url, before, after
 
     def boilerplate_free_text(self):
-        pages = self.table("pages")
-        return [(p, url, text) for p, url, html in pages if (text := self.model_text(self.clean(html)))]
+        for page, url, html in self.table("pages"):
+            if text := self.model_text(self.clean(html)):
+                yield page, url, text
 
     # Stored pages
 
@@ -286,7 +289,8 @@ class Crawl:
 
     def truncate_text(self):
         for doc, text, *_ in self.table("documents"):
-            yield doc, markup.cut(text), None if text is None else size(text) - size(markup.cut(text))
+            kept = markup.cut(text)
+            yield doc, kept, None if text is None else size(text) - size(kept)
 
     def extract_text(self):
         return [(page, url, markup.text(html)) for page, _, _, url, html in self.stored]
@@ -341,7 +345,8 @@ class Crawl:
         """Per batch: its sorted ``(slot, page)`` items, outcome, answers and time of reply."""
         replies = {batch: (body, at) for batch, _, body, at in self.table("model_replies")}
         calls = {}
-        for batch, items in grouped((b, (s, p)) for b, s, p, _ in self.table("batch_items")).items():
+        sent = grouped((batch, (slot, page)) for batch, slot, page, _ in self.table("batch_items"))
+        for batch, items in sent.items():
             body, at = replies.get(batch, (None, None))
             answers = read_answers(body)
             if answers is None:
@@ -374,7 +379,8 @@ class Crawl:
     @cached_property
     def verdicts(self):
         valid = [row for row in self.table("page_labels") if row[1] in LABELS]
-        return {p: label for p, label, _ in sorted(valid, key=lambda r: (r[2], -LABELS.index(r[1])))}
+        valid.sort(key=lambda row: (row[2], -LABELS.index(row[1])))
+        return {page: label for page, label, _ in valid}
 
     def rescore_unlabelled(self):
         for page, text in self.texts.items():

@@ -366,11 +366,14 @@ def prune(html, rules=()):
     of_elements = [rule for rule in rules if rule not in of_attributes]
     escapes = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&#34;", "'": "&#39;", "\r": "&#13;"}
     escapes, out = str.maketrans(escapes), []
-    for node, entering in walk(parse(html), lambda n: any(rule_matches(*r, n) for r in of_elements)):
+    nodes = walk(parse(html), lambda node: any(rule_matches(*rule, node) for rule in of_elements))
+    for node, entering in nodes:
         if node.name == "#text":
             out.append(node.data if node.parent.key in RAW else node.data.translate(escapes))
-        elif node.name.startswith("#"):
-            out.append(f"<!--{node.data}-->" if node.name == "#comment" else f"<!DOCTYPE {node.data}>")
+        elif node.name == "#comment":
+            out.append(f"<!--{node.data}-->")
+        elif node.name == "#doctype":
+            out.append(f"<!DOCTYPE {node.data}>")
         elif entering:
             gone = {name for rule in of_attributes for name in rule_matches(*rule, node)}
             kept = [(key, value) for key, value in node.attributes.items() if key not in gone]

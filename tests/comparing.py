@@ -17,9 +17,8 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 def assert_same_rows(frame: DataFrame, expected) -> None:
     """The frame holds exactly these rows, as often, in any order."""
     got, wanted = _bag(frame.collect()), _bag(expected)
-    assert not got - wanted and not wanted - got, (
-        f"unexpected: {str(list(got - wanted)[:3]):.900}\nmissing: {str(list(wanted - got)[:3]):.900}"
-    )
+    unexpected, missing = list(got - wanted), list(wanted - got)
+    assert not (unexpected or missing), f"unexpected {unexpected!s:.900}\nmissing {missing!s:.900}"
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, tables_dir: str) -> None:

@@ -14,11 +14,12 @@ from tests.fakes import CallLog, SpyScorer
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     cloudpickle.register_pickle_by_value(fakes)
     session = build_session(
         {
             "spark.master": "local[4]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared folder")),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",

@@ -30,7 +30,8 @@ PAGES = [
     "<p>a" + "é" * 1200 + "</p><form><p>x</form>",
     "<p>" + "b" * 1999 + " c</p><figure>caption</figure>",
     "<p>field\x1cseparator {0} %s \\ \"quoted\" Label:\n article</p>",
-    "<table border=1 onClick=f() online><tr><td DATA-x=1 aria-label=l>a<td>b</table>\r\n<pre>\n\n x",
+    "<table border=1 onClick=f() online><tr><td DATA-x=1 aria-label=l>a<td>b</table>"
+    "\r\n<pre>\n\n x",
     "<div class=tool-bar>" * 300 + "deep",
     "<!<!-- x -->-- formed -->text<a href='<!-- y -->' class='lead$er Promo'>link",
 ]
@@ -181,14 +182,18 @@ def _files() -> dict[str, list[tuple]]:
         (archive_path(20), 404, "9", None),
         (archive_path(21), None, None, None),
         (archive_path(22), 200, "5", None),
-        *((archive_path(23 + n), 200, bad, sound) for n, bad in enumerate([None, "0", "7\n", "9" * 19])),
+        (archive_path(23), 200, None, sound),
+        (archive_path(24), 200, "0", sound),
+        (archive_path(25), 200, "7\n", sound),
+        (archive_path(26), 200, "9" * 19, sound),
         (f"other/{archive_name(11)}", 200, str(len(sound)), sound),
         (f"odd folder/_é {archive_name(30)}.1", 200, str(len(sound)), sound),
         ("misnamed.warc.gz", 200, str(len(sound)), sound),
     ]
     manifest = [(path, 2025, 3) for path, *_ in replies] + [(archive_path(40), 2025, 3)]
-    manifest += [(line, 2025, 3) for line in ("", "\r", f"\xa0{archive_path(0)}\r", archive_path(1))]
-    manifest += [(f"other/{archive_name(11)}", 2025, 4), (archive_path(14), 2025, 4), (" ", 2025, 5)]
+    manifest += [(path, 2025, 3) for path in (f"\xa0{archive_path(0)}\r", archive_path(1))]
+    manifest += [(path, 2025, 4) for path in (f"other/{archive_name(11)}", archive_path(14))]
+    manifest += [("", 2025, 3), ("\r", 2025, 3), (" ", 2025, 5)]
     written = [
         wrc(*PAGES[1:]),
         wrc(*["<p>short", "<br>", ARTICLE] * 40),
@@ -196,7 +201,7 @@ def _files() -> dict[str, list[tuple]]:
         b"",
         b"plain text",
         wrc(*PAGES[1:])[:-60],
-        gzip.compress(b"u\nabc\n<p>x\n \n" + b"\n \xc2\xa003\r\n<p\xffrest\nskipped\n" + entry(" u ", "ok")),
+        gzip.compress(b"u\nabc\n<p>x\n \n\n \xc2\xa003\r\n<p\xffrest\nskipped\n u \n2\nok\n\n"),
         gzip.compress(entry("u", "whole")[:-2]),
         gzip.compress(entry("u", "whole") + entry("u", "short")[:-3]),
         gzip.compress(entry("u", "whole") + b"\n"),

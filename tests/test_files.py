@@ -37,7 +37,8 @@ def test_listing_keeps_empty_files_and_hides_private_ones(spark, tmp_path):
     contents = {"a/b/c d/1": "x", "a/b/e/f/2": "", "a/b/3": "yz", "a/b/_x/4": "", "a/b/e/.5": ""}
     found = rows(listing(spark, tmp_path, contents), "file", "size")
     assert found == [("a/b/3", 2), ("a/b/c d/1", 1), ("a/b/e/f/2", 0)]
-    assert list_files(spark, str(tmp_path / "missing")).count() == 0
+    with pytest.raises(FileNotFoundError):
+        list_files(spark, str(tmp_path / "missing"))
 
 
 def test_archives_damaged_anywhere_keep_the_records_before_the_fault(spark, tmp_path):
@@ -66,7 +67,8 @@ def test_each_archive_fault_has_its_reason(spark, tmp_path):
     }
     listed = listing(spark, tmp_path, faults)
     (tmp_path / "missing_file").unlink()
-    assert rows(read_warc(listed).where("content is null"), "file", "fault") == [(f, f) for f in faults]
+    found = rows(read_warc(listed).where("content is null"), "file", "fault")
+    assert found == [(reason, reason) for reason in faults]
 
 
 def test_records_larger_than_any_buffer_are_read_whole(spark, tmp_path):
@@ -78,7 +80,7 @@ def test_records_larger_than_any_buffer_are_read_whole(spark, tmp_path):
 
 def test_only_the_records_of_an_oversize_archive_are_dealt_out(spark, tmp_path):
     contents = {f"small{n}": archive("a", "b", "c") for n in range(8)}
-    contents["large"] = archive(*(random.Random(seed).randbytes(30_000).hex() for seed in range(60)))
+    contents["large"] = archive(*(random.Random(n).randbytes(30_000).hex() for n in range(60)))
     records = read_warc_responses(listing(spark, tmp_path, contents))
     tasks = records.select("file", F.spark_partition_id()).distinct().groupBy("file").count()
     assert dict(rows(tasks)) == {**dict.fromkeys(contents, 1), "large": 4}
@@ -125,8 +127,8 @@ def test_writing_replaces_its_own_files_and_touches_no_others(frame, tmp_path):
 
 def test_a_failed_write_leaves_the_earlier_file_and_no_drafts(spark, tmp_path):
     put(tmp_path, "f", "earlier")
-    data = F.when(F.col("id") < 7, "x").otherwise(F.raise_error("made-up failure"))
-    pieces = spark.range(8).select(F.lit("f").alias("file"), F.col("id").alias("position"), data.alias("data"))
+    data = F.when(F.col("position") < 7, "x").otherwise(F.raise_error("made-up failure"))
+    pieces = spark.range(8).toDF("position").withColumns({"file": F.lit("f"), "data": data})
     with pytest.raises(Exception, match="made-up failure"):
         write_files(pieces.coalesce(1), str(tmp_path))
     assert os.listdir(tmp_path) == ["f"] and (tmp_path / "f").read_text() == "earlier"

@@ -18,6 +18,7 @@ TAGS = (
     "html head body title meta script style noscript p div span ul li dl dd dt h1 h2 pre button "
     "select option optgroup textarea table tbody thead tr td th caption br hr img iframe nav object"
 ).split()
+RARE_TAGS = "a b form frameset math mi nobr svg desc template col colgroup".split()
 FRAGMENTS = [
     *(f"<{tag}>" for tag in TAGS),
     *(f"</{tag}>" for tag in TAGS),
@@ -45,7 +46,10 @@ many_examples = settings(max_examples=1500, deadline=None, derandomize=True)
         ("<ul><li>a<ul><li>b</ul><li>c", "<ul><li>a<ul><li>b</li></ul></li><li>c</li></ul>"),
         ("<h1>a<h2>b</h1>c", "<h1>a</h1><h2>b</h2>c"),
         ("<a>1<a>2", "<a>1</a><a>2</a>"),
-        ("<table><td>a<tr><th>b", "<table><tbody><tr><td>a</td></tr><tr><th>b</th></tr></tbody></table>"),
+        (
+            "<table><td>a<tr><th>b",
+            "<table><tbody><tr><td>a</td></tr><tr><th>b</th></tr></tbody></table>",
+        ),
         ("<table><col>x", "x<table><colgroup><col/></colgroup></table>"),
         ("<table><form><tr></form>", "<table><form></form><tbody><tr></tr></tbody></table>"),
         ("<p><table>", "<p><table></table></p>"),
@@ -53,17 +57,22 @@ many_examples = settings(max_examples=1500, deadline=None, derandomize=True)
         ("<a><div>in</a></div>out", "<a><div>in</div></a>out"),
         ("<select><b>x<option>y<input>", "<select>x<option>y</option></select><input/>"),
         ("<ruby>a<rt>b<rt>c</ruby>", "<ruby>a<rt>b</rt><rt>c</rt></ruby>"),
-        ("<svg><title/><link><![CDATA[<]]><p>", "<svg><title></title><link>&lt;</link></svg><p></p>"),
+        (
+            "<svg><title/><link><![CDATA[<]]><p>",
+            "<svg><title></title><link>&lt;</link></svg><p></p>",
+        ),
         ("<svg><image/><g/></svg>", "<svg><image></image><g></g></svg>"),
         ("<div/>x<image>", "<div>x<img/></div>"),
         ("<I A=1 a=2 b c='\"' d=x/>", '<i a="1" b="" c="&#34;" d="x/"></i>'),
         ("<a x='?a&copy=1&amp;b&lt'>", '<a x="?a&amp;copy=1&amp;b&lt;"></a>'),
         ("&notit; &amp;amp; &#x80;&#0;&#13;&x;'", "¬it; &amp;amp; €\ufffd&#13;&amp;x;&#39;"),
         ("a\r\nb\rc\0", "a\nb\nc"),
-        ("<pre>\n\na</pre><textarea>\n<b></textarea>", "<pre>\na</pre><textarea>&lt;b&gt;</textarea>"),
+        ("<pre>\n\na</pre>", "<pre>\na</pre>"),
+        ("<textarea>\n<b></textarea>", "<textarea>&lt;b&gt;</textarea>"),
         ("x<script>'</p>'&amp;</SCRIPT >y", "x<script>'</p>'&amp;</script>y"),
-        ("x<script><!--<script></script>--></script>", "x<script><!--<script></script>--></script>"),
-        ("x<noscript><img></noscript><iframe><p>", "x<noscript><img></noscript><iframe><p></iframe>"),
+        ("x<script><!--<script></script>-->", "x<script><!--<script></script>--></script>"),
+        ("x<noscript><img></noscript>", "x<noscript><img></noscript>"),
+        ("<iframe><p>", "<iframe><p></iframe>"),
         ("1 < 2 <!--><?pi></ x></><!-- cut --", "1 &lt; 2 <!----><!--?pi--><!-- x--><!-- cut -->"),
         ('x<a href="cut>', "x"),
     ],
@@ -81,8 +90,14 @@ def test_body_content_is_repaired(html, body):
         ("<template><p>a</template><meta>", document("", "<template><p>a</p></template><meta/>")),
         ("</head> <meta>", "<html><head><meta/></head> <body></body></html>"),
         ("<body a=1><body a=2 b=3>", '<html><head></head><body a="1" b="3"></body></html>'),
-        ("x</body><!--a--></html><!--b-->y", "<html><head></head><body>xy</body><!--a--></html><!--b-->"),
-        ("<frameset>x<frame></frameset>", "<html><head></head><frameset><frame/></frameset></html>"),
+        (
+            "x</body><!--a--></html><!--b-->y",
+            "<html><head></head><body>xy</body><!--a--></html><!--b-->",
+        ),
+        (
+            "<frameset>x<frame></frameset>",
+            "<html><head></head><frameset><frame/></frameset></html>",
+        ),
     ],
 )
 def test_document_frame_is_repaired(html, expected):
@@ -91,7 +106,8 @@ def test_document_frame_is_repaired(html, expected):
 
 def test_depth_has_no_limit():
     depth = 200_000
-    assert normalize("<div>" * depth + "</i>" * depth) == document("<div>" * depth + "</div>" * depth)
+    opened = "<div>" * depth
+    assert normalize(opened + "</i>" * depth) == document(opened + "</div>" * depth)
 
 
 @many_examples
@@ -113,7 +129,7 @@ def test_text_under_rules_is_the_text_of_the_cleaned_page(html):
 @many_examples
 @given(
     st.lists(
-        st.sampled_from("a b form frameset math mi nobr svg desc template col colgroup".split() + TAGS)
+        st.sampled_from(TAGS + RARE_TAGS)
         .flatmap(lambda tag: st.sampled_from([f"<{tag}>", f"</{tag}>", f"<{tag}/>"]))
         | st.text("<>/!-=\"' &;#\0[]a", max_size=6),
         max_size=30,
@@ -123,6 +139,11 @@ def test_any_input_parses(html):
     assert "</html>" in normalize(html)
 
 
+def test_a_table_inside_content_moved_out_of_another_stays_apart():
+    inner = "<template><table></table></template>"
+    assert normalize(f"<table><div>{inner}") == document(f"<div>{inner}</div><table></table>")
+
+
 @many_examples
 @given(st.lists(st.sampled_from("<b> </b> <a> </a> <i> </i> <p> </p> <div> </div> x".split())))
 def test_misnested_formatting_loses_no_text(fragments):

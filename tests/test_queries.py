@@ -117,7 +117,8 @@ def test_page_size_percentiles_have_the_right_rank(spark, crawl):
 
 def test_label_shares_are_exact_when_the_sample_covers_everything(spark, crawl):
     counts = Counter(map(stand_in, crawl.texts.values()))
-    expected = [(label, counts[label], counts[label] / counts.total()) for label in LABELS if counts]
+    total = counts.total()
+    expected = [(label, counts[label], counts[label] / total) for label in LABELS if total]
     assert_same_rows(scoring.estimate_label_shares(spark, crawl.tables_dir), expected)
 
 
@@ -127,6 +128,7 @@ def test_label_shares_are_exact_when_the_sample_covers_everything(spark, crawl):
 )
 def test_trained_models_label_every_text_and_equal_texts_alike(spark, crawl, query, known):
     found, known = rows(query(spark, crawl.tables_dir)), getattr(crawl, known)
-    assert [row[:3] for row in found] == [(p, known.get(p), p % 5 == 0) for p in sorted(crawl.texts)]
+    expected = [(page, known.get(page), page % 5 == 0) for page in sorted(crawl.texts)]
+    assert [row[:3] for row in found] == expected
     assert {row[3] for row in found} <= set(LABELS)
     assert len({(crawl.texts[row[0]], row[3:]) for row in found}) == len(set(crawl.texts.values()))

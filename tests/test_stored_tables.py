@@ -9,7 +9,8 @@ from newsmill.plans import exports, maintenance
 from newsmill.rules import CleanRules
 from newsmill.sources.label_table import LabelTable
 from newsmill.sources.page_table import PageTable
-from tests.builders import archive_name, document, entry, header_lines, http, moment, out_name
+from newsmill.sources.results import write_table
+from tests.builders import archive_name, document, entry, header_lines, http, moment, out_name, put
 from tests.comparing import rows
 
 ANSWER = "page_id long, answered_at timestamp, batch_id long, slot int, label string"
@@ -73,7 +74,8 @@ def test_label_upserts_give_the_same_table_in_any_order(spark, frame, tmp_path):
         labels = LabelTable(spark, f"{tmp_path}/{number}")
         for load in [*order, order[0]]:
             labels.upsert(frame(ANSWER, load))
-        assert rows(labels.labels(), "page_id", "label") == [(1, "article"), (2, "error"), (far, "error")]
+        current = rows(labels.labels(), "page_id", "label")
+        assert current == [(1, "article"), (2, "error"), (far, "error")]
 
 
 def test_exports_write_one_file_per_archive_and_keep_rejects(frame, tmp_path):
@@ -92,3 +94,13 @@ def test_exports_write_one_file_per_archive_and_keep_rejects(frame, tmp_path):
     texts = sorted(path.read_text() for path in tmp_path.glob("labelled/*.labelled.wrc"))
     assert texts == ["", f"\nerror\n40\n{document('y')}\n\n"]
     assert rows(labelled.rejected, "page_id", "reason") == [(3, "line_break_in_url")]
+
+
+def test_a_result_replaces_only_an_earlier_result(spark, tmp_path):
+    write_table(spark.range(5), f"{tmp_path}/table")
+    stored = write_table(spark.range(2), f"{tmp_path}/table")
+    notes = put(tmp_path, "other/notes.txt", "keep me")
+    for path in (tmp_path / "table", tmp_path / "other", tmp_path):
+        with pytest.raises(FileExistsError):
+            write_table(stored, str(path))
+    assert stored.count() == 2 and notes.exists()

@@ -130,7 +130,7 @@ def test_an_archive_is_queued_once_whatever_its_folder(feed, frame, tmp_path):
 def test_answers_wait_for_their_other_half_and_are_taken_back(feed, tmp_path):
     items, answers = feed("batch_items"), feed("model_replies")
     job = replies.join_answer_feeds(items.stream, answers.stream, f"{tmp_path}/out")
-    items.deliver((1, 0, 10, moment()), (2, 5, 25, moment()), (3, 0, 30, moment()), (4, 0, 40, moment()))
+    items.deliver(*((batch, 0, batch * 10, moment()) for batch in (1, 3, 4)), (2, 5, 25, moment()))
     answers.deliver(reply(1, ["error"]), reply(2, ["article", "error"]), reply(3, ["article"]))
     assert rows(run(job), "page_id", "label") == [(10, "error"), (30, "article")]
 

@@ -31,7 +31,8 @@ def test_pages_are_scored_in_batches_and_textless_ones_are_not_sent(texts, spy):
 
 
 def test_a_failed_call_sets_aside_only_its_own_batch(texts, spy):
-    scored = classify_pages(texts("a", "boom", "skip", "b", "Not Found", ARTICLE), spy, batch_size=2)
+    pages = texts("a", "boom", "skip", "b", "Not Found", ARTICLE)
+    scored = classify_pages(pages, spy, batch_size=2)
     assert [row[1:] for row in rows(scored, "id", "label", "reason")] == [
         *[(None, "raised")] * 2,
         *[(None, "wrong_count")] * 2,
@@ -60,16 +61,17 @@ def test_each_input_file_gets_a_labelled_file(spark, tmp_path, spy):
     put(tmp_path, "in/2025/03/a.wrc.gz", wrc("<p>access DENIED", "<br>", "é"))
     put(tmp_path, "in/2025/03/b.wrc.gz", wrc("boom") + gzip.compress(b"u\nabc\n\n"))
     put(tmp_path, "in/2025/03/completed", "a.wrc.gz\n")
+    settings = Settings(batch_size=1)
     for _ in range(2):
-        validate.validate_files(spark, Settings(batch_size=1), f"{tmp_path}/in", f"{tmp_path}/out", spy)
+        validate.validate_files(spark, settings, f"{tmp_path}/in", f"{tmp_path}/out", spy)
 
     written = {path.name: path.read_text() for path in (tmp_path / "out/2025/03").iterdir()}
     assert written == {
         "a.labelled.wrc": "u0\nerror\n16\n<p>access DENIED\n\nu2\nunknown\n2\né\n\n",
         "b.labelled.wrc": "",
     }
-    rejects = spark.read.parquet(f"{tmp_path}/out/rejects")
-    assert rows(rejects, "entry_idx", "html", "reason") == [(0, "boom", "raised"), (1, None, "bad_size")]
+    rejects = rows(spark.read.parquet(f"{tmp_path}/out/rejects"), "entry_idx", "html", "reason")
+    assert rejects == [(0, "boom", "raised"), (1, None, "bad_size")]
     assert spy.seen() == sorted(["access DENIED", "é", "boom"] * 2)
 
 
