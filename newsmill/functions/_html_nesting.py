@@ -18,6 +18,10 @@ NOWHERE, PROLOG, BEFORE_HEAD, HEAD, AFTER_HEAD, BODY, AFTER_BODY, AFTER_HTML = r
 FRAME_TAG_LANES = {"html": 8, "head": 9, "body": 10}
 _FIRST_TABLE_LANE = 11
 
+# Binary junk opens ever new tags. Past this many different names open at once, those that HTML
+# has no rule for no longer answer to their end tags, which keeps contexts small.
+_MOST_OPEN_NAMES = 64
+
 # What can happen to a token.
 OPEN, CLOSE, PLACE, OPEN_AND_CLOSE, IMPLY, BECOME = range(6)
 
@@ -222,9 +226,11 @@ def _open(here: Context, token: Token, lane: int, prefix: str = "") -> Step:
     table_lanes = here.outside, here.next_table_lane
     if name == "table":
         table_lanes, lane = (here.lane, here.next_table_lane + 1), lane and here.next_table_lane
+    crowded = len(here.endable) > _MOST_OPEN_NAMES
+    outers = here.endable & syntax.SHIELDS.keys() if crowded else here.endable
     reachable = (
         outer
-        for outer in here.endable
+        for outer in outers
         if (prefix if outer[0] == ":" else name not in syntax.SHIELDS.get(outer, syntax.SPECIAL))
     )
     item = name if name in ("dd", "dt", "li") else "" if name in syntax.ITEM_SCOPE else here.item

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.functions.messages import announced_size
@@ -63,13 +63,18 @@ def with_logged(archives: DataFrame, ledger_lines: DataFrame) -> DataFrame:
     return archives.join(entries, OUTPUT_KEY, "left").fillna({"logged": False})
 
 
+def is_pending() -> Column:
+    """Whether a row of :func:`with_logged` still needs ingesting."""
+    return F.col("valid_name") & ~F.col("logged")
+
+
 def month_progress(archives: DataFrame, ledger_lines: DataFrame, replies: DataFrame) -> DataFrame:
     """Per month, how many archives are done, and how much of the rest the mirror can deliver."""
     offers = replies.where(F.col("http_status") == 200).select(
         "warc_path", announced_size("content_length").alias("offered_bytes")
     )
     valid, logged = F.col("valid_name"), F.col("logged")
-    fetchable_bytes = F.when(valid & ~logged, F.col("offered_bytes"))
+    fetchable_bytes = F.when(is_pending(), F.col("offered_bytes"))
     return (
         with_logged(archives, ledger_lines)
         .join(offers, "warc_path", "left")
@@ -78,7 +83,7 @@ def month_progress(archives: DataFrame, ledger_lines: DataFrame, replies: DataFr
             F.count("*").alias("listed"),
             F.count_if(~valid).alias("bad_names"),
             F.count_if(valid & logged).alias("completed"),
-            F.count_if(valid & ~logged).alias("pending"),
+            F.count_if(is_pending()).alias("pending"),
             F.count(fetchable_bytes).alias("fetchable"),
             F.zeroifnull(F.sum(fetchable_bytes)).alias("fetchable_bytes"),
         )

@@ -77,7 +77,8 @@ class LanguageModelScorer(Scorer):
     """A pretrained causal language model in half precision, decoded greedily.
 
     The executors need ``torch``, ``transformers`` and the weights. Every Python worker loads its
-    own copy, so give each task a whole GPU (``spark.task.resource.gpu.amount=1``).
+    own copy, so give each task a whole GPU (``spark.task.resource.gpu.amount=1``), and set
+    ``spark.python.worker.reuse=false`` so that idle workers do not hold on to theirs.
 
     Attributes:
         model_id: A model name on the Hugging Face hub, or a folder of weights.

@@ -24,6 +24,8 @@ RECOMMENDED_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_STREAM_BYTES_PER_CORE = 2 << 30
+
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended options and the given ones. Any other session works too."""
@@ -49,11 +51,26 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def hadoop_option(spark: SparkSession, key: str) -> str | None:
+    """The cluster's value of a Hadoop setting."""
+    return spark.sparkContext._jsc.hadoopConfiguration().get(key)
+
+
 def listing_options(spark: SparkSession) -> dict[str, str]:
     """Options under which Spark lists many paths in one task per core, not one task per path."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark))}
 
 
+def arrival_options(spark: SparkSession) -> dict[str, str]:
+    """Options for a stream over a folder tree into which files are delivered."""
+    return {
+        "recursiveFileLookup": "true",
+        # By default Spark skips a file that is a week older than the newest, as a late one can be.
+        "maxFileAge": "36500d",
+        "maxBytesPerTrigger": str(core_count(spark) * _STREAM_BYTES_PER_CORE),
+    }
+
+
 def _set_where_unset(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
     unset = [key for key in options if spark.conf.get(key, None) is None]
     for key in unset:

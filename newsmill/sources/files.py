@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill import storage
-from newsmill.session import core_count
+from newsmill.session import arrival_options, core_count
 from newsmill.tasks import expand_rows
 from newsmill.workspace import checkpoint
 
@@ -59,8 +59,7 @@ def stream_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = storage.qualify(spark, folder)
     storage.create_folder(root)
-    reader = spark.readStream.format("binaryFile").schema(_LANDED_FILE)
-    landed = reader.load(root, recursiveFileLookup=True, maxBytesPerTrigger=core_count(spark) << 32)
+    landed = spark.readStream.load(root, "binaryFile", _LANDED_FILE, **arrival_options(spark))
     relative = F.substr("path", F.lit(len(root) + 2))
     return landed.select(relative.alias("file"), "path", F.col("length").alias("size"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsmill import storage
 from newsmill.rules import CleanRules
-from newsmill.session import core_count
+from newsmill.session import arrival_options, core_count
 
 SCHEMAS = {
     # The lines of each month's list of archives, and of its ledger of finished ones.
@@ -66,8 +66,7 @@ def load_rules(spark: SparkSession, tables_dir: str, rule_set: str = "default")
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Follow a folder into which Parquet files with a table's schema are delivered."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    return reader.option("maxBytesPerTrigger", core_count(spark) << 30).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[name]).options(**arrival_options(spark)).parquet(folder)
 
 
 def _splits(file: str) -> int:

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from newsmill.session import hadoop_option
+
 BLOCK_BYTES = 1 << 20
 
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*)|(?=/))(.*)", re.DOTALL)
@@ -24,7 +26,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     """The path as a full URI, so that tasks and Spark agree on the file system it means."""
-    return as_uri(path, spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS"))
+    return as_uri(path, hadoop_option(spark, "fs.defaultFS"))
 
 
 def as_uri(path: str | os.PathLike, default_system: str = "file:///") -> str:

@@ -11,6 +11,7 @@ from newsmill.plans.ingest import clean_archives
 from newsmill.plans.validate import score_entries
 from newsmill.rules import CleanRules
 from newsmill.scorers import DEFAULT_BATCH_SIZE, Scorer
+from newsmill.session import core_count
 from newsmill.sources.files import stream_files, walk_files
 from newsmill.sources.ledger import without_bookkeeping
 from newsmill.sources.results import Result, read_result, write_result
@@ -70,8 +71,11 @@ def _file_job(
     table, schema = table_folder(spark, out_dir, "pages"), StructType.fromDDL(columns)
 
     def write(files: DataFrame, epoch: int) -> None:
-        write_result(process(files.persist()).to(schema), f"{table}/epoch={epoch}")
-        files.unpersist()
+        files = files.coalesce(core_count(spark)).persist()
+        try:
+            write_result(process(files).to(schema), f"{table}/epoch={epoch}")
+        finally:
+            files.unpersist()
         # An empty file starts a micro-batch but gives no row in it, so these are looked up.
         empty = without_bookkeeping(walk_files(spark, landing_dir)).where(F.col("size") == 0)
         rejects = empty.withColumn("reason", F.lit("empty_file"))

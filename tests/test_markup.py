@@ -110,6 +110,12 @@ def test_depth_has_no_limit():
     assert normalize(opened + "</i>" * depth) == document(opened + "</div>" * depth)
 
 
+def test_a_page_of_ever_new_tags_keeps_its_structure():
+    names = [f"x{number}" for number in range(20_000)]
+    opened, closed = "".join(f"<{n}>" for n in names), "".join(f"</{n}>" for n in reversed(names))
+    assert normalize(f"<div>{opened}a</div>b") == document(f"<div>{opened}a{closed}</div>b")
+
+
 @many_examples
 @given(tag_soup)
 def test_agrees_with_a_parser_that_follows_the_standard_step_by_step(html):

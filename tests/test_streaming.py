@@ -1,6 +1,7 @@
 """The streaming jobs. Each delivery is followed by a run that starts from the checkpoint."""
 
 import json
+import os
 import uuid
 from datetime import date
 
@@ -65,7 +66,8 @@ def test_each_landed_archive_is_cleaned_once(spark, tmp_path):
     job.catch_up()
 
     put(folder, archive_path(2), archive("changed after it was read"))
-    put(folder, archive_path(1), archive("late") + b"junk")
+    decades_old = put(folder, archive_path(1), archive("late") + b"junk")
+    os.utime(decades_old, (1e9, 1e9))
     put(folder, archive_path(3), b"")
     job.catch_up()
     forget_last_commit(tmp_path / "out")
