@@ -1,11 +1,12 @@
 """Expressions that need a parsed page. Null gives null.
 
 Spark has no HTML parser, so the parsing runs in Python. It takes one pass over a page however
-many rules apply, and equal pages in a batch are read only once. White space is collapsed on the
-same Arrow batch, since the JVM's regular expressions would take as long as the parsing itself.
+many rules apply, and equal pages in a batch are read only once. Comments and white space are
+dealt with on the same Arrow batch, since the JVM's regular expressions would take as long as the
+parsing itself.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from newsmill.functions._html_reader import ElementView, MarkupView, TextView
-from newsmill.functions.text import HTML_WHITE_SPACE, WHITE_SPACE, without_comments
+from newsmill.functions.text import HTML_WHITE_SPACE, WHITE_SPACE
 from newsmill.rules import NO_RULES, CleanRules
 from newsmill.tasks import apply_to_column
 
@@ -25,57 +26,76 @@ _ELEMENT = pa.struct(
 
 def pruned_markup(html: Column | str, rules: CleanRules = NO_RULES) -> Column:
     """The page as a well-formed document, without what the rules remove."""
-    return _read_pages(html, lambda: _view(MarkupView, rules))
+    return _Reading(MarkupView, (rules,)).of(html)
 
 
 def cleaned_markup(html: Column | str, rules: CleanRules) -> Column:
     """The page without comments and boilerplate, well-formed and on one line."""
-    return _read_pages(without_comments(html), lambda: _view(MarkupView, rules), HTML_WHITE_SPACE)
+    return _Reading(MarkupView, (rules,), uncomment=True, collapse=HTML_WHITE_SPACE).of(html)
 
 
 def page_text(html: Column | str, separator: str = "") -> Column:
     """The page's runs of text joined in document order, leaving out scripts and styles."""
-    return _read_pages(html, lambda: _view(TextView, NO_RULES, separator))
+    return _Reading(TextView, (NO_RULES, separator)).of(html)
 
 
 def full_text(html: Column | str) -> Column:
     """The :func:`page_text` with its white space collapsed and trimmed."""
-    return _read_pages(html, lambda: _view(TextView, NO_RULES), WHITE_SPACE)
+    return _Reading(TextView, (NO_RULES,), collapse=WHITE_SPACE).of(html)
 
 
 def cleaned_text(html: Column | str, rules: CleanRules) -> Column:
     """The :func:`full_text` of the cleaned page, without writing the page out in between."""
-    return _read_pages(without_comments(html), lambda: _view(TextView, rules), WHITE_SPACE)
+    return _Reading(TextView, (rules,), uncomment=True, collapse=WHITE_SPACE).of(html)
 
 
-def page_elements(html: Column | str) -> Column:
+def page_elements(html: Column | str, uncomment: bool = False) -> Column:
     """An array with one ``name, attributes, classes, occurrences`` struct per kind of element.
 
-    Attribute names and class tokens are lower-cased and distinct. Implied elements count.
+    Attribute names and class tokens are lower-cased and distinct. Implied elements count. With
+    ``uncomment``, comment spans are first deleted as cleaning would.
     """
-    return _read_pages(html, lambda: _view(ElementView, NO_RULES), result_type=pa.list_(_ELEMENT))
+    return _Reading(ElementView, (NO_RULES,), uncomment, result_type=pa.list_(_ELEMENT)).of(html)
 
 
-def _read_pages(
-    html: Column | str, view: Callable, collapse: str = "", result_type: pa.DataType = _TEXT
-) -> Column:
-    """Read each page through a view. Runs of the ``collapse`` characters then become a space."""
+@dataclass(frozen=True)
+class _Reading:
+    """One way to read a column of pages.
 
-    def parse_pages(pages: pa.Array) -> pa.Array:
-        read, encoded = view().read, pages.dictionary_encode()
-        results = pa.array([read(page.as_py()) for page in encoded.dictionary], result_type)
-        return (_collapse(results, collapse) if collapse else results).take(encoded.indices)
+    Attributes:
+        view_class: What is made of each page.
+        view_arguments: The arguments of that view.
+        uncomment: Whether comment spans are deleted before parsing.
+        collapse: Characters whose runs become one space in the result, which is then trimmed.
+        result_type: The type of what the view returns.
+    """
+
+    view_class: type
+    view_arguments: tuple
+    uncomment: bool = False
+    collapse: str = ""
+    result_type: pa.DataType = _TEXT
 
-    return apply_to_column(html, parse_pages, result_type)
+    def of(self, html: Column | str) -> Column:
+        def parse_pages(pages: pa.Array) -> pa.Array:
+            encoded = pages.dictionary_encode()
+            return self._read(encoded.dictionary).take(encoded.indices)
 
+        return apply_to_column(html, parse_pages, self.result_type)
 
-def _collapse(texts: pa.Array, characters: str) -> pa.Array:
-    # A lone space is already right. Not matching it saves one replacement per word.
-    runs = f"[{characters}]{{2,}}|[{characters.replace(' ', '')}]"
-    return pc.utf8_trim(pc.replace_substring_regex(texts, runs, " "), WHITE_SPACE)
+    def _read(self, pages: pa.Array) -> pa.Array:
+        if self.uncomment:
+            pages = pc.replace_substring_regex(pages, "(?s)<!--.*?-->", "")
+        view = _view(self.view_class, self.view_arguments)
+        results = pa.array([view.read(page.as_py()) for page in pages], self.result_type)
+        if not self.collapse:
+            return results
+        # A lone space is already right. Not matching it saves one replacement per word.
+        runs = f"[{self.collapse}]{{2,}}|[{self.collapse.replace(' ', '')}]"
+        return pc.utf8_trim(pc.replace_substring_regex(results, runs, " "), WHITE_SPACE)
 
 
 @lru_cache(maxsize=4)
-def _view(view_class: type, *arguments):
+def _view(view_class: type, arguments: tuple):
     """A view that lives as long as its Python worker, with the tags that it has learnt."""
     return view_class(*arguments)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from newsmill.functions.markup import cleaned_markup, cleaned_text, full_text, page_elements
 from newsmill.functions.names import url_host
 from newsmill.functions.prompts import MODEL_TEXT_BYTES
-from newsmill.functions.text import byte_length, truncate_bytes, without_comments
+from newsmill.functions.text import byte_length, truncate_bytes
 from newsmill.operators.texts import distinct_pages, full_texts
 from newsmill.rules import NO_RULES, RULE_KINDS, CleanRules, collect_rules
 
@@ -133,7 +133,7 @@ def page_size_percentiles(pages: DataFrame) -> DataFrame:
 
 def _raw_elements(raw_pages: DataFrame) -> DataFrame:
     """The elements that the rules get to see, one row per page and kind of element."""
-    found = raw_pages.select("page_id", page_elements(without_comments("html")).alias("elements"))
+    found = raw_pages.select("page_id", page_elements("html", uncomment=True).alias("elements"))
     return found.select("page_id", F.inline("elements"))
 
 

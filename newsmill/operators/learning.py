@@ -4,7 +4,7 @@ import math
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,12 +39,7 @@ def fit_word_model(examples: DataFrame, balanced: bool = False) -> WordModel:
         F.array_distinct(apply_to_column("text", split_words, _WORDS)).alias("words"),
     )
     training = checkpoint(training)
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=_VOCABULARY_SIZE,
-        minDF=_MIN_PAGES_PER_WORD,
-    ).fit(training)
+    vectorizer = _vectorizer(training)
     if not (words := vectorizer.vocabulary):
         return _constant_model(counts)
     fitted = LogisticRegression(
@@ -54,6 +49,14 @@ def fit_word_model(examples: DataFrame, balanced: bool = False) -> WordModel:
     return WordModel(labels, fitted.interceptVector.toArray().tolist(), words, by_word.tolist())
 
 
+def _vectorizer(pages: DataFrame) -> CountVectorizerModel:
+    """A vectorizer for the commonest words. They are picked here so that ties fall alike."""
+    counts = pages.select(F.explode("words").alias("word")).groupBy("word").count()
+    common = counts.where(F.col("count") >= _MIN_PAGES_PER_WORD).orderBy(F.desc("count"), "word")
+    vocabulary = common.limit(_VOCABULARY_SIZE).select(F.array("word").alias("words"))
+    return CountVectorizer(inputCol="words", outputCol="features").fit(vocabulary)
+
+
 def _constant_model(counts: dict[str, int]) -> WordModel:
     """With no words to learn from, predict the commonest label, or else the fallback."""
     labels = sorted(LABELS, key=lambda label: label != FALLBACK_LABEL)

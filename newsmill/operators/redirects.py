@@ -18,7 +18,8 @@ def resolve_redirects(records: DataFrame) -> DataFrame:
     The outcome is ``page`` or ``missing``, depending on whether the chain's end was captured, or
     ``loop``. Every step doubles how far each chain has been followed, so the longest chain costs
     a logarithmic number of joins. While any open chain has an end, each step finishes at least
-    one; when a step finishes none, the rest are loops.
+    one; when a step finishes none, the rest are loops. Each join is saved at once, with no
+    step that depends on its partitioning, so Spark is free to split a popular target.
     """
     chains = checkpoint(_first_hops(_last_captures(records)))
     still_open = None

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsmill.session import core_count
+from newsmill.session import core_count, shuffle_width
 from newsmill.workspace import checkpoint
 
 _MAX_BROADCAST_KEYS = 500_000
@@ -33,9 +33,9 @@ def drop_copies(rows: DataFrame, key: list[str]) -> DataFrame:
 def cluster_by_archive(rows: DataFrame, tasks_per_core: int = 1) -> DataFrame:
     """Cut rows into even ranges of file order: small archives are gathered, large ones split."""
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(shuffle_width(spark), tasks_per_core * core_count(spark))
     order = [name for name in ("archive_name", "record_idx", "page_id") if name in rows.columns]
-    return rows.repartitionByRange(max(configured, tasks_per_core * core_count(spark)), *order)
+    return rows.repartitionByRange(ranges, *order)
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:

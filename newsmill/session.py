@@ -51,6 +51,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions to give a shuffle whose size Spark will not adapt at run time."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or core_count(spark))
+
+
 def hadoop_option(spark: SparkSession, key: str) -> str | None:
     """The cluster's value of a Hadoop setting."""
     return spark.sparkContext._jsc.hadoopConfiguration().get(key)

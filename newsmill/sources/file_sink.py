@@ -1,7 +1,6 @@
 """Write rows into files with prescribed names, which Spark's own writers cannot do."""
 
 import gzip
-import shutil
 from collections.abc import Iterable, Iterator
 from contextlib import nullcontext
 from itertools import chain, groupby
@@ -93,13 +92,5 @@ def _publish_parts(parts: list[str], drafts: str, target: str) -> None:
     whole = parts[0]
     if len(parts) > 1:
         whole = storage.unique_name(drafts, "whole")
-        with storage.create_file(whole) as joined:
-            for part in parts:
-                with storage.open_file(part) as source:
-                    shutil.copyfileobj(source, joined, storage.BLOCK_BYTES)
-    try:
-        storage.publish(whole, target)
-    except OSError:
-        moved_by_other_attempt = not storage.exists(whole) and storage.exists(target)
-        if not moved_by_other_attempt:
-            raise
+        storage.concatenate(parts, whole)
+    storage.publish(whole, target)

@@ -7,6 +7,7 @@ prescribed names, so those go through Arrow's file systems under the same Hadoop
 import os
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -83,11 +84,29 @@ def create_folder(uri: str) -> None:
     system.create_dir(path)
 
 
+def concatenate(sources: list[str], target: str) -> None:
+    """Write the bytes of some files, one after another, to a file in an existing folder."""
+    with create_file(target) as joined:
+        for source in sources:
+            with open_file(source) as part:
+                shutil.copyfileobj(part, joined, BLOCK_BYTES)
+
+
 def publish(draft: str, target: str) -> None:
-    """Give a finished file its final name, so that no reader ever sees half of it."""
+    """Give a finished file its final name, replacing any file of that name.
+
+    Where the file system can rename, no reader sees half of it. Repeating the call is harmless.
+    """
     system, path = locate(target)
     system.create_dir(posixpath.dirname(path))
-    system.move(locate(draft)[1], path)
+    try:
+        system.move(locate(draft)[1], path)
+    except OSError:
+        if exists(draft):
+            # HDFS does not rename onto an existing file, and S3 not beyond 5 GB.
+            concatenate([draft], target)
+        elif not exists(target):
+            raise
 
 
 def unique_name(folder: str, prefix: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from newsmill import storage
-from newsmill.session import default_options, listing_options
+from newsmill.session import default_options, listing_options, shuffle_width
 from newsmill.sources.results import Result, read_result, with_status
 from newsmill.workspace import ship_package
 
@@ -28,6 +28,9 @@ Output = TypeVar("Output")
 class StreamJob(Generic[Output]):
     """A stream and its sink. Its progress is kept beside its output, in ``_checkpoint``.
 
+    The first run fixes the number of state partitions for good: ``spark.sql.shuffle.partitions``
+    if the session sets it, and else one per core.
+
     Attributes:
         spark: The session.
         writer: The stream, not yet started.
@@ -51,7 +54,8 @@ class StreamJob(Generic[Output]):
 
     def _start(self, **trigger) -> StreamingQuery:
         ship_package(self.spark)
-        with default_options(self.spark, _STATE_OPTIONS):
+        state_partitions = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
+        with default_options(self.spark, _STATE_OPTIONS | state_partitions):
             writer = self.writer.trigger(**trigger)
             return writer.start(checkpointLocation=f"{self.out_dir}/_checkpoint")
 

@@ -3,8 +3,10 @@
 import gzip
 import os
 import random
+from unittest.mock import Mock
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
 
 from newsmill import storage
@@ -140,3 +142,11 @@ def test_publishing_can_be_repeated_by_a_retried_task(tmp_path, contents):
     for _ in range(2):
         file_sink._publish_parts(parts, f"file:{tmp_path}/drafts", f"file:{tmp_path}/out")
     assert (tmp_path / "out").read_text() == "ab"
+
+
+def test_publishing_copies_where_a_rename_is_refused(tmp_path, monkeypatch):
+    stubborn = Mock(wraps=LocalFileSystem(), **{"move.side_effect": OSError("target exists")})
+    monkeypatch.setattr(storage, "locate", lambda path: (stubborn, path))
+    draft, target = put(tmp_path, "draft", "new"), put(tmp_path, "target", "earlier")
+    storage.publish(str(draft), str(target))
+    assert target.read_text() == "new"
