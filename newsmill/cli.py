@@ -78,7 +78,7 @@ def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> N
 
 def _preview(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Write the first cleaned pages of each archive in a folder."""
-    count = args.limit or exports.PREVIEW_PAGES
+    count = exports.PREVIEW_PAGES if args.limit is None else args.limit
     pages = exports.preview_archives(spark, args.input, args.output, settings.rules, count)
     print(f"Wrote {pages.count()} pages to {args.output}")
 

@@ -50,6 +50,7 @@ def safe_file_name(name: Column | str) -> Column:
 
 def original_name(path: Column | str) -> Column:
     """Undo :func:`safe_file_name` on each part of a path, except for the shortening."""
+    # A "~" was put in front of each part that was empty or began with "." or "_".
     visible = F.regexp_replace(path, r"(?<![^/])~(?![^._/])", "")
     return F.coalesce(F.try_url_decode(F.regexp_replace(visible, r"\+", "%2B")), path)
 

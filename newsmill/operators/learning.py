@@ -15,6 +15,8 @@ from newsmill.workspace import checkpoint
 
 _VOCABULARY_SIZE = 50_000
 _MIN_PAGES_PER_WORD = 3
+_REGULARIZATION = 0.005
+_MAX_ITERATIONS = 20
 _WORDS = pa.list_(pa.string())
 
 
@@ -43,7 +45,11 @@ def fit_word_model(examples: DataFrame, balanced: bool = False) -> WordModel:
     if not (words := vectorizer.vocabulary):
         return _constant_model(counts)
     fitted = LogisticRegression(
-        family="multinomial", weightCol="weight", regParam=0.005, standardization=False, maxIter=20
+        family="multinomial",
+        weightCol="weight",
+        regParam=_REGULARIZATION,
+        standardization=False,
+        maxIter=_MAX_ITERATIONS,
     ).fit(vectorizer.transform(training))
     by_word = fitted.coefficientMatrix.toArray().T
     return WordModel(labels, fitted.interceptVector.toArray().tolist(), words, by_word.tolist())

@@ -41,4 +41,13 @@ def cluster_by_archive(rows: DataFrame, tasks_per_core: int = 1) -> DataFrame:
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Count a narrow table, and have joins broadcast it if it is small and shuffle it if not."""
     keys = checkpoint(keys)
-    return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys.hint("merge")
+    return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else never_broadcast(keys)
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have joins shuffle a table that Spark would take to be small.
+
+    Spark guesses the size of a listing, and of all read through it, from the few folder names
+    that it grew from.
+    """
+    return rows.hint("merge")

@@ -35,29 +35,39 @@ def read_warc_responses(files: DataFrame, max_pages: int | None = None) -> DataF
     A file with neither gives one row of nulls. With ``max_pages``, a file is closed as soon as
     that many responses with a body are found.
     """
-    read = partial(_read_records, only_type="response", max_pages=max_pages)
+    if max_pages is not None and max_pages < 1:
+        raise ValueError("The limit per file must be at least 1")
+    read = partial(_read_responses, max_pages=max_pages)
     return scan_files(files, read, _RECORD, outer=True, balance=max_pages is None)
 
 
-def _read_records(
-    path: str, only_type: str | None = None, max_pages: int | None = None
-) -> Iterator[tuple]:
-    index = pages = 0
+def _read_records(path: str) -> Iterator[tuple]:
+    index = 0
     try:
         with open_gzip(path) as stream:
-            while pages != max_pages and (lines := _read_header_lines(stream)):
+            while lines := _read_header_lines(stream):
                 size = parse_size(_header(lines, "Content-Length"))
                 if size is None:
                     raise DamagedFile("bad_content_length")
-                content = read_exactly(stream, size, "cut_record")
-                if only_type is None or _header(lines, "WARC-Type") == only_type:
-                    yield index, lines, content, None
-                    pages += any(end.encode() in content for end in HEAD_ENDS)
+                yield index, lines, read_exactly(stream, size, "cut_record"), None
                 index += 1
     except DamagedFile as fault:
         yield index, None, None, str(fault)
 
 
+def _read_responses(path: str, max_pages: int | None) -> Iterator[tuple]:
+    pages = 0
+    for record in _read_records(path):
+        _, lines, content, fault = record
+        if fault:
+            yield record
+        elif _header(lines, "WARC-Type") == "response":
+            yield record
+            pages += any(end.encode() in content for end in HEAD_ENDS)
+            if pages == max_pages:
+                return
+
+
 def _read_header_lines(stream: io.BufferedReader) -> list[str]:
     """The next record's header lines, or none at the end of the file."""
     lines = []

@@ -47,6 +47,8 @@ def read_wrc(
         outer: See :func:`~newsmill.sources.files.scan_files`.
         balance: Likewise.
     """
+    if max_entries is not None and max_entries < 1:
+        raise ValueError("The limit per file must be at least 1")
     read = partial(_read_entries, max_entries=max_entries)
     entries = scan_files(files, read, _ENTRY, outer=outer, balance=balance)
     entries = entries.withColumn("html", F.make_valid_utf8(F.col("html").cast("string")))
@@ -78,21 +80,29 @@ def unwritable_reason() -> Column:
 
 
 def _read_entries(file: str | bytes, max_entries: int | None = None) -> Iterator[tuple]:
-    index = good = 0
+    good = 0
+    for index, (url, html, fault) in enumerate(_entries(file)):
+        yield index, url, None if fault else len(html), html, fault
+        good += not fault
+        if good == max_entries:
+            return
+
+
+def _entries(file: str | bytes) -> Iterator[tuple]:
+    """``(url, html, fault)`` of each entry, given before anything after its markup is read."""
     try:
         with open_gzip(file) as stream:
-            while good != max_entries and (url_line := stream.readline()):
+            while url_line := stream.readline():
                 html = _read_markup(stream)
                 if html is None:
-                    yield index, None, None, None, "bad_size"
+                    yield None, None, "bad_size"
+                    _skip_past_empty_line(stream)
                 else:
-                    yield index, url_line[:-1].decode(errors="replace"), len(html), html, None
-                    good += 1
-                index += 1
-                if good != max_entries:
-                    _skip_to_next_entry(stream, lost=html is None)
+                    yield url_line[:-1].decode(errors="replace"), html, None
+                    stream.readline()
+                    stream.readline()
     except DamagedFile as fault:
-        yield index, None, None, None, str(fault)
+        yield None, None, str(fault)
 
 
 def _read_markup(stream: io.BufferedReader) -> bytes | None:
@@ -103,10 +113,9 @@ def _read_markup(stream: io.BufferedReader) -> bytes | None:
     return None if size is None else read_exactly(stream, size, "cut_entry")
 
 
-def _skip_to_next_entry(stream: io.BufferedReader, lost: bool) -> None:
-    for count, line in enumerate(stream, start=1):
-        if not _trimmed(line) if lost else count == 2:
-            return
+def _skip_past_empty_line(stream: io.BufferedReader) -> None:
+    while _trimmed(stream.readline()):
+        pass
 
 
 def _trimmed(line: bytes) -> str:
@@ -115,10 +124,10 @@ def _trimmed(line: bytes) -> str:
 
 def _summarize(file: str | bytes) -> Iterator[tuple]:
     entries = html_bytes = faults = 0
-    for _, _, size, _, fault in _read_entries(file):
+    for _, html, fault in _entries(file):
         if fault:
             faults += 1
         else:
             entries += 1
-            html_bytes += size
+            html_bytes += len(html)
     yield entries, html_bytes, faults
