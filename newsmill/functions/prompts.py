@@ -34,9 +34,9 @@ def continuation(answer: Column | str) -> Column:
 
 
 def answer_label(answer: Column | str) -> Column:
-    """The first label that stands in an answer as a whole word in any case, else ``unknown``."""
+    """The first whole word of an answer that is a label, else ``unknown``. Null gives null."""
     word = F.regexp_substr(answer, F.lit(f"(?i)(?<![a-z])(?:{'|'.join(LABELS)})(?![a-z])"))
-    return F.coalesce(F.lower(word), F.lit(FALLBACK_LABEL))
+    return F.when(F.isnotnull(answer), F.coalesce(F.lower(word), F.lit(FALLBACK_LABEL)))
 
 
 def reply_answers(body: Column | str) -> Column:

@@ -5,20 +5,14 @@ from pyspark.sql import functions as F
 
 from newsmill.functions.prompts import LABELS, answer_label, continuation, reply_answers
 from newsmill.partitioning import drop_copies
-from newsmill.workspace import checkpoint
 
 # Items are gathered in chunks of 2**10 neighbouring slots, however many a batch has.
 _CHUNK_BITS = 10
 
 
-def distinct_items(items: DataFrame) -> DataFrame:
-    """One ``batch_id, slot, page_id`` row per item sent."""
-    return items.select("batch_id", "slot", "page_id").distinct()
-
-
 def batch_sizes(items: DataFrame) -> DataFrame:
     """How many items were ``sent`` in each batch."""
-    return distinct_items(items).groupBy("batch_id").agg(F.count("*").alias("sent"))
+    return items.groupBy("batch_id").agg(F.count_distinct("slot").alias("sent"))
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -49,17 +43,40 @@ def check_replies(items: DataFrame, replies: DataFrame) -> DataFrame:
     return with_outcome(batch_sizes(items).join(parse_replies(replies), "batch_id", "left"))
 
 
-def attach_answers(items: DataFrame, replies: DataFrame) -> DataFrame:
-    """Give each item of a sound batch its ``answer`` and ``label``, matched in slot order."""
-    return _answered_items(items, parse_replies(replies))
+def settle_items(items: DataFrame, replies: DataFrame) -> DataFrame:
+    """Give each item sent its ``answer`` and ``label``, or as ``reason`` why its batch failed.
 
+    Answers go to items in slot order. No batch is gathered whole: each chunk of its items is
+    told its place in the batch, and is handed that slice of the answers.
+    """
+    chunk = F.zeroifnull(F.shiftright("slot", _CHUNK_BITS)).alias("chunk")
+    chunks = items.groupBy("batch_id", chunk).agg(
+        F.sort_array(F.collect_set(F.struct("slot", "page_id"))).alias("item")
+    )
+    batch = Window.partitionBy("batch_id")
+    places = chunks.select("batch_id", "chunk", F.size("item").alias("size")).withColumns(
+        {"end": F.sum("size").over(batch.orderBy("chunk")), "sent": F.sum("size").over(batch)}
+    )
+
+    sound = F.col("outcome") == "ok"
+    share = F.slice("answers", (F.col("end") - F.col("size") + 1).cast("int"), F.col("size"))
+    shares = with_outcome(places.join(parse_replies(replies), "batch_id", "left")).select(
+        "batch_id",
+        "chunk",
+        "answered_at",
+        F.when(sound, share).otherwise(F.array()).alias("answer"),
+        F.when(~sound, F.col("outcome")).alias("reason"),
+    )
+    pairs = chunks.join(shares, ["batch_id", "chunk"]).select(
+        "batch_id", "answered_at", "reason", F.inline(F.arrays_zip("item", "answer"))
+    )
+    label = answer_label("answer").alias("label")
+    return pairs.select("batch_id", "item.*", "answer", label, "answered_at", "reason")
 
-def settle_items(items: DataFrame, replies: DataFrame) -> DataFrame:
-    """Every item sent, with either its answer or, as ``reason``, the outcome of its batch."""
-    batches = checkpoint(check_replies(items, replies))
-    reasons = batches.select("batch_id", F.col("outcome").alias("reason"))
-    lost = distinct_items(items).join(reasons.where(F.col("reason") != "ok"), "batch_id")
-    return _answered_items(items, batches).unionByName(lost, allowMissingColumns=True)
+
+def attach_answers(items: DataFrame, replies: DataFrame) -> DataFrame:
+    """The items of :func:`settle_items` that got an answer."""
+    return settle_items(items, replies).where(F.isnull("reason")).drop("reason")
 
 
 def current_labels(answers: DataFrame) -> DataFrame:
@@ -73,24 +90,3 @@ def current_verdicts(reviews: DataFrame) -> DataFrame:
     newest_first = F.struct((-F.unix_micros("reviewed_at")).alias("age"), "review_label")
     valid = reviews.where(F.col("review_label").isin(*LABELS))
     return valid.groupBy("page_id").agg(F.min(newest_first)["review_label"].alias("verdict"))
-
-
-def _answered_items(items: DataFrame, parsed_replies: DataFrame) -> DataFrame:
-    """Hand each chunk of a sound batch its slice of the answers. No batch is gathered whole."""
-    chunk = F.zeroifnull(F.shiftright("slot", _CHUNK_BITS)).alias("chunk")
-    chunks = items.groupBy("batch_id", chunk).agg(
-        F.sort_array(F.collect_set(F.struct("slot", "page_id"))).alias("item")
-    )
-    batch = Window.partitionBy("batch_id")
-    places = chunks.select("batch_id", "chunk", F.size("item").alias("size")).withColumns(
-        {"end": F.sum("size").over(batch.orderBy("chunk")), "sent": F.sum("size").over(batch)}
-    )
-    share = F.slice("answers", (F.col("end") - F.col("size") + 1).cast("int"), F.col("size"))
-    if_sound = F.when(F.array_size("answers") == F.col("sent"), share).alias("answer")
-    shares = places.join(parsed_replies.select("batch_id", "answered_at", "answers"), "batch_id")
-    shares = shares.select("batch_id", "chunk", "answered_at", if_sound)
-    pairs = chunks.join(shares, ["batch_id", "chunk"]).select(
-        "batch_id", "answered_at", F.inline(F.arrays_zip("item", "answer"))
-    )
-    label = answer_label("answer").alias("label")
-    return pairs.select("batch_id", "item.*", "answer", label, "answered_at")

@@ -9,6 +9,7 @@ from newsmill.functions.messages import http_head, redirect_target
 from newsmill.operators.records import RECORD_KEY, responses_with_body
 from newsmill.workspace import checkpoint, save_intermediate
 
+_SALTS = 256
 _STEPS_PER_TABLE = 6
 
 
@@ -16,24 +17,20 @@ def resolve_redirects(records: DataFrame) -> DataFrame:
     """``url, outcome, final_url, hops`` for every URL whose last capture is a redirect.
 
     The outcome is ``page`` or ``missing``, depending on whether the chain's end was captured, or
-    ``loop``. Every step doubles how far each chain has been followed, so the longest chain costs
-    a logarithmic number of joins. While any open chain has an end, each step finishes at least
-    one; when a step finishes none, the rest are loops. Each join is saved at once, with no
-    step that depends on its partitioning, so Spark is free to split a popular target.
+    ``loop``. Chains are followed once per distinct target, however many URLs point at it. The
+    join that hands the ends back to those URLs is salted, so a popular target is no burden.
     """
-    chains = checkpoint(_first_hops(_last_captures(records)))
-    still_open = None
-    for step in count(1):
-        was_open, still_open = still_open, chains.where(F.isnull("outcome")).count()
-        if still_open in (0, was_open):
-            break
-        chains = _cut_lineage(_double(chains), step)
+    captures = _last_captures(records)
+    redirects = captures.where(F.isnotnull("target"))
+    redirects = redirects.withColumn("salt", F.pmod(F.hash("url"), F.lit(_SALTS)))
+    targets = redirects.groupBy("target").agg(F.collect_set("salt").alias("salts"))
+    ends = _follow(_start_chains(targets, captures)).withColumn("salt", F.explode("salts"))
     ended = F.isnotnull("outcome")
-    return chains.select(
+    return redirects.join(ends, ["target", "salt"]).select(
         "url",
         F.coalesce("outcome", F.lit("loop")).alias("outcome"),
         F.when(ended, F.col("reached")).alias("final_url"),
-        F.when(ended, F.col("hops")).cast("int").alias("hops"),
+        F.when(ended, F.col("hops") + 1).cast("int").alias("hops"),
     )
 
 
@@ -45,25 +42,41 @@ def _last_captures(records: DataFrame) -> DataFrame:
     return checkpoint(captures.groupBy("url").agg(F.max("capture")["target"].alias("target")))
 
 
-def _first_hops(captures: DataFrame) -> DataFrame:
-    redirects = captures.where(F.isnotnull("target")).withColumnRenamed("target", "reached")
-    ends = captures.select(F.col("url").alias("reached"), F.isnull("target").alias("is_page"))
-    outcome = F.when(F.isnull("is_page"), "missing").when(F.col("is_page"), "page")
-    return redirects.join(ends, "reached", "left").select(
-        "url", "reached", F.lit(1).cast("long").alias("hops"), outcome.alias("outcome")
+def _start_chains(targets: DataFrame, captures: DataFrame) -> DataFrame:
+    """Add the URL ``reached`` from each target, in how many ``hops``, and any ``outcome`` yet."""
+    onward = captures.toDF("target", "next").withColumn("captured", F.lit(True))
+    outcome = F.when(F.isnull("captured"), "missing").when(F.isnull("next"), "page")
+    return targets.join(onward, "target", "left").select(
+        *targets.columns,
+        F.coalesce("next", "target").alias("reached"),
+        F.isnotnull("next").cast("long").alias("hops"),
+        outcome.alias("outcome"),
     )
 
 
+def _follow(chains: DataFrame) -> DataFrame:
+    """Double how far each chain has got until all have ended, but for the loops.
+
+    The longest chain costs a logarithmic number of joins. While any open chain has an end, each
+    step finishes at least one, so a step that finishes none leaves only loops.
+    """
+    chains, still_open = checkpoint(chains), None
+    for step in count(1):
+        was_open, still_open = still_open, chains.where(F.isnull("outcome")).count()
+        if still_open in (0, was_open):
+            return chains
+        chains = _cut_lineage(_double(chains), step)
+
+
 def _double(chains: DataFrame) -> DataFrame:
     """Extend each open chain by the chain that starts where it has got to."""
-    onward = chains.toDF("reached", "further", "further_hops", "outcome")
-    extended = (
-        chains.where(F.isnull("outcome"))
-        .drop("outcome")
-        .join(onward, "reached")
-        .select("url", "further", F.col("hops") + F.col("further_hops"), "outcome")
+    onward = chains.select(
+        F.col("target").alias("reached"), F.struct("reached", "hops", "outcome").alias("rest")
     )
-    return chains.where(F.isnotnull("outcome")).union(extended)
+    extended = chains.where(F.isnull("outcome")).join(onward, "reached")
+    hops = (F.col("hops") + F.col("rest.hops")).alias("hops")
+    extended = extended.select("target", "salts", "rest.reached", hops, "rest.outcome")
+    return chains.where(F.isnotnull("outcome")).unionByName(extended)
 
 
 def _cut_lineage(chains: DataFrame, step: int) -> DataFrame:

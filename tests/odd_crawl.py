@@ -82,6 +82,7 @@ HEADERS = [
 REDIRECTS = [
     *((f"chain{n}", 301, f"chain{n + 1}") for n in range(140)),
     ("chain140", 200, "ignored"),
+    *((f"fan{n}", 302, "chain138") for n in range(300)),
     ("self", 302, "self"),
     *((f"ring{n}", 307, f"ring{(n + 1) % 3}") for n in range(3)),
     ("tail", 308, "ring1"),
