@@ -1,6 +1,7 @@
 """Turn news-crawl archives into clean, labelled pages."""
 
 import argparse
+import logging
 import os
 import sys
 import time
@@ -27,6 +28,8 @@ SCORER_FORMS = "keyword, language-model[:<model id>], trained:<folder> or <modul
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. Its intermediate results are removed when it ends."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("newsmill").setLevel(logging.INFO)
     # On one machine a single JVM runs every task, and Spark's default of 1 GB is too little.
     os.environ.setdefault("SPARK_DRIVER_MEMORY", f"{max(2048, 512 * os.cpu_count())}m")
     try:
@@ -70,7 +73,7 @@ def _validate(spark: SparkSession, settings: Settings, args: argparse.Namespace)
 
 
 def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
-    """Ingest some months into the page table, and label the new pages."""
+    """Ingest some months into the page table, and label the runs that have no labels yet."""
     scorer = make_scorer(spark, args.scorer)
     kept, rejected = validate.ingest_and_validate(spark, settings, args.months, scorer)
     _show_counts(kept.unionByName(rejected, allowMissingColumns=True), "label", "reason")
