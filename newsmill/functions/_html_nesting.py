@@ -23,7 +23,12 @@ _FIRST_TABLE_LANE = 11
 _MOST_OPEN_NAMES = 64
 
 # What can happen to a token.
-OPEN, CLOSE, PLACE, OPEN_AND_CLOSE, IMPLY, BECOME = range(6)
+OPEN = 0  # It begins an element.
+CLOSE = 1  # It ends the innermost element.
+PLACE = 2  # It goes into a lane, or nowhere, and changes nothing.
+OPEN_AND_CLOSE = 3  # It is a whole, empty element.
+IMPLY = 4  # A missing start tag, named by the step's context, must come first.
+BECOME = 5  # It changes the innermost context.
 
 # The stages that every page goes through, whether or not it has the tags for them.
 _STAGES = {
@@ -120,6 +125,7 @@ def decide(here: Context, token: Token) -> Step:
 
 
 def _before_body(here: Context, token: Token) -> Step:
+    """Take a token that belongs to this stage. Any other moves the page on to the next."""
     kind, name = token[:2]
     stage, (next_stage, next_lane) = here.name, _STAGES[here.name]
     onward, has_head = _changed(here, name=next_stage, lane=next_lane), here.lane >= HEAD
@@ -185,6 +191,7 @@ def _start_in_select(here: Context, name: str) -> Step | None:
 
 
 def _start_table_part(here: Context, token: Token) -> Step:
+    """Open the part, or the outermost missing parent that fits here; failing that, back out."""
     name = token.name
     while here.name not in (*syntax.TABLE_PARENTS[name], "template"):
         name = syntax.TABLE_PARENTS[name][0]
@@ -220,6 +227,7 @@ def _postpone(here: Context, name: str) -> Step:
 
 
 def _open(here: Context, token: Token, lane: int, prefix: str = "") -> Step:
+    """Begin an element. A removed one is tracked like any other, but its lane leads nowhere."""
     name, lane = prefix + token.name, NOWHERE if token.removed else lane
     if name in syntax.VOID:
         return Step(PLACE, lane)

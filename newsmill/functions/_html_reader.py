@@ -19,7 +19,10 @@ _REMEMBERED_TAGS, _REMEMBERED_CHARACTERS = 1 << 14, 1 << 23
 
 
 class _View:
-    """Turns the tags and texts of a page into pieces, leaving out what the rules remove."""
+    """Turns the tags and texts of a page into pieces, leaving out what the rules remove.
+
+    A subclass says what piece each kind of token gives, and its ``read`` puts them together.
+    """
 
     def __init__(self, rules: CleanRules):
         self.removed_tags = {tag.lower() for tag in rules.tags}
@@ -88,7 +91,6 @@ class _View:
 class MarkupView(_View):
     """Reads a page as a well-formed document."""
 
-    declaration = _View.raw_text
     text = staticmethod(syntax.respell)
 
     def __init__(self, rules: CleanRules):
@@ -110,6 +112,9 @@ class MarkupView(_View):
     def end_tag(self, name: str) -> str:
         return f"</{name.removeprefix(':')}>"
 
+    def declaration(self, markup: str) -> str:
+        return markup
+
 
 class TextView(_View):
     """Reads a page's text in document order, without that of scripts and styles."""
@@ -128,8 +133,6 @@ class TextView(_View):
 class ElementView(_View):
     """Reads ``(name, attribute names, class tokens, count)`` for each kind of element."""
 
-    raw_text = _View.text
-
     def read(self, html: str) -> list[tuple]:
         counts = Counter(filter(None, _Page(self).read(html)))
         return [(*kind, count) for kind, count in counts.items()]
@@ -137,6 +140,9 @@ class ElementView(_View):
     def start_tag(self, name: str, attributes: dict[str, str], void: bool) -> tuple:
         return name, tuple(attributes), tuple(dict.fromkeys(_classes(attributes)))
 
+    def raw_text(self, text: str) -> str:
+        return ""
+
 
 class _Page:
     """One page being read: the stack of open elements, and the pieces in each lane."""
@@ -148,6 +154,7 @@ class _Page:
         self.in_form = False
 
     def read(self, html: str) -> list:
+        """The pieces of the whole page, in document order."""
         html = html.replace("\r\n", "\n").replace("\r", "\n") if "\r" in html else html
         position = 0
         while position < len(html):
@@ -213,6 +220,7 @@ class _Page:
             return None
         html, name = match.string, token.name
         if name == "form":
+            # Forms do not nest: start and end tags count only in turn.
             if self.in_form == (token.kind == "start"):
                 return None
             self.in_form = not self.in_form

@@ -15,7 +15,11 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 
 
 def rule_hits(raw_pages: DataFrame, rule_table: DataFrame) -> DataFrame:
-    """Try each rule alone: how many ``matches`` it has, and on how many ``pages``."""
+    """Try each rule alone: how many ``matches`` it has, and on how many ``pages``.
+
+    Rules are reduced to the strings they look for, their needles, so that one shared by several
+    rule sets is tried once. Each element lists the needles found on it, and those are counted.
+    """
     rules = [{**rule.asDict(), "needle": _needle(rule)} for rule in collect_rules(rule_table)]
     needles = {
         kind: sorted({rule["needle"] for rule in rules if rule["rule_kind"] == kind} - {None})

@@ -4,6 +4,7 @@ Spark's own readers and writers handle tables. Archives are streamed, and output
 prescribed names, so those go through Arrow's file systems under the same Hadoop-style paths.
 """
 
+import logging
 import os
 import posixpath
 import re
@@ -19,6 +20,8 @@ from pyspark.sql import SparkSession
 
 from newsmill.session import hadoop_option
 
+log = logging.getLogger(__name__)
+
 BLOCK_BYTES = 1 << 20
 
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*)|(?=/))(.*)", re.DOTALL)
@@ -123,7 +126,11 @@ def private_folder(parent: str, prefix: str = "_drafts") -> Iterator[str]:
     try:
         yield folder
     finally:
-        system.delete_dir(path)
+        try:
+            system.delete_dir(path)
+        except OSError as error:
+            # An abandoned task attempt may still be writing there. That must not fail the job.
+            log.warning("Could not remove %s: %s", folder, error)
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:

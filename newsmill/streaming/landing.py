@@ -1,4 +1,7 @@
-"""Jobs that watch a folder and process each file that lands in it once."""
+"""Jobs that watch a folder and process each file that lands in it once.
+
+A file is known by its path, so one that is later replaced under the same name is not read again.
+"""
 
 from collections.abc import Callable
 

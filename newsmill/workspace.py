@@ -4,6 +4,7 @@ Everything lives under ``spark.checkpoint.dir``, so a result outlasts the execut
 """
 
 import io
+import posixpath
 import tempfile
 import zipfile
 from collections.abc import Iterator
@@ -51,7 +52,8 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
         try:
             yield
         finally:
-            spark.sparkContext.setCheckpointDir(parent)
+            # Spark adds a level to the folder that it is given, so this returns to the same depth.
+            spark.sparkContext.setCheckpointDir(posixpath.dirname(parent))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ def moment(hours: float = 0) -> datetime:
 
 
 def http(body: str | bytes, status: int = 200, *headers: str) -> bytes:
+    """An HTTP response message."""
     head = "\r\n".join([f"HTTP/1.1 {status} X", *headers]).encode()
     return head + b"\r\n\r\n" + (body.encode() if isinstance(body, str) else body)
 
@@ -44,6 +45,7 @@ def header_lines(url: str = "http://a.example/", kind: str = "response") -> list
 
 
 def record(content: bytes, url: str = "http://a.example/", kind: str = "response") -> bytes:
+    """One uncompressed archive record."""
     lines = [*header_lines(url, kind), f"Content-Length: {len(content)}"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + content + b"\r\n\r\n"
 
@@ -59,10 +61,12 @@ def entry(url: str, html: str) -> bytes:
 
 
 def wrc(*pages: str) -> bytes:
+    """A sound cleaned-page file, with the URLs u0, u1 and so on."""
     return gzip.compress(b"".join(entry(f"u{n}", html) for n, html in enumerate(pages)))
 
 
 def put(folder: Path, name: str, content: bytes | str) -> Path:
+    """Write a file, creating its folders."""
     path = folder / name
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(content.encode() if isinstance(content, str) else content)
