@@ -7,10 +7,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsmill.session import core_count, shuffle_width
+from newsmill.session import core_count, scanned_bytes, shuffle_width, split_bytes
 from newsmill.workspace import checkpoint
 
 _MAX_BROADCAST_KEYS = 500_000
+_NEGLIGIBLE_BYTES = 256 << 10
+_ROWS_PER_SALT = 256
+_MAX_SALTS = 10_000
+_MAX_SALTED_KEYS = 10_000
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """How many partitions a shuffle of these rows needs, going by the bytes they are read from."""
+    spark = rows.sparkSession
+    return max(shuffle_width(spark), -(-scanned_bytes(rows) // split_bytes(spark)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of rows that take far longer to work on than to scan.
+
+    A large table splits into enough tasks by itself and is never shuffled here. Only a small one
+    in fewer files than there are cores is dealt out.
+    """
+    spark = rows.sparkSession
+    cores = core_count(spark)
+    small = _NEGLIGIBLE_BYTES <= scanned_bytes(rows) < cores * split_bytes(spark)
+    return rows.repartition(cores) if small and len(rows.inputFiles()) < cores else rows
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join rows to a table that has one row per key, however often the rows repeat a key.
+
+    The rows of each of the most frequent keys are salted, so that they reach many tasks. They are
+    read twice, first to count the keys, and so should be cheap to read.
+    """
+    salts = F.least(F.ceil(F.count("*") / _ROWS_PER_SALT), F.lit(_MAX_SALTS)).alias("_salts")
+    frequent = rows.groupBy(key).agg(salts).where(F.col("_salts") > 1)
+    hot = F.broadcast(checkpoint(frequent.orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS)))
+    width = F.coalesce("_salts", F.lit(1))
+    salt, every_salt = F.pmod(F.xxhash64(*rows.columns), width), F.sequence(F.lit(0), width - 1)
+    salted = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
+    copies = table.join(hot, key, "left").withColumn("_salt", F.explode(every_salt)).drop("_salts")
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
 def drop_copies(rows: DataFrame, key: list[str]) -> DataFrame:

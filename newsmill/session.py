@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Options that must be known before the session starts.
 STARTUP_OPTIONS = {
@@ -25,6 +25,8 @@ RECOMMENDED_OPTIONS = {
 }
 
 _STREAM_BYTES_PER_CORE = 2 << 30
+_STORED_TABLES = ("LogicalRelation", "HiveTableRelation")
+_UNKNOWN_BYTES = 1 << 62
 
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
@@ -56,6 +58,19 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or core_count(spark))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How many bytes of a stored table Spark gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the stored tables that a frame is computed from, where Spark knows it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaves.apply(n) for n in range(leaves.size()))
+    sizes = (t.computeStats().sizeInBytes() for t in tables if t.nodeName() in _STORED_TABLES)
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def hadoop_option(spark: SparkSession, key: str) -> str | None:
     """The cluster's value of a Hadoop setting."""
     return spark.sparkContext._jsc.hadoopConfiguration().get(key)

@@ -1,13 +1,10 @@
 """The crawl's Parquet tables, which lie side by side as ``<tables_dir>/<name>.parquet``."""
 
-from urllib.parse import unquote
-
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from newsmill import storage
+from newsmill.partitioning import spread
 from newsmill.rules import CleanRules
-from newsmill.session import arrival_options, core_count
+from newsmill.session import arrival_options
 
 SCHEMAS = {
     # The lines of each month's list of archives, and of its ledger of finished ones.
@@ -37,9 +34,6 @@ SCHEMAS = {
     "clean_rules": "rule_set string, rule_kind string, rule_value string",
 }
 
-_NEGLIGIBLE_BYTES = 256 << 10
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
@@ -47,16 +41,8 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def load_for_parsing(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows take far longer to work on than to scan.
-
-    A large table splits into enough tasks by itself and is never shuffled here. One that would
-    leave cores idle, because it is small or has few row groups, is dealt out to them all.
-    """
-    table = load_table(spark, tables_dir, name)
-    cores, files = core_count(spark), [unquote(file) for file in table.inputFiles()]
-    if len(files) >= cores or sum(map(storage.file_size, files)) < _NEGLIGIBLE_BYTES:
-        return table
-    return table if sum(map(_splits, files)) >= cores else table.repartition(cores)
+    """Read a table whose rows take far longer to work on than to scan, on all cores."""
+    return spread(load_table(spark, tables_dir, name))
 
 
 def load_rules(spark: SparkSession, tables_dir: str, rule_set: str = "default") -> CleanRules:
@@ -67,10 +53,3 @@ def load_rules(spark: SparkSession, tables_dir: str, rule_set: str = "default")
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Follow a folder into which Parquet files with a table's schema are delivered."""
     return spark.readStream.schema(SCHEMAS[name]).options(**arrival_options(spark)).parquet(folder)
-
-
-def _splits(file: str) -> int:
-    """Into how many tasks with rows Spark can cut a Parquet file."""
-    system, path = storage.locate(file)
-    row_groups = pq.read_metadata(path, filesystem=system).num_row_groups
-    return min(row_groups, storage.file_size(file) // _SMALLEST_SPLIT_BYTES + 1)
