@@ -8,21 +8,20 @@ boundary is first tried on the tokenizer at hand, and not used if it changes any
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
-import tokenizers
 
 from newsmill import storage
 from newsmill.llm._batches import binary_array, bytes_and_offsets, list_array, offsets_of
+from newsmill.llm._tokenizer_libraries import LIBRARIES, PlainWords, SentencePiece, Tokenizers
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 
 _MEMORY_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
@@ -32,6 +31,7 @@ _SPACE_SIGN = "\N{LOWER ONE EIGHTH BLOCK}"
 # Word endings and continuations on which a kind of boundary is tried before it is relied on.
 _TRIAL_ENDINGS = ["word", "Word.", "it's", "42", "é", "語", "a  b)", "'"]
 _TRIAL_CONTINUATIONS = ["word", "'s", "42", "(é", "語", "", " ", "  word", "\n", "\n\nword"]
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class Tokenizer:
     def load(cls, path: str | os.PathLike, batch_bytes: int = BATCH_BYTES) -> "Tokenizer":
         """Read a tokenizer file. It travels with the tasks, so executors need no copy."""
         kind = os.path.splitext(path)[1]
-        if kind not in _LIBRARIES:
+        if kind not in LIBRARIES:
             raise ValueError(f"{path} is neither a .json nor a .model tokenizer file")
         with storage.open_file(storage.as_uri(path)) as file:
             return cls(kind, file.read(), batch_bytes)
@@ -95,54 +95,18 @@ class _Batch:
         return np.diff(offsets_of(lengths)[self.text_starts])
 
 
-class _SentencePiece:
-    """The ``sentencepiece`` library."""
-
-    token_bytes = None
-
-    def __init__(self, content: bytes):
-        self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
-        self.size = self._model.vocab_size()
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self._model.encode(texts, num_threads=1)
-
-
-class _Tokenizers:
-    """The ``tokenizers`` library. ``token_bytes`` is known if tokens spell out the text exactly."""
-
-    token_bytes = None
-
-    def __init__(self, content: bytes):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._model = model = tokenizers.Tokenizer.from_buffer(content)
-        model.no_truncation()
-        model.no_padding()
-        vocabulary = model.get_vocab()
-        self.size = max(vocabulary.values()) + 1
-        byte_level = isinstance(model.pre_tokenizer, tokenizers.pre_tokenizers.ByteLevel)
-        if byte_level and model.normalizer is None:
-            self.token_bytes = np.zeros(self.size, np.int64)
-            self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._model.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-
-_LIBRARIES = {".json": _Tokenizers, ".model": _SentencePiece}
-
-
 class _Encoder:
     """Splits texts into words, and remembers the encodings of a bounded number of words."""
 
-    def __init__(self, library: _Tokenizers | _SentencePiece):
+    def __init__(self, library: Tokenizers | SentencePiece):
         self.library = library
         # Some tokenizers mark the start of a text. For those, a word from inside a text is encoded
         # behind a one-letter lead, whose ids are then dropped.
         self._lead = "" if self._is_safe(" ", "") else "a"
-        self._separators = [ord(space) for space in " \n" if self._is_safe(space, self._lead)]
+        self._spaces = [ord(space) for space in " \n" if self._is_safe(space, self._lead)]
+        # Byte-level BPE also never joins a letter with the punctuation after it.
+        marks = set(".,") - set("".join(library.special_strings)) if library.plain_words else ()
+        self._marks = list(map(ord, marks))
         self._known_words = pa.array([], pa.binary())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
 
@@ -159,10 +123,14 @@ class _Encoder:
         """The safe boundaries and ends of texts after ``low``, up to and including ``high``."""
         following = data[low + 1 : high + 1]
         is_end = np.zeros(high - low, bool)
-        for separator in self._separators:
+        for separator in self._spaces + self._marks:
             is_end[: len(following)] |= following == separator
         last = low + np.flatnonzero(is_end)
-        is_end[last[_ends_white_space()[data[last - 1], data[last]]] - low] = False
+        is_end[last - low] = np.where(
+            np.isin(data[last + 1], self._marks),
+            _IS_ASCII_LETTER[data[last]],
+            ~_ends_white_space()[data[last - 1], data[last]],
+        )
         is_end[starts[(starts > low) & (starts <= high)] - low - 1] = True
         return low + 1 + np.flatnonzero(is_end)
 
@@ -188,43 +156,50 @@ class _Encoder:
         hits = np.flatnonzero(wanted_as >= 0)
         positions = np.full(len(words), -1)
         positions[wanted_as[hits]] = hits
-        new = words.filter(positions < 0)
-        positions[positions < 0] = len(self._known_words) + np.arange(len(new))
-        calls = (new[n : n + _WORDS_PER_CALL] for n in range(0, len(new), _WORDS_PER_CALL))
-        self._known_ids = pa.concat_arrays([self._known_ids, *map(self._encode_inner, calls)])
-        self._known_words = pa.concat_arrays([self._known_words, new])
+        unknown = np.flatnonzero(positions < 0)
+        order, encodings = self._encode_new(words.take(unknown))
+        positions[unknown[order]] = len(self._known_words) + np.arange(len(unknown))
+        self._known_words = pa.concat_arrays([self._known_words, words.take(unknown[order])])
+        self._known_ids = pa.concat_arrays([self._known_ids, *encodings])
         return self._known_ids.take(positions)
 
-    def _encode_inner(self, words: pa.Array) -> pa.ListArray:
-        """Encode words as one text, at half the cost, where token sizes show each word's end."""
-        if self.library.token_bytes is not None:
-            data, bounds = bytes_and_offsets(words)
-            ids = np.array(self.library.encode([data.tobytes().decode()])[0], np.int32)
-            token_bounds = offsets_of(self.library.token_bytes[ids])
-            if token_bounds[-1] == bounds[-1]:
-                return list_array(ids, np.searchsorted(token_bounds, bounds))
-        return self._encode_each(words, self._lead)
+    def _encode_new(self, words: pa.Array) -> tuple[np.ndarray, list[pa.ListArray]]:
+        """The order in which some words were encoded, and their ids in that order."""
+        is_plain = np.zeros(len(words), bool)
+        if self.library.plain_words:
+            is_plain = np.array(pc.match_substring_regex(words.cast("string"), PlainWords.PATTERN))
+        plain, encodings = words.filter(is_plain), []
+        for low in range(0, len(plain), _WORDS_PER_CALL):
+            some = plain[low : low + _WORDS_PER_CALL]
+            encodings.append(self.library.plain_words.encode(some) or self._encode_each(some))
+        encodings.append(self._encode_each(words.filter(~is_plain), self._lead))
+        return np.argsort(~is_plain, kind="stable"), encodings
 
     def _encode_each(self, words: pa.Array, lead: str = "") -> pa.ListArray:
-        found = self._behind(lead, [word.decode() for word in words.to_pylist()])
+        calls = batched(map(bytes.decode, words.to_pylist()), _WORDS_PER_CALL)
+        found = [ids for some in calls for ids in self._behind(lead, some)]
         ids = np.fromiter(chain.from_iterable(found), np.int32)
         return list_array(ids, offsets_of(list(map(len, found))))
 
-    def _behind(self, lead: str, words: list[str]) -> list[list[int]]:
+    def _behind(self, lead: str, words: Sequence[str]) -> list[list[int]]:
         lead_ids, *found = self.library.encode([lead, *(lead + word for word in words)])
         return [ids[len(lead_ids) :] for ids in found]
 
     def _is_safe(self, separator: str, lead: str) -> bool:
         """Whether splitting before this character leaves the ids of all trial texts unchanged."""
+        specials = [special.strip() for special in self.library.special_strings]
+        if any(separator in special for special in specials):
+            return False
+        endings = [*_TRIAL_ENDINGS, *filter(None, specials)]
         rests = [separator + rest for rest in _TRIAL_CONTINUATIONS]
-        whole = self.library.encode([ending + rest for ending in _TRIAL_ENDINGS for rest in rests])
-        lefts, rights = self.library.encode(_TRIAL_ENDINGS), self._behind(lead, rests)
+        whole = self.library.encode([ending + rest for ending in endings for rest in rests])
+        lefts, rights = self.library.encode(endings), self._behind(lead, rests)
         return whole == [left + right for left in lefts for right in rights]
 
 
 @lru_cache(maxsize=2)
 def _encoder(kind: str, content: bytes) -> _Encoder:
-    return _Encoder(_LIBRARIES[kind](content))
+    return _Encoder(LIBRARIES[kind](content))
 
 
 @lru_cache
