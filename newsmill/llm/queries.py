@@ -17,7 +17,7 @@ from newsmill.llm.packing import pack_documents
 from newsmill.llm.quality import fit_quality_model, measure_documents
 from newsmill.llm.simhash import find_near_duplicates
 from newsmill.llm.token_counts import count_tokens
-from newsmill.llm.token_store import TokenStore, id_bytes
+from newsmill.llm.token_store import TokenStore, id_checksum
 from newsmill.llm.tokenizer import Tokenizer
 from newsmill.llm.top_k import quantize, top_k
 from newsmill.llm.warc_bundles import WarcArchive
@@ -135,7 +135,7 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token ids, and read back each one's place, size and checksum."""
     store = TokenStore(spark, new_folder(spark, "token-store"))
     store.write(read_table(spark, tables_dir, "documents"), standard_tokenizer(), end_id=0)
-    checksum = F.crc32(id_bytes("token_ids")).alias("ids_crc32")
+    checksum = id_checksum("token_ids").alias("ids_crc32")
     return store.documents().select("doc_id", "start", "n_tokens", checksum)
 
 

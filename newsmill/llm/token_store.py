@@ -2,36 +2,41 @@
 
 ::
 
-    <folder>/tokens/   one file per shard, in ascending doc_id order, one row per document
-    <folder>/shards/   each shard's id range and place in the token stream; written last
+    <folder>/tokens/shard-*.parquet   in ascending doc_id order, one row per document
+    <folder>/shards/                  each shard's id range and place in the stream; written last
 
 Ids are a dictionary-encoded list column, and the rising numbers beside them are delta-encoded.
-Row groups and pages are small and every page is indexed, so a filter on ``doc_id`` or on a token
-position decodes only the pages it needs. Reading the metadata does not touch the ids.
+Row groups hold a set number of tokens and every page is indexed, so a filter on ``doc_id`` or on a
+token position decodes only the pages it needs. Reading the metadata does not touch the ids.
+
+A task writes its shard straight from Arrow, and renames it into place once it is whole. A retried
+task writes the same file again.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from newsmill.llm._batches import binary_array, even_batches, list_array, values_and_offsets
+from newsmill import storage
+from newsmill.llm._batches import even_batches, list_array, values_and_offsets
 from newsmill.llm.tokenizer import Tokenizer
 from newsmill.partitioning import broadcast_if_few, partitions_for
 from newsmill.tasks import apply_to_column
 from newsmill.workspace import ship_package
 
-_ROWS = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "shard": pa.int32(),
-        "shard_start": pa.int64(),
-        "shard_end": pa.int64(),
-        "token_ids": pa.list_(pa.int32()),
-    }
+_NUMBERS = ["doc_id", "shard", "shard_start", "shard_end"]
+_ROWS = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "token_ids": pa.list_(pa.int32())})
+_SHARDS = pa.schema(
+    dict.fromkeys(["shard", "first_doc_id", "last_doc_id", "n_docs", "n_tokens"], pa.int64())
 )
 
 
@@ -47,73 +52,69 @@ class TokenStore:
         documents: DataFrame,
         tokenizer: Tokenizer,
         end_id: int,
-        row_group_bytes: int = 8 << 20,
+        row_group_tokens: int = 1 << 21,
         page_bytes: int = 256 << 10,
     ) -> "TokenStore":
         """Encode every document, end it with ``end_id``, and store it. The folder must be new.
 
         A null or empty text is just its ``end_id``. Repeated rows are each stored. Rows with the
         same ``doc_id`` lie together in the order of a hash of their text, and null ids come last.
-        Texts are shuffled once, into as many shards as their size calls for.
+        A document is never split, so a long one lengthens its row group. Texts are shuffled once,
+        into as many shards as their size calls for.
         """
         ship_package(self.spark)
+        folder = storage.qualify(self.spark, self.folder)
+        if storage.exists(f"{folder}/tokens"):
+            raise FileExistsError(f"{folder} already holds tokens")
+        storage.create_folder(f"{folder}/tokens")
         texts = documents.select(F.col("doc_id").cast("long"), "text")
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-        shards = texts.repartitionByRange(partitions_for(texts), *order).sortWithinPartitions(order)
-        shards = shards.withColumn("shard", F.spark_partition_id())
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            written = 0
-            for batch in even_batches(batches, "text", tokenizer.batch_bytes):
-                ids, offsets = tokenizer.encode(batch["text"], end_id)
-                places = [batch["shard"], written + offsets[:-1], written + offsets[1:]]
-                yield pa.record_batch([batch["doc_id"], *places, list_array(ids, offsets)], _ROWS)
-                written += len(ids)
-
-        layout = {
-            "compression": "zstd",
-            # In format 2, integer columns without a dictionary are delta-encoded.
-            "parquet.writer.version": "v2",
-            "parquet.enable.dictionary": "false",
-            "parquet.enable.dictionary#token_ids.list.element": "true",
-            "parquet.dictionary.page.size": 4 * tokenizer.vocabulary_size + page_bytes,
-            "parquet.block.size": row_group_bytes,
-            "parquet.page.size": page_bytes,
-            "parquet.page.size.row.check.min": 1,
-        }
-        rows = shards.mapInArrow(encode, from_arrow_schema(_ROWS))
-        rows.write.options(**layout).parquet(f"{self.folder}/tokens")
-        self._summarise_shards().write.parquet(f"{self.folder}/shards")
+        ranges = texts.repartitionByRange(partitions_for(texts), *order).sortWithinPartitions(order)
+        ranges = ranges.withColumn("shard", F.spark_partition_id().cast("long"))
+
+        with storage.private_folder(folder) as drafts:
+
+            def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                groups = _row_groups(_encode(batches, tokenizer, end_id), row_group_tokens)
+                if (first := next(groups, None)) is not None:
+                    draft = storage.unique_name(drafts, "shard")
+                    summary = _write_file(draft, chain([first], groups), page_bytes)
+                    storage.publish(draft, _shard_file(folder, summary["shard"]))
+                    yield pa.RecordBatch.from_pylist([summary], _SHARDS)
+
+            shards = ranges.mapInArrow(write_shard, from_arrow_schema(_SHARDS))
+            start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
+            shards.withColumn("start", start).write.parquet(f"{folder}/shards")
         return self
 
     def shards(self) -> DataFrame:
         """``shard``, ``first_doc_id``, ``last_doc_id``, ``n_docs``, ``n_tokens`` and ``start``."""
-        return self.spark.read.parquet(f"{self.folder}/shards")
+        schema = from_arrow_schema(_SHARDS).add("start", "long")
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/shards")
 
     def documents(self) -> DataFrame:
         """``doc_id``, its ``start`` in the stream, ``n_tokens`` and ``token_ids`` per document."""
-        return self._placed(self._rows())
+        return self._placed(self._rows(f"{self.folder}/tokens"))
 
     def token_range(self, low: int, high: int) -> DataFrame:
-        """The stream from ``low`` up to ``high``: like :meth:`documents`, but cut to that range."""
+        """The stream from ``low`` up to ``high``: like :meth:`documents`, but cut to that range.
+
+        Only the files that hold a part of the range are opened.
+        """
         start, shard = F.col("start"), F.col("shard")
-        touched = self.shards().where((start < high) & (start + F.col("n_tokens") > low))
-        place = F.struct("shard", "start")
-        first, last = touched.agg(F.min(place), F.max(place)).first()
-        if first is None or high <= low:
-            return self.documents().limit(0)
-        rows = self._rows().where(
-            shard.between(first.shard, last.shard)
-            & ((shard > first.shard) | (F.col("shard_end") > low - first.start))
-            & ((shard < last.shard) | (F.col("shard_start") < high - last.start))
-        )
         begin = F.greatest(start, F.lit(low))
         size = F.least(start + F.col("n_tokens"), F.lit(high)) - begin
+        starts = dict(self.shards().where(size > 0).select("shard", "start").collect())
+        rows = self._rows(*(_shard_file(self.folder, number) for number in starts))
+        if starts:
+            first, last = min(starts), max(starts)
+            rows = rows.where((shard > first) | (F.col("shard_end") > low - starts[first]))
+            rows = rows.where((shard < last) | (F.col("shard_start") < high - starts[last]))
         ids = F.slice("token_ids", (begin - start + 1).cast("int"), size.cast("int"))
         return self._placed(rows).withColumns({"start": begin, "n_tokens": size, "token_ids": ids})
 
-    def _rows(self) -> DataFrame:
-        return self.spark.read.schema(from_arrow_schema(_ROWS)).parquet(f"{self.folder}/tokens")
+    def _rows(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(from_arrow_schema(_ROWS)).parquet(*paths)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.join(broadcast_if_few(self.shards().select("shard", "start")), "shard").select(
@@ -123,22 +124,61 @@ class TokenStore:
             "token_ids",
         )
 
-    def _summarise_shards(self) -> DataFrame:
-        totals = [
-            F.min("doc_id").alias("first_doc_id"),
-            F.max("doc_id").alias("last_doc_id"),
-            F.count("*").alias("n_docs"),
-            F.max("shard_end").alias("n_tokens"),
-        ]
-        start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-        return self._rows().groupBy("shard").agg(*totals).withColumn("start", start)
 
+def id_checksum(token_ids: Column | str) -> Column:
+    """The CRC-32 of a list of ids as little-endian 32-bit integers, for verifying a store."""
 
-def id_bytes(token_ids: Column | str) -> Column:
-    """A list of ids as little-endian 32-bit integers, the form that data loaders map to memory."""
-
-    def to_bytes(lists: pa.Array) -> pa.Array:
+    def checksums(lists: pa.Array) -> pa.Array:
         ids, offsets = values_and_offsets(lists)
-        return binary_array(ids.astype("<i4", copy=False), offsets)
+        ids = ids.astype("<i4", copy=False)
+        return pa.array([zlib.crc32(ids[low:high]) for low, high in pairwise(offsets)], pa.int64())
+
+    return apply_to_column(token_ids, checksums, pa.int64())
+
+
+def _shard_file(folder: str, shard: int) -> str:
+    return f"{folder}/tokens/shard-{shard:08}.parquet"
 
-    return apply_to_column(token_ids, to_bytes, pa.binary())
+
+def _encode(
+    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    done = 0
+    for batch in even_batches(batches, "text", tokenizer.batch_bytes):
+        ids, offsets = tokenizer.encode(batch["text"], end_id)
+        numbers = [batch["doc_id"], batch["shard"], done + offsets[:-1], done + offsets[1:]]
+        yield pa.record_batch([*numbers, list_array(ids, offsets)], _ROWS)
+        done += len(ids)
+
+
+def _row_groups(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.Table]:
+    """The documents that start in each stretch of so many tokens."""
+
+    def by_stretch(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+        stretches, firsts = np.unique(batch["shard_start"].to_numpy() // tokens, return_index=True)
+        return zip(stretches, (batch[low:high] for low, high in pairwise([*firsts, len(batch)])))
+
+    for _, parts in groupby(chain.from_iterable(map(by_stretch, batches)), itemgetter(0)):
+        yield pa.Table.from_batches(map(itemgetter(1), parts))
+
+
+def _write_file(path: str, groups: Iterator[pa.Table], page_bytes: int) -> dict:
+    """Write one shard, and return its row of ``_SHARDS``."""
+    layout = {
+        "compression": "zstd",
+        "use_dictionary": ["token_ids.list.element"],
+        "column_encoding": dict.fromkeys(_NUMBERS, "DELTA_BINARY_PACKED"),
+        "sorting_columns": [pq.SortingColumn(0)],
+        "data_page_size": page_bytes,
+        "write_page_index": True,
+        "write_page_checksum": True,
+    }
+    summary = {"n_docs": 0}
+    with storage.create_file(path) as file, pq.ParquetWriter(file, _ROWS, **layout) as writer:
+        for group in groups:
+            writer.write_table(group, row_group_size=len(group))
+            first, last = group.select(_NUMBERS).take([0, len(group) - 1]).to_pylist()
+            summary.setdefault("first_doc_id", first["doc_id"])
+            summary["n_docs"] += len(group)
+    ends = {"last_doc_id": last["doc_id"], "n_tokens": last["shard_end"]}
+    return {"shard": last["shard"], **summary, **ends}

@@ -21,9 +21,9 @@ from newsmill import storage
 from newsmill.llm._batches import binary_array, bytes_and_offsets, list_array, offsets_of
 from newsmill.llm._tokenizer_libraries import LIBRARIES, PlainWords, SentencePiece, Tokenizers
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 6 << 20
 
-_MEMORY_BYTES = 48 << 20
+_MEMORY_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 
 # The sign that sentencepiece writes for a space, and also reads as one.
@@ -118,6 +118,7 @@ class _Encoder:
             if len(ends):
                 yield self._encode_words(data, np.concatenate([[done], ends]), starts)
                 done = ends[-1]
+        pa.default_memory_pool().release_unused()
 
     def _word_ends(self, data: np.ndarray, starts: np.ndarray, low: int, high: int) -> np.ndarray:
         """The safe boundaries and ends of texts after ``low``, up to and including ``high``."""

@@ -27,7 +27,10 @@ def test_files_are_sorted_encoded_and_indexed(folder, sample):
     files = [pq.ParquetFile(path) for path in sorted(folder.glob("tokens/*.parquet"))]
     ids = [n for file in files for n in file.read(["doc_id"])["doc_id"].to_pylist()]
     assert ids == sorted(row["doc_id"] for row in sample.rows)
-    assert all(file.num_row_groups > 1 for file in files)
+    for file in files:
+        groups = map(file.read_row_group, range(file.num_row_groups))
+        stretches = [{n // 100_000 for n in group["shard_start"].to_pylist()} for group in groups]
+        assert len(stretches) > 1 and stretches == [{n} for n in range(len(stretches))]
     doc_id, *_, token_ids = map(files[0].metadata.row_group(0).column, range(5))
     assert "DELTA_BINARY_PACKED" in doc_id.encodings and "RLE_DICTIONARY" in token_ids.encodings
     assert doc_id.has_column_index and token_ids.has_offset_index
