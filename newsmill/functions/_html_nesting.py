@@ -2,10 +2,12 @@
 
 Cleaning removes whole subtrees, so it matters where an element ends even when the page does not
 say. :func:`decide` looks only at a summary of the open elements, which lets its answers be
-remembered and makes any depth of nesting cost the same. Misnested formatting tags are not
-reopened, which changes no text.
+remembered and makes any depth of nesting cost the same. The few end tags for which that is not
+enough are looked up in :class:`OpenElements`. Misnested formatting tags are not reopened, which
+loses no text.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass, replace
 from functools import lru_cache
 from typing import NamedTuple
@@ -18,10 +20,6 @@ NOWHERE, PROLOG, BEFORE_HEAD, HEAD, AFTER_HEAD, BODY, AFTER_BODY, AFTER_HTML = r
 FRAME_TAG_LANES = {"html": 8, "head": 9, "body": 10}
 _FIRST_TABLE_LANE = 11
 
-# Binary junk opens ever new tags. Past this many different names open at once, those that HTML
-# has no rule for no longer answer to their end tags, which keeps contexts small.
-_MOST_OPEN_NAMES = 64
-
 # What can happen to a token.
 OPEN = 0  # It begins an element.
 CLOSE = 1  # It ends the innermost element.
@@ -29,6 +27,7 @@ PLACE = 2  # It goes into a lane, or nowhere, and changes nothing.
 OPEN_AND_CLOSE = 3  # It is a whole, empty element.
 IMPLY = 4  # A missing start tag, named by the step's context, must come first.
 BECOME = 5  # It changes the innermost context.
+END_FORMATTING = 6  # It ends a formatting element, but not the blocks opened inside that.
 
 # The stages that every page goes through, whether or not it has the tags for them.
 _STAGES = {
@@ -43,13 +42,20 @@ CHOOSY = syntax.TABLE_FRAME | {*_STAGES, "#frames", "frameset"}
 
 
 class Token(NamedTuple):
-    """A start, end, text, space, comment or doctype token, or an ``owed`` end tag."""
+    """A start, end, text, space, comment or doctype token, or an ``owed`` end tag.
+
+    Attributes:
+        language, content_language: Of a start tag: "svg", "math", or "" for HTML.
+        reaches: Of an end tag: whether :class:`OpenElements` has an element for it.
+    """
 
     kind: str
     name: str = ""
     removed: bool = False
     self_closing: bool = False
-    foreign: bool = False
+    language: str = ""
+    content_language: str = ""
+    reaches: bool = False
 
 
 @dataclass(frozen=True, eq=False, slots=True)
@@ -61,9 +67,10 @@ class Context:
         lane: Where its tags and content go.
         outside: The lane around the innermost table.
         next_table_lane: The lane of a table that is opened here.
-        endable: The open elements that an end tag can reach from here.
+        endable: Of the elements that HTML has rules for, those that an end tag here can reach.
         item: The open ``li``, ``dd`` or ``dt`` that another one would end.
         standards: Whether the doctype lets a table end a paragraph.
+        language: That of the tags here: "svg", "math", or "" for HTML.
         owed: End tags for outer elements, which take effect when this one ends.
         comment_lane: Where comments go after ``</body>`` or ``</html>``.
     """
@@ -75,14 +82,10 @@ class Context:
     endable: frozenset[str] = frozenset({"body"})
     item: str = ""
     standards: bool = False
+    language: str = ""
     owed: tuple[str, ...] = ()
     comment_lane: int = NOWHERE
 
-    @property
-    def in_drawing(self) -> bool:
-        """Whether tags here are those of svg or math."""
-        return self.name[0] == ":" and self.name not in syntax.HTML_ISLANDS
-
 
 class Step(NamedTuple):
     """An action, the lane for the token, the next context, and whether to try the token again."""
@@ -93,6 +96,58 @@ class Step(NamedTuple):
     again: bool = False
 
 
+class OpenElements:
+    """An index by name of a page's stack of contexts. It catches up only when it is asked.
+
+    Attributes:
+        entries: For each indexed context: its name, and the depths of the nearest special element,
+            scope boundary, HTML element and element that is not removed, itself included.
+    """
+
+    def __init__(self, stack: list[Context]):
+        self.entries = [_Entry("", 0, 0, 0, 0)]
+        self._stack, self._depths = stack, defaultdict(lambda: [-1])
+
+    def find(self, name: str) -> int | None:
+        """The depth of the innermost element of that name, if its end tag can reach it."""
+        top, depth = self.top(), self._depths[name][-1]
+        if name[0] == ":":
+            return depth if depth > top.html else None
+        return depth if depth > (top.scope if name in syntax.FORMATTING else top.special) else None
+
+    def top(self) -> "_Entry":
+        """The entry of the innermost context."""
+        for depth in range(len(self.entries), len(self._stack)):
+            name, lane = self._stack[depth].name, self._stack[depth].lane
+            kinds = name in syntax.SPECIAL, name in syntax.SCOPE, name[0] != ":", lane != NOWHERE
+            nearest = (depth if is_one else at for is_one, at in zip(kinds, self.entries[-1][1:]))
+            self.entries.append(_Entry(name, *nearest))
+            self._depths[name].append(depth)
+        return self.entries[-1]
+
+    def retire(self, name: str) -> None:
+        """End the innermost element of that name, although it stays on the stack for now."""
+        depth = self._depths[name].pop()
+        self.entries[depth] = self.entries[depth]._replace(name="")
+
+    def is_open(self, depth: int) -> bool:
+        """Whether the element at an indexed depth has not been retired."""
+        return bool(self.entries[depth].name)
+
+    def pop(self) -> None:
+        """Follow the stack, which has just become shorter than the index."""
+        if name := self.entries.pop().name:
+            self._depths[name].pop()
+
+
+class _Entry(NamedTuple):
+    name: str
+    special: int
+    scope: int
+    html: int
+    kept: int
+
+
 # Contexts are compared by identity, which is quick, so equal ones are made only once.
 _context = lru_cache(maxsize=1 << 15)(Context)
 START = Context()
@@ -105,7 +160,7 @@ def decide(here: Context, token: Token) -> Step:
     kind, name = token[:2]
     if kind == "comment":
         return Step(PLACE, here.comment_lane or here.lane)
-    if (kind, name) == ("start", "html") and here.lane != PROLOG:
+    if (kind, name) == ("start", "html") and here.lane != PROLOG and not here.language:
         return Step(PLACE, FRAME_TAG_LANES[name])
     if here.name in _STAGES:
         return _before_body(here, token)
@@ -121,7 +176,7 @@ def decide(here: Context, token: Token) -> Step:
         return Step(PLACE, _content_lane(here))
     if kind == "owed":
         return _CLOSE if name == here.name else _postpone(here, name)
-    return _start(here, token) if kind == "start" else _end(here, name)
+    return _start(here, token) if kind == "start" else _end(here, name, token.reaches)
 
 
 def _before_body(here: Context, token: Token) -> Step:
@@ -156,8 +211,8 @@ def _among_frames(here: Context, token: Token) -> Step:
 def _start(here: Context, token: Token) -> Step:
     name, endable = token.name, here.endable
     between_cells = "table" in endable and endable.isdisjoint(syntax.TABLE_CELLS)
-    if here.in_drawing:
-        return _open(here, token, here.lane, ":") if token.foreign else _CLOSE_FIRST
+    if here.language:
+        return _open(here, token, here.lane) if token.language else _CLOSE_FIRST
     if "select" in endable and (step := _start_in_select(here, name)):
         return step
     if name in syntax.TABLE_PARENTS:
@@ -175,7 +230,7 @@ def _start(here: Context, token: Token) -> Step:
     if name == "table" and between_cells:
         return _CLOSE_FIRST
     lane = here.lane if name in syntax.FITS_BETWEEN_CELLS else _content_lane(here)
-    return _open(here, token, lane, ":" if name in ("math", "svg") else "")
+    return _open(here, token, lane)
 
 
 def _start_in_select(here: Context, name: str) -> Step | None:
@@ -203,47 +258,53 @@ def _start_table_part(here: Context, token: Token) -> Step:
     return Step(IMPLY, context=Context(name), again=True)
 
 
-def _end(here: Context, name: str) -> Step:
+def _end(here: Context, name: str, reaches: bool = False) -> Step:
     wanted = syntax.HEADINGS if name in syntax.HEADINGS else {name, f":{name}"}
-    if name in ("body", "html"):
+    if name in ("body", "html") and not reaches:
         after = _changed(here, comment_lane=AFTER_BODY if name == "body" else AFTER_HTML)
         return Step(BECOME, context=after) if "body" in here.endable else _IGNORE
     if here.name in wanted:
         return _CLOSE
+    if reaches:
+        return _CLOSE_FIRST
     if here.endable.isdisjoint(wanted):
         stands_alone = name == "p" and "select" not in here.endable
         return Step(IMPLY, context=Context(name), again=True) if stands_alone else _IGNORE
-    if name == "form" and here.name not in syntax.SELF_ENDING:
-        return _postpone(here, name)
-    if name in syntax.FORMATTING and here.name in syntax.SPECIAL:
+    if name == "form" and here.name not in syntax.SELF_ENDING and "template" not in here.endable:
         return _postpone(here, name)
-    return _CLOSE_FIRST
+    return Step(END_FORMATTING) if name in syntax.FORMATTING else _CLOSE_FIRST
+
+
+def owing(context: Context, name: str) -> Context:
+    """The context, but with an outer element that ends as soon as it does."""
+    return _changed(context, owed=tuple(dict.fromkeys([name, *context.owed])))
+
+
+def out_of_reach(context: Context, name: str) -> Context:
+    """The context, but with no element of that name for an end tag to reach."""
+    return _changed(context, endable=context.endable - {name})
 
 
 def _postpone(here: Context, name: str) -> Step:
     """Let an outer element end with the blocks that were opened inside it, not before them."""
-    owing = _changed(here, endable=here.endable - {name}, owed=(*here.owed, name))
-    return Step(BECOME, context=owing)
+    return Step(BECOME, context=out_of_reach(owing(here, name), name))
 
 
-def _open(here: Context, token: Token, lane: int, prefix: str = "") -> Step:
+def _open(here: Context, token: Token, lane: int) -> Step:
     """Begin an element. A removed one is tracked like any other, but its lane leads nowhere."""
-    name, lane = prefix + token.name, NOWHERE if token.removed else lane
+    name = f":{token.name}" if token.language else token.name
+    lane = NOWHERE if token.removed else lane
     if name in syntax.VOID:
         return Step(PLACE, lane)
-    table_lanes = here.outside, here.next_table_lane
+    lanes = lane, here.outside, here.next_table_lane
     if name == "table":
-        table_lanes, lane = (here.lane, here.next_table_lane + 1), lane and here.next_table_lane
-    crowded = len(here.endable) > _MOST_OPEN_NAMES
-    outers = here.endable & syntax.SHIELDS.keys() if crowded else here.endable
-    reachable = (
-        outer
-        for outer in outers
-        if (prefix if outer[0] == ":" else name not in syntax.SHIELDS.get(outer, syntax.SPECIAL))
-    )
+        lanes = lane and here.next_table_lane, here.lane, here.next_table_lane + 1
+    endable = {outer for outer in here.endable if name not in syntax.SHIELDS[outer]}
+    if name in syntax.SHIELDS and not token.language:
+        endable.add(name)
     item = name if name in ("dd", "dt", "li") else "" if name in syntax.ITEM_SCOPE else here.item
-    inside = _context(name, lane, *table_lanes, frozenset({name, *reachable}), item, here.standards)
-    return Step(OPEN_AND_CLOSE if prefix and token.self_closing else OPEN, lane, inside)
+    inner = _context(name, *lanes, frozenset(endable), item, here.standards, token.content_language)
+    return Step(OPEN_AND_CLOSE if token.language and token.self_closing else OPEN, lanes[0], inner)
 
 
 def _content_lane(here: Context) -> int:

@@ -1,7 +1,8 @@
 """Read one page in a single pass, as markup, as text or as a count of its elements."""
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
+from collections.abc import Iterable
 from functools import lru_cache
 
 from newsmill.functions import _html_nesting as nesting
@@ -13,6 +14,8 @@ from newsmill.rules import CleanRules
 _CLASS_TOKEN = re.compile(f"[^{WHITE_SPACE}]+")
 # Tokens after which the page may not go on as ordinary markup.
 _SWITCHES = frozenset({"#cdata", *syntax.DROPS_FIRST_LINE_END, *syntax.RAW_TEXT})
+# Elements that go on after the end of a formatting element in which they were opened.
+_OUTLAST_FORMATTING = syntax.SPECIAL | syntax.FORMATTING
 _SPACE, _TEXT = Token("space"), Token("text")
 # Pages repeat their tags, so what a view made of a tag is remembered, within these bounds.
 _REMEMBERED_TAGS, _REMEMBERED_CHARACTERS = 1 << 14, 1 << 23
@@ -33,7 +36,7 @@ class _View:
         self.shortcut = lru_cache(_REMEMBERED_TAGS)(self._shortcut)
         self.characters_learnt = 0
 
-    def start_tag(self, name: str, attributes: dict[str, str], void: bool) -> object:
+    def start_tag(self, name: str, attributes: dict[str, str], language: str) -> object:
         return ""
 
     def end_tag(self, name: str) -> str:
@@ -48,35 +51,36 @@ class _View:
     def raw_text(self, text: str) -> str:
         return text
 
-    def _element(self, name: str, source: str, void: bool = False) -> object | None:
-        """The piece for a start tag, or None if its element is removed."""
+    def _element(self, name: str, language: str, *sources: str) -> object | None:
+        """The piece for an element's start tags, or None if it is removed."""
         if name in self.removed_tags:
             return None
-        attributes = syntax.read_attributes(source)
+        attributes = syntax.read_attributes(*sources)
         if name not in self.exempt_tags and any(map(self.removes_class, _classes(attributes))):
             return None
-        return self.start_tag(name, attributes, void)
+        return self.start_tag(name, attributes, language)
 
-    def _token(self, markup: str, in_drawing: bool = False) -> tuple[Token | None, object]:
+    def _token(self, markup: str, around: str = "") -> tuple[Token | None, object]:
         kind, name, source, self_closing = syntax.read_markup(markup)
         if kind != "start":
             return Token(kind, name) if kind else None, self.declaration(source)
-        if name in nesting.FRAME_TAG_LANES:
+        language, content_language = syntax.languages(name, source, around)
+        if name in nesting.FRAME_TAG_LANES and not language:
             return Token(kind, name), source
-        foreign = in_drawing and name not in syntax.LEAVES_FOREIGN
-        name = "img" if name == "image" and not foreign else name
-        piece = self.element(name, source, name in syntax.VOID and not foreign)
-        return Token(kind, name, piece is None, self_closing, foreign), piece
+        name = "img" if name == "image" and not language else name
+        piece = self.element(name, language, source)
+        return Token(kind, name, piece is None, self_closing, language, content_language), piece
 
     def _shortcut(self, here: Context, markup: str) -> tuple:
         """The action, lane, piece and context of a tag that takes one plain step, as most do."""
         self._make_room(len(markup))
-        token, piece = self.token(markup, here.in_drawing)
+        token, piece = self.token(markup, here.language)
         if token and token.name != "form" and (token.kind == "end" or token.name not in _SWITCHES):
-            action, lane, context, again = decide(here, token)
-            if action in (BECOME, OPEN, PLACE) and not again:
+            action, lane, context, again = step = decide(here, token)
+            plain = not again and step == decide(here, token._replace(reaches=token.kind == "end"))
+            if plain and action in (BECOME, OPEN, PLACE) and not _may_resume(here, token, step):
                 return action, lane, piece, context
-            if action == CLOSE and not (again or here.owed or here.name == "table"):
+            if plain and action == CLOSE and not (here.owed or here.name == "table"):
                 return action, here.lane, self.end_tag(here.name), None
         return None, nesting.NOWHERE, None, None
 
@@ -101,16 +105,19 @@ class MarkupView(_View):
     def read(self, html: str) -> str:
         return "".join(_Page(self).read(html))
 
-    def start_tag(self, name: str, attributes: dict[str, str], void: bool) -> str:
+    def start_tag(self, name: str, attributes: dict[str, str], language: str) -> str:
+        spellings = syntax.FOREIGN_ATTRIBUTES.get(language, {})
         kept = "".join(
-            f' {key}="{syntax.escape(value)}"'
+            f' {spellings.get(key, key)}="{syntax.escape(value)}"'
             for key, value in attributes.items()
             if key not in self.removed_attributes and not key.startswith(self.removed_prefixes)
         )
-        return f"<{name}{kept}/>" if void else f"<{name}{kept}>"
+        if language:
+            return f"<{syntax.SVG_TAGS.get(name, name)}{kept}>"
+        return f"<{name}{kept}/>" if name in syntax.VOID else f"<{name}{kept}>"
 
     def end_tag(self, name: str) -> str:
-        return f"</{name.removeprefix(':')}>"
+        return f"</{syntax.SVG_TAGS.get(name[1:], name[1:]) if name[0] == ':' else name}>"
 
     def declaration(self, markup: str) -> str:
         return markup
@@ -137,7 +144,7 @@ class ElementView(_View):
         counts = Counter(filter(None, _Page(self).read(html)))
         return [(*kind, count) for kind, count in counts.items()]
 
-    def start_tag(self, name: str, attributes: dict[str, str], void: bool) -> tuple:
+    def start_tag(self, name: str, attributes: dict[str, str], language: str) -> tuple:
         return name, tuple(attributes), tuple(dict.fromkeys(_classes(attributes)))
 
     def raw_text(self, text: str) -> str:
@@ -150,8 +157,11 @@ class _Page:
     def __init__(self, view: _View):
         self.view = view
         self.stack = [nesting.START]
-        self.lanes: dict[int, list] = defaultdict(list)
+        self.open = nesting.OpenElements(self.stack)
+        self.lanes: dict[int, deque] = defaultdict(deque)
         self.in_form = False
+        # By depth, the start tags of removed elements that may yet turn out to go on.
+        self.resumable: dict[int, tuple[Token, object]] = {}
 
     def read(self, html: str) -> list:
         """The pieces of the whole page, in document order."""
@@ -164,13 +174,13 @@ class _Page:
         lanes = self.lanes
         head = self._framed("head", lanes[nesting.HEAD])
         body = [] if self.stack[0].name == "#frames" else self._framed("body", lanes[nesting.BODY])
-        content = lanes[nesting.BEFORE_HEAD] + head + lanes[nesting.AFTER_HEAD]
-        content += body + lanes[nesting.AFTER_BODY]
-        return lanes[nesting.PROLOG] + self._framed("html", content) + lanes[nesting.AFTER_HTML]
+        content = [*lanes[nesting.BEFORE_HEAD], *head, *lanes[nesting.AFTER_HEAD], *body]
+        root = self._framed("html", [*content, *lanes[nesting.AFTER_BODY]])
+        return [*lanes[nesting.PROLOG], *root, *lanes[nesting.AFTER_HTML]]
 
     def _read_markup(self, html: str, start: int) -> int:
         """Take in tokens up to the first content that is not markup, and say where to go on."""
-        stack, lanes, here = self.stack, self.lanes, self.stack[-1]
+        stack, indexed, lanes, here = self.stack, self.open.entries, self.lanes, self.stack[-1]
         write_text, shortcut = self.view.text, self.view.shortcut
         for match in syntax.TOKEN.finditer(html, start):
             text, markup = match.groups()
@@ -187,6 +197,8 @@ class _Page:
                 stack.append(context)
             elif action == CLOSE:
                 stack.pop()
+                if len(indexed) > len(stack):
+                    self.open.pop()
             elif action == BECOME:
                 stack[-1] = context
             elif action is None and (position := self._place_markup(match)):
@@ -201,10 +213,14 @@ class _Page:
             if lane:
                 self.lanes[lane].append(piece)
             if action == OPEN:
+                self.resumable[len(stack)] = token, piece
                 stack.append(context)
             elif action == CLOSE:
-                for name in self._close():
-                    self._place(Token("owed", name), None)
+                self._close_and_settle()
+            elif action == nesting.END_FORMATTING:
+                self._end_formatting(token.name)
+                if again or not self.open.find(token.name):
+                    stack[-1] = nesting.out_of_reach(stack[-1], token.name)
             elif action == BECOME:
                 stack[-1] = context
             elif action == nesting.IMPLY:
@@ -213,17 +229,43 @@ class _Page:
                 stack.append(context)
                 self._close()
 
+    def _end_formatting(self, name: str) -> None:
+        """End a formatting element. The blocks that were opened inside it go on."""
+        stack, depth, top = self.stack, self.open.find(name), self.open.top()
+        if depth is None:
+            return
+        # A removal ends here if it began with this element, or with an inline one inside it.
+        removed = top.kept + 1
+        resumed, keep = [], max(top.special + 1, depth)
+        if depth <= removed < top.special:
+            if removed == depth or stack[removed].name not in _OUTLAST_FORMATTING:
+                inside = filter(self.open.is_open, range(removed + 1, keep))
+                lasting = (n for n in inside if stack[n].name in _OUTLAST_FORMATTING)
+                resumed = [self.resumable[n] for n in lasting]
+                keep = removed
+        if keep > depth + 1:
+            self.open.retire(name)
+            stack[depth + 1] = nesting.owing(stack[depth + 1], name)
+        while len(stack) > (keep if keep > depth + 1 else depth):
+            self._close_and_settle()
+        for token, piece in resumed:
+            self._place(token, piece)
+
     def _place_markup(self, match: re.Match) -> int | None:
         """Place a token that has no shortcut. If it takes more of the page, say where that ends."""
-        token, piece = self.view.token(match[2], self.stack[-1].in_drawing)
+        token, piece = self.view.token(match[2], self.stack[-1].language)
         if token is None:
             return None
         html, name = match.string, token.name
-        if name == "form":
-            # Forms do not nest: start and end tags count only in turn.
-            if self.in_form == (token.kind == "start"):
-                return None
-            self.in_form = not self.in_form
+        if token.kind == "end":
+            names = [f":{name}"] if name in syntax.SHIELDS else [f":{name}", name]
+            token = token._replace(reaches=any(map(self.open.find, names)))
+        if name == "form" and not (token.language or token.reaches):
+            # Forms do not nest, except in templates: start and end tags count only in turn.
+            if self.stack[-1].endable.isdisjoint(("select", "template")):
+                if self.in_form == (token.kind == "start"):
+                    return None
+                self.in_form = not self.in_form
         elif name == "#cdata" and self.stack[-1].name[0] == ":":
             section = syntax.CDATA.match(html, match.end(1))
             self._place_text(syntax.escape(section[1]))
@@ -253,20 +295,49 @@ class _Page:
         if visible:
             self._place(_TEXT, self.view.text(visible).replace("\0", ""))
 
+    def _close_and_settle(self) -> None:
+        """End the innermost element, and then the outer ones that were waiting for it."""
+        owed = deque(self._close())
+        while owed:
+            action, _, context, again = decide(self.stack[-1], Token("owed", owed[0]))
+            if not again:
+                owed.popleft()
+            if action == CLOSE:
+                owed.extendleft(reversed(self._close()))
+            elif action == BECOME:
+                self.stack[-1] = context
+
     def _close(self) -> tuple[str, ...]:
         """End the innermost element, and return the end tags that were waiting for it."""
-        closed = self.stack.pop()
+        closed, lanes = self.stack.pop(), self.lanes
+        if len(self.open.entries) > len(self.stack):
+            self.open.pop()
         if closed.lane:
-            self.lanes[closed.lane].append(self.view.end_tag(closed.name))
+            lanes[closed.lane].append(self.view.end_tag(closed.name))
             if closed.name == "table":
-                self.lanes[closed.outside] += self.lanes.pop(closed.lane)
+                lanes[closed.outside] = _joined(lanes[closed.outside], lanes.pop(closed.lane))
         return closed.owed
 
-    def _framed(self, name: str, content: list) -> list:
+    def _framed(self, name: str, content: Iterable) -> list:
         """Wrap content in html, head or body. Repeats of these tags add their attributes."""
-        start = self.view.element(name, " ".join(self.lanes[nesting.FRAME_TAG_LANES[name]]))
+        start = self.view.element(name, "", *self.lanes[nesting.FRAME_TAG_LANES[name]])
         return [] if start is None else [start, *content, self.view.end_tag(name)]
 
 
+def _may_resume(here: Context, token: Token, step: nesting.Step) -> bool:
+    """Whether a start tag is dropped now, but needed if a formatting element ends early."""
+    dropped = step.action == OPEN and not step.lane and token.name in _OUTLAST_FORMATTING
+    return dropped and not here.endable.isdisjoint(syntax.FORMATTING)
+
+
+def _joined(first: deque, second: deque) -> deque:
+    """Two lanes as one. The shorter is the one copied, so deeply nested tables stay cheap."""
+    if len(first) >= len(second):
+        first.extend(second)
+        return first
+    second.extendleft(reversed(first))
+    return second
+
+
 def _classes(attributes: dict[str, str]) -> list[str]:
     return _CLASS_TOKEN.findall(attributes["class"].lower()) if "class" in attributes else []

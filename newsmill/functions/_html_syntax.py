@@ -3,12 +3,17 @@
 import html
 import re
 from html.entities import html5 as NAMED_ENTITIES
+from itertools import chain
 
 
 def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
 
 
+def _spellings(text: str) -> dict[str, str]:
+    return {name.lower(): name for name in text.split()}
+
+
 SPACE = "\t\n\f\r "
 
 # Element categories. A leading colon marks an element inside <svg> or <math>.
@@ -31,12 +36,37 @@ DROPS_FIRST_LINE_END = _names("listing pre textarea")
 TABLE_FRAME = _names("colgroup table tbody tfoot thead tr")
 TABLE_CELLS = _names("caption td th")
 FITS_BETWEEN_CELLS = _names("input script style template")
-HTML_ISLANDS = _names(":desc :foreignobject :mi :mn :mo :ms :mtext :title")
-LEAVES_FOREIGN = HEADINGS | _names(
+_HTML_ISLANDS = {"math": _names("mi mn mo ms mtext"), "svg": _names("desc foreignobject title")}
+_LEAVES_FOREIGN = HEADINGS | _names(
     "b big blockquote body br center code dd div dl dt em embed head hr i img li listing menu "
     "meta nobr ol p pre ruby s small span strike strong sub sup table tt u ul var"
 )
 
+# The names that are written with capitals inside <svg> and <math>.
+SVG_TAGS = _spellings(
+    "altGlyph altGlyphDef altGlyphItem animateColor animateMotion animateTransform clipPath "
+    "feBlend feColorMatrix feComponentTransfer feComposite feConvolveMatrix feDiffuseLighting "
+    "feDisplacementMap feDistantLight feDropShadow feFlood feFuncA feFuncB feFuncG feFuncR "
+    "feGaussianBlur feImage feMerge feMergeNode feMorphology feOffset fePointLight "
+    "feSpecularLighting feSpotLight feTile feTurbulence foreignObject glyphRef linearGradient "
+    "radialGradient textPath"
+)
+FOREIGN_ATTRIBUTES = {
+    "math": _spellings("definitionURL"),
+    "svg": _spellings(
+        "attributeName attributeType baseFrequency baseProfile calcMode clipPathUnits "
+        "diffuseConstant edgeMode filterUnits glyphRef gradientTransform gradientUnits "
+        "kernelMatrix kernelUnitLength keyPoints keySplines keyTimes lengthAdjust "
+        "limitingConeAngle markerHeight markerUnits markerWidth maskContentUnits maskUnits "
+        "numOctaves pathLength patternContentUnits patternTransform patternUnits pointsAtX "
+        "pointsAtY pointsAtZ preserveAlpha preserveAspectRatio primitiveUnits refX refY "
+        "repeatCount repeatDur requiredExtensions requiredFeatures specularConstant "
+        "specularExponent spreadMethod startOffset stdDeviation stitchTiles surfaceScale "
+        "systemLanguage tableValues targetX targetY textLength viewBox viewTarget "
+        "xChannelSelector yChannelSelector zoomAndPan"
+    ),
+}
+
 # The parents that each table part can have. The first is implied where it is missing.
 TABLE_PARENTS = {
     **dict.fromkeys(("caption", "colgroup", "tbody", "tfoot", "thead"), ("table",)),
@@ -56,13 +86,16 @@ RIVALS = {
 }
 
 # Elements, and the inner ones that shield each from its end tag. SPECIAL shields all others.
-_SCOPE = TABLE_CELLS | HTML_ISLANDS | _names("applet marquee object select table template")
-SPECIAL = (BLOCKS - {"dialog"}) | _SCOPE | TABLE_FRAME | {"button"}
+SCOPE = TABLE_CELLS | _names(
+    "applet marquee object select table template "
+    ":annotation-xml :desc :foreignobject :mi :mn :mo :ms :mtext :title"
+)
+SPECIAL = (BLOCKS - {"dialog"}) | SCOPE | TABLE_FRAME | {"button"}
 SHIELDS = {
-    **dict.fromkeys(BLOCKS | FORMATTING | _SCOPE | {"body", "button"}, _SCOPE),
+    **dict.fromkeys(BLOCKS | FORMATTING | SCOPE | {"body", "button"}, SCOPE),
     **dict.fromkeys(TABLE_FRAME | TABLE_CELLS, _names("table template")),
-    "li": _SCOPE | {"ol", "ul"},
-    "p": _SCOPE | {"button"},
+    "li": SCOPE | {"ol", "ul"},
+    "p": SCOPE | {"button"},
     "template": frozenset(),
 }
 ITEM_SCOPE = SPECIAL - {"address", "div", "p"}
@@ -145,10 +178,10 @@ def read_markup(markup: str) -> tuple[str, str, str, bool]:
     return kind, "#cdata" if markup.startswith("<![CDATA[") else "", f"<!--{content}-->", False
 
 
-def read_attributes(source: str) -> dict[str, str]:
-    """The attributes of a tag in source order. Of a repeated name, the first counts."""
+def read_attributes(*sources: str) -> dict[str, str]:
+    """The attributes of an element's tags in source order. Of a repeated name, the first counts."""
     attributes: dict[str, str] = {}
-    for name, double, single, bare in _ATTRIBUTE.findall(source):
+    for name, double, single, bare in chain.from_iterable(map(_ATTRIBUTE.findall, sources)):
         value = double or single or bare
         if "&" in value:
             value = _ENTITY.sub(_decode_in_attribute, value)
@@ -156,6 +189,19 @@ def read_attributes(source: str) -> dict[str, str]:
     return attributes
 
 
+def languages(name: str, source: str, around: str) -> tuple[str, str]:
+    """The language of an element and of its content: "svg", "math", or "" for HTML."""
+    if not around:
+        return (name, name) if name in ("math", "svg") else ("", "")
+    attributes = read_attributes(source)
+    if name in _LEAVES_FOREIGN or name == "font" and attributes.keys() & {"color", "face", "size"}:
+        return "", ""
+    own = "svg" if name == "svg" else around
+    names_html = attributes.get("encoding", "").lower() in ("application/xhtml+xml", "text/html")
+    holds_html = (own, name) == ("math", "annotation-xml") and names_html
+    return own, "" if holds_html or name in _HTML_ISLANDS[own] else own
+
+
 def decode_entities(text: str) -> str:
     """Replace named and numeric entities by their characters."""
     return _ENTITY.sub(_decode, text) if "&" in text else text

@@ -1,5 +1,7 @@
 """Parsing and cleaning of pages. The malformed markup is made up for the tests."""
 
+import re
+import time
 from dataclasses import replace
 
 import pytest
@@ -62,6 +64,13 @@ many_examples = settings(max_examples=1500, deadline=None, derandomize=True)
             "<svg><title></title><link>&lt;</link></svg><p></p>",
         ),
         ("<svg><image/><g/></svg>", "<svg><image></image><g></g></svg>"),
+        (
+            "<SVG VIEWBOX=1><foreignobject><p viewBox=2></p></FOREIGNOBJECT><clippath/>",
+            '<svg viewBox="1"><foreignObject><p viewbox="2"></p></foreignObject>'
+            "<clipPath></clipPath></svg>",
+        ),
+        ("<math definitionurl=a viewBox=b>", '<math definitionURL="a" viewbox="b"></math>'),
+        ("<svg><a><g><x></a>y", "<svg><a><g><x></x></g></a>y</svg>"),
         ("<div/>x<image>", "<div>x<img/></div>"),
         ("<I A=1 a=2 b c='\"' d=x/>", '<i a="1" b="" c="&#34;" d="x/"></i>'),
         ("<a x='?a&copy=1&amp;b&lt'>", '<a x="?a&amp;copy=1&amp;b&lt;"></a>'),
@@ -90,6 +99,7 @@ def test_body_content_is_repaired(html, body):
         ("<template><p>a</template><meta>", document("", "<template><p>a</p></template><meta/>")),
         ("</head> <meta>", "<html><head><meta/></head> <body></body></html>"),
         ("<body a=1><body a=2 b=3>", '<html><head></head><body a="1" b="3"></body></html>'),
+        ("<body a=><body b=1>", '<html><head></head><body a="" b="1"></body></html>'),
         (
             "x</body><!--a--></html><!--b-->y",
             "<html><head></head><body>xy</body><!--a--></html><!--b-->",
@@ -116,6 +126,81 @@ def test_a_page_of_ever_new_tags_keeps_its_structure():
     assert normalize(f"<div>{opened}a</div>b") == document(f"<div>{opened}a{closed}</div>b")
 
 
+@pytest.mark.parametrize("count", [64, 20_000])
+def test_an_end_tag_reaches_past_any_number_of_different_tags(standard_rules, count):
+    opened = "".join(f"<x{number}></y{number}>" for number in range(count))
+    page = f'<span class="ad">{opened}junk</span><p>The real article</p>'
+    assert MarkupView(standard_rules).read(page) == document("<p>The real article</p>")
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        lambda n: "<table><tr><td>" * n,
+        lambda n: "".join(f"<x{i}>" for i in range(n)) + "</none>" * n,
+        lambda n: "<b>" * n + "<div>" * n + "</b>" * n + "</div>" * n,
+        lambda n: "<i class=ad>" * n + "<div>" * n + "</i>" * n,
+    ],
+)
+def test_deep_nesting_takes_linear_time(page):
+    def seconds(html):
+        start = time.process_time()
+        MarkupView(SOUP_RULES).read(html)
+        return time.process_time() - start
+
+    assert seconds(page(32_000)) < 32 * seconds(page(2000)) + 1
+
+
+@pytest.mark.parametrize(
+    ("html", "body"),
+    [
+        ('<a class="share">s<div><a href=x>story</a> more</div>', "<div><a>story</a> more</div>"),
+        ('<i class="social"><p id=k>x</i>story</p>', '<p id="k">story</p>'),
+        ('<i class="social"><i><p>x</i>y</i>story</p>end', "<p>story</p>end"),
+        ('<i class="social"><nav><p>x</i>y</nav>story', "story"),
+        ('<b><i class="social"><p>x</b>y</i>story', "<b></b><p>story</p>"),
+        ('<b><span class="ad"><p></b>story', "<b></b><p>story</p>"),
+        ("<svg><form></svg><form>b</form>c", "c"),
+        ("<form><template><form>a</form></template>b</form>c", "c"),
+        ('<svg><html class="ad"></html></svg><p>story</p>', "<p>story</p>"),
+        ('<svg><font color="red">story</font></svg>', '<font color="red">story</font>'),
+        ("<svg><font>x</font></svg>story", "story"),
+        ('<math class=ad><annotation-xml encoding="TEXT/html"><p>x</p></math>story', "story"),
+        ("<math class=ad><annotation-xml><p>story", "<p>story</p>"),
+    ],
+)
+def test_removal_ends_where_the_element_does(standard_rules, html, body):
+    assert MarkupView(standard_rules).read(html) == document(body)
+
+
+@many_examples
+@given(
+    st.lists(
+        st.sampled_from("a b i nobr span div p li form svg desc template table td".split()).flatmap(
+            lambda tag: st.sampled_from([f"<{tag}>", f"<{tag} class=ad>", f"</{tag}>", "x"])
+        ),
+        max_size=30,
+    ).map("".join)
+)
+def test_removal_among_rare_tags_leaves_balanced_markup(html):
+    cleaned, open_tags = MarkupView(SOUP_RULES).read(html), []
+    for slash, name in re.findall(r"<(/?)(\w+)", cleaned):
+        assert open_tags.pop() == name if slash else not open_tags.append(name)
+    assert not open_tags and "class" not in cleaned
+    assert TextView(SOUP_RULES).read(html) == "x" * cleaned.count("x")
+    assert normalize(html).count("x") == html.count("x")
+
+
+@many_examples
+@given(
+    st.sampled_from(["a", "b", "nobr"]),
+    st.lists(st.sampled_from("<i> </i> <span> <div> <ul> <form> <svg> <em> </em> x".split())),
+)
+def test_text_after_a_removed_formatting_element_stays(name, inside):
+    html = f"<{name} class=ad>{''.join(inside)}</{name}>story"
+    assert TextView(SOUP_RULES).read(html) == "story"
+
+
 @many_examples
 @given(tag_soup)
 def test_agrees_with_a_parser_that_follows_the_standard_step_by_step(html):
