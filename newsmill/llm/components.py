@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.partitioning import look_up
-from newsmill.workspace import checkpoint, ship_package
+from newsmill.workspace import checkpoint, save_intermediate, ship_package
 
 EDGES_PER_TASK = 500_000
 
@@ -22,12 +22,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     merges = []
     while (edges := _tidy(edges)).count() > edges_per_task:
         merges.append(leaders := checkpoint(_leaders(edges, seed=len(merges))))
-        edges = _move(checkpoint(_move(edges, "a", leaders)), "b", leaders)
+        half_moved = checkpoint(_move(edges, "a", leaders))
+        # A written table also resets Spark's size estimate, which every join would multiply.
+        edges = save_intermediate(_move(half_moved, "b", leaders), "edges")
     labels = edges.groupBy().applyInArrow(_finish, "node bigint, component bigint")
     for leaders in reversed(merges):
         found = look_up(leaders, labels.withColumnRenamed("node", "leader"), "leader")
         component = F.coalesce("component", "leader").alias("component")
-        labels = checkpoint(found.select("node", component))
+        labels = save_intermediate(found.select("node", component), "components")
     return labels
 
 
