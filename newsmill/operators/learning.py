@@ -10,22 +10,24 @@ from pyspark.sql import functions as F
 
 from newsmill.functions.prompts import FALLBACK_LABEL, LABELS
 from newsmill.tasks import apply_to_column
-from newsmill.word_model import WordModel, split_words
+from newsmill.word_model import WordModel, word_slots
 from newsmill.workspace import checkpoint
 
-_VOCABULARY_SIZE = 50_000
-_MIN_PAGES_PER_WORD = 3
+WORD_SLOTS = 1 << 18
+
 _REGULARIZATION = 0.005
 _MAX_ITERATIONS = 20
-_WORDS = pa.list_(pa.string())
 
 
-def fit_word_model(examples: DataFrame, balanced: bool = False) -> WordModel:
-    """Train on ``text, label`` rows. Only the vocabulary, which is capped, is collected.
+def fit_word_model(
+    examples: DataFrame, balanced: bool = False, width: int = WORD_SLOTS
+) -> WordModel:
+    """Train on all words of all ``text, label`` rows. Only the weights are collected.
 
     Args:
         examples: The training rows. They are read several times, so pass a stored table.
         balanced: Weigh all labels alike, which favours recall on rare labels over accuracy.
+        width: The number of slots that words are hashed into.
     """
     examples = examples.where(F.col("label").isin(*LABELS))
     counts = dict(examples.groupBy("label").count().collect())
@@ -35,14 +37,15 @@ def fit_word_model(examples: DataFrame, balanced: bool = False) -> WordModel:
 
     weights = [sum(counts.values()) / counts[label] if balanced else 1.0 for label in labels]
     target = F.array_position(F.lit(labels), F.col("label")).cast("int") - 1
+    slots = apply_to_column("text", lambda texts: word_slots(texts, width), pa.list_(pa.int64()))
     training = examples.select(
         target.alias("label"),
         F.get(F.lit(weights), target).alias("weight"),
-        F.array_distinct(apply_to_column("text", split_words, _WORDS)).alias("words"),
+        F.array_distinct(slots).cast("array<string>").alias("slots"),
     )
     training = checkpoint(training)
-    vectorizer = _vectorizer(training)
-    if not (words := vectorizer.vocabulary):
+    vectorizer = _vectorizer(training, width)
+    if not (seen := list(map(int, vectorizer.vocabulary))):
         return _constant_model(counts)
     fitted = LogisticRegression(
         family="multinomial",
@@ -51,19 +54,18 @@ def fit_word_model(examples: DataFrame, balanced: bool = False) -> WordModel:
         standardization=False,
         maxIter=_MAX_ITERATIONS,
     ).fit(vectorizer.transform(training))
-    by_word = fitted.coefficientMatrix.toArray().T
-    return WordModel(labels, fitted.interceptVector.toArray().tolist(), words, by_word.tolist())
+    by_slot = fitted.coefficientMatrix.toArray().T.tolist()
+    return WordModel(labels, fitted.interceptVector.toArray().tolist(), width, seen, by_slot)
 
 
-def _vectorizer(pages: DataFrame) -> CountVectorizerModel:
-    """A vectorizer for the commonest words. They are picked here so that ties fall alike."""
-    counts = pages.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = counts.where(F.col("count") >= _MIN_PAGES_PER_WORD).orderBy(F.desc("count"), "word")
-    vocabulary = common.limit(_VOCABULARY_SIZE).select(F.array("word").alias("words"))
-    return CountVectorizer(inputCol="words", outputCol="features").fit(vocabulary)
+def _vectorizer(pages: DataFrame, width: int) -> CountVectorizerModel:
+    """A vectorizer for the slots that occur. They are sorted here so that reruns agree."""
+    seen = pages.select(F.explode("slots").alias("slot")).distinct().repartition(1)
+    listed = seen.sortWithinPartitions("slot").select(F.array("slot").alias("slots"))
+    return CountVectorizer(inputCol="slots", outputCol="features", vocabSize=width).fit(listed)
 
 
 def _constant_model(counts: dict[str, int]) -> WordModel:
     """With no words to learn from, predict the commonest label, or else the fallback."""
     labels = sorted(LABELS, key=lambda label: label != FALLBACK_LABEL)
-    return WordModel(labels, [math.log1p(counts.get(label, 0)) for label in labels], [], [])
+    return WordModel(labels, [math.log1p(counts.get(label, 0)) for label in labels], 1, [], [])

@@ -35,7 +35,7 @@ def train_scorer(
 ) -> Training:
     """Learn ``labels`` from the pages' model texts, and save model and evaluation in ``out_dir``.
 
-    Pages whose id is divisible by five are held out, and influence neither vocabulary nor
+    Pages whose id is divisible by five are held out, and have no influence on the
     weights. ``balanced`` is passed to :func:`~newsmill.operators.learning.fit_word_model`.
     """
     texts = checkpoint(

@@ -2,6 +2,7 @@
 
 import json
 import string
+import zlib
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -22,20 +23,24 @@ _PREDICTION = pa.struct({"predicted": pa.string(), "confidence": pa.float64()})
 
 @dataclass(frozen=True)
 class WordModel:
-    """A trained classifier: for each label an intercept, and a weight per word."""
+    """A trained classifier: for each label an intercept, and a weight per slot that training saw.
+
+    Words are hashed into ``width`` slots, so the model's size is fixed and yet every word counts.
+    """
 
     labels: list[str]
     intercepts: list[float]
-    words: list[str]
+    width: int
+    slots: list[int]
     weights: list[list[float]]
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """Each text's most likely label as ``predicted``, and its probability as ``confidence``."""
-        words = split_words(texts)
+        words = word_slots(texts, self.width)
         known = pa.table(
             {
                 "page": pc.list_parent_indices(words),
-                "word": pc.index_in(words.flatten(), self._vocabulary),
+                "word": pc.index_in(words.flatten(), self._known_slots),
             }
         )
         present = known.drop_null().group_by(["page", "word"], use_threads=False).aggregate([])
@@ -59,12 +64,12 @@ class WordModel:
         return TrainedScorer(folder)
 
     @cached_property
-    def _vocabulary(self) -> pa.Array:
-        return pa.array(self.words, pa.string())
+    def _known_slots(self) -> pa.Array:
+        return pa.array(self.slots, pa.int64())
 
     @cached_property
     def _matrix(self) -> np.ndarray:
-        return np.reshape(self.weights, (len(self.words), len(self.labels)))
+        return np.reshape(self.weights, (len(self.slots), len(self.labels)))
 
 
 @dataclass(frozen=True, eq=False)
@@ -87,7 +92,9 @@ class TrainedScorer(Scorer):
         return answer
 
 
-def split_words(texts: pa.Array) -> pa.Array:
-    """The lower-cased words of each text, the same for training and for scoring."""
+def word_slots(texts: pa.Array, width: int) -> pa.Array:
+    """The slot of each lower-cased word of each text, the same for training and for scoring."""
     pieces = pc.utf8_split_whitespace(pc.utf8_lower(texts))
-    return pa.ListArray.from_arrays(pieces.offsets, pc.utf8_trim(pieces.values, _PUNCTUATION))
+    words = pc.utf8_trim(pieces.values, _PUNCTUATION).cast(pa.binary()).dictionary_encode()
+    slots = pa.array([zlib.crc32(word) % width for word in words.dictionary.tolist()], pa.int64())
+    return pa.ListArray.from_arrays(pieces.offsets, slots.take(words.indices))
