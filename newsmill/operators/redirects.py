@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from newsmill.functions.messages import http_head, redirect_target
 from newsmill.operators.records import RECORD_KEY, responses_with_body
+from newsmill.partitioning import look_up
 from newsmill.workspace import checkpoint, save_intermediate
 
 _SALTS = 256
-_STEPS_PER_TABLE = 6
+_STEPS_PER_TABLE = 4
 
 
 def resolve_redirects(records: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def _double(chains: DataFrame) -> DataFrame:
     onward = chains.select(
         F.col("target").alias("reached"), F.struct("reached", "hops", "outcome").alias("rest")
     )
-    extended = chains.where(F.isnull("outcome")).join(onward, "reached")
+    extended = look_up(chains.where(F.isnull("outcome")), onward, "reached")
     hops = (F.col("hops") + F.col("rest.hops")).alias("hops")
     extended = extended.select("target", "salts", "rest.reached", hops, "rest.outcome")
     return chains.where(F.isnotnull("outcome")).unionByName(extended)

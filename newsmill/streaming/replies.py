@@ -8,6 +8,10 @@ from newsmill.operators.label_reports import scoring_health
 from newsmill.streaming.job import StreamJob, read_epochs, table_folder, write_epoch
 from newsmill.workspace import checkpoint
 
+# Batch ids rise over time, so a micro-batch touches few buckets of the inbox.
+_IDS_PER_BUCKET = 1 << 16
+_BUCKETS = 1024
+
 
 def join_answer_feeds(items: DataFrame, replies: DataFrame, out_dir: str) -> StreamJob[DataFrame]:
     """Keep ``<out_dir>/answers`` equal to ``attach_answers`` over all that has arrived.
@@ -15,7 +19,8 @@ def join_answer_feeds(items: DataFrame, replies: DataFrame, out_dir: str) -> Str
     A batch never says that it is complete: a late item can turn a sound batch into a failed one.
     A stream-stream join cannot take rows back, so arrivals are stored in ``<out_dir>/inbox``, and
     each micro-batch judges the batches that it touches anew. Its verdict on a batch, even one
-    without answers, replaces all earlier ones.
+    without answers, replaces all earlier ones. The inbox is divided by ranges of batch ids, so a
+    late arrival has only its own range read.
     """
     spark = items.sparkSession
     inbox, table = (table_folder(spark, out_dir, name) for name in ("inbox", "answers"))
@@ -26,18 +31,25 @@ def join_answer_feeds(items: DataFrame, replies: DataFrame, out_dir: str) -> Str
     def answers_of(events: DataFrame) -> DataFrame:
         return attach_answers(events.where(F.isnotnull("slot")), events.where(F.isnull("slot")))
 
+    def read_inbox(buckets: list[int]) -> DataFrame:
+        reader = spark.read.schema(arrivals.schema).option("basePath", inbox)
+        return reader.parquet(*(f"{inbox}/bucket={bucket}" for bucket in buckets))
+
     def write(new: DataFrame, epoch: int) -> None:
-        write_epoch(new, inbox, epoch)
-        events = read_epochs(spark, inbox, arrivals)
+        bucket = F.pmod(F.expr(f"batch_id div {_IDS_PER_BUCKET}"), F.lit(_BUCKETS))
+        buckets = new.agg(F.collect_set(bucket)).first()[0]
+        if not buckets:
+            return
+        placed = new.withColumns({"bucket": bucket, "epoch": F.lit(epoch)})
+        writer = placed.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(inbox, mode="overwrite", partitionBy=["bucket", "epoch"])
+        events = read_inbox(buckets)
         touched = events.where(F.col("epoch") == epoch).select("batch_id").distinct()
-        # Batch ids rise over time, so their range lets Parquet skip most of the inbox.
-        lowest, highest = touched.agg(F.min("batch_id"), F.max("batch_id")).first()
-        nearby = events.where(F.col("batch_id").between(lowest, highest))
-        answers = answers_of(nearby.join(touched, "batch_id", "left_semi"))
+        answers = answers_of(events.join(touched, "batch_id", "left_semi"))
         write_epoch(answers.unionByName(touched, allowMissingColumns=True), table, epoch)
 
     def current_answers() -> DataFrame:
-        versions = read_epochs(spark, table, answers_of(read_epochs(spark, inbox, arrivals)))
+        versions = read_epochs(spark, table, answers_of(read_inbox([])))
         newest = versions.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
         answers = versions.where(F.isnotnull("slot"))
         return answers.join(newest, ["batch_id", "epoch"], "left_semi").drop("epoch")
