@@ -68,7 +68,9 @@ def _ingest(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
 def _validate(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Label the pages in a folder of cleaned-page files."""
     scorer = make_scorer(spark, args.scorer)
-    run = validate.validate_files(spark, settings, args.input, args.output, scorer, args.limit)
+    run = validate.validate_files(
+        spark, settings, args.input, args.output, scorer, args.limit, skip_finished=args.resume
+    )
     _show_counts(run.labelled.unionByName(run.rejected), "label", "reason")
 
 
@@ -97,6 +99,11 @@ def _repair(spark: SparkSession, settings: Settings, _: argparse.Namespace) -> N
     _show_counts(maintenance.mark_completed(spark, settings.require("data_dir").data_dir), "added")
 
 
+def _rebuild(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Ingest anew the archives whose logged output file is lost or damaged."""
+    _show_counts(maintenance.repair_outputs(spark, settings, args.months), "found", "outcome")
+
+
 def _watch_archives(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Clean each archive that lands in a folder."""
     _drive(landing.ingest_landed_archives(spark, args.input, args.output, settings.rules), args)
@@ -143,14 +150,16 @@ def _parser() -> argparse.ArgumentParser:
         "--limit": {"type": int, "help": "how many pages to take from each file"},
         "--every": {"help": "keep running, and look for files this often, e.g. '1 minute'"},
         "--until-settled": {"action": "store_true", "help": "retry until nothing more completes"},
+        "--resume": {"action": "store_true", "help": "skip the files that already have an output"},
     }
     jobs = {
         "ingest": (_ingest, "months", "--until-settled"),
-        "validate": (_validate, "input", "output", "--scorer", "--limit"),
+        "validate": (_validate, "input", "output", "--scorer", "--limit", "--resume"),
         "run": (_run, "months", "--scorer"),
         "preview": (_preview, "input", "output", "--limit"),
         "audit": (_audit, "months"),
         "repair": (_repair,),
+        "rebuild": (_rebuild, "months"),
         "watch-archives": (_watch_archives, "input", "output", "--every"),
         "watch-pages": (_watch_pages, "input", "output", "--scorer", "--every"),
     }

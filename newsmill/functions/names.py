@@ -8,7 +8,12 @@ from newsmill.functions.columns import as_column
 # A news archive's name: a 14-digit time that starts with year and month, then a serial number.
 ARCHIVE_NAME = r"CC-NEWS-(\d{4})(\d{2})\d{8}-\d{5}\.warc\.gz"
 
-_LONGEST_FILE_NAME = 120
+# File systems hold 255 bytes per name. The rest is left for the suffixes that jobs add.
+_LONGEST_FILE_NAME = 235
+_LONGEST_FOLDED_NAME = 12 * _LONGEST_FILE_NAME
+_FOLD = "+/+"
+# Spark escapes a partition's value once more.
+_LONGEST_PARTITION_NAME = 120
 
 
 def is_archive_path(path: Column | str) -> Column:
@@ -37,21 +42,32 @@ def month_path(name: Column) -> Column:
 
 
 def safe_file_name(name: Column | str) -> Column:
-    """A file name for any string, different for different strings.
+    """A relative path for any string, which :func:`original_name` turns back into it.
 
     Ordinary names stay as they are. Others are URL-encoded, so that none can leave its folder,
-    be hidden or read as a wildcard, and overlong ones end in a digest.
+    be hidden or read as a wildcard, and one that is then too long is folded over several folders.
+    Only a string many times longer than any file's name is replaced by a digest for good.
     """
-    encoded = F.regexp_replace(F.regexp_replace(F.url_encode(name), r"\+", "%20"), r"\*", "%2A")
-    visible = F.regexp_replace(encoded, r"^(?=[._]|$)", "~")
-    shortened = F.concat_ws("~", F.substring(visible, 1, 55), F.sha2(name, 256))
-    return F.when(F.length(visible) <= _LONGEST_FILE_NAME, visible).otherwise(shortened)
+    encoded = _encoded(name)
+    folded = F.regexp_replace(encoded, rf"(?<=.)(?=(?:.{{{_LONGEST_FILE_NAME}}})+$)", _FOLD)
+    return (
+        F.when(F.length(encoded) <= _LONGEST_FILE_NAME, encoded)
+        .when(F.length(encoded) <= _LONGEST_FOLDED_NAME, folded)
+        .otherwise(_digest_name(name))
+    )
+
+
+def partition_name(name: Column | str) -> Column:
+    """A short folder name, different for different strings, for rows that hold the string too."""
+    encoded = _encoded(name)
+    fits = F.length(encoded) <= _LONGEST_PARTITION_NAME
+    return F.when(fits, encoded).otherwise(_digest_name(name))
 
 
 def original_name(path: Column | str) -> Column:
-    """Undo :func:`safe_file_name` on each part of a path, except for the shortening."""
+    """Undo :func:`safe_file_name` on each part of a path."""
     # A "~" was put in front of each part that was empty or began with "." or "_".
-    visible = F.regexp_replace(path, r"(?<![^/])~(?![^._/])", "")
+    visible = F.regexp_replace(F.replace(path, F.lit(_FOLD)), r"(?<![^/])~(?![^._/])", "")
     return F.coalesce(F.try_url_decode(F.regexp_replace(visible, r"\+", "%2B")), path)
 
 
@@ -65,3 +81,12 @@ def swap_suffix(path: Column | str, old: str, new: str) -> Column:
 def url_host(url: Column | str) -> Column:
     """The lower-cased host of a URL, without port. It is ``''`` for null or relative URLs."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"://([^/?#:]*)", 1)), F.lit(""))
+
+
+def _encoded(name: Column | str) -> Column:
+    encoded = F.regexp_replace(F.regexp_replace(F.url_encode(name), r"\+", "%20"), r"\*", "%2A")
+    return F.regexp_replace(encoded, r"^(?=[._]|$)", "~")
+
+
+def _digest_name(name: Column | str) -> Column:
+    return F.concat_ws("~", F.substring(_encoded(name), 1, 55), F.sha2(name, 256))

@@ -1,17 +1,23 @@
 """From pages to the text and the prompt that the model sees."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.functions.markup import full_text, page_text
 from newsmill.functions.prompts import MODEL_TEXT_BYTES, PROMPT_END, PROMPT_START, prompt
 from newsmill.functions.text import squeeze_text, truncate_bytes
-from newsmill.partitioning import drop_copies
+from newsmill.partitioning import cluster_by_archive, drop_copies
 
 
 def distinct_pages(rows: DataFrame) -> DataFrame:
     """Keep one copy of each page. This shuffles, so call it once the rows are narrow."""
-    return drop_copies(rows, ["page_id"])
+    return drop_copies(rows.withColumn("page_id", _required_id()), ["page_id"])
+
+
+def distinct_in_file_order(pages: DataFrame) -> DataFrame:
+    """Keep one copy of each page, in even ranges of file order. One shuffle does both."""
+    ranges = cluster_by_archive(pages.withColumn("page_id", _required_id()))
+    return ranges.dropDuplicates(["archive_name", "record_idx", "page_id"])
 
 
 def extract_text(pages: DataFrame, separator: str = "") -> DataFrame:
@@ -55,3 +61,8 @@ def model_texts(pages: DataFrame, keep_textless: bool = False) -> DataFrame:
 def build_prompts(texts: DataFrame, start: str = PROMPT_START, end: str = PROMPT_END) -> DataFrame:
     """Add ``prompt``: ``text`` between the two halves of the zero-shot template."""
     return texts.withColumn("prompt", prompt("text", start, end))
+
+
+def _required_id() -> Column:
+    # Pages without an id would all be taken for copies of one page.
+    return F.coalesce("page_id", F.raise_error("A page has no page_id"))

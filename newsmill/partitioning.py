@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsmill.session import core_count, scanned_bytes, shuffle_width, split_bytes
@@ -68,14 +68,25 @@ def drop_copies(rows: DataFrame, key: list[str]) -> DataFrame:
     return thinned.dropDuplicates(key)
 
 
-def cluster_by_archive(rows: DataFrame, tasks_per_core: int = 1) -> DataFrame:
+def cluster_by_archive(rows: DataFrame) -> DataFrame:
     """Cut rows into even ranges of file order: small archives are gathered, large ones split."""
-    spark = rows.sparkSession
-    ranges = max(shuffle_width(spark), tasks_per_core * core_count(spark))
+    # A range of many small archives is slow to write, so there are more ranges than cores.
+    ranges = max(partitions_for(rows), 2 * core_count(rows.sparkSession))
     order = [name for name in ("archive_name", "record_idx", "page_id") if name in rows.columns]
     return rows.repartitionByRange(ranges, *order)
 
 
+def in_waves(work: DataFrame, size: int, order: list[str]) -> Iterator[DataFrame]:
+    """Cut a list of files or archives into consecutive runs of ``size``. There is at least one."""
+    count = work.count()
+    if count <= size:
+        yield work
+        return
+    numbered = checkpoint(work.withColumn("_place", F.row_number().over(Window.orderBy(order))))
+    for done in range(0, count, size):
+        yield numbered.where(F.col("_place").between(done + 1, done + size)).drop("_place")
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Count a narrow table, and have joins broadcast it if it is small and shuffle it if not."""
     keys = checkpoint(keys)

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from newsmill.functions.names import safe_file_name, swap_suffix
 from newsmill.operators.records import clean_records, distinct_records
-from newsmill.operators.texts import distinct_pages, drop_empty_text, full_texts
+from newsmill.operators.texts import (
+    distinct_in_file_order,
+    distinct_pages,
+    drop_empty_text,
+    full_texts,
+)
 from newsmill.partitioning import cluster_by_archive
 from newsmill.plans.ingest import clean_archives
 from newsmill.rules import CleanRules
-from newsmill.sources.file_sink import write_files
+from newsmill.sources.file_sink import write_files, write_files_with_notes
 from newsmill.sources.files import list_files
 from newsmill.sources.results import Result, write_result, write_table
 from newsmill.sources.wrc import unwritable_reason, wrc_entry
@@ -21,10 +26,17 @@ PREVIEW_PAGES = 10
 
 
 class Export(NamedTuple):
-    """The file table of an export, with each file's ``archive_name``, and its rejected pages."""
+    """What an export wrote.
+
+    Attributes:
+        files: The file table, with each file's ``archive_name``.
+        rejected: The pages that the format cannot hold, each with a ``reason``.
+        pages: The pages that were written, if they were asked for.
+    """
 
     files: DataFrame
     rejected: DataFrame
+    pages: DataFrame | None
 
 
 def export_wrc(pages: DataFrame, out_dir: str) -> Export:
@@ -32,14 +44,20 @@ def export_wrc(pages: DataFrame, out_dir: str) -> Export:
 
     Pages that the format cannot hold are kept in ``rejects/`` with a reason.
     """
-    rejects = distinct_pages(_unwritable(pages))
-    return _export(distinct_pages(pages), rejects, out_dir, labelled=False)
+    return _export(distinct_in_file_order(pages), out_dir, labelled=False, with_pages=False)
 
 
-def export_labelled(pages: DataFrame, labels: DataFrame, out_dir: str) -> Export:
+def export_labelled(
+    pages: DataFrame, labels: DataFrame, out_dir: str, with_pages: bool = False
+) -> Export:
     """Like :func:`export_wrc` for the pages that have a label, as plain ``<name>.labelled.wrc``."""
-    rejects = with_labels(_unwritable(pages), labels)
-    return _export(with_labels(pages, labels), rejects, out_dir, labelled=True)
+    place = ["archive_name", "record_idx", "page_id"]
+    # Labels are sent to their pages' place in file order, so the markup is shuffled only there.
+    placed = distinct_pages(pages.select(place)).join(labels.select("page_id", "label"), "page_id")
+    both = pages.select(*place, "url", "html").unionByName(placed, allowMissingColumns=True)
+    values = [F.first(name, ignorenulls=True).alias(name) for name in ("url", "html", "label")]
+    merged = cluster_by_archive(both).groupBy(place).agg(*values)
+    return _export(merged.where(F.isnotnull("label")), out_dir, True, with_pages)
 
 
 def with_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
@@ -77,17 +95,18 @@ def preview_archives(
     return rows.where(F.col("kind") == "page").select("file", "record_idx", "url", "html")
 
 
-def _unwritable(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("reason", unwritable_reason()).where(F.isnotnull("reason"))
-
-
-def _export(pages: DataFrame, rejects: DataFrame, out_dir: str, labelled: bool) -> Export:
+def _export(pages: DataFrame, out_dir: str, labelled: bool, with_pages: bool) -> Export:
+    """Write distinct pages that lie in ranges of file order."""
     suffix = ".labelled.wrc" if labelled else ".wrc.gz"
-    entries = cluster_by_archive(pages).select(
+    pages = pages.withColumn("reason", unwritable_reason())
+    entries = pages.sortWithinPartitions("archive_name", "record_idx", "page_id").select(
         swap_suffix(safe_file_name("archive_name"), ".warc.gz", suffix).alias("file"),
         "archive_name",
         F.col("record_idx").alias("position"),
         wrc_entry(labelled).alias("data"),
+        F.when(F.isnotnull("reason") | F.lit(with_pages), F.struct(pages.columns)).alias("note"),
     )
-    files = write_files(entries, out_dir, compress=not labelled)
-    return Export(files, write_table(rejects, f"{out_dir}/rejects"))
+    files, notes = write_files_with_notes(entries, out_dir, compress=not labelled, in_order=True)
+    rejected = write_table(notes.where(F.isnotnull("reason")), f"{out_dir}/rejects")
+    written = notes.where(F.isnull("reason")).drop("reason")
+    return Export(files, rejected, written if with_pages else None)

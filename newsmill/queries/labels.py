@@ -7,12 +7,13 @@ from newsmill.operators import answers, label_reports
 from newsmill.operators.texts import drop_empty_text, full_texts
 from newsmill.plans import exports, validate
 from newsmill.plans.training import train_scorer
+from newsmill.queries.pages import new_page_table
 from newsmill.queries.scoring import STAND_IN
 from newsmill.scorers import Scorer
 from newsmill.sources.label_table import LabelTable
 from newsmill.sources.results import write_result
-from newsmill.sources.tables import load_for_parsing, load_table
-from newsmill.sources.wrc import unwritable_reason, wrc_entry
+from newsmill.sources.tables import load_for_parsing, load_rules, load_table
+from newsmill.sources.wrc import wrc_entry
 from newsmill.workspace import checkpoint, new_folder
 
 
@@ -60,14 +61,26 @@ def rescore_unlabelled(
     return kept.select(columns).union(added.select(columns))
 
 
+def relabel_changed_pages(
+    spark: SparkSession, tables_dir: str, scorer: Scorer = STAND_IN
+) -> DataFrame:
+    """Each labelled page's label before and after the ``trial`` rules, and what was done about it.
+
+    Only pages whose model text changes are scored again, and those left without text lose theirs.
+    """
+    table = LabelTable(spark, new_folder(spark, "labels"))
+    table.upsert(answers.attach_answers(*_call_log(spark, tables_dir)))
+    pages, rules = new_page_table(spark, tables_dir), load_rules(spark, tables_dir, "trial")
+    actions = validate.relabel_changed_pages(pages, table, rules, scorer)
+    return actions.join(table.labels().select("page_id", "label"), "page_id", "left")
+
+
 def write_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the labelled pages as one text file per archive, and return each page's entry."""
     pages = load_table(spark, tables_dir, "stored_pages")
     labels = checkpoint(_current_labels(spark, tables_dir))
-    exports.export_labelled(pages, labels, new_folder(spark, "labelled"))
-    entry = wrc_entry(labelled=True).alias("entry")
-    writable = exports.with_labels(pages.where(unwritable_reason().isNull()), labels)
-    return writable.select("page_id", "archive_name", entry)
+    export = exports.export_labelled(pages, labels, new_folder(spark, "labelled"), with_pages=True)
+    return export.pages.select("page_id", "archive_name", wrc_entry(labelled=True).alias("entry"))
 
 
 def export_articles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,10 +92,10 @@ NO_RULES = CleanRules()
 
 def collect_rules(table: DataFrame) -> list[Row]:
     """The distinct rows of a rule table in order. Fails if it is too large to be one."""
-    rows = table.select("rule_set", "rule_kind", "rule_value").take(MAX_RULES + 1)
+    rows = table.select("rule_set", "rule_kind", "rule_value").distinct().take(MAX_RULES + 1)
     if len(rows) > MAX_RULES:
-        raise ValueError(f"A rule table may hold at most {MAX_RULES} rows")
-    return sorted(set(rows))
+        raise ValueError(f"A rule table may hold at most {MAX_RULES} different rules")
+    return sorted(rows)
 
 
 def _keyword_pattern(keyword: str) -> str:

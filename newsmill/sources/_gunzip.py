@@ -10,7 +10,9 @@ from newsmill import storage
 _BLOCK_BYTES = 1 << 16
 _GZIP_FORMAT = zlib.MAX_WBITS | 16
 # Arrow and Spark cannot hold a value of 2 GiB or more.
-_LARGEST_VALUE = 2**31 - 1
+LARGEST_VALUE = 2**31 - 1
+# No file is as long as a number of this many digits.
+_ENDLESS_DIGITS = 30
 
 
 class DamagedFile(Exception):
@@ -29,22 +31,23 @@ def parse_size(digits: str) -> int | None:
     """The number that a run of ASCII digits spells, or None for any other text."""
     if not (digits.isascii() and digits.isdigit()):
         return None
-    significant = digits.lstrip("0")
-    if len(significant) > 10 or int(significant or 0) > _LARGEST_VALUE:
-        raise DamagedFile("impossible_size")
-    return int(significant or 0)
+    return int(digits.lstrip("0")[:_ENDLESS_DIGITS] or 0)
 
 
-def read_exactly(stream: io.BufferedReader, size: int, reason: str) -> bytes:
-    """The next ``size`` bytes. Memory grows with the bytes found, not with the size claimed."""
-    blocks = []
+def read_value(stream: io.BufferedReader, size: int, reason: str, keep: bool) -> bytes | None:
+    """The next ``size`` bytes. Memory grows with the bytes found, not with the size claimed.
+
+    Bytes that are not to be kept, or too many for one value, are passed over and give None.
+    """
+    blocks, keep = [], keep and size <= LARGEST_VALUE
     while size:
         block = stream.read(min(size, storage.BLOCK_BYTES))
         if not block:
             raise DamagedFile(reason)
-        blocks.append(block)
+        if keep:
+            blocks.append(block)
         size -= len(block)
-    return b"".join(blocks)
+    return b"".join(blocks) if keep else None
 
 
 def _inflate(file: str | bytes) -> Iterator[bytes]:

@@ -1,9 +1,8 @@
 """Write rows into files with prescribed names, which Spark's own writers cannot do."""
 
 import gzip
-from collections.abc import Iterable, Iterator
-from contextlib import nullcontext
-from itertools import chain, groupby
+from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,53 +38,76 @@ def write_files(
     Returns:
         A file table with ``file``, the further columns, ``path`` and ``size``.
     """
-    spark = pieces.sparkSession
-    folder = storage.qualify(spark, folder)
-    identity = [name for name in pieces.columns if name not in ("position", "data")]
-    pieces = pieces if in_order else pieces.sortWithinPartitions("file", "position")
+    folder = storage.qualify(pieces.sparkSession, folder)
     with storage.private_folder(folder) as drafts:
+        noteless = pieces.withColumn("note", F.lit(None).cast("int"))
+        return _publish(_write_parts(noteless, drafts, compress, in_order), drafts, folder)
+
 
-        def assemble(file: str, parts: list[str], size: int) -> Iterator[tuple]:
-            _publish_parts(parts, drafts, f"{folder}/{file}")
-            yield f"{folder}/{file}", size
+def write_files_with_notes(
+    pieces: DataFrame, folder: str, *, compress: bool = False, in_order: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`write_files`, but also return the fields of the struct ``note`` of each row.
 
-        parts_in_order = F.sort_array(F.collect_list(F.struct("position", "part")))["part"]
-        files = (
-            _write_parts(pieces, identity, drafts, compress)
-            .repartition(core_count(spark), "file")
-            .groupBy(*identity)
-            .agg(parts_in_order.alias("parts"), F.sum("size").alias("size"))
-        )
-        inputs, outputs = ["file", "parts", "size"], {"path": pa.string(), "size": pa.int64()}
-        return checkpoint(expand_rows(files, assemble, inputs, outputs, keep=identity))
+    A job can so account for what it wrote and rejected without computing or storing its rows a
+    second time. Null notes are left out.
+    """
+    folder = storage.qualify(pieces.sparkSession, folder)
+    with storage.private_folder(folder) as drafts:
+        written = checkpoint(_write_parts(pieces, drafts, compress, in_order))
+        notes = written.where(F.isnotnull("note")).select("note.*")
+        return _publish(written, drafts, folder), notes
 
 
-def _write_parts(pieces: DataFrame, identity: list[str], drafts: str, compress: bool) -> DataFrame:
-    """One row per file and task: the part written, its size and its first position."""
+def _write_parts(pieces: DataFrame, drafts: str, compress: bool, in_order: bool) -> DataFrame:
+    """A row for each ``note``, and one for each ``part``: what one task wrote of one file."""
     ship_package(pieces.sparkSession)
-    schema = pieces.select(*identity, "position").schema.add("part", "string").add("size", "long")
+    identity = [name for name in pieces.columns if name not in ("position", "data", "note")]
+    pieces = pieces if in_order else pieces.sortWithinPartitions("file", "position")
+    part = F.struct(*identity, "position", F.lit("").alias("draft")).alias("part")
+    schema = pieces.select("note", part).schema.toNullable()
+    note_type, part_type = to_arrow_schema(schema).types
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-        parts = []
-        for key, run in groupby(rows, lambda row: row[:-2]):
-            *_, position, data = next(run)
-            part = storage.unique_name(drafts, "part")
-            _write_part(part, chain([data], (row[-1] for row in run)), compress)
-            parts.append(dict(zip(schema.names, (*key, position, part, storage.file_size(part)))))
-        yield pa.RecordBatch.from_pylist(parts, to_arrow_schema(schema))
-
-    as_bytes = pieces.select(*identity, "position", F.col("data").cast("binary"))
+        parts, current = [], None
+        with ExitStack() as open_part:
+            for batch in batches:
+                for *key, position, data in zip(*batch.drop_columns("note").to_pydict().values()):
+                    if key != current:
+                        open_part.close()
+                        current, draft = key, storage.unique_name(drafts, "part")
+                        parts.append((*key, position, draft))
+                        out = open_part.enter_context(storage.create_file(draft))
+                        if compress:
+                            out = open_part.enter_context(_gzip_writer(out))
+                    out.write(data or b"")
+                notes = batch["note"].drop_null().cast(note_type)
+                yield pa.record_batch([notes, pa.nulls(len(notes), part_type)], schema.names)
+        columns = [pa.nulls(len(parts), note_type), pa.array(parts, part_type)]
+        yield pa.record_batch(columns, schema.names)
+
+    as_bytes = pieces.select(*identity, "position", F.col("data").cast("binary"), "note")
     return as_bytes.mapInArrow(write, schema)
 
 
-def _write_part(part: str, chunks: Iterable[bytes | None], compress: bool) -> None:
-    with (
-        storage.create_file(part) as raw,
-        gzip.GzipFile("", "wb", _GZIP_LEVEL, raw, mtime=0) if compress else nullcontext(raw) as out,
-    ):
-        for chunk in filter(None, chunks):
-            out.write(chunk)
+def _gzip_writer(file: pa.NativeFile) -> gzip.GzipFile:
+    return gzip.GzipFile("", "wb", _GZIP_LEVEL, file, mtime=0)
+
+
+def _publish(written: DataFrame, drafts: str, folder: str) -> DataFrame:
+    """Join the parts of each file in order, give it its name, and list the files."""
+
+    def assemble(file: str, parts: list[str]) -> Iterator[tuple]:
+        _publish_parts(parts, drafts, f"{folder}/{file}")
+        yield f"{folder}/{file}", storage.file_size(f"{folder}/{file}")
+
+    parts = written.where(F.isnotnull("part")).select("part.*")
+    identity = parts.drop("position", "draft").columns
+    in_order = F.sort_array(F.collect_list(F.struct("position", "draft")))["draft"].alias("parts")
+    by_file = parts.repartition(core_count(parts.sparkSession), "file")
+    files = by_file.groupBy(identity).agg(in_order)
+    outputs = {"path": pa.string(), "size": pa.int64()}
+    return checkpoint(expand_rows(files, assemble, ["file", "parts"], outputs, keep=identity))
 
 
 def _publish_parts(parts: list[str], drafts: str, target: str) -> None:

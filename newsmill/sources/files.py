@@ -81,7 +81,7 @@ def scan_files(
         outer: Give a file without rows one row of nulls, so that it can still be accounted for.
         balance: Set this if heavy work follows. Gzip cannot be split, so one task must read a
             file, but the rows of a file far above one core's share are then dealt out to all
-            cores. The rows of all other files are never shuffled.
+            cores, a contiguous stretch to each. The rows of all other files are never shuffled.
     """
 
     def read_file(path: str) -> Iterator[tuple]:
@@ -105,8 +105,10 @@ def scan_files(
     oversize = max(2 * total // cores, _SMALLEST_SHARED_FILE)
     if not balance or largest <= oversize:
         return scan(files)
-    shared = scan(files.where(F.col("size") > oversize)).repartition(cores)
-    shared = shared.sortWithinPartitions(*files.drop("path", "size").columns, next(iter(outputs)))
+    order = [*files.drop("path", "size").columns, next(iter(outputs))]
+    # Ranges are drawn from a sample, for which the files must not be read a second time.
+    shared = checkpoint(scan(files.where(F.col("size") > oversize)))
+    shared = shared.repartitionByRange(cores, *order).sortWithinPartitions(order)
     return scan(files.where(F.col("size") <= oversize)).unionByName(shared)
 
 

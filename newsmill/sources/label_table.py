@@ -25,13 +25,13 @@ class LabelTable:
 
     def labels(self) -> DataFrame:
         """The current ``page_id, answered_at, batch_id, slot, label`` rows."""
-        return self._rows().drop("bucket")
+        return self._rows().where(F.isnotnull("label")).drop("bucket")
 
     def upsert(self, answers: DataFrame) -> None:
         """Insert the answers for new pages, and update known pages whose answer is newer.
 
         The order of loads does not matter, and loading one twice changes nothing. Only the
-        buckets that a load touches are rewritten.
+        buckets that a load touches are rewritten. An answer with a null label withdraws a page's.
         """
         bucket = F.expr(f"int(pmod(page_id div {_IDS_PER_RANGE}, {_BUCKETS}))")
         load = checkpoint(answers.select("page_id", "answered_at", "batch_id", "slot", "label"))

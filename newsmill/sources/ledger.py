@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from newsmill import storage
 from newsmill.functions.names import month_path, original_name
+from newsmill.functions.text import trim_white_space
 from newsmill.sources.file_sink import write_files
 from newsmill.sources.files import walk_files
 from newsmill.sources.manifests import read_monthly_lines
+from newsmill.workspace import checkpoint
 
 LEDGER_NAME = "completed"
 
@@ -44,6 +46,28 @@ def append_to_ledgers(outputs: DataFrame, data_dir: str) -> None:
     write_files(lines, data_dir)
 
 
+def withdraw_from_ledgers(outputs: DataFrame, data_dir: str) -> None:
+    """Take every line that names one of the outputs out of that month's ledger.
+
+    Only the ledger files with such a line are written anew, and their other lines stay as they are.
+    """
+    lines = read_ledgers(outputs.sparkSession, data_dir).select(
+        "crawl_year",
+        "crawl_month",
+        trim_white_space("out_name").alias("out_name"),
+        month_path(F.col("_metadata.file_name")).alias("file"),
+        F.concat("out_name", F.lit("\n")).alias("line"),
+        F.monotonically_increasing_id().alias("position"),
+    )
+    key = ["crawl_year", "crawl_month", "out_name"]
+    unwanted = outputs.select(*key, F.lit(True).alias("withdrawn")).distinct()
+    lines = checkpoint(checkpoint(lines).join(unwanted, key, "left"))
+    touched = lines.join(lines.where("withdrawn").select("file").distinct(), "file", "left_semi")
+    data = F.when(F.isnull("withdrawn"), F.col("line")).alias("data")
+    pieces = touched.repartitionByRange("file", "position").select("file", "position", data)
+    write_files(pieces, data_dir)
+
+
 def list_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file table of the outputs beside the ledgers, named as the ledgers would log them."""
     files = without_bookkeeping(walk_files(spark, data_dir))
@@ -60,5 +84,7 @@ def as_outputs(files: DataFrame) -> DataFrame:
 
 
 def without_bookkeeping(files: DataFrame) -> DataFrame:
-    """A file table of a data folder without its ledgers and Parquet tables."""
-    return files.where(~F.col("file").rlike(rf"(^|/){_LEDGER_FILE}\z|\.parquet\z"))
+    """A file table of a data folder without the ledgers and tables that ingest keeps there."""
+    ledgers = rf"(\A|\d/){_LEDGER_FILE}\z"
+    tables = r"(\A|/)(labelled|pages|rejects|reports)/.*/part-[^/]*\.parquet\z"
+    return files.where(~F.col("file").rlike(f"{ledgers}|{tables}"))

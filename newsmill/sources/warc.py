@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 
 from newsmill.functions.messages import HEAD_ENDS
 from newsmill.functions.text import WHITE_SPACE
-from newsmill.sources._gunzip import DamagedFile, open_gzip, parse_size, read_exactly
+from newsmill.sources._gunzip import DamagedFile, open_gzip, parse_size, read_value
 from newsmill.sources.files import scan_files
 
+OVERSIZE = "oversize_record"
+
 _RECORD = {
     "record_idx": pa.int64(),
     "header_lines": pa.list_(pa.string()),
@@ -24,7 +26,8 @@ def read_warc(files: DataFrame) -> DataFrame:
     """Expand a file table into ``record_idx, header_lines, content, fault`` rows.
 
     A file's first fault ends it with one row that has only the next ``record_idx`` and the
-    reason in ``fault``. The records before it stay, and no other file is affected.
+    reason in ``fault``. The records before it stay, and no other file is affected. Only a record
+    too large for Spark, of 2 GiB or more, is a ``fault`` after which the file goes on.
     """
     return scan_files(files, _read_records, _RECORD)
 
@@ -41,7 +44,7 @@ def read_warc_responses(files: DataFrame, max_pages: int | None = None) -> DataF
     return scan_files(files, read, _RECORD, outer=True, balance=max_pages is None)
 
 
-def _read_records(path: str) -> Iterator[tuple]:
+def _read_records(path: str, record_type: str | None = None) -> Iterator[tuple]:
     index = 0
     try:
         with open_gzip(path) as stream:
@@ -49,7 +52,10 @@ def _read_records(path: str) -> Iterator[tuple]:
                 size = parse_size(_header(lines, "Content-Length"))
                 if size is None:
                     raise DamagedFile("bad_content_length")
-                yield index, lines, read_exactly(stream, size, "cut_record"), None
+                wanted = record_type is None or _header(lines, "WARC-Type") == record_type
+                content = read_value(stream, size, "cut_record", keep=wanted)
+                if wanted:
+                    yield index, lines, content, OVERSIZE if content is None else None
                 index += 1
     except DamagedFile as fault:
         yield index, None, None, str(fault)
@@ -57,15 +63,11 @@ def _read_records(path: str) -> Iterator[tuple]:
 
 def _read_responses(path: str, max_pages: int | None) -> Iterator[tuple]:
     pages = 0
-    for record in _read_records(path):
-        _, lines, content, fault = record
-        if fault:
-            yield record
-        elif _header(lines, "WARC-Type") == "response":
-            yield record
-            pages += any(end.encode() in content for end in HEAD_ENDS)
-            if pages == max_pages:
-                return
+    for record in _read_records(path, "response"):
+        yield record
+        pages += any(end.encode() in (record[2] or b"") for end in HEAD_ENDS)
+        if pages == max_pages:
+            return
 
 
 def _read_header_lines(stream: io.BufferedReader) -> list[str]:

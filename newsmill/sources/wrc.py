@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.functions.text import WHITE_SPACE, trim_white_space
-from newsmill.sources._gunzip import DamagedFile, open_gzip, parse_size, read_exactly
+from newsmill.sources._gunzip import DamagedFile, open_gzip, parse_size, read_value
 from newsmill.sources.files import scan_files
 from newsmill.tasks import expand_rows
 
@@ -93,24 +93,25 @@ def _entries(file: str | bytes) -> Iterator[tuple]:
     try:
         with open_gzip(file) as stream:
             while url_line := stream.readline():
-                html = _read_markup(stream)
-                if html is None:
+                size = _read_size(stream)
+                if size is None:
                     yield None, None, "bad_size"
                     _skip_past_empty_line(stream)
-                else:
-                    yield url_line[:-1].decode(errors="replace"), html, None
-                    stream.readline()
-                    stream.readline()
+                    continue
+                html = read_value(stream, size, "cut_entry", keep=True)
+                url = url_line[:-1].decode(errors="replace")
+                yield url, html, "oversize_entry" if html is None else None
+                stream.readline()
+                stream.readline()
     except DamagedFile as fault:
         yield None, None, str(fault)
 
 
-def _read_markup(stream: io.BufferedReader) -> bytes | None:
+def _read_size(stream: io.BufferedReader) -> int | None:
     size_line = stream.readline()
     if not size_line.endswith(b"\n"):
         raise DamagedFile("cut_entry")
-    size = parse_size(_trimmed(size_line))
-    return None if size is None else read_exactly(stream, size, "cut_entry")
+    return parse_size(_trimmed(size_line))
 
 
 def _skip_past_empty_line(stream: io.BufferedReader) -> None:

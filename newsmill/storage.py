@@ -29,8 +29,16 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
-    """The path as a full URI, so that tasks and Spark agree on the file system it means."""
-    return as_uri(path, hadoop_option(spark, "fs.defaultFS"))
+    """The path as a full URI, so that tasks and Spark agree on the file system it means.
+
+    On a cluster, a mounted folder has to be spelt with ``file:``. A bare path would otherwise turn
+    silently into a different disk on every executor.
+    """
+    uri = as_uri(path, hadoop_option(spark, "fs.defaultFS"))
+    taken_for_local = uri.startswith("file:") and not _URI.match(os.fspath(path))
+    if taken_for_local and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"Name the file system of {path}: {uri} if all executors mount it")
+    return uri
 
 
 def as_uri(path: str | os.PathLike, default_system: str = "file:///") -> str:

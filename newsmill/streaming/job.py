@@ -36,17 +36,21 @@ class StreamJob(Generic[Output]):
         writer: The stream, not yet started.
         out_dir: The job's own folder on shared storage.
         result: Reads what the job has stored so far.
+        audit: Looks over all input for what the stream cannot see. That costs as much as the
+            whole history, so it runs once after catching up, and on demand beside a running job.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     out_dir: str
     result: Callable[[], Output]
+    audit: Callable[[], None] = lambda: None
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
         with default_options(self.spark, listing_options(self.spark)):
             self._start(availableNow=True).awaitTermination()
+        self.audit()
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing what arrives until the query is stopped."""

@@ -4,12 +4,13 @@ A file is known by its path, so one that is later replaced under the same name i
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsmill.functions.names import is_archive_path
+from newsmill.functions.names import is_archive_path, original_name
 from newsmill.plans.ingest import clean_archives
 from newsmill.plans.validate import score_entries
 from newsmill.rules import CleanRules
@@ -36,7 +37,7 @@ def ingest_landed_archives(
     """
 
     def clean(files: DataFrame) -> DataFrame:
-        named = is_archive_path("file")
+        named = is_archive_path(original_name("file"))
         rows = clean_archives(files.where(named), rules).where(F.col("kind") != "empty")
         misnamed = files.where(~named).select("file", F.lit("bad_name").alias("reason"))
         return rows.unionByName(misnamed, allowMissingColumns=True)
@@ -79,10 +80,13 @@ def _file_job(
             write_result(process(files).to(schema), f"{table}/epoch={epoch}")
         finally:
             files.unpersist()
-        # An empty file starts a micro-batch but gives no row in it, so these are looked up.
+
+    def reject_empty_files() -> None:
+        # Spark's file stream gives no row for an empty file.
         empty = without_bookkeeping(walk_files(spark, landing_dir)).where(F.col("size") == 0)
         rejects = empty.withColumn("reason", F.lit("empty_file"))
         write_result(rejects.to(schema), f"{table}/epoch=-1")
 
     writer = stream_files(spark, landing_dir).writeStream.foreachBatch(write)
-    return StreamJob(spark, writer, out_dir, lambda: read_result(spark, table, schema))
+    result = partial(read_result, spark, table, schema)
+    return StreamJob(spark, writer, out_dir, result, reject_empty_files)

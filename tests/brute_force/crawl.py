@@ -387,6 +387,17 @@ class Crawl:
             origin = "kept" if page in self.labels else "retried" if page in self.sent else "new"
             yield page, self.labels.get(page, stand_in(text)), origin
 
+    def relabel_changed_pages(self):
+        stored = {row[0]: row[4] for row in self.stored}
+        for page, label in self.labels.items():
+            text = self.model_text(self.clean(stored.get(page), "trial"))
+            if not text:
+                yield page, label, "dropped", None
+            elif text == self.model_text(stored[page]):
+                yield page, label, "kept", label
+            else:
+                yield page, label, "rescored", stand_in(text)
+
     def write_labelled(self):
         for page, archive, url, html in self.writable:
             if page in self.labels:

@@ -1,12 +1,11 @@
 """Helpers for comparing results."""
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from newsmill.sources.tables import SCHEMAS
-
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
@@ -24,8 +23,8 @@ def assert_same_rows(frame: DataFrame, expected) -> None:
 def assert_matches_sql(frame: DataFrame, sql: str, tables_dir: str) -> None:
     """The frame has the columns and rows that DuckDB gets from the same tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{tables_dir}/{name}.parquet").create_view(name)
+        for path in Path(tables_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         expected = database.sql(sql)
         assert frame.columns == expected.columns
         assert_same_rows(frame, expected.fetchall())

@@ -4,6 +4,7 @@ import io
 import json
 import uuid
 from dataclasses import dataclass
+from http.client import HTTPResponse
 from pathlib import Path
 from urllib.error import HTTPError
 
@@ -28,6 +29,18 @@ class CallLog:
         return sorted(json.loads(path.read_text()) for path in self.folder.glob("*.json"))
 
 
+@dataclass(frozen=True)
+class Dropped:
+    """A reply whose connection ends after ``sent`` bytes of its body."""
+
+    body: bytes
+    sent: int
+
+    def makefile(self, mode: str) -> io.BytesIO:
+        head = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(self.body)
+        return io.BytesIO(head + self.body[: self.sent])
+
+
 @dataclass(frozen=True)
 class FakeWeb:
     """Takes the place of ``urlopen``. A URL maps to bytes, a status, or a list of them in turn."""
@@ -42,8 +55,9 @@ class FakeWeb:
         self.log.add([request.method, url, TaskContext.get().partitionId()])
         if isinstance(reply, int):
             raise HTTPError(url, reply, "made-up refusal", {}, None)
-        response = io.BytesIO(reply)
-        response.status, response.headers = 200, {"Content-Length": str(len(reply))}
+        connection = reply if isinstance(reply, Dropped) else Dropped(reply, len(reply))
+        response = HTTPResponse(connection, method=request.method)
+        response.begin()
         return response
 
 

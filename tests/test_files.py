@@ -10,7 +10,7 @@ from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
 
 from newsmill import storage
-from newsmill.sources import file_sink
+from newsmill.sources import _gunzip, file_sink, warc
 from newsmill.sources.file_sink import write_files
 from newsmill.sources.files import list_files
 from newsmill.sources.warc import read_warc, read_warc_responses
@@ -60,10 +60,9 @@ def test_each_archive_fault_has_its_reason(spark, tmp_path):
     faults = {
         "bad_content_length": gzip.compress(b"Content-Length: x\n\n"),
         "cut_gzip": sound[:-3],
-        "cut_record": gzip.compress(b"Content-Length: 9\n\nshort"),
+        "cut_record": gzip.compress(b"Content-Length: " + b"9" * 5000 + b"\n\nshort"),
         "damaged_gzip": sound + b"junk",
         "empty_file": b"",
-        "impossible_size": gzip.compress(b"Content-Length: " + b"9" * 5000 + b"\n\n"),
         "missing_file": sound,
         "not_gzip": b"text",
     }
@@ -80,6 +79,14 @@ def test_records_larger_than_any_buffer_are_read_whole(spark, tmp_path):
     assert found == list(enumerate(contents))
 
 
+def test_reading_goes_on_after_a_record_too_large_to_hold(tmp_path, monkeypatch):
+    monkeypatch.setattr(_gunzip, "LARGEST_VALUE", 100)
+    records = [record(bytes(101), kind="resource"), record(bytes(101)), record(b"page")]
+    path = storage.as_uri(put(tmp_path, "f", gzip.compress(b"".join(records))))
+    found = [(index, *rest) for index, _, *rest in warc._read_responses(path, None)]
+    assert found == [(1, None, "oversize_record"), (2, b"page", None)]
+
+
 def test_only_the_records_of_an_oversize_archive_are_dealt_out(spark, tmp_path):
     contents = {f"small{n}": archive("a", "b", "c") for n in range(8)}
     contents["large"] = archive(*(random.Random(n).randbytes(30_000).hex() for n in range(60)))
@@ -87,6 +94,8 @@ def test_only_the_records_of_an_oversize_archive_are_dealt_out(spark, tmp_path):
     tasks = records.select("file", F.spark_partition_id()).distinct().groupBy("file").count()
     assert dict(rows(tasks)) == {**dict.fromkeys(contents, 1), "large": 4}
     assert records.count() == 8 * 3 + 60
+    large = records.where("file = 'large'").withColumn("task", F.spark_partition_id())
+    assert [index for _, index in rows(large, "task", "record_idx")] == list(range(1, 61))
 
 
 def test_cleaned_page_files_damaged_anywhere_keep_their_good_entries(spark, tmp_path):

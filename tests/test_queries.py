@@ -63,6 +63,7 @@ WITH_BRUTE_FORCE = [
     scoring.labels_by_http_status,
     labels.check_replies,
     labels.rescore_unlabelled,
+    labels.relabel_changed_pages,
     labels.export_articles,
     labels.validation_funnel,
 ]

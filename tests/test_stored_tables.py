@@ -39,11 +39,16 @@ def test_pages_are_divided_by_date_and_archive_and_stored_once(table, frame, tmp
     assert (tmp_path / f"pages/year=2025/month=3/archive={archive_name(1)}").is_dir()
 
 
-def test_reading_near_some_archives_lists_their_folders_or_their_months(table, frame, monkeypatch):
-    near = frame("year int, month int, archive_name string", [(2025, 3, archive_name(2))])
-    assert rows(table.rows(near), "page_id") == [(3,)]
-    monkeypatch.setattr("newsmill.sources.page_table._MOST_NAMED_FOLDERS", 0)
-    assert rows(table.rows(near), "page_id") == [(1,), (2,), (3,)]
+def test_reading_some_archives_lists_only_their_folders(table, frame):
+    wanted = frame("year int, month int, archive_name string", [(2025, 3, archive_name(2))])
+    assert rows(table.rows(wanted), "page_id") == [(3,)]
+    assert len(table.rows(wanted).inputFiles()) == 1
+
+
+def test_pages_without_an_id_are_not_taken_for_copies(frame, tmp_path):
+    pages = frame("stored_pages", [(None, *page[1:]) for page in PAGES])
+    with pytest.raises(Exception, match="no page_id"):
+        exports.export_wrc(pages, str(tmp_path))
 
 
 def test_replacing_archives_leaves_the_files_of_others_alone(table, frame, tmp_path):

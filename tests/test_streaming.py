@@ -144,6 +144,27 @@ def test_answers_wait_for_their_other_half_and_are_taken_back(feed, tmp_path):
     assert rows(run(job), "page_id", "label") == expected
 
 
+def test_a_late_reply_reads_only_its_own_part_of_the_inbox(feed, tmp_path):
+    items, answers = feed("batch_items"), feed("model_replies")
+    job = replies.join_answer_feeds(items.stream, answers.stream, f"{tmp_path}/out")
+    items.deliver(*((batch, 0, batch, moment()) for batch in (1, 100_000, 200_000)))
+    job.catch_up()
+    (between,) = (tmp_path / "out/inbox/bucket=1").rglob("*.parquet")
+    between.write_text("damage made up for the test")
+    answers.deliver(reply(1, ["error"]), reply(200_000, ["article"]))
+    assert rows(run(job), "page_id", "label") == [(1, "error"), (200_000, "article")]
+
+
+def test_a_micro_batch_does_not_walk_the_landing_folder(spark, tmp_path, monkeypatch):
+    put(tmp_path / "in", archive_path(1), archive("page"))
+    monkeypatch.setattr(landing, "walk_files", None)
+    job = landing.ingest_landed_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out", NO_RULES)
+    query = job.follow("1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert job.result().kept.count() == 1
+
+
 def test_late_replies_count_on_their_own_utc_day(feed, frame, tmp_path):
     items = frame("batch_items", [(b, slot, 0, moment()) for b in (1, 2, 3) for slot in (0, 1)])
     answers = feed("model_replies")

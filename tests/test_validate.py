@@ -10,9 +10,12 @@ from pyspark.errors import PythonException
 from newsmill.operators.label_reports import estimate_label_shares
 from newsmill.operators.scoring import classify_pages
 from newsmill.plans import validate
+from newsmill.plans.maintenance import store_pages
+from newsmill.rules import CleanRules
 from newsmill.scorers import LanguageModelScorer, Scorer
 from newsmill.settings import Settings
 from newsmill.sources.label_table import LabelTable
+from newsmill.sources.page_table import PageTable
 from tests.builders import ARTICLE, moment, put, wrc
 from tests.comparing import rows
 
@@ -75,6 +78,39 @@ def test_each_input_file_gets_a_labelled_file(spark, tmp_path, spy):
     assert spy.seen() == sorted(["access DENIED", "é", "boom"] * 2)
 
 
+def test_a_stopped_validation_keeps_its_finished_files(spark, tmp_path, spy, monkeypatch):
+    for name in "abc":
+        put(tmp_path, f"in/{name}.wrc.gz", wrc(name) + b"junk")
+    arguments = spark, Settings(archives_per_wave=2), f"{tmp_path}/in", f"{tmp_path}/out", spy
+    score_entries = validate.score_entries
+
+    def stop_in_second_wave(*given):
+        if spy.seen():
+            raise InterruptedError
+        return score_entries(*given)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(validate, "score_entries", stop_in_second_wave)
+        validate.validate_files(*arguments)
+    assert len(list(tmp_path.glob("out/*.wrc"))) == 2
+    validate.validate_files(*arguments, skip_finished=True)
+    assert spy.seen() == list("abc") and len(list(tmp_path.glob("out/*.wrc"))) == 3
+    assert spark.read.parquet(f"{tmp_path}/out/rejects").count() == 3
+
+
+def test_after_a_change_of_rules_only_changed_texts_are_scored(spark, frame, tmp_path, spy):
+    markup = {1: "same", 2: "<nav>Not found</nav>rest", 3: "<nav>all</nav>", 4: "<nav>x</nav>new"}
+    table = PageTable(spark, f"{tmp_path}/pages")
+    store_pages(table, frame("stored_pages", [(n, "a", n, "", html) for n, html in markup.items()]))
+    labels = LabelTable(spark, f"{tmp_path}/labels")
+    labels.upsert(frame(ANSWER, [(n, moment(10**6), 7, n, "error") for n in (1, 2, 3, 5)]))
+    actions = validate.relabel_changed_pages(table, labels, CleanRules(tags=("nav",)), spy)
+    expected = {1: "kept", 2: "rescored", 3: "dropped", 5: "dropped"}
+    assert dict(rows(actions, "page_id", "action")) == expected
+    assert rows(labels.labels(), "page_id", "label") == [(1, "error"), (2, "unknown")]
+    assert spy.seen() == ["rest"] and table.pages().where("html like '%nav%'").count() == 0
+
+
 def test_the_limit_counts_entries_before_textless_ones_are_dropped(spark, tmp_path, spy):
     put(tmp_path, "in/a", wrc(*("" if n in (3, 50, 99) else f"p{n}" for n in range(105))))
     run = validate.validate_files(spark, Settings(), f"{tmp_path}/in", f"{tmp_path}/out", spy, 100)
