@@ -26,13 +26,13 @@ def partitions_for(rows: DataFrame) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of rows that take far longer to work on than to scan.
 
-    A large table splits into enough tasks by itself and is never shuffled here. Only a small one
-    in fewer files than there are cores is dealt out.
+    A large table splits into enough tasks by itself and is never shuffled here. Only one that has
+    too few bytes and files to keep half of the cores busy is dealt out.
     """
     spark = rows.sparkSession
     cores = core_count(spark)
-    small = _NEGLIGIBLE_BYTES <= scanned_bytes(rows) < cores * split_bytes(spark)
-    return rows.repartition(cores) if small and len(rows.inputFiles()) < cores else rows
+    small = _NEGLIGIBLE_BYTES <= scanned_bytes(rows) <= cores // 2 * split_bytes(spark)
+    return rows.repartition(cores) if small and len(rows.inputFiles()) <= cores // 2 else rows
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
