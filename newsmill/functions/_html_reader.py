@@ -77,7 +77,8 @@ class _View:
         token, piece = self.token(markup, here.language)
         if token and token.name != "form" and (token.kind == "end" or token.name not in _SWITCHES):
             action, lane, context, again = step = decide(here, token)
-            plain = not again and step == decide(here, token._replace(reaches=token.kind == "end"))
+            reaching = token._replace(reaches=bool(_sought_names(here, token)))
+            plain = not again and step == decide(here, reaching)
             if plain and action in (BECOME, OPEN, PLACE) and not _may_resume(here, token, step):
                 return action, lane, piece, context
             if plain and action == CLOSE and not (here.owed or here.name == "table"):
@@ -257,9 +258,8 @@ class _Page:
         if token is None:
             return None
         html, name = match.string, token.name
-        if token.kind == "end":
-            names = [f":{name}"] if name in syntax.SHIELDS else [f":{name}", name]
-            token = token._replace(reaches=any(map(self.open.find, names)))
+        if any(map(self.open.find, _sought_names(self.stack[-1], token))):
+            token = token._replace(reaches=True)
         if name == "form" and not (token.language or token.reaches):
             # Forms do not nest, except in templates: start and end tags count only in turn.
             if self.stack[-1].endable.isdisjoint(("select", "template")):
@@ -324,6 +324,15 @@ class _Page:
         return [] if start is None else [start, *content, self.view.end_tag(name)]
 
 
+def _sought_names(here: Context, token: Token) -> list[str]:
+    """The elements that an end tag could end without the context knowing of them."""
+    if token.kind != "end":
+        return []
+    has_rules = token.name in syntax.SHIELDS or token.name in nesting.FRAME_TAG_LANES
+    foreign = [f":{token.name}"] if here.name[0] == ":" else []
+    return foreign if has_rules else [*foreign, token.name]
+
+
 def _may_resume(here: Context, token: Token, step: nesting.Step) -> bool:
     """Whether a start tag is dropped now, but needed if a formatting element ends early."""
     dropped = step.action == OPEN and not step.lane and token.name in _OUTLAST_FORMATTING
