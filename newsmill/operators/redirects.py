@@ -12,6 +12,7 @@ from newsmill.workspace import checkpoint, save_intermediate
 
 _SALTS = 256
 _STEPS_PER_TABLE = 4
+_CHAINS_PER_HUB = 1000
 
 
 def resolve_redirects(records: DataFrame) -> DataFrame:
@@ -63,18 +64,21 @@ def _follow(chains: DataFrame) -> DataFrame:
     """
     chains, still_open = checkpoint(chains), None
     for step in count(1):
-        was_open, still_open = still_open, chains.where(F.isnull("outcome")).count()
-        if still_open in (0, was_open):
+        at_each_url = chains.where(F.isnull("outcome")).groupBy("reached").count()
+        now_open, most_at_one = at_each_url.agg(F.sum("count"), F.max("count")).first()
+        if now_open in (None, still_open):
             return chains
-        chains = _cut_lineage(_double(chains), step)
+        extended = _double(chains, salted=most_at_one > _CHAINS_PER_HUB)
+        chains, still_open = _cut_lineage(extended, step), now_open
 
 
-def _double(chains: DataFrame) -> DataFrame:
+def _double(chains: DataFrame, salted: bool) -> DataFrame:
     """Extend each open chain by the chain that starts where it has got to."""
     onward = chains.select(
         F.col("target").alias("reached"), F.struct("reached", "hops", "outcome").alias("rest")
     )
-    extended = look_up(chains.where(F.isnull("outcome")), onward, "reached")
+    waiting = chains.where(F.isnull("outcome"))
+    extended = look_up(waiting, onward, "reached") if salted else waiting.join(onward, "reached")
     hops = (F.col("hops") + F.col("rest.hops")).alias("hops")
     extended = extended.select("target", "salts", "rest.reached", hops, "rest.outcome")
     return chains.where(F.isnotnull("outcome")).unionByName(extended)
