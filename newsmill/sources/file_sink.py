@@ -1,7 +1,7 @@
 """Write rows into files with prescribed names, which Spark's own writers cannot do."""
 
 import gzip
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 
 import pyarrow as pa
@@ -45,17 +45,25 @@ def write_files(
 
 
 def write_files_with_notes(
-    pieces: DataFrame, folder: str, *, compress: bool = False, in_order: bool = False
+    pieces: DataFrame,
+    folder: str,
+    *,
+    compress: bool = False,
+    in_order: bool = False,
+    store_notes: Callable[[DataFrame], None] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Like :func:`write_files`, but also return the fields of the struct ``note`` of each row.
 
     A job can so account for what it wrote and rejected without computing or storing its rows a
-    second time. Null notes are left out.
+    second time. Null notes are left out. ``store_notes`` gets them before any file appears, for a
+    job that takes a file as the sign that its work is done.
     """
     folder = storage.qualify(pieces.sparkSession, folder)
     with storage.private_folder(folder) as drafts:
         written = checkpoint(_write_parts(pieces, drafts, compress, in_order))
         notes = written.where(F.isnotnull("note")).select("note.*")
+        if store_notes:
+            store_notes(notes)
         return _publish(written, drafts, folder), notes
 
 
