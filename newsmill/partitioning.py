@@ -1,5 +1,6 @@
 """Shuffles that stay even when one archive, or the copies of one row, are much of a table."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,10 +18,10 @@ _MAX_SALTS = 10_000
 _MAX_SALTED_KEYS = 10_000
 
 
-def partitions_for(rows: DataFrame) -> int:
-    """How many partitions a shuffle of these rows needs, going by the bytes they are read from."""
+def partitions_for(rows: DataFrame, share: float = 1.0) -> int:
+    """How many partitions it takes to shuffle a share of the bytes that rows are read from."""
     spark = rows.sparkSession
-    return max(shuffle_width(spark), -(-scanned_bytes(rows) // split_bytes(spark)))
+    return max(shuffle_width(spark), math.ceil(share * scanned_bytes(rows) / split_bytes(spark)))
 
 
 def spread(rows: DataFrame) -> DataFrame:
