@@ -8,7 +8,8 @@ boundary is first tried on the tokenizer at hand, and not used if it changes any
 """
 
 import os
-from collections.abc import Iterator, Sequence
+import string
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import batched, chain
@@ -31,7 +32,6 @@ _SPACE_SIGN = "\N{LOWER ONE EIGHTH BLOCK}"
 # Word endings and continuations on which a kind of boundary is tried before it is relied on.
 _TRIAL_ENDINGS = ["word", "Word.", "it's", "42", "é", "語", "a  b)", "'"]
 _TRIAL_CONTINUATIONS = ["word", "'s", "42", "(é", "語", "", " ", "  word", "\n", "\n\nword"]
-_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -103,10 +103,12 @@ class _Encoder:
         # Some tokenizers mark the start of a text. For those, a word from inside a text is encoded
         # behind a one-letter lead, whose ids are then dropped.
         self._lead = "" if self._is_safe(" ", "") else "a"
-        self._spaces = [ord(space) for space in " \n" if self._is_safe(space, self._lead)]
-        # Byte-level BPE also never joins a letter with the punctuation after it.
-        marks = set(".,") - set("".join(library.special_strings)) if library.plain_words else ()
-        self._marks = list(map(ord, marks))
+        spaces = [space for space in " \n" if self._is_safe(space, self._lead)]
+        # Byte-level BPE also never joins a letter with a digit or mark after it. That splits even
+        # addresses, code and encoded data, which can run on for megabytes without a space.
+        marks = set(string.digits + string.punctuation if library.plain_words else "")
+        self._is_mark = _byte_table(marks - set("".join(library.special_strings)))
+        self._may_start_word = _byte_table(spaces) | self._is_mark
         self._known_words = pa.array([], pa.binary())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
 
@@ -124,12 +126,11 @@ class _Encoder:
         """The safe boundaries and ends of texts after ``low``, up to and including ``high``."""
         following = data[low + 1 : high + 1]
         is_end = np.zeros(high - low, bool)
-        for separator in self._spaces + self._marks:
-            is_end[: len(following)] |= following == separator
+        is_end[: len(following)] = self._may_start_word[following]
         last = low + np.flatnonzero(is_end)
         is_end[last - low] = np.where(
-            np.isin(data[last + 1], self._marks),
-            _IS_ASCII_LETTER[data[last]],
+            self._is_mark[data[last + 1]],
+            _byte_table(string.ascii_letters)[data[last]],
             ~_ends_white_space()[data[last - 1], data[last]],
         )
         is_end[starts[(starts > low) & (starts <= high)] - low - 1] = True
@@ -203,6 +204,11 @@ def _encoder(kind: str, content: bytes) -> _Encoder:
     return _Encoder(LIBRARIES[kind](content))
 
 
+def _byte_table(characters: Container[str]) -> np.ndarray:
+    """For every byte, whether it is one of some ASCII characters."""
+    return np.array([chr(byte) in characters for byte in range(256)])
+
+
 @lru_cache
 def _ends_white_space() -> np.ndarray:
     """For the last two bytes before a position, whether they may be the end of white space."""
