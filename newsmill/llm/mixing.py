@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.llm._columns import quotient, text_or_empty, whole_row
-from newsmill.llm.prefix_sums import with_offsets
+from newsmill.llm.prefix_sums import NARROW_SHARE, with_offsets
 from newsmill.partitioning import broadcast_if_few, partitions_for, spread
 from newsmill.session import core_count
 from newsmill.workspace import checkpoint
@@ -93,8 +93,8 @@ def _allot(documents: DataFrame, mixture: Mixture) -> DataFrame:
     sized = checkpoint(texts.select("doc_id", *_placing(mixture.seed), size))
     sources = checkpoint(sized.groupBy("origin").agg(F.sum("size").alias("source_size")))
     budgets = _budgets(_weighted(sources, mixture.weights), mixture)
-    order = ["key", "doc_id", "size"]
-    placed = with_offsets(sized, F.col("size"), ["origin"], order, partitions_for(documents))
+    order, ranges = ["key", "doc_id", "size"], partitions_for(documents, NARROW_SHARE)
+    placed = with_offsets(sized, F.col("size"), ["origin"], order, ranges)
     last_epoch = F.least(F.greatest(F.col("remainder") - F.col("offset"), F.lit(0)), "size")
     taken = F.col("epochs") * F.col("size") + last_epoch
     return placed.join(broadcast_if_few(budgets), "origin").withColumn("taken", taken)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from newsmill.llm._batches import binary_array, bytes_and_offsets, even_batches, offsets_of
 from newsmill.llm._columns import extended
-from newsmill.llm.prefix_sums import with_offsets
+from newsmill.llm.prefix_sums import NARROW_SHARE, with_offsets
 from newsmill.llm.tokenizer import Tokenizer
 from newsmill.partitioning import partitions_for, spread
 from newsmill.workspace import save_intermediate, ship_package
@@ -120,11 +120,12 @@ def pack_documents(
     encoded = save_intermediate(_encode(documents, tokenizer, end_id, stored_as, seed), "token-ids")
     queued, sizes, shares = _form_queues(encoded.drop("token_ids"), weights, max_queues)
     schedule = RoundRobin.sharing(length * window_sequences, sizes, shares)
-    order, ranges = ["key", "doc_id", "serial"], partitions_for(encoded)
+    order, ranges = ["key", "doc_id", "serial"], partitions_for(encoded, NARROW_SHARE)
     placed = with_offsets(queued, F.col("doc_tokens"), ["queue"], order, ranges)
     places = placed.select("serial", "queue", F.col("offset").alias("queue_offset"))
+    by_serial = encoded.repartition(partitions_for(encoded), "serial")
     # A hash join spares the ids a sort.
-    lined_up = encoded.repartition(ranges, "serial").join(places.hint("shuffle_hash"), "serial")
+    lined_up = by_serial.join(places.hint("shuffle_hash"), "serial")
     kept = ["doc_id", "source", "doc_tokens", "queue_offset"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

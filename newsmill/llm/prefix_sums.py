@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from newsmill.partitioning import broadcast_if_few
 from newsmill.workspace import checkpoint
 
+# About the most that ids, keys and sizes weigh, next to the documents that they stand for.
+NARROW_SHARE = 1 / 16
+
 
 def with_offsets(
     rows: DataFrame, size: Column, groups: Sequence[str], order: Sequence[Column | str], ranges: int
