@@ -1,0 +1,32 @@
+"""Thinning out a row that is repeated so often that its repeats would swamp one task."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from newsmill.workspace import checkpoint
+
+# The share of a table from which a key is frequent.
+SUPPORT = 1e-4
+
+
+def thin_repeats(
+    rows: DataFrame, keys: DataFrame, table_rows: int, support: float = SUPPORT
+) -> DataFrame:
+    """Leave one row of each frequent key, and all rows of the other keys.
+
+    Each task sends on one row of a frequent key at most. That costs a second scan of ``rows``,
+    which is spared if no key is frequent.
+
+    Args:
+        keys: The key columns of every row that may be frequent, cheap to read.
+        table_rows: The number of rows in the whole table.
+        support: The share of them above which a key is frequent. Fewer than ``1 / support`` keys
+            can be, and only those are broadcast.
+    """
+    key = keys.columns
+    counts = keys.groupBy(key).count()
+    frequent = checkpoint(counts.where(F.col("count") > max(1, support * table_rows)).select(key))
+    if frequent.isEmpty():
+        return rows
+    single = rows.join(F.broadcast(frequent), key, "left_semi").dropDuplicates(key)
+    return rows.join(F.broadcast(frequent), key, "left_anti").unionByName(single)

@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsmill.llm._columns import id_order, text_or_empty, whole_row
+from newsmill.llm._repeats import SUPPORT, thin_repeats
 from newsmill.partitioning import partitions_for, spread
 from newsmill.session import core_count
 from newsmill.workspace import checkpoint
 
-SUPPORT = 1e-4
-
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -53,13 +52,15 @@ def find_exact_duplicates(documents: DataFrame, support: float = SUPPORT) -> Dat
 def drop_exact_duplicates(documents: DataFrame, support: float = SUPPORT) -> DataFrame:
     """The rows that :func:`find_exact_duplicates` marks as kept, with all their columns.
 
-    The copies of frequent texts are removed before the one shuffle of the remaining rows.
+    The copies of frequent texts are removed before the one shuffle of the remaining rows, and that
+    includes frequent repeats of the winning row itself.
     """
     ranked = documents.select(_digest(), _rank(F.xxhash64("text")), whole_row())
-    winners = _frequent_winners(checkpoint(ranked.drop("row")), support)
-    contenders = ranked.join(winners, "digest", "left").where(
-        F.isnull("winner") | (F.col("rank") == F.col("winner"))
-    )
+    digests = checkpoint(ranked.drop("row"))
+    winners, wins = _frequent_winners(digests, support), F.col("rank") == F.col("winner")
+    winning = digests.join(winners, "digest").where(wins).select("digest")
+    contenders = ranked.join(winners, "digest", "left").where(F.isnull("winner") | wins)
+    contenders = thin_repeats(contenders, winning, digests.count(), support)
     grouped = contenders.select(ranked.columns).repartition(partitions_for(documents), "digest")
     place = F.row_number().over(Window.partitionBy("digest").orderBy("rank"))
     return grouped.withColumn("place", place).where(F.col("place") == 1).select("row.*")

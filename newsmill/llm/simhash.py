@@ -18,6 +18,7 @@ from xxhash import xxh64_intdigest
 
 from newsmill.llm._batches import each_as_bytes, word_blocks
 from newsmill.llm._columns import id_order, whole_row
+from newsmill.llm._repeats import thin_repeats
 from newsmill.llm.components import connected_components
 from newsmill.llm.hamming_join import link_fingerprints
 from newsmill.partitioning import look_up, partitions_for, spread
@@ -63,11 +64,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of :func:`find_near_duplicates`: that with the smallest ``doc_id``.
 
-    All columns are kept. Exactly one row stays also where ids repeat or are null.
+    All columns are kept. Exactly one row stays also where ids repeat or are null, and a row that
+    is repeated very often is thinned out before the texts are shuffled.
     """
-    groups = _groups(_fingerprinted(documents, shingle_words), max_distance)
+    fingerprints = _fingerprinted(documents, shingle_words)
+    groups = _groups(fingerprints, max_distance)
     winners = groups.where(F.col("identity") == F.col("winner")).select("identity")
     rows = documents.select(_identity(), whole_row())
+    rows = thin_repeats(rows, fingerprints.select("identity"), fingerprints.count())
     rows = rows.repartition(partitions_for(documents), "identity")
     repeat_no = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
     kept = rows.join(winners, "identity", "left_semi").withColumn("repeat_no", repeat_no)

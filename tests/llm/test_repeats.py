@@ -1,0 +1,36 @@
+"""Deduplication of a table in which one and the same row is repeated very often."""
+
+import pytest
+
+from newsmill.llm._repeats import thin_repeats
+from newsmill.llm.exact_dedup import drop_exact_duplicates
+from newsmill.llm.simhash import drop_near_duplicates
+from tests.comparing import assert_same_rows
+from tests.llm.corpus import document, prose
+
+
+def shuffled_rows(plan):
+    """How many whole rows each shuffle of a finished plan wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    children = plan.children()
+    found = [count for n in range(children.size()) for count in shuffled_rows(children.apply(n))]
+    if plan.nodeName() == "Exchange" and "text:string" in plan.schema().catalogString():
+        found.append(plan.metrics().apply("shuffleRecordsWritten").value())
+    return found
+
+
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_frequent_repeats_of_a_row_are_not_shuffled(corpus_of, drop):
+    distinct = [document(n or None, prose(30, n)) for n in range(20)]
+    kept = drop(corpus_of(distinct + distinct[:2] * 2000).frame)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(distinct, key=str)
+    assert 20 <= sum(shuffled_rows(kept._jdf.queryExecution().executedPlan())) < 40
+
+
+def test_only_frequent_keys_are_thinned_out(frame):
+    table = frame("key long, value string", [(1, "often")] * 50 + [(2, "twice")] * 2)
+    thinned = thin_repeats(table, table.select("key"), 52, support=0.1)
+    assert_same_rows(thinned, [(1, "often"), (2, "twice"), (2, "twice")])
