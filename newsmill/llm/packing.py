@@ -21,7 +21,7 @@ from newsmill.llm._batches import binary_array, bytes_and_offsets, even_batches,
 from newsmill.llm._columns import extended
 from newsmill.llm.prefix_sums import NARROW_SHARE, with_offsets
 from newsmill.llm.tokenizer import Tokenizer
-from newsmill.partitioning import partitions_for, spread
+from newsmill.partitioning import look_up, partitions_for, spread
 from newsmill.workspace import save_intermediate, ship_package
 
 SEQUENCE_LENGTH = 2048
@@ -110,7 +110,8 @@ def pack_documents(
             queues last to the end. With others, a queue that runs dry leaves its share to the rest,
             and one without weight is served last, in single tokens.
         window_sequences: Over how many sequences the proportions hold. More make pieces longer.
-        max_queues: Beyond so many sources, the smallest ones share a queue.
+        max_queues: Beyond so many sources, the smallest ones share a queue. They take turns in it
+            by their weights, a document at a time, so each still gets its proportion.
         seed: Decides the order of the documents in each queue.
     """
     if min(length, window_sequences, max_queues) < 1:
@@ -121,6 +122,11 @@ def pack_documents(
     queued, sizes, shares = _form_queues(encoded.drop("token_ids"), weights, max_queues)
     schedule = RoundRobin.sharing(length * window_sequences, sizes, shares)
     order, ranges = ["key", "doc_id", "serial"], partitions_for(encoded, NARROW_SHARE)
+    if len(sizes) == max_queues:
+        shared = F.col("queue") == max_queues - 1
+        timed = _with_due_times(queued.where(shared), weights, order, ranges)
+        queued = timed.unionByName(queued.where(~shared).withColumn("due", F.lit(0.0)))
+        order = ["due", *order]
     placed = with_offsets(queued, F.col("doc_tokens"), ["queue"], order, ranges)
     places = placed.select("serial", "queue", F.col("offset").alias("queue_offset"))
     by_serial = encoded.repartition(partitions_for(encoded), "serial")
@@ -193,6 +199,27 @@ def _form_queues(
     return sized.withColumn("queue", F.coalesce(*own, F.lit(len(largest)))), sizes, shares
 
 
+def _with_due_times(
+    sized: DataFrame, weights: Mapping[str | None, float] | None, order: list[str], ranges: int
+) -> DataFrame:
+    """Add when each document is ``due``, for sources that take turns with whole documents.
+
+    A source earns credit at the rate of its weight, and a document is due once that covers the
+    source's earlier documents and half of itself. Those of a source without weight come last.
+    """
+    if weights is None:
+        shares = sized.groupBy("source").agg(F.sum("doc_tokens").alias("weight"))
+    else:
+        named = [(source, float(weight)) for source, weight in weights.items()]
+        shares = sized.sparkSession.createDataFrame(named, "source string, weight double")
+    # Wrapped, so that the null source joins too.
+    origin = F.struct("source").alias("origin")
+    weighted = look_up(sized.select("*", origin), shares.select(origin, "weight"), "origin")
+    placed = with_offsets(weighted, F.col("doc_tokens"), ["origin"], order, ranges)
+    due = F.try_divide(F.col("offset") + F.col("doc_tokens") / 2, "weight")
+    return placed.select(*sized.columns, F.coalesce(due, F.lit(float("inf"))).alias("due"))
+
+
 def _cut_pieces(
     documents: pa.RecordBatch, schedule: RoundRobin, length: int, stored_as: np.dtype
 ) -> tuple[np.ndarray, list]:

@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -99,3 +100,16 @@ def test_small_sources_share_a_queue_and_sequences_are_assembled(frame, tokenize
         for piece in sequence.pieces:
             rebuilt[piece.doc_id] += ids[piece.offset : piece.offset + piece.length]
     assert rebuilt == {row[0]: [*library_ids(row[1]), 70_000] for row in table}
+
+
+@pytest.mark.parametrize("weights", [None, {"large": 8, "a": 3, None: 1}])
+def test_sources_that_share_a_queue_keep_their_proportions(frame, tokenizer, weights):
+    sources = ["large"] * 160 + ["a"] * 60 + [None] * 20 + ["unweighted"] * 5
+    table = [document(n, prose(9, 0), source=source) for n, source in enumerate(sources)]
+    pieces = pack_documents(frame(DOCUMENTS, table), tokenizer, 1, weights=weights, max_queues=2)
+    starts = rows(pieces.where("start = 0"), "sequence_id", "offset", "source")
+    served = [source for *_, source in sorted(starts) if source != "large"]
+    assert Counter(served) == Counter(sources[160:])
+    lead = np.cumsum([{"a": 1, None: -3}.get(source, 0) for source in served])
+    assert np.abs(lead).max() <= 2
+    assert weights is None or served[-5:] == ["unweighted"] * 5
