@@ -75,15 +75,14 @@ def _count_trigrams(texts: list[str]) -> tuple[np.ndarray, ...]:
     if len(texts) == 1 and len(texts[0]) > _BLOCK_CHARACTERS:
         return _count_long_text(texts[0])
     symbol_of, is_letter = _alphabet()
-    points = np.frombuffer("".join(f" {text} " for text in texts).encode("utf-32-le"), np.uint32)
+    points = _code_points("".join(f" {text} " for text in texts))
     sizes = np.array([len(text) + 2 for text in texts])
     starts = np.cumsum(sizes) - sizes
     lettered = np.flatnonzero(np.logical_or.reduceat(is_letter[points], starts))
     symbols = symbol_of[points]
     kept = (symbols != _GAP) | (np.roll(symbols, 1) != _GAP)
     kept[starts] = True
-    symbols = symbols[kept].astype(np.int64)
-    trigrams = symbols[:-2] << 42 | symbols[1:-1] << 21 | symbols[2:]
+    trigrams = _trigrams(symbols[kept])
     ends = np.cumsum(np.add.reduceat(kept, starts, dtype=np.int64))
     found = [
         np.unique(trigrams[low : max(low, high - 2)], return_counts=True)
@@ -94,16 +93,28 @@ def _count_trigrams(texts: list[str]) -> tuple[np.ndarray, ...]:
 
 
 def _count_long_text(text: str) -> tuple[np.ndarray, ...]:
-    """Count a long text in stretches that end at a space where there is one, and add them up."""
-    trigrams = counts = lettered = np.zeros(0, np.int64)
-    start, half = 0, _BLOCK_CHARACTERS // 2
-    while start < len(text):
-        end = max(start + half, text.find(" ", start + half, start + 2 * half))
-        _, more, more_counts, letters = _count_trigrams([text[start:end]])
+    """The same counts for one long text, read in stretches that overlap by two symbols."""
+    symbol_of, is_letter = _alphabet()
+    trigrams = counts = np.zeros(0, np.int64)
+    symbols, lettered, text = np.array([_GAP]), False, f"{text} "
+    for start in range(0, len(text), _BLOCK_CHARACTERS):
+        points = _code_points(text[start : start + _BLOCK_CHARACTERS])
+        lettered |= is_letter[points].any()
+        symbols = np.append(symbols[-2:], symbol_of[points])
+        symbols = symbols[np.append(True, (symbols[1:] != _GAP) | (symbols[:-1] != _GAP))]
+        more, more_counts = np.unique(_trigrams(symbols), return_counts=True)
         trigrams, merged = np.unique(np.append(trigrams, more), return_inverse=True)
         counts = np.bincount(merged, np.append(counts, more_counts))
-        start, lettered = end, np.union1d(lettered, letters)
-    return np.zeros(len(trigrams), np.int64), trigrams, counts, lettered
+    return np.zeros(len(trigrams), np.int64), trigrams, counts, np.flatnonzero([lettered])
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _trigrams(symbols: np.ndarray) -> np.ndarray:
+    symbols = symbols.astype(np.int64, copy=False)
+    return symbols[:-2] << 42 | symbols[1:-1] << 21 | symbols[2:]
 
 
 @lru_cache

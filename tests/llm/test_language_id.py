@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from newsmill.llm import language_id, queries
+from newsmill.llm import _profiles, language_id, queries
 from newsmill.llm._profiles import bundle, letter_vector
 from newsmill.llm.language_id import fit_language_model, identify_languages, keep_identified
 from tests.comparing import rows
@@ -33,6 +33,15 @@ def test_profiles_bind_and_bundle_letter_vectors():
     assert lettered.tolist() == [False, True, False, True, True, True]
 
 
+@pytest.mark.parametrize("stretch", [1, 2, 7])
+@pytest.mark.parametrize("text", ["12 34 !? 56", "  Ab,   ab ab 12345678 AB", "語言之間沒有空格" * 3])
+def test_a_long_text_has_the_same_profile_wherever_it_is_cut(monkeypatch, text, stretch):
+    monkeypatch.setattr(_profiles, "_BLOCK_CHARACTERS", stretch)
+    found, lettered = bundle(pa.array([text]), np.arange(1), 64)
+    assert np.array_equal(found, [profile(text, 64)])
+    assert lettered.tolist() == [any(map(str.isalpha, text))]
+
+
 def test_every_document_gets_a_language(spark, corpus):
     found = queries.document_languages(spark, corpus.tables_dir).collect()
     assert Counter(row.doc_id for row in found) == Counter(row["doc_id"] for row in corpus.rows)
