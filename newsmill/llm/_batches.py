@@ -8,6 +8,7 @@ import pyarrow as pa
 
 _BLOCK_BYTES = 1 << 20
 _WORD_END = re.compile(rb"\s|\Z")
+_LINE_END = re.compile(rb"[\r\n]|\Z")
 
 
 def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,8 +69,17 @@ def each_as_bytes(texts: pa.Array) -> Iterator[bytes]:
 
 def word_blocks(text: bytes) -> Iterator[bytes]:
     """A text in blocks of about a megabyte that end at white space."""
+    return _blocks(text, _WORD_END)
+
+
+def line_blocks(text: bytes) -> Iterator[bytes]:
+    """A text in blocks of whole lines, of about a megabyte where its lines are shorter."""
+    return _blocks(text, _LINE_END)
+
+
+def _blocks(text: bytes, boundary: re.Pattern) -> Iterator[bytes]:
     start = 0
     while start < len(text):
-        end = _WORD_END.search(text, start + _BLOCK_BYTES).end()
+        end = boundary.search(text, start + _BLOCK_BYTES).end()
         yield text[start:end]
         start = end

@@ -2,14 +2,13 @@
 
 import math
 import string
-from collections import Counter
-from operator import eq
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
+from xxhash import xxh3_64_intdigest
 
-from newsmill.llm._batches import each_as_bytes, list_array, word_blocks
+from newsmill.llm._batches import each_as_bytes, line_blocks, list_array, word_blocks
 from newsmill.tasks import apply_to_column
 
 # Kinds of ASCII characters whose shares of a text are measured.
@@ -45,6 +44,8 @@ FEATURE_NAMES = (*_CHARACTER_KINDS, *_LINE_KINDS, *_WORD_KINDS, "log_words", "lo
 _SENTENCE_ENDS = tuple(end.encode() for end in (".", "!", "?", '"', "”", "。"))
 _SHORT_LINE_BYTES = 30
 _OVERLONG_WORD_BYTES = 30
+# Any large odd number, to make one hash of those of two words.
+_PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _IS_OF_KIND = np.array([[chr(n) in kind for n in range(256)] for kind in _CHARACTER_KINDS.values()])
 
 
@@ -52,7 +53,7 @@ def text_features(text: Column | str) -> Column:
     """The values of ``FEATURE_NAMES`` for a whole text. They are all 0 for a null or empty one.
 
     Shares are given as their square roots, which spreads out the small ones. A text is read a
-    megabyte at a time, and repeats are looked for within each megabyte.
+    megabyte at a time. Its words and lines are kept as hashes, so repeats count at any distance.
     """
 
     def measure_texts(texts: pa.Array) -> pa.Array:
@@ -63,36 +64,46 @@ def text_features(text: Column | str) -> Column:
 
 
 def _measure(text: bytes) -> np.ndarray:
-    of_bytes = np.zeros(len(_CHARACTER_KINDS) + len(_LINE_KINDS))
-    of_words, word_count = np.zeros(len(_WORD_KINDS)), 0
-    for block in word_blocks(text):
-        words = block.split()
-        histogram = np.bincount(np.frombuffer(block, np.uint8), minlength=256)
-        of_bytes += [*_IS_OF_KIND @ histogram, *_count_lines(block)]
-        of_words += _count_words(words)
-        word_count += len(words)
-    shares = np.append(of_bytes / max(len(text), 1), of_words / max(word_count, 1))
+    if not text:
+        return np.zeros(len(FEATURE_NAMES))
+    blocks = (np.frombuffer(block, np.uint8) for block in word_blocks(text))
+    histogram = sum(np.bincount(block, minlength=256) for block in blocks)
+    of_bytes = np.array([*_IS_OF_KIND @ histogram, *_count_lines(text)])
+    word_count, of_words = _count_words(text)
+    shares = np.append(of_bytes / len(text), np.array(of_words) / max(word_count, 1))
     sizes = [math.log1p(word_count), math.log1p(len(text) / max(word_count, 1))]
     return np.append(np.sqrt(shares), sizes)
 
 
-def _count_words(words: list[bytes]) -> list[int]:
-    counts, following = Counter(words), words[1:]
-    return [
-        len(words) - len(counts),
-        max(counts.values(), default=1) - 1,
-        sum(map(eq, words, following)),
-        len(following) - len(set(zip(words, following))),
-        sum(map(bytes.isupper, words)),
-        sum(map(bytes.istitle, words)),
-        sum(len(word) > _OVERLONG_WORD_BYTES for word in words),
-    ]
-
-
-def _count_lines(block: bytes) -> list[int]:
-    lines = list(map(bytes.strip, block.splitlines()))
-    return [
-        sum(map(len, lines)) - sum(map(len, set(lines))),
-        sum(len(line) for line in lines if len(line) < _SHORT_LINE_BYTES),
-        sum(len(line) for line in lines if not line.endswith(_SENTENCE_ENDS)),
-    ]
+def _count_words(text: bytes) -> tuple[int, list[int]]:
+    """The number of words, and that of each of ``_WORD_KINDS``."""
+    parts, upper_case, capitalised, overlong = [], 0, 0, 0
+    for block in word_blocks(text):
+        words = block.split()
+        parts.append(_hashes(words))
+        upper_case += sum(map(bytes.isupper, words))
+        capitalised += sum(map(bytes.istitle, words))
+        overlong += sum(len(word) > _OVERLONG_WORD_BYTES for word in words)
+    hashes = np.concatenate(parts)
+    repeats = np.unique(hashes, return_counts=True)[1] - 1
+    doubled = np.count_nonzero(hashes[:-1] == hashes[1:])
+    pairs = np.sort(hashes[:-1] * _PAIR_FACTOR + hashes[1:])
+    repeated_pairs = np.count_nonzero(pairs[:-1] == pairs[1:])
+    repetition = [repeats.sum(), repeats.max(initial=0), doubled, repeated_pairs]
+    return len(hashes), [*repetition, upper_case, capitalised, overlong]
+
+
+def _count_lines(text: bytes) -> list[int]:
+    """The bytes in each of ``_LINE_KINDS``."""
+    hashes, lengths, unfinished = [], [], 0
+    for block in line_blocks(text):
+        lines = list(map(bytes.strip, block.splitlines()))
+        hashes.append(_hashes(lines))
+        lengths.append(np.fromiter(map(len, lines), np.int64, len(lines)))
+        unfinished += sum(len(line) for line in lines if not line.endswith(_SENTENCE_ENDS))
+    sizes, firsts = np.concatenate(lengths), np.unique(np.concatenate(hashes), return_index=True)[1]
+    return [sizes.sum() - sizes[firsts].sum(), sizes[sizes < _SHORT_LINE_BYTES].sum(), unfinished]
+
+
+def _hashes(values: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, values), np.uint64, len(values))

@@ -81,3 +81,12 @@ def test_features_cover_the_whole_text(evaluate):
     assert null == blank and not any(null.values())
     assert short["upper_case_words"] == short["doubled_words"] == pytest.approx(0.5**0.5)
     assert long["symbols"] == pytest.approx(0.5**0.5)
+
+
+def test_repeats_count_however_far_apart_they_are(evaluate):
+    half = "".join(f"a{n} b{n} c{n}\n" for n in range(100_000))
+    (found,) = (dict(zip(FEATURE_NAMES, f)) for f in evaluate(text_features, [2 * half]))
+    assert found["repeated_words"] == pytest.approx(0.5**0.5)
+    assert found["repeated_word_pairs"] == pytest.approx((299_999 / 600_000) ** 0.5)
+    assert found["repeated_lines"] == pytest.approx((0.5 - 50_000 / len(half)) ** 0.5)
+    assert found["commonest_word"] == pytest.approx(600_000**-0.5)
