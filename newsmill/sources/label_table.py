@@ -1,5 +1,11 @@
-"""The label table: one current label per page, kept up to date by upserts."""
+"""The label table: one current label per page, kept up to date by upserts.
 
+A load that is small next to a bucket is appended to it, and reading takes each page's latest row.
+A bucket is rewritten with one row per page only once enough has been appended. What an upsert
+writes therefore follows the size of the load, however widely its ids are scattered.
+"""
+
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +15,11 @@ from newsmill import storage
 from newsmill.operators.answers import current_labels
 from newsmill.workspace import checkpoint
 
-_SCHEMA = "page_id long, answered_at timestamp, batch_id long, slot int, label string, bucket int"
+# "load_id" names the load that appended a row, and is null once the bucket has been rewritten.
+_SCHEMA = (
+    "page_id long, answered_at timestamp, batch_id long, slot int, label string, "
+    "load_id string, bucket int"
+)
 
 # Pages ingested together have neighbouring ids, so an upsert tends to touch few buckets.
 _BUCKETS = 32
@@ -18,30 +28,49 @@ _IDS_PER_RANGE = 1_000_000
 
 @dataclass(frozen=True)
 class LabelTable:
-    """The label table at ``path``. It allows one writer at a time."""
+    """The label table at ``path``. It allows one writer at a time.
+
+    Attributes:
+        max_appended_share: The share of appended rows above which a bucket is rewritten.
+        max_appended_loads: The number of appended loads above which it is, to keep its files few.
+    """
 
     spark: SparkSession
     path: str
+    max_appended_share: float = 0.2
+    max_appended_loads: int = 100
 
     def labels(self) -> DataFrame:
         """The current ``page_id, answered_at, batch_id, slot, label`` rows."""
-        return self._rows().where(F.isnotnull("label")).drop("bucket")
+        return current_labels(self._rows()).where(F.isnotnull("label"))
 
     def upsert(self, answers: DataFrame) -> None:
         """Insert the answers for new pages, and update known pages whose answer is newer.
 
-        The order of loads does not matter, and loading one twice changes nothing. Only the
-        buckets that a load touches are rewritten. An answer with a null label withdraws a page's.
+        The order of loads does not matter, and loading one twice changes no label. An answer with
+        a null label withdraws a page's.
         """
         bucket = F.expr(f"int(pmod(page_id div {_IDS_PER_RANGE}, {_BUCKETS}))")
-        load = checkpoint(answers.select("page_id", "answered_at", "batch_id", "slot", "label"))
-        touched = load.agg(F.collect_set(bucket)).first()[0]
-        if not touched:
-            return
-        known = self._rows().where(F.col("bucket").isin(touched)).drop("bucket")
-        merged = current_labels(known.unionByName(load)).withColumn("bucket", bucket)
-        writer = merged.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy="bucket")
+        stamp = {"load_id": F.lit(uuid.uuid4().hex), "bucket": bucket}
+        stored = self._rows()
+        load = checkpoint(answers.withColumns(stamp).to(stored.schema))
+        touched = load.agg(F.collect_set("bucket")).first()[0]
+        rows = stored.where(F.col("bucket").isin(touched)).unionByName(load)
+        crowded = self._crowded_buckets(rows)
+        is_crowded = F.col("bucket").isin(crowded)
+        if crowded:
+            merged = current_labels(rows.where(is_crowded)).withColumn("bucket", bucket)
+            writer = merged.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, mode="overwrite", partitionBy="bucket")
+        if len(crowded) < len(touched):
+            appended = current_labels(load.where(~is_crowded)).withColumns(stamp)
+            appended.write.parquet(self.path, mode="append", partitionBy="bucket")
+
+    def _crowded_buckets(self, rows: DataFrame) -> list[int]:
+        large = F.count("load_id") > self.max_appended_share * F.count("*")
+        many = F.size(F.collect_set("load_id")) > self.max_appended_loads
+        buckets = rows.groupBy("bucket").agg((large | many).alias("crowded"))
+        return [bucket for bucket, crowded in buckets.collect() if crowded]
 
     def _rows(self) -> DataFrame:
         folders = filter(storage.exists, [storage.qualify(self.spark, self.path)])

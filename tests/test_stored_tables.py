@@ -90,6 +90,24 @@ def test_label_upserts_give_the_same_table_in_any_order(spark, frame, tmp_path):
         assert current == [(1, "article"), (2, "error"), (far, "error")]
 
 
+def test_small_label_loads_are_appended_until_they_add_up(spark, frame, tmp_path):
+    ids = [million * 1_000_000 + n for million in range(3) for n in range(50)]
+    labels = LabelTable(spark, f"{tmp_path}/labels", max_appended_loads=2)
+    labels.upsert(frame(ANSWER, [(page_id, moment(1), 1, 0, "error") for page_id in ids]))
+    before = data_files(tmp_path, "bucket=*")
+
+    labels.upsert(frame(ANSWER, [(page_id, moment(2), 2, 0, "article") for page_id in ids[::50]]))
+    labels.upsert(frame(ANSWER, [(1, moment(2), 3, 0, None), (2, moment(0), 3, 1, "unknown")]))
+    expected = dict.fromkeys(ids, "error") | dict.fromkeys(ids[::50], "article")
+    del expected[1]
+    assert before < data_files(tmp_path, "bucket=*")
+    assert rows(labels.labels(), "page_id", "label") == sorted(expected.items())
+
+    labels.upsert(frame(ANSWER, [(1, moment(0), 4, 0, "unknown")]))
+    assert spark.read.parquet(f"{labels.path}/bucket=0").count() == 50
+    assert rows(labels.labels(), "page_id", "label") == sorted(expected.items())
+
+
 def test_exports_write_one_file_per_archive_and_keep_rejects(frame, tmp_path):
     pages = frame("stored_pages", PAGES)
     labels = frame("page_id long, label string", [(2, "error"), (3, "article")])
