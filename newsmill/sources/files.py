@@ -18,6 +18,7 @@ from newsmill.workspace import checkpoint
 
 _BYTES_PER_TASK = 32 << 20
 _SMALLEST_SHARED_FILE = 1 << 20
+_BRANCHES = pa.schema({"branch": pa.string(), "recursive": pa.bool_()})
 _LANDED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -28,11 +29,14 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return checkpoint(walk_files(spark, folder))
 
 
-def walk_files(spark: SparkSession, folder: str) -> DataFrame:
+def walk_files(spark: SparkSession, folder: str, within: Iterable[str] | None = None) -> DataFrame:
     """The files below a folder: ``file`` (the relative path), ``path`` and ``size``.
 
     Each subfolder is listed by a task of its own. Unlike Spark's file sources this keeps empty
     files, which are faults to be reported. Like them, it hides names starting with ``.`` or ``_``.
+
+    Args:
+        within: The only subfolders to list, as relative paths. None of them may hold another.
     """
     root = storage.qualify(spark, folder)
 
@@ -41,8 +45,8 @@ def walk_files(spark: SparkSession, folder: str) -> DataFrame:
             if size is not None:
                 yield branch + name, f"{root}/{branch}{name}", size
 
-    branches = _branches(root)
-    work = pa.table({"branch": list(branches), "recursive": list(branches.values())})
+    branches = _branches(root) if within is None else {f"{name}/": True for name in within}
+    work = pa.table([list(branches), list(branches.values())], schema=_BRANCHES)
     files = expand_rows(
         spark.createDataFrame(work),
         list_branch,

@@ -6,6 +6,7 @@ line. Appending adds a file, so it works on object stores and cannot lose an ear
 
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from newsmill.functions.names import month_path, original_name
 from newsmill.functions.text import trim_white_space
 from newsmill.sources.file_sink import write_files
 from newsmill.sources.files import walk_files
-from newsmill.sources.manifests import read_monthly_lines
+from newsmill.sources.manifests import Month, read_monthly_lines
 from newsmill.workspace import checkpoint
 
 LEDGER_NAME = "completed"
@@ -23,19 +24,36 @@ LEDGER_NAME = "completed"
 _LEDGER_FILE = LEDGER_NAME + "(-[0-9a-f]{32})?"
 
 
-def read_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of all ledgers: ``out_name, crawl_year, crawl_month``. A missing one is empty."""
-    paths = [storage.qualify(spark, data_dir)]
-    for level in ("-?[0-9]+", "-?[0-9]+", _LEDGER_FILE):
-        paths = [
-            f"{folder}/{name}"
-            for folder in paths
-            for name, size in storage.entries(folder)
-            if re.fullmatch(level, name) and (size is None or level == _LEDGER_FILE)
-        ]
+def read_ledgers(
+    spark: SparkSession, data_dir: str, months: Iterable[Month] | None = None
+) -> DataFrame:
+    """The lines of the ledgers: ``out_name, crawl_year, crawl_month``. A missing one is empty.
+
+    If ``months`` are given, the folders of all other months are not even listed.
+    """
+    root = storage.qualify(spark, data_dir)
+    wanted = None if months is None else set(map(tuple, months))
+    paths = [
+        f"{root}/{year}/{month}/{name}"
+        for year in _numbered_folders(root)
+        for month in _numbered_folders(f"{root}/{year}")
+        if wanted is None or (int(year), int(month)) in wanted
+        for name, _ in storage.entries(f"{root}/{year}/{month}")
+        if re.fullmatch(_LEDGER_FILE, name)
+    ]
     return read_monthly_lines(spark, paths, "out_name")
 
 
+def months_of(rows: DataFrame) -> list[Month]:
+    """The distinct ``crawl_year`` and ``crawl_month`` of a table."""
+    return list(map(tuple, rows.select("crawl_year", "crawl_month").distinct().collect()))
+
+
+def month_files(spark: SparkSession, data_dir: str, months: Iterable[Month]) -> DataFrame:
+    """The file table of some months' folders, with each ``file`` relative to ``data_dir``."""
+    return walk_files(spark, data_dir, [f"{year:04}/{month:02}" for year, month in months])
+
+
 def append_to_ledgers(outputs: DataFrame, data_dir: str) -> None:
     """Add each row's ``out_name`` to the ledger of its ``crawl_year`` and ``crawl_month``."""
     lines = outputs.select(
@@ -51,7 +69,7 @@ def withdraw_from_ledgers(outputs: DataFrame, data_dir: str) -> None:
 
     Only the ledger files with such a line are written anew, and their other lines stay as they are.
     """
-    lines = read_ledgers(outputs.sparkSession, data_dir).select(
+    lines = read_ledgers(outputs.sparkSession, data_dir, months_of(outputs)).select(
         "crawl_year",
         "crawl_month",
         trim_white_space("out_name").alias("out_name"),
@@ -68,10 +86,12 @@ def withdraw_from_ledgers(outputs: DataFrame, data_dir: str) -> None:
     write_files(pieces, data_dir)
 
 
-def list_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The file table of the outputs beside the ledgers, named as the ledgers would log them."""
-    files = without_bookkeeping(walk_files(spark, data_dir))
-    return as_outputs(files.withColumn("file", original_name("file")))
+def list_outputs(
+    spark: SparkSession, data_dir: str, months: Iterable[Month] | None = None
+) -> DataFrame:
+    """The file table of the outputs of some or all months, named as the ledgers would log them."""
+    files = walk_files(spark, data_dir) if months is None else month_files(spark, data_dir, months)
+    return as_outputs(without_bookkeeping(files).withColumn("file", original_name("file")))
 
 
 def as_outputs(files: DataFrame) -> DataFrame:
@@ -88,3 +108,8 @@ def without_bookkeeping(files: DataFrame) -> DataFrame:
     ledgers = rf"(\A|\d/){_LEDGER_FILE}\z"
     tables = r"(\A|/)(labelled|pages|rejects|reports)/.*/part-[^/]*\.parquet\z"
     return files.where(~F.col("file").rlike(f"{ledgers}|{tables}"))
+
+
+def _numbered_folders(parent: str) -> list[str]:
+    found = storage.entries(parent)
+    return [name for name, size in found if size is None and re.fullmatch("-?[0-9]+", name)]
