@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsmill.functions.markup import full_text, page_text
 from newsmill.functions.prompts import MODEL_TEXT_BYTES, PROMPT_END, PROMPT_START, prompt
 from newsmill.functions.text import squeeze_text, truncate_bytes
-from newsmill.partitioning import cluster_by_archive, drop_copies
+from newsmill.partitioning import cluster_by_archive, drop_copies, thin_hot_copies
 
 
 def distinct_pages(rows: DataFrame) -> DataFrame:
@@ -15,9 +15,10 @@ def distinct_pages(rows: DataFrame) -> DataFrame:
 
 
 def distinct_in_file_order(pages: DataFrame) -> DataFrame:
-    """Keep one copy of each page, in even ranges of file order. One shuffle does both."""
-    ranges = cluster_by_archive(pages.withColumn("page_id", _required_id()))
-    return ranges.dropDuplicates(["archive_name", "record_idx", "page_id"])
+    """Keep one copy of each page, in even ranges of file order. One shuffle of pages does both."""
+    place = ["archive_name", "record_idx", "page_id"]
+    thinned = thin_hot_copies(pages.withColumn("page_id", _required_id()), place)
+    return cluster_by_archive(thinned).dropDuplicates(place)
 
 
 def extract_text(pages: DataFrame, separator: str = "") -> DataFrame:

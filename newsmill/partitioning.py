@@ -16,6 +16,7 @@ _NEGLIGIBLE_BYTES = 256 << 10
 _ROWS_PER_SALT = 256
 _MAX_SALTS = 10_000
 _MAX_SALTED_KEYS = 10_000
+_HOT_COPIES = 1000
 
 
 def partitions_for(rows: DataFrame, share: float = 1.0) -> int:
@@ -69,6 +70,22 @@ def drop_copies(rows: DataFrame, key: list[str]) -> DataFrame:
     return thinned.dropDuplicates(key)
 
 
+def thin_hot_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Leave one row of each very frequent key, so that its copies cannot swamp one task later.
+
+    Other keys keep all their rows, for the shuffle that follows to settle. Counting reads only the
+    key columns, and a table without such a key is returned as it is.
+    """
+    copies = rows.groupBy(key).agg(F.count("*").alias("_copies"))
+    frequent = copies.where(F.col("_copies") > _HOT_COPIES)
+    if frequent.isEmpty():
+        return rows
+    hottest = frequent.orderBy(F.desc("_copies")).limit(_MAX_SALTED_KEYS)
+    hot = F.broadcast(checkpoint(hottest.select(key)))
+    single = rows.join(hot, key, "left_semi").dropDuplicates(key)
+    return rows.join(hot, key, "left_anti").unionByName(single).select(rows.columns)
+
+
 def cluster_by_archive(rows: DataFrame) -> DataFrame:
     """Cut rows into even ranges of file order: small archives are gathered, large ones split."""
     # A range of many small archives is slow to write, so there are more ranges than cores.

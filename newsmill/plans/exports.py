@@ -13,7 +13,7 @@ from newsmill.operators.texts import (
     drop_empty_text,
     full_texts,
 )
-from newsmill.partitioning import cluster_by_archive
+from newsmill.partitioning import cluster_by_archive, thin_hot_copies
 from newsmill.plans.ingest import clean_archives
 from newsmill.rules import CleanRules
 from newsmill.sources.file_sink import write_files, write_files_with_notes
@@ -54,7 +54,8 @@ def export_labelled(
     place = ["archive_name", "record_idx", "page_id"]
     # Labels are sent to their pages' place in file order, so the markup is shuffled only there.
     placed = distinct_pages(pages.select(place)).join(labels.select("page_id", "label"), "page_id")
-    both = pages.select(*place, "url", "html").unionByName(placed, allowMissingColumns=True)
+    markup = thin_hot_copies(pages.select(*place, "url", "html"), place)
+    both = markup.unionByName(placed, allowMissingColumns=True)
     values = [F.first(name, ignorenulls=True).alias(name) for name in ("url", "html", "label")]
     merged = cluster_by_archive(both).groupBy(place).agg(*values)
     return _export(merged.where(F.isnotnull("label")), out_dir, True, with_pages)
