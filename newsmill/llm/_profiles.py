@@ -1,10 +1,15 @@
-"""The hyperdimensional profiles of a block of texts, as one matrix product."""
+"""The hyperdimensional profiles of a block of texts.
+
+Vectors stay packed, a bit per sign, while they are bound and counted. The cost is thus the same for
+every trigram of a text, whether its script has thirty letters or thousands.
+"""
 
 import hashlib
 import sys
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import ixor
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +18,13 @@ from newsmill.llm._batches import bytes_and_offsets, even_slices
 
 _BLOCK_CHARACTERS = 1 << 20
 _BLOCK_TEXTS = 512
-_BLOCK_TRIGRAMS = 512
 _GAP = ord(" ")
 
+# Vectors are added up in runs of as many as a counter of four bits can hold.
+_RUN_LENGTH = 15
+_RUNS_PER_STEP = 64
+_COUNTER_UNITS = np.uint64(0x1111_1111_1111_1111)
+
 
 def blocks(texts: pa.Array) -> Iterator[slice]:
     """Runs of texts that are bounded both in bytes and in number."""
@@ -30,40 +39,82 @@ def bundle(texts: pa.Array, owners: np.ndarray, dimensions: int) -> tuple[np.nda
     A trigram that a text holds n times weighs the number of binary digits of n, so that a repeated
     word does not drown out the rest.
     """
-    count = owners.max() + 1
-    profiles, lettered = np.zeros((count, dimensions)), np.zeros(count, bool)
+    lettered = np.zeros(owners.max() + 1, bool)
     rows, trigrams, repeats, with_letters = _count_trigrams([t or "" for t in texts.tolist()])
     lettered[owners[with_letters]] = True
-    order = np.argsort(trigrams)
-    rows, trigrams, weights = owners[rows[order]], trigrams[order], np.frexp(repeats[order])[1]
-    is_new = np.diff(trigrams, prepend=-1) != 0
-    distinct, columns = trigrams[is_new], np.cumsum(is_new) - 1
-    for low in range(0, len(distinct), _BLOCK_TRIGRAMS):
-        bits = _bind(distinct[low : low + _BLOCK_TRIGRAMS], dimensions)
-        part = slice(*np.searchsorted(columns, [low, low + len(bits)]))
-        cells = rows[part] * len(bits) + columns[part] - low
-        matrix = np.bincount(cells, weights[part], count * len(bits)).reshape(count, -1)
-        # A bit b stands for 1 - 2b. All sums are small integers, which float32 holds exactly.
-        profiles += matrix.sum(axis=1, keepdims=True) - 2 * (matrix.astype(np.float32) @ bits)
-    return profiles, lettered
+    distinct, numbers = np.unique(trigrams, return_inverse=True)
+    owners, weights = owners[rows].astype(np.int64), np.frexp(repeats)[1]
+    if len(lettered) < len(texts):
+        # A trigram that several texts of one owner hold is added once, with all their weight.
+        pairs, merged = np.unique(owners << 32 | numbers, return_inverse=True)
+        (owners, numbers), weights = np.divmod(pairs, 1 << 32), np.bincount(merged, weights)
+    vectors = _TrigramVectors(distinct, dimensions)
+    ones = _count_ones(vectors, numbers, owners, weights.astype(np.int64), len(lettered))
+    # A bit b stands for 1 - 2b.
+    totals = np.bincount(owners, weights, len(lettered))
+    return totals[:, None] - 2 * ones[:, :dimensions], lettered
 
 
 @lru_cache(maxsize=1 << 16)
 def letter_vector(letter: int, rotation: int, dimensions: int) -> np.ndarray:
-    """The random vector of a code point, rotated, as packed bits."""
+    """The random vector of a code point, rotated, as packed bits padded to a multiple of 64."""
     random_bytes = hashlib.shake_128(letter.to_bytes(4)).digest(-(-dimensions // 8))
     bits = np.unpackbits(np.frombuffer(random_bytes, np.uint8), count=dimensions)
-    return np.packbits(np.roll(bits, rotation))
-
-
-def _bind(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
-    """The vectors of some trigrams as bits, on which multiplying signs is exclusive or."""
-    bound = 0
-    for rotation in range(3):
-        letters, positions = np.unique(trigrams >> 21 * rotation & 0x1FFFFF, return_inverse=True)
-        vectors = [letter_vector(letter, rotation, dimensions) for letter in letters.tolist()]
-        bound = bound ^ np.stack(vectors)[positions]
-    return np.unpackbits(bound, axis=1, count=dimensions).astype(np.float32)
+    return np.packbits(np.append(np.roll(bits, rotation), np.zeros(-dimensions % 64, np.uint8)))
+
+
+class _TrigramVectors:
+    """The vectors of some trigrams, bound on demand from those of their letters."""
+
+    def __init__(self, trigrams: np.ndarray, dimensions: int):
+        self.words = -(-dimensions // 64)
+        self._factors = []
+        for rotation in range(3):
+            letters, places = np.unique(trigrams >> 21 * rotation & 0x1FFFFF, return_inverse=True)
+            packed = b"".join(letter_vector(n, rotation, dimensions) for n in letters.tolist())
+            self._factors.append((np.frombuffer(packed, np.uint64).reshape(-1, self.words), places))
+
+    def bind(self, numbers: np.ndarray) -> np.ndarray:
+        """The packed bits of these trigrams, on which multiplying signs is exclusive or."""
+        factors = (table.take(places[numbers], axis=0) for table, places in self._factors)
+        return reduce(ixor, factors)
+
+
+def _count_ones(
+    vectors: _TrigramVectors,
+    numbers: np.ndarray,
+    owners: np.ndarray,
+    weights: np.ndarray,
+    count: int,
+) -> np.ndarray:
+    """For each of ``count`` owners and each bit, the weight of its trigrams that have it set."""
+    order = np.argsort(groups := owners << 32 | weights)
+    # The trigrams of a run have the same owner and weight.
+    groups, numbers, slots = groups[order], numbers[order], np.arange(_RUN_LENGTH)[:, None]
+    in_group = np.arange(len(groups)) - np.searchsorted(groups, groups)
+    starts = np.flatnonzero(in_group % _RUN_LENGTH == 0)
+    sizes = np.diff(starts, append=len(groups))
+    runs = np.stack([starts, sizes, *np.divmod(groups[starts], 1 << 32)])
+    ones = np.zeros((count, 64 * vectors.words))
+    for low in range(0, len(starts), _RUNS_PER_STEP):
+        start, size, owner, weight = runs[:, low : low + _RUNS_PER_STEP]
+        bits = vectors.bind(numbers.take(start + slots, mode="clip"))
+        bits[slots >= size] = 0
+        # All sums of a step are small integers, which float32 holds exactly.
+        shares = np.zeros((owner[-1] - owner[0] + 1, len(owner)), np.float32)
+        shares[owner - owner[0], np.arange(len(owner))] = weight
+        ones[owner[0] : owner[-1] + 1] += shares @ _add_runs(bits).astype(np.float32)
+    return ones.reshape(count, 8, -1).transpose(0, 2, 1).reshape(count, -1)
+
+
+def _add_runs(bits: np.ndarray) -> np.ndarray:
+    """Count the set bits of vectors indexed by slot, run and word, sixteen counters to a word.
+
+    A run's row has the counts for the highest bit of every byte, then for the next, and so on.
+    """
+    sums = [(bits >> shift & _COUNTER_UNITS).sum(axis=0) for shift in (3, 2, 1, 0)]
+    counters = np.hstack(sums).view(np.uint8)
+    return np.hstack([counters >> 4, counters & 15])
 
 
 def _count_trigrams(texts: list[str]) -> tuple[np.ndarray, ...]:

@@ -17,7 +17,8 @@ def profile(text, dimensions):
     """Rotate, multiply and add, one trigram at a time."""
 
     def signs(letter):
-        return 1 - 2 * np.unpackbits(letter_vector(ord(letter), 0, dimensions)).astype(int)
+        bits = np.unpackbits(letter_vector(ord(letter), 0, dimensions), count=dimensions)
+        return 1 - 2 * bits.astype(int)
 
     letters = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
     total = np.zeros(dimensions)
@@ -33,6 +34,24 @@ def test_profiles_bind_and_bundle_letter_vectors():
     assert lettered.tolist() == [False, True, False, True, True, True]
 
 
+@pytest.mark.parametrize("dimensions", [1, 100, 256])
+def test_texts_of_a_large_alphabet_add_up_by_owner(dimensions):
+    points = np.random.default_rng(0).integers(0x4E00, 0x9FA0, (3, 1500))
+    texts = [*("".join(map(chr, row)) for row in points), "", *[prose(200, 1)] * 2, "7"]
+    owners = np.array([3, 0, 3, 1, 0, 0, 4])
+    expected = np.zeros((5, dimensions))
+    np.add.at(expected, owners, [profile(text, dimensions) for text in texts])
+    found, lettered = bundle(pa.array(texts), owners, dimensions)
+    assert np.array_equal(found, expected)
+    assert lettered.tolist() == [True, False, False, True, False]
+
+
+@pytest.mark.parametrize("owners", [[0, 1, 2], [0, 0, 0]])
+def test_a_block_without_trigrams_has_empty_profiles(owners):
+    found, lettered = bundle(pa.array(["", None, "12"]), np.array(owners), 64)
+    assert found.shape == (max(owners) + 1, 64) and not found.any() and not lettered.any()
+
+
 @pytest.mark.parametrize("stretch", [1, 2, 7])
 @pytest.mark.parametrize("text", ["12 34 !? 56", "  Ab,   ab ab 12345678 AB", "語言之間沒有空格" * 3])
 def test_a_long_text_has_the_same_profile_wherever_it_is_cut(monkeypatch, text, stretch):
