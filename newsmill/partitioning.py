@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.session import core_count, scanned_bytes, shuffle_width, split_bytes
@@ -100,9 +100,13 @@ def in_waves(work: DataFrame, size: int, order: list[str]) -> Iterator[DataFrame
     if count <= size:
         yield work
         return
-    numbered = checkpoint(work.withColumn("_place", F.row_number().over(Window.orderBy(order))))
-    for done in range(0, count, size):
-        yield numbered.where(F.col("_place").between(done + 1, done + size)).drop("_place")
+    # These numbers rise with the order but have gaps, so no single task has to sort the list.
+    numbered = checkpoint(work.orderBy(order).withColumn("_place", F.monotonically_increasing_id()))
+    last = -1
+    for _ in range(0, count, size):
+        wave = checkpoint(numbered.where(F.col("_place") > last).orderBy("_place").limit(size))
+        last = wave.agg(F.max("_place")).first()[0]
+        yield wave.drop("_place")
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
