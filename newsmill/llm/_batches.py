@@ -45,6 +45,12 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def expand_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index as often as its count says, and beside it the number of the repeat, from 0."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - offsets_of(counts)[owner]
+
+
 def even_slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
     """Runs of consecutive items that together hold ``size`` or less; a larger item is alone."""
     start = 0
@@ -62,6 +68,21 @@ def even_batches(
         yield from (batch[part] for part in even_slices(bytes_and_offsets(batch[column])[1], size))
 
 
+def gathered[Part: (pa.Array, pa.RecordBatch)](
+    parts: Iterator[Part], size: int
+) -> Iterator[list[Part]]:
+    """Runs of consecutive arrays or batches of ``size`` bytes or less; a larger one is alone."""
+    run, held = [], 0
+    for part in parts:
+        if run and held + part.nbytes > size:
+            yield run
+            run, held = [], 0
+        run.append(part)
+        held += part.nbytes
+    if run:
+        yield run
+
+
 def each_as_bytes(texts: pa.Array) -> Iterator[bytes]:
     """The texts of a column in UTF-8, with a null as empty."""
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))

@@ -1,7 +1,7 @@
 """Ready-made queries over a folder of corpus tables: ``(spark, tables_dir) -> DataFrame``.
 
-The tables are ``documents``, ``labels``, ``embeddings`` and ``pages``, each stored as
-``<tables_dir>/<name>.parquet``. The tokenizer file is taken from the folder that the environment
+The tables are ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``, each stored
+as ``<tables_dir>/<name>.parquet``. The tokenizer file is taken from the folder that the environment
 variable ``TOKENIZER_DIR`` names. Files are written to a fresh folder of the shared workspace.
 """
 
@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsmill.llm.decontamination import Benchmark, find_contamination
 from newsmill.llm.exact_dedup import find_exact_duplicates
 from newsmill.llm.language_id import fit_language_model, identify_languages
 from newsmill.llm.mixing import Mixture, plan_mixture
@@ -21,7 +22,8 @@ from newsmill.llm.token_store import TokenStore, id_checksum
 from newsmill.llm.tokenizer import Tokenizer
 from newsmill.llm.top_k import quantize, top_k
 from newsmill.llm.warc_bundles import WarcArchive
-from newsmill.workspace import new_folder
+from newsmill.llm.whitening import fit_whitening, usable
+from newsmill.workspace import new_folder, save_intermediate
 
 STANDARD_MIXTURE = Mixture(weights=(5, 2, 1), share=1.0, max_epochs=3)
 
@@ -161,6 +163,51 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in a run of ten from a benchmark item, and from which.
+
+    ``items_sha256`` is the digest of those items' ids, sorted as strings and joined by commas.
+    """
+    benchmark = Benchmark.of(read_table(spark, tables_dir, "benchmark"), window_words=10)
+    return find_contamination(read_table(spark, tables_dir, "documents"), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's ``whitened`` coordinate on each of the eight leading components.
+
+    Embeddings are taken in steps of 1/1024 from an origin of 100,000, and those with a null or
+    non-finite entry are dropped. ``n`` counts the others, ``deviation`` is the row's squared
+    distance from their mean times ``n`` squared, and ``identity_error`` says how far the
+    covariance of all coordinates is from the identity.
+    """
+    steps = F.transform(quantize("embedding", 1024), lambda x: F.try_add(x, F.lit(100_000)))
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", steps.alias("vector"))
+    vectors = save_intermediate(vectors, "vectors").where(usable("vector"))
+    whitening = fit_whitening(vectors, components=8)
+    rows = vectors.select(
+        "vec_id",
+        whitening.moments.deviation("vector").alias("deviation"),
+        whitening.apply("vector").alias("coordinates"),
+    )
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return rows.select("*", F.posexplode("coordinates").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.moments.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(whitening.identity_error(vectors)).alias("identity_error"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is in one of so many equal parts. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
