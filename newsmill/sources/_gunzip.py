@@ -1,9 +1,16 @@
-"""Incremental gunzip that hands over every byte before a fault, and only then fails."""
+"""Incremental gunzip that hands over every byte before a fault, and only then fails.
+
+Gzip can be entered only where a member begins. A place in a file is therefore a :class:`Bookmark`.
+"""
 
 import io
 import zlib
-from collections.abc import Iterator
-from contextlib import suppress
+from collections import deque
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager, suppress
+from typing import NamedTuple
+
+import pyarrow as pa
 
 from newsmill import storage
 
@@ -19,12 +26,60 @@ class DamagedFile(Exception):
     """A file cannot be read any further. The message is the reason."""
 
 
-def open_gzip(file: str | bytes) -> io.BufferedReader:
-    """The content of all members of a gzip file, given as a URI or as its bytes.
+class Bookmark(NamedTuple):
+    """Where a gzip member begins in its file, and how many of its inflated bytes to pass over."""
 
-    Reading past a fault raises :class:`DamagedFile`.
-    """
-    return io.BufferedReader(_ChunkStream(_inflate(file)), _BLOCK_BYTES)
+    member_offset: int
+    skip_bytes: int
+
+
+class GzipStream(io.BufferedReader):
+    """The content of consecutive members. Reading past a fault raises :class:`DamagedFile`."""
+
+    def bookmark(self, back: int) -> Bookmark:
+        """The place of the first of the last ``back`` bytes read. Ask in file order."""
+        return self.raw.bookmark(self.tell() - back)
+
+
+class GzipFile:
+    """A gzip file, given as a URI or as its bytes, that can be read from any bookmark on."""
+
+    def __init__(self, file: str | bytes):
+        open_source = pa.BufferReader if isinstance(file, bytes) else storage.open_seekable
+        try:
+            self._source = open_source(file)
+        except FileNotFoundError:
+            raise DamagedFile("missing_file") from None
+        self.size = self._source.size()
+        self._block, self._block_offset = b"", 0
+        self._stream, self._stream_offset = None, None
+
+    def stream_at(self, member_offset: int, skip_bytes: int) -> GzipStream:
+        """The content from a bookmark on. Going forward in a member inflates nothing twice."""
+        if member_offset != self._stream_offset or skip_bytes < self._stream.tell():
+            chunks = _ChunkStream(_inflate(self._read_at, member_offset))
+            self._stream, self._stream_offset = GzipStream(chunks, _BLOCK_BYTES), member_offset
+        read_value(self._stream, skip_bytes - self._stream.tell(), "cut_gzip", keep=False)
+        return self._stream
+
+    def close(self) -> None:
+        """Release the file."""
+        self._source.close()
+        self._block, self._stream = b"", None
+
+    def _read_at(self, offset: int) -> bytes:
+        if not 0 <= offset - self._block_offset < len(self._block):
+            wanted = min(storage.BLOCK_BYTES, self.size - offset)
+            self._block, self._block_offset = self._source.read_at(wanted, offset), offset
+        start = offset - self._block_offset
+        return self._block[start : start + _BLOCK_BYTES]
+
+
+@contextmanager
+def open_gzip(file: str | bytes) -> Iterator[GzipStream]:
+    """The content of all members of a gzip file, given as a URI or as its bytes."""
+    with closing(GzipFile(file)) as opened:
+        yield opened.stream_at(0, 0)
 
 
 def parse_size(digits: str) -> int | None:
@@ -34,12 +89,17 @@ def parse_size(digits: str) -> int | None:
     return int(digits.lstrip("0")[:_ENDLESS_DIGITS] or 0)
 
 
+def fits_in_value(size: int) -> bool:
+    """Whether a column can hold so many bytes in one row."""
+    return size <= LARGEST_VALUE
+
+
 def read_value(stream: io.BufferedReader, size: int, reason: str, keep: bool) -> bytes | None:
     """The next ``size`` bytes. Memory grows with the bytes found, not with the size claimed.
 
     Bytes that are not to be kept, or too many for one value, are passed over and give None.
     """
-    blocks, keep = [], keep and size <= LARGEST_VALUE
+    blocks, keep = [], keep and fits_in_value(size)
     while size:
         block = stream.read(min(size, storage.BLOCK_BYTES))
         if not block:
@@ -50,27 +110,25 @@ def read_value(stream: io.BufferedReader, size: int, reason: str, keep: bool) ->
     return b"".join(blocks) if keep else None
 
 
-def _inflate(file: str | bytes) -> Iterator[bytes]:
-    try:
-        source = io.BytesIO(file) if isinstance(file, bytes) else storage.open_file(file)
-    except FileNotFoundError:
-        raise DamagedFile("missing_file") from None
-    with source:
-        member, data = None, source.read(_BLOCK_BYTES)
-        if not data.startswith(b"\x1f\x8b"):
-            raise DamagedFile("not_gzip" if data else "empty_file")
-        while data:
-            member = member or zlib.decompressobj(_GZIP_FORMAT)
-            before = member.copy()
-            try:
-                yield member.decompress(data)
-            except zlib.error:
-                yield _salvage(before, data)
-                raise DamagedFile("damaged_gzip") from None
-            data = member.unused_data or source.read(_BLOCK_BYTES)
-            member = None if member.eof else member
-        if member:
-            raise DamagedFile("cut_gzip")
+def _inflate(read_at: Callable[[int], bytes], offset: int) -> Iterator[tuple[int, bytes]]:
+    """Chunks of content from the member at an offset on, each with the offset of its member."""
+    member, data = None, read_at(offset)
+    if not (offset or data.startswith(b"\x1f\x8b")):
+        raise DamagedFile("not_gzip" if data else "empty_file")
+    while data:
+        if member is None:
+            member, member_offset = zlib.decompressobj(_GZIP_FORMAT), offset
+        before = member.copy()
+        try:
+            yield member_offset, member.decompress(data)
+        except zlib.error:
+            yield member_offset, _salvage(before, data)
+            raise DamagedFile("damaged_gzip") from None
+        offset += len(data) - len(member.unused_data)
+        data = member.unused_data or read_at(offset)
+        member = None if member.eof else member
+    if member:
+        raise DamagedFile("cut_gzip")
 
 
 def _salvage(member, data: bytes) -> bytes:
@@ -83,21 +141,31 @@ def _salvage(member, data: bytes) -> bytes:
 
 
 class _ChunkStream(io.RawIOBase):
-    def __init__(self, chunks: Iterator[bytes]):
+    def __init__(self, chunks: Iterator[tuple[int, bytes]]):
         self._chunks = chunks
-        self._current = io.BytesIO()
+        self._current, self._position = io.BytesIO(), 0
+        # The position in this stream and the offset in the file at which recent members begin.
+        self._members = deque()
 
     def readable(self) -> bool:
         return True
 
+    def tell(self) -> int:
+        return self._position
+
     def readinto(self, buffer) -> int:
         while not (count := self._current.readinto(buffer)):
-            chunk = next(self._chunks, None)
+            member_offset, chunk = next(self._chunks, (None, None))
             if chunk is None:
                 break
+            if not self._members or self._members[-1][1] != member_offset:
+                self._members.append((self._position, member_offset))
             self._current = io.BytesIO(chunk)
+        self._position += count
         return count
 
-    def close(self) -> None:
-        self._chunks.close()
-        super().close()
+    def bookmark(self, position: int) -> Bookmark:
+        while len(self._members) > 1 and self._members[1][0] <= position:
+            self._members.popleft()
+        start, member_offset = self._members[0]
+        return Bookmark(member_offset, position - start)

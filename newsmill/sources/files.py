@@ -16,7 +16,8 @@ from newsmill.session import arrival_options, core_count
 from newsmill.tasks import expand_rows
 from newsmill.workspace import checkpoint
 
-_BYTES_PER_TASK = 32 << 20
+BYTES_PER_TASK = 32 << 20
+
 _SMALLEST_SHARED_FILE = 1 << 20
 _BRANCHES = pa.schema({"branch": pa.string(), "recursive": pa.bool_()})
 _LANDED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -74,7 +75,7 @@ def scan_files(
     outputs: dict[str, pa.DataType],
     *,
     outer: bool = False,
-    balance: bool = False,
+    read_split: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> DataFrame:
     """Stream every file of a file table through ``read``, in tasks of similar size.
 
@@ -83,9 +84,8 @@ def scan_files(
         read: Takes a path and yields tuples that fit ``outputs``.
         outputs: Names and types of the columns read. The first is the position in the file.
         outer: Give a file without rows one row of nulls, so that it can still be accounted for.
-        balance: Set this if heavy work follows. Gzip cannot be split, so one task must read a
-            file, but the rows of a file far above one core's share are then dealt out to all
-            cores, a contiguous stretch to each. The rows of all other files are never shuffled.
+        read_split: Gives the same rows for a file table, from byte ranges of the size passed to it.
+            Set this if heavy work follows: it then reads the files far above one core's share.
     """
 
     def read_file(path: str) -> Iterator[tuple]:
@@ -97,23 +97,32 @@ def scan_files(
             yield (None,) * len(outputs)
 
     cores = core_count(files.sparkSession)
-    count, total, largest = files.agg(F.count("*"), F.sum("size"), F.max("size")).first()
-    total, largest = total or 0, largest or 0
-    tasks = max(1, min(count, max(cores, math.ceil(total / _BYTES_PER_TASK))))
+    count, total, largest = measure_files(files)
 
     def scan(chosen: DataFrame) -> DataFrame:
-        # Ranges hold equally many files. Dealing at random would give some tasks several more.
-        even = chosen.drop("size").repartitionByRange(tasks, F.xxhash64("path"))
-        return expand_rows(even, read_file, ["path"], outputs)
+        dealt = deal_out(chosen.drop("size"), count, total)
+        return expand_rows(dealt, read_file, ["path"], outputs)
 
     oversize = max(2 * total // cores, _SMALLEST_SHARED_FILE)
-    if not balance or largest <= oversize:
+    if not read_split or largest <= oversize:
         return scan(files)
-    order = [*files.drop("path", "size").columns, next(iter(outputs))]
-    # Ranges are drawn from a sample, for which the files must not be read a second time.
-    shared = checkpoint(scan(files.where(F.col("size") > oversize)))
-    shared = shared.repartitionByRange(cores, *order).sortWithinPartitions(order)
-    return scan(files.where(F.col("size") <= oversize)).unionByName(shared)
+    whole = scan(files.where(F.col("size") <= oversize))
+    range_bytes = min(BYTES_PER_TASK, math.ceil(total / cores))
+    split = read_split(files.where(F.col("size") > oversize), range_bytes)
+    return whole.union(split.select(whole.columns))
+
+
+def measure_files(files: DataFrame) -> tuple[int, int, int]:
+    """How many files a file table has, their total size, and that of the largest."""
+    sizes = (F.zeroifnull(total("size")) for total in (F.sum, F.max))
+    return tuple(files.agg(F.count("*"), *sizes).first())
+
+
+def deal_out(files: DataFrame, count: int, total_bytes: int) -> DataFrame:
+    """Spread a file table over as many tasks as its bytes call for, and over all cores."""
+    wanted = max(core_count(files.sparkSession), math.ceil(total_bytes / BYTES_PER_TASK))
+    # Ranges hold equally many files. Dealing at random would give some tasks several more.
+    return files.repartitionByRange(max(1, min(count, wanted)), F.xxhash64("path"))
 
 
 def _branches(root: str) -> dict[str, bool]:

@@ -1,16 +1,25 @@
-"""Read gzip web archives (WARC) as a table of records."""
+"""Read gzip web archives (WARC) as a table of records: straight through, or by an index."""
 
-import io
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from newsmill.functions.messages import HEAD_ENDS
 from newsmill.functions.text import WHITE_SPACE
-from newsmill.sources._gunzip import DamagedFile, open_gzip, parse_size, read_value
-from newsmill.sources.files import scan_files
+from newsmill.sources._gunzip import (
+    Bookmark,
+    DamagedFile,
+    GzipStream,
+    fits_in_value,
+    open_gzip,
+    parse_size,
+    read_value,
+)
+from newsmill.sources.files import BYTES_PER_TASK, list_files, scan_files
+from newsmill.sources.indexes import IndexedFormat
 
 OVERSIZE = "oversize_record"
 
@@ -36,26 +45,84 @@ def read_warc_responses(files: DataFrame, max_pages: int | None = None) -> DataF
     """Like :func:`read_warc`, but only responses and faults leave the reader.
 
     A file with neither gives one row of nulls. With ``max_pages``, a file is closed as soon as
-    that many responses with a body are found.
+    that many responses with a body are found. Without, one that would keep the other cores waiting
+    is indexed first and then read by many tasks.
     """
     if max_pages is not None and max_pages < 1:
         raise ValueError("The limit per file must be at least 1")
     read = partial(_read_responses, max_pages=max_pages)
-    return scan_files(files, read, _RECORD, outer=True, balance=max_pages is None)
+    split = None if max_pages else partial(_format("response").read_split, outer=True)
+    return scan_files(files, read, _RECORD, outer=True, read_split=split)
+
+
+def index_warc(files: DataFrame) -> DataFrame:
+    """Where the records of a file table lie: one row for each row of :func:`read_warc`.
+
+    In place of headers and content it has the ``record_type``, the ``url`` and the
+    ``content_bytes``, and the place of the record's first byte: the ``path`` and ``size`` of its
+    file, the ``member_offset`` of its gzip member and the ``skip_bytes`` before it in there.
+    """
+    return _format().index(files)
+
+
+def read_indexed_warc(index: DataFrame, range_bytes: int = BYTES_PER_TASK) -> DataFrame:
+    """Add ``header_lines`` and ``content`` to all or some rows of a stored :func:`index_warc`.
+
+    Each ``range_bytes`` of an archive can go to another task, which changes no row.
+    """
+    return _format().read(index, range_bytes)
+
+
+def warc_table(spark: SparkSession, folder: str, access_log: str | None = None) -> DataFrame:
+    """All archives below a folder as one table, which reads only what a query on it needs.
+
+    It has the rows and columns of :func:`read_warc`, and ``record_type``, ``url`` and
+    ``content_bytes``. See :meth:`~newsmill.sources.indexes.IndexedFormat.table`.
+    """
+    return _format().table(list_files(spark, folder), access_log)
+
+
+class _Head(NamedTuple):
+    start: Bookmark
+    lines: list[str]
+    content_bytes: int
+
+    def is_a(self, record_type: str | None) -> bool:
+        return record_type is None or _header(self.lines, "WARC-Type") == record_type
+
+
+def _format(record_type: str | None = None) -> IndexedFormat:
+    return IndexedFormat(
+        position="record_idx",
+        head={"record_type": pa.string(), "url": pa.string(), "content_bytes": pa.int64()},
+        body={name: _RECORD[name] for name in ("header_lines", "content")},
+        read_heads=partial(_read_heads, record_type=record_type),
+        read_body=_read_body,
+    )
+
+
+def _read_heads(stream: GzipStream, record_type: str | None) -> Iterator[tuple | None]:
+    while head := _read_head(stream):
+        read_value(stream, head.content_bytes, "cut_record", keep=False)
+        named = [_header(head.lines, name) for name in ("WARC-Type", "WARC-Target-URI")]
+        fault = None if fits_in_value(head.content_bytes) else OVERSIZE
+        yield (head.start, (*named, head.content_bytes), fault) if head.is_a(record_type) else None
+
+
+def _read_body(stream: GzipStream) -> tuple:
+    head = _read_head(stream)
+    return head.lines, read_value(stream, head.content_bytes, "cut_record", keep=True)
 
 
 def _read_records(path: str, record_type: str | None = None) -> Iterator[tuple]:
     index = 0
     try:
         with open_gzip(path) as stream:
-            while lines := _read_header_lines(stream):
-                size = parse_size(_header(lines, "Content-Length"))
-                if size is None:
-                    raise DamagedFile("bad_content_length")
-                wanted = record_type is None or _header(lines, "WARC-Type") == record_type
-                content = read_value(stream, size, "cut_record", keep=wanted)
+            while head := _read_head(stream):
+                wanted = head.is_a(record_type)
+                content = read_value(stream, head.content_bytes, "cut_record", keep=wanted)
                 if wanted:
-                    yield index, lines, content, OVERSIZE if content is None else None
+                    yield index, head.lines, content, OVERSIZE if content is None else None
                 index += 1
     except DamagedFile as fault:
         yield index, None, None, str(fault)
@@ -70,17 +137,21 @@ def _read_responses(path: str, max_pages: int | None) -> Iterator[tuple]:
             return
 
 
-def _read_header_lines(stream: io.BufferedReader) -> list[str]:
-    """The next record's header lines, or none at the end of the file."""
-    lines = []
+def _read_head(stream: GzipStream) -> _Head | None:
+    """The next record up to its content, or None at the end of the file."""
+    start, lines = None, []
     for raw in stream:
         if line := raw.rstrip(b"\r\n"):
+            start = start or stream.bookmark(len(raw))
             lines.append(line.decode(errors="replace"))
         elif lines and raw.endswith(b"\n"):
-            return lines
+            size = parse_size(_header(lines, "Content-Length"))
+            if size is None:
+                raise DamagedFile("bad_content_length")
+            return _Head(start, lines, size)
     if lines:
         raise DamagedFile("cut_record")
-    return lines
+    return None
 
 
 def _header(lines: list[str], wanted: str) -> str:

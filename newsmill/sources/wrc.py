@@ -4,17 +4,27 @@ An entry is a URL line, a line with the markup's size in bytes, the markup and a
 The labelled form has one more line, the label, after the URL.
 """
 
-import io
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.functions.text import WHITE_SPACE, trim_white_space
-from newsmill.sources._gunzip import DamagedFile, open_gzip, parse_size, read_value
-from newsmill.sources.files import scan_files
+from newsmill.sources._gunzip import (
+    Bookmark,
+    DamagedFile,
+    GzipStream,
+    fits_in_value,
+    open_gzip,
+    parse_size,
+    read_value,
+)
+from newsmill.sources.files import list_files, scan_files
+from newsmill.sources.indexes import IndexedFormat
+from newsmill.sources.ledger import without_bookkeeping
 from newsmill.tasks import expand_rows
 
 _ENTRY = {
@@ -45,14 +55,23 @@ def read_wrc(
         max_entries: Close each file after this many good entries.
         trim_urls: Remove white space around URLs.
         outer: See :func:`~newsmill.sources.files.scan_files`.
-        balance: Likewise.
+        balance: Set this if heavy work follows, so that many tasks share a very large file.
     """
     if max_entries is not None and max_entries < 1:
         raise ValueError("The limit per file must be at least 1")
     read = partial(_read_entries, max_entries=max_entries)
-    entries = scan_files(files, read, _ENTRY, outer=outer, balance=balance)
-    entries = entries.withColumn("html", F.make_valid_utf8(F.col("html").cast("string")))
-    return entries.withColumn("url", trim_white_space("url")) if trim_urls else entries
+    split = partial(_format().read_split, outer=outer) if balance and not max_entries else None
+    return _decoded(scan_files(files, read, _ENTRY, outer=outer, read_split=split), trim_urls)
+
+
+def wrc_table(spark: SparkSession, folder: str, access_log: str | None = None) -> DataFrame:
+    """All cleaned-page files below a folder as one table, which reads only what a query needs.
+
+    It has the rows and columns of :func:`read_wrc`. The folder may be ingest's ``data_dir``. See
+    :meth:`~newsmill.sources.indexes.IndexedFormat.table`.
+    """
+    files = without_bookkeeping(list_files(spark, folder))
+    return _decoded(_format().table(files, access_log), trim_urls=True)
 
 
 def check_wrc(files: DataFrame) -> DataFrame:
@@ -79,42 +98,77 @@ def unwritable_reason() -> Column:
     return no_html.when(F.contains("url", F.lit("\n")), "line_break_in_url")
 
 
+class _Entry(NamedTuple):
+    fault: str | None
+    start: Bookmark | None = None
+    url: str | None = None
+    html_bytes: int | None = None
+    html: bytes | None = None
+
+
+def _decoded(entries: DataFrame, trim_urls: bool) -> DataFrame:
+    entries = entries.withColumn("html", F.make_valid_utf8(F.col("html").cast("string")))
+    return entries.withColumn("url", trim_white_space("url")) if trim_urls else entries
+
+
+def _format() -> IndexedFormat:
+    return IndexedFormat(
+        position="entry_idx",
+        head={name: _ENTRY[name] for name in ("url", "html_bytes")},
+        body={"html": _ENTRY["html"]},
+        read_heads=_read_heads,
+        read_body=lambda stream: (next(_frame_entries(stream, keep=True)).html,),
+    )
+
+
+def _read_heads(stream: GzipStream) -> Iterator[tuple]:
+    for entry in _frame_entries(stream, keep=False):
+        yield entry.start, (entry.url, entry.html_bytes), entry.fault
+
+
 def _read_entries(file: str | bytes, max_entries: int | None = None) -> Iterator[tuple]:
     good = 0
-    for index, (url, html, fault) in enumerate(_entries(file)):
-        yield index, url, None if fault else len(html), html, fault
-        good += not fault
+    for index, entry in enumerate(_entries(file)):
+        yield index, entry.url, entry.html_bytes, entry.html, entry.fault
+        good += not entry.fault
         if good == max_entries:
             return
 
 
-def _entries(file: str | bytes) -> Iterator[tuple]:
-    """``(url, html, fault)`` of each entry, given before anything after its markup is read."""
+def _entries(file: str | bytes) -> Iterator[_Entry]:
     try:
         with open_gzip(file) as stream:
-            while url_line := stream.readline():
-                size = _read_size(stream)
-                if size is None:
-                    yield None, None, "bad_size"
-                    _skip_past_empty_line(stream)
-                    continue
-                html = read_value(stream, size, "cut_entry", keep=True)
-                url = url_line[:-1].decode(errors="replace")
-                yield url, html, "oversize_entry" if html is None else None
-                stream.readline()
-                stream.readline()
+            yield from _frame_entries(stream, keep=True)
     except DamagedFile as fault:
-        yield None, None, str(fault)
+        yield _Entry(str(fault))
+
+
+def _frame_entries(stream: GzipStream, keep: bool) -> Iterator[_Entry]:
+    """Each entry, with or without its markup, given before anything after that is read."""
+    while url_line := stream.readline():
+        start, size = stream.bookmark(len(url_line)), _read_size(stream)
+        if size is None:
+            yield _Entry("bad_size")
+            _skip_past_empty_line(stream)
+            continue
+        html = read_value(stream, size, "cut_entry", keep)
+        url = url_line[:-1].decode(errors="replace")
+        if fits_in_value(size):
+            yield _Entry(None, start, url, size, html)
+        else:
+            yield _Entry("oversize_entry", url=url)
+        stream.readline()
+        stream.readline()
 
 
-def _read_size(stream: io.BufferedReader) -> int | None:
+def _read_size(stream: GzipStream) -> int | None:
     size_line = stream.readline()
     if not size_line.endswith(b"\n"):
         raise DamagedFile("cut_entry")
     return parse_size(_trimmed(size_line))
 
 
-def _skip_past_empty_line(stream: io.BufferedReader) -> None:
+def _skip_past_empty_line(stream: GzipStream) -> None:
     while _trimmed(stream.readline()):
         pass
 
@@ -125,10 +179,10 @@ def _trimmed(line: bytes) -> str:
 
 def _summarize(file: str | bytes) -> Iterator[tuple]:
     entries = html_bytes = faults = 0
-    for _, html, fault in _entries(file):
-        if fault:
+    for entry in _entries(file):
+        if entry.fault:
             faults += 1
         else:
             entries += 1
-            html_bytes += len(html)
+            html_bytes += entry.html_bytes
     yield entries, html_bytes, faults

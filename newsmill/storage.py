@@ -83,6 +83,12 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_stream(path, compression=None)
 
 
+def open_seekable(uri: str) -> pa.NativeFile:
+    """Like :func:`open_file`, but the file can be read at any position."""
+    system, path = locate(uri)
+    return system.open_input_file(path)
+
+
 def create_file(uri: str) -> pa.NativeFile:
     """A stream that writes a new file in an existing folder."""
     system, path = locate(uri)
@@ -120,6 +126,16 @@ def publish(draft: str, target: str) -> None:
             raise
 
 
+def write_whole(target: str, content: bytes) -> None:
+    """Write a small file so that it appears complete or not at all."""
+    folder = posixpath.dirname(target)
+    draft = unique_name(folder, "_draft")
+    create_folder(folder)
+    with create_file(draft) as file:
+        file.write(content)
+    publish(draft, target)
+
+
 def unique_name(folder: str, prefix: str) -> str:
     """A path in the folder that nothing else uses, not even another attempt of the same task."""
     return f"{folder}/{prefix}-{uuid.uuid4().hex}"

@@ -61,7 +61,7 @@ def expand_rows(
                 for row in function(*values):
                     origins.append(origin)
                     rows.append(row)
-                    size += sum(len(value) for value in row if isinstance(value, (bytes, str)))
+                    size += _size_of(row)
                     if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
                         yield assemble(batch, origins, rows)
                         origins, rows, size = [], [], 0
@@ -71,3 +71,20 @@ def expand_rows(
     narrow = frame.select(*dict.fromkeys([*keep, *inputs]))
     schema = StructType([*(frame.schema[name] for name in keep), *from_arrow_schema(added)])
     return narrow.mapInArrow(expand, schema)
+
+
+def in_bounded_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Consecutive rows in lists that are small enough to leave a task together."""
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += _size_of(row)
+        if size >= _BATCH_BYTES or len(batch) >= _BATCH_ROWS:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def _size_of(row: tuple) -> int:
+    return sum(len(value) for value in row if isinstance(value, (bytes, str)))

@@ -1,5 +1,6 @@
 """Every exact query as plain Python over the tables in memory. Methods are named like queries."""
 
+import hashlib
 import json
 import re
 from collections import Counter, defaultdict
@@ -36,6 +37,13 @@ def stand_in(text):
     return "article" if size(text) >= 300 else "unknown"
 
 
+def read_answer(whole):
+    """What follows the echo in an answer, and the label in that."""
+    answer = whole.split("Label:\n")[-1]
+    words = [word.lower() for word in re.findall("[A-Za-z]+", answer)]
+    return answer, next((word for word in words if word in LABELS), "unknown")
+
+
 def grouped(pairs):
     groups = defaultdict(list)
     for key, value in pairs:
@@ -275,6 +283,14 @@ class Crawl:
         kept = [(*row[1:], False) for row in self.stored if row[1] not in replaced]
         return kept + [(*row, True) for row in self.clean_records()]
 
+    def page_table_snapshots(self):
+        before = [(*row[1:], False) for row in self.stored]
+        readings = {"stopped": before, "committed": self.replace_archive_pages(), "pinned": before}
+        for reading, table in readings.items():
+            for name, pages in grouped((row[0], row) for row in table).items():
+                fresh, html_bytes = sum(row[4] for row in pages), sum(size(row[3]) for row in pages)
+                yield reading, name, len(pages), fresh, html_bytes
+
     def reclean_stored_pages(self):
         for page, archive, _, url, html in self.stored:
             yield page, archive, url, self.clean(html, "trial"), self.clean(html, "trial") != html
@@ -338,6 +354,26 @@ class Crawl:
                 middle = len(ids) - len(ids) // 2
                 calls += [(ids[:middle], depth + 1), (ids[middle:], depth + 1)]
 
+    def score_with_deadline(self):
+        unanswered = Counter()
+        for (archive, _), ids in sorted(self.batches.items()):
+            if unanswered[archive] or any({"\x1c", "\u200b"} <= set(self.texts[p]) for p in ids):
+                unanswered[archive] += 1
+                outcome = "skipped" if unanswered[archive] > 2 else "timed_out"
+                yield from ((page, archive, outcome, None) for page in ids)
+            else:
+                yield from ((page, archive, "labelled", stand_in(self.texts[page])) for page in ids)
+
+    def cache_model_answers(self):
+        bodies = [files.decode(files.split_message(row[3])[1]) for row in self.messages]
+        seen = set()
+        for run_no, rules in [(1, "default"), (2, "trial")]:
+            texts = Counter(filter(None, (self.model_text(self.clean(b, rules)) for b in bodies)))
+            for text, pages in texts.items():
+                digest = hashlib.sha256(f"[text]\n{text}{QUESTION}".encode()).hexdigest()
+                yield run_no, digest, pages, stand_in(text), int(text not in seen)
+            seen |= set(texts)
+
     # Logged model calls
 
     @cached_property
@@ -363,9 +399,7 @@ class Crawl:
     def attach_answers(self):
         for batch, (items, outcome, answers, _) in self.calls.items():
             for item, whole in zip(items, answers if outcome == "ok" else []):
-                answer = whole.split("Label:\n")[-1]
-                words = [word.lower() for word in re.findall("[A-Za-z]+", answer)]
-                yield batch, *item, answer, next((w for w in words if w in LABELS), "unknown")
+                yield batch, *item, *read_answer(whole)
 
     @cached_property
     def labels(self):

@@ -63,6 +63,42 @@ def warc_records(data):
     return records, not sound
 
 
+def warc_places(data):
+    """The ``(member offset, bytes to skip)`` of the first byte of each of an archive's records."""
+    places, member = [], None
+    for offset, byte in enumerate(data):
+        if member is None:
+            member, start, first = zlib.decompressobj(31), offset, len(places)
+        try:
+            inflated = len(member.decompress(bytes([byte])))
+        except zlib.error:
+            break
+        places += [(start, len(places) - first + n) for n in range(inflated)]
+        member = None if member.eof else member
+    plain, position = gunzip(data)[0], 0
+    for _, content in warc_records(data)[0]:
+        head = re.compile(rb"(?s)(?:\r*\n)*+(.*?)\n\r*\n").match(plain, position)
+        yield places[head.start(1)]
+        position = head.end() + len(content)
+
+
+def labelled_entries(data):
+    """The ``(url, answer, html)`` of a labelled file's entries, and the rest that forms none."""
+    entries = []
+    while head := re.match(rb"([^\n]*)\n[^\n]*", data):
+        for size in re.compile(rb"\n(?=([0-9]+)\n)").finditer(data, head.end()):
+            start = size.end(1) + 1
+            end = start + int(size[1])
+            if data[end : end + 2] == b"\n\n":
+                parts = head[1], data[head.end(1) + 1 : size.start()], data[start:end]
+                entries.append(tuple(map(decode, parts)))
+                data = data[end + 2 :]
+                break
+        else:
+            break
+    return entries, data
+
+
 def wrc_entries(data):
     """The ``(url, html)`` of a cleaned-page file's entries, with None for each failed one."""
     rest, sound = gunzip(data)

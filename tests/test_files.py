@@ -16,19 +16,10 @@ from newsmill.sources.files import list_files
 from newsmill.sources.warc import read_warc, read_warc_responses
 from newsmill.sources.wrc import read_wrc, wrc_entry
 from tests.brute_force import files
-from tests.builders import archive, entry, http, put, record, wrc
+from tests.builders import archive, damaged_variants, entry, http, put, record, wrc
 from tests.comparing import assert_same_rows, rows
 
 
-def damaged_variants(*parts: bytes) -> dict[str, bytes]:
-    """The parts as gzip, cut at every position inside and outside, and with each byte spoiled."""
-    plain, packed = b"".join(parts), b"".join(map(gzip.compress, parts))
-    variants = [gzip.compress(plain[:end]) for end in range(len(plain) + 1)]
-    variants += [packed[:end] for end in range(len(packed) + 1)]
-    variants += [packed[:at] + b"\xaa" + packed[at + 1 :] for at in range(len(packed) + 1)]
-    return {f"file{n}": data for n, data in enumerate(variants)}
-
-
 def listing(spark, folder, contents):
     for name, data in contents.items():
         put(folder, name, data)
