@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newsmill.functions.columns import let
+from newsmill.prompt_format import ANSWER_CUE, PROMPT_END, PROMPT_START
 
 # What a page can be: a news article, an error page, or neither.
 LABELS = ("article", "error", "unknown")
@@ -12,14 +13,6 @@ FALLBACK_LABEL = "unknown"
 # The model sees at most this many UTF-8 bytes of a page's text.
 MODEL_TEXT_BYTES = 2000
 
-# The zero-shot prompt: what stands before the page's text and what follows it.
-ANSWER_CUE = "Label:\n"
-PROMPT_START = "[text]\n"
-PROMPT_END = (
-    "\n\n[Question]\nClassify the text above strictly into one of the following labels:\n"
-    "- article\n- error\n- unknown\n\n" + ANSWER_CUE
-)
-
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 

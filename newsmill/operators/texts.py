@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.functions.markup import full_text, page_text
-from newsmill.functions.prompts import MODEL_TEXT_BYTES, PROMPT_END, PROMPT_START, prompt
+from newsmill.functions.prompts import MODEL_TEXT_BYTES, prompt
 from newsmill.functions.text import squeeze_text, truncate_bytes
 from newsmill.partitioning import cluster_by_archive, drop_copies, thin_hot_copies
+from newsmill.prompt_format import PROMPT_END, PROMPT_START
 
 
 def distinct_pages(rows: DataFrame) -> DataFrame:

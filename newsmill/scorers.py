@@ -1,10 +1,11 @@
 """Scorers: the replaceable models that answer classification prompts."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from newsmill.functions.prompts import PROMPT_END, PROMPT_START
+from newsmill.prompt_format import PROMPT_END, PROMPT_START
 
 # How many pages go to a model in one call.
 DEFAULT_BATCH_SIZE = 4
@@ -23,6 +24,13 @@ class Scorer(ABC):
         function returned only fails its batch.
         """
 
+    def identity(self) -> str:
+        """What stored answers are filed under: by default, the class and its attributes.
+
+        Override this if the answers depend on anything else, such as weights that can be replaced.
+        """
+        return f"{type(self).__module__}.{type(self).__qualname__}{sorted(vars(self).items())}"
+
 
 def prompt_text(prompt: str) -> str:
     """The page text inside a prompt, for scorers that need no question."""
@@ -72,6 +80,29 @@ class BrittleScorer(Scorer):
         return answer
 
 
+@dataclass(frozen=True)
+class HangingScorer(Scorer):
+    """Another scorer that locks up, for rehearsing deadlines.
+
+    Once it is given a text with all the ``triggers``, neither that call nor any later one returns.
+    """
+
+    scorer: Scorer = KeywordScorer()
+    triggers: str = "\x1c\u200b"
+
+    def load(self) -> Model:
+        model, responsive = self.scorer.load(), threading.Event()
+        responsive.set()
+
+        def answer(prompts: list[str]) -> list[str]:
+            if any(all(trigger in prompt for trigger in self.triggers) for prompt in prompts):
+                responsive.clear()
+            responsive.wait()
+            return model(prompts)
+
+        return answer
+
+
 @dataclass(frozen=True)
 class LanguageModelScorer(Scorer):
     """A pretrained causal language model in half precision, decoded greedily.

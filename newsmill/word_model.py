@@ -1,5 +1,6 @@
 """A cheap page classifier that weighs the words of the model text, and its scorer."""
 
+import hashlib
 import json
 import string
 import zlib
@@ -91,6 +92,10 @@ class TrainedScorer(Scorer):
 
         return answer
 
+    def identity(self) -> str:
+        with storage.open_file(f"{self.folder}/model.json") as file:
+            return f"word model {hashlib.file_digest(file, 'sha256').hexdigest()}"
+
 
 def word_slots(texts: pa.Array, width: int) -> pa.Array:
     """The slot of each lower-cased word of each text, the same for training and for scoring."""

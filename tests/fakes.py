@@ -1,8 +1,12 @@
-"""Stand-ins for a web server and for models, which log their calls to files."""
+"""Stand-ins for mirrors and for models, which log their calls to files."""
 
 import io
 import json
+import os
+import re
+import time
 import uuid
+from contextlib import suppress
 from dataclasses import dataclass
 from http.client import HTTPResponse
 from pathlib import Path
@@ -11,6 +15,7 @@ from urllib.error import HTTPError
 from pyspark import TaskContext
 
 from newsmill.scorers import KeywordScorer, Scorer, prompt_text
+from newsmill.sources.mirrors import FolderMirror
 
 
 @dataclass(frozen=True)
@@ -61,9 +66,45 @@ class FakeWeb:
         return response
 
 
+@dataclass(frozen=True)
+class WatchedMirror(FolderMirror):
+    """Logs each download, with the bytes of earlier ones in staging and the outputs so far.
+
+    The download with the number ``hold_back`` waits until there is an output.
+    """
+
+    log: CallLog
+    root: Path
+    hold_back: int = 0
+
+    def open(self, source):
+        if source.endswith(".warc.gz"):
+            give_up = time.monotonic() + 60 * (len(self.log.calls()) + 1 == self.hold_back)
+            while not self._outputs() and time.monotonic() < give_up:
+                time.sleep(0.05)
+            self.log.add([source, self._staged_bytes(), self._outputs()])
+        return super().open(source)
+
+    def _outputs(self):
+        return len(list(self.root.glob("data/2025/*/*.wrc.gz")))
+
+    def _staged_bytes(self):
+        sizes = {}
+        for path in self.root.glob("staging/_downloads*/**/*"):
+            with suppress(FileNotFoundError):
+                if path.is_file():
+                    found = path.stat()
+                    sizes[found.st_ino] = found.st_size
+        return sum(sizes.values())
+
+
 @dataclass(frozen=True)
 class SpyScorer(Scorer):
-    """The keyword scorer, except that it raises on the text ``boom`` and skips ``skip``."""
+    """The keyword scorer, except that it raises on the text ``boom`` and skips ``skip``.
+
+    It takes a second over ``slow``, and never returns from ``hang``. On ``lock`` it hangs while
+    holding the interpreter's lock, and on ``crash`` its process dies.
+    """
 
     log: CallLog
 
@@ -73,6 +114,11 @@ class SpyScorer(Scorer):
             self.log.add(texts)
             if "boom" in texts:
                 raise RuntimeError("made-up failure")
+            if "crash" in texts:
+                os._exit(7)
+            if "lock" in texts:
+                re.fullmatch("(a+)+b", "a" * 100)
+            time.sleep(3600 * ("hang" in texts) + ("slow" in texts))
             return KeywordScorer().load()([text for text in texts if text != "skip"])
 
         return answer
