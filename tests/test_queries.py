@@ -50,6 +50,7 @@ WITH_BRUTE_FORCE = [
     cleaning.frequent_class_tokens,
     pages.write_pages,
     pages.replace_archive_pages,
+    pages.page_table_snapshots,
     pages.reclean_stored_pages,
     pages.write_wrc,
     texts.truncate_text,
@@ -60,6 +61,8 @@ WITH_BRUTE_FORCE = [
     scoring.validate_stored_pages,
     scoring.split_scoring_failures,
     scoring.retry_halved_batches,
+    scoring.score_with_deadline,
+    scoring.cache_model_answers,
     scoring.labels_by_http_status,
     labels.check_replies,
     labels.rescore_unlabelled,
