@@ -71,7 +71,7 @@ def relabel_changed_pages(
     table = LabelTable(spark, new_folder(spark, "labels"))
     table.upsert(answers.attach_answers(*_call_log(spark, tables_dir)))
     pages, rules = new_page_table(spark, tables_dir), load_rules(spark, tables_dir, "trial")
-    actions = validate.relabel_changed_pages(pages, table, rules, scorer)
+    actions = validate.relabel_changed_pages(pages, table, rules, scorer).drop("reason")
     return actions.join(table.labels().select("page_id", "label"), "page_id", "left")
 
 

@@ -12,7 +12,7 @@ from newsmill.operators.scoring import classify_pages
 from newsmill.plans import validate
 from newsmill.plans.maintenance import store_pages
 from newsmill.rules import CleanRules
-from newsmill.scorers import LanguageModelScorer, Scorer
+from newsmill.scorers import KeywordScorer, LanguageModelScorer, Scorer
 from newsmill.settings import Settings
 from newsmill.sources.label_table import LabelTable
 from newsmill.sources.page_table import PageTable
@@ -111,6 +111,26 @@ def test_after_a_change_of_rules_only_changed_texts_are_scored(spark, frame, tmp
     assert spy.seen() == ["rest"] and table.pages().where("html like '%nav%'").count() == 0
 
 
+def test_a_failed_call_changes_no_label_and_is_made_up_for(spark, frame, tmp_path, spy):
+    markup = {1: "<nav>x</nav>boom", 2: "<nav>x</nav>rest", 3: "<nav>x</nav>unlabelled"}
+    table, rules = PageTable(spark, f"{tmp_path}/pages"), CleanRules(tags=("nav",))
+    store_pages(table, frame("stored_pages", [(n, "a", n, "", html) for n, html in markup.items()]))
+    labels = LabelTable(spark, f"{tmp_path}/labels")
+    labels.upsert(frame(ANSWER, [(n, moment(), 7, n, "article") for n in (1, 2)]))
+
+    actions = validate.relabel_changed_pages(table, labels, rules, spy)
+    assert rows(actions, "action", "reason") == [("failed", "raised"), ("rescored", None)]
+    assert rows(labels.labels(), "page_id", "label") == [(1, "article"), (2, "unknown")]
+    assert rows(table.pages().where("html like '%nav%'"), "page_id") == [(1,)]
+    rejects = spark.read.parquet(f"{labels.path}/_rejects/*")
+    assert rows(rejects, "page_id", "reason") == [(1, "raised")]
+
+    actions = validate.relabel_changed_pages(table, labels, rules, KeywordScorer())
+    assert rows(actions, "page_id", "action") == [(1, "rescored"), (2, "kept")]
+    assert rows(labels.labels(), "page_id", "label") == [(1, "unknown"), (2, "unknown")]
+    assert table.pages().where("html like '%nav%'").isEmpty()
+
+
 def test_the_limit_counts_entries_before_textless_ones_are_dropped(spark, tmp_path, spy):
     put(tmp_path, "in/a", wrc(*("" if n in (3, 50, 99) else f"p{n}" for n in range(105))))
     run = validate.validate_files(spark, Settings(), f"{tmp_path}/in", f"{tmp_path}/out", spy, 100)
