@@ -9,15 +9,20 @@ from collections.abc import Sequence
 from datetime import datetime
 from pkgutil import resolve_name
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsmill import storage
-from newsmill.plans import exports, ingest, maintenance, validate
+from newsmill.plans import exports, imports, ingest, maintenance, validate, validate_table
 from newsmill.scorers import KeywordScorer, LanguageModelScorer, Scorer
 from newsmill.session import build_session, default_options, listing_options
 from newsmill.settings import Settings
+from newsmill.sources.answer_store import AnswerStore
 from newsmill.sources.manifests import Month
-from newsmill.streaming import landing
+from newsmill.sources.results import Result
+from newsmill.sources.versioned_pages import VersionedPageTable
+from newsmill.streaming import landing, mirror
 from newsmill.streaming.job import StreamJob
 from newsmill.word_model import TrainedScorer
 from newsmill.workspace import temporary_workspace
@@ -37,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark = SparkSession.getActiveSession() or build_session()
         with temporary_workspace(spark), default_options(spark, listing_options(spark)):
             arguments.job(spark, settings, arguments)
-    except (FileExistsError, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"newsmill: {error}", file=sys.stderr)
         return 1
     return 0
@@ -77,8 +82,28 @@ def _validate(spark: SparkSession, settings: Settings, args: argparse.Namespace)
 def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Ingest some months into the page table, and label the runs that have no labels yet."""
     scorer = make_scorer(spark, args.scorer)
-    kept, rejected = validate.ingest_and_validate(spark, settings, args.months, scorer)
-    _show_counts(kept.unionByName(rejected, allowMissingColumns=True), "label", "reason")
+    _show_labels(validate.ingest_and_validate(spark, settings, args.months, scorer))
+
+
+def _validate_table(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Label the page table, or another table of pages such as the rejects of an earlier run."""
+    scorer, size = settings.supervise(make_scorer(spark, args.scorer)), settings.batch_size
+    if args.answers and args.by_archive:
+        raise ValueError("--answers and --by-archive exclude each other")
+    if args.pages:
+        pages = spark.read.parquet(args.pages)
+    else:
+        pages = ingest.page_table(spark, settings).pages()
+    if args.answers:
+        store = AnswerStore(spark, args.answers)
+        run = validate_table.validate_with_store(pages, args.output, scorer, store, size)
+        _show_counts(run.prompts, "asked")
+        _show_labels(run.pages)
+    elif args.by_archive:
+        settings.require("scorer_call_seconds")
+        _show_labels(validate_table.validate_by_archive(pages, args.output, scorer, size))
+    else:
+        _show_labels(validate.validate_pages(pages, args.output, scorer, size))
 
 
 def _preview(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
@@ -88,6 +113,33 @@ def _preview(spark: SparkSession, settings: Settings, args: argparse.Namespace)
     print(f"Wrote {pages.count()} pages to {args.output}")
 
 
+def _index(spark: SparkSession, _: Settings, args: argparse.Namespace) -> None:
+    """Store where each record of the archives in a folder lies."""
+    _show_counts(imports.index_archives(spark, args.input, args.output), "record_type", "fault")
+
+
+def _search(spark: SparkSession, _: Settings, args: argparse.Namespace) -> None:
+    """Count the rows that meet a condition in a folder of archives or cleaned-page files."""
+    found = imports.search_folder(spark, args.input, args.format, F.expr(args.where))
+    totals = [F.sum(name).alias(name) for name in ("matches", "match_bytes")]
+    found.groupBy("opened").agg(F.count("*").alias("files"), *totals).orderBy("opened").show()
+
+
+def _import_labelled(spark: SparkSession, _: Settings, args: argparse.Namespace) -> None:
+    """Load a folder of labelled files into a table."""
+    _show_labels(imports.import_labelled(spark, args.input, args.output))
+
+
+def _versions(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """List the versions of the page table, or go back to one."""
+    table = ingest.page_table(spark, settings)
+    if not isinstance(table, VersionedPageTable):
+        raise ValueError(f"{table.path} is not a versioned page table")
+    if args.restore is not None:
+        table.restore(args.restore)
+    table.history().orderBy(F.desc("version")).show(truncate=False)
+
+
 def _audit(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Reconcile the manifests, ledgers and output files of some months."""
     audit = maintenance.audit_outputs(spark, settings, args.months)
@@ -104,6 +156,13 @@ def _rebuild(spark: SparkSession, settings: Settings, args: argparse.Namespace)
     _show_counts(maintenance.repair_outputs(spark, settings, args.months), "found", "outcome")
 
 
+def _follow(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Fetch and clean each archive that the mirror adds to the manifests of some months."""
+    job = mirror.follow_mirror(spark, settings, args.months, args.output, onwards=args.onwards)
+    _drive(job, args)
+    _show_counts(job.result().report(), "outcome")
+
+
 def _watch_archives(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Clean each archive that lands in a folder."""
     _drive(landing.ingest_landed_archives(spark, args.input, args.output, settings.rules), args)
@@ -111,7 +170,7 @@ def _watch_archives(spark: SparkSession, settings: Settings, args: argparse.Name
 
 def _watch_pages(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Label each cleaned-page file that lands in a folder."""
-    scorer = make_scorer(spark, args.scorer)
+    scorer = settings.supervise(make_scorer(spark, args.scorer))
     job = landing.validate_landed_files(spark, args.input, args.output, scorer, settings.batch_size)
     _drive(job, args)
 
@@ -131,6 +190,11 @@ def _drive(job: StreamJob, args: argparse.Namespace) -> None:
         query.awaitTermination()
 
 
+def _show_labels(pages: Result) -> None:
+    both = pages.kept.unionByName(pages.rejected, allowMissingColumns=True)
+    _show_counts(both, "label", "reason")
+
+
 def _show_counts(rows: DataFrame, *columns: str) -> None:
     rows.groupBy(*columns).count().orderBy(*columns).show(truncate=False)
 
@@ -151,15 +215,31 @@ def _parser() -> argparse.ArgumentParser:
         "--every": {"help": "keep running, and look for files this often, e.g. '1 minute'"},
         "--until-settled": {"action": "store_true", "help": "retry until nothing more completes"},
         "--resume": {"action": "store_true", "help": "skip the files that already have an output"},
+        "--onwards": {"action": "store_true", "help": "also follow all later months as they come"},
+        "--pages": {"help": "a Parquet table of pages to label in place of the page table"},
+        "--answers": {"help": "a folder of stored answers, so that no prompt is sent twice"},
+        "--by-archive": {"action": "store_true", "help": "give up on archives that hang the model"},
+        "--format": {"choices": ("warc", "wrc"), "default": "warc", "help": "the kind of files"},
+        "--where": {"required": True, "help": "a condition in Spark SQL"},
+        "--restore": {"type": int, "metavar": "VERSION", "help": "make this version the latest"},
     }
     jobs = {
         "ingest": (_ingest, "months", "--until-settled"),
         "validate": (_validate, "input", "output", "--scorer", "--limit", "--resume"),
+        "validate-table": (
+            _validate_table,
+            *("output", "--scorer", "--pages", "--answers", "--by-archive"),
+        ),
         "run": (_run, "months", "--scorer"),
         "preview": (_preview, "input", "output", "--limit"),
+        "index": (_index, "input", "output"),
+        "search": (_search, "input", "--format", "--where"),
+        "import-labelled": (_import_labelled, "input", "output"),
+        "versions": (_versions, "--restore"),
         "audit": (_audit, "months"),
         "repair": (_repair,),
         "rebuild": (_rebuild, "months"),
+        "follow": (_follow, "output", "months", "--onwards", "--every"),
         "watch-archives": (_watch_archives, "input", "output", "--every"),
         "watch-pages": (_watch_pages, "input", "output", "--scorer", "--every"),
     }

@@ -64,6 +64,19 @@ class StreamJob(Generic[Output]):
             return writer.start(checkpointLocation=f"{self.out_dir}/_checkpoint")
 
 
+class PollingJob(StreamJob[Output]):
+    """A job on a source written in Python, for which Spark has no trigger that catches up."""
+
+    def catch_up(self) -> None:
+        """Run until the source has nothing new, then stop."""
+        query = self.follow("0 seconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        self.audit()
+
+
 def table_folder(spark: SparkSession, out_dir: str, name: str) -> str:
     """Create the folder of one of a job's tables, so that it can be read before any row comes."""
     folder = storage.qualify(spark, f"{out_dir}/{name}")

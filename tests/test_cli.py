@@ -20,6 +20,15 @@ def test_ingest_then_validate(spark, tmp_path, capsys):
     (labelled,) = (tmp_path / "labelled/2025/03").iterdir()
     assert labelled.read_text().split("\n")[1::5] == ["article", "error"]
 
+    capsys.readouterr()
+    assert main(["import-labelled", folders[1], f"{tmp_path}/t", f"--settings={settings}"]) == 0
+    assert "|article|NULL  |1    |\n|error  |NULL  |1    |\n+" in capsys.readouterr().out
+
+    search = ["search", f"{tmp_path}/mirror", f"--settings={settings}", "--where"]
+    assert main([*search, "file like '%.warc.gz' and record_type = 'response'"]) == 0
+    assert "|  true|    1|      2|" in capsys.readouterr().out
+    assert main([*search, "no_such_column"]) == 1
+
 
 def test_scorers_are_named_on_the_command_line(spark):
     assert make_scorer(spark, "language-model:/models/x") == LanguageModelScorer("/models/x")
