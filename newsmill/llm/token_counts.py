@@ -27,7 +27,7 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, limit: int) -> Data
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` for every row, in one pass.
 
     A null or empty text has 0 bytes and 0 tokens. Repeated rows are each counted. A text of exactly
-    ``limit`` tokens is not over it.
+    ``limit`` tokens is not over it. Other columns are ignored, and an empty table gives no row.
     """
     counted = spread(documents.select("doc_id", "text")).select(
         "doc_id",

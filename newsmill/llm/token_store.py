@@ -60,7 +60,8 @@ class TokenStore:
         A null or empty text is just its ``end_id``. Repeated rows are each stored. Rows with the
         same ``doc_id`` lie together in the order of a hash of their text, and null ids come last.
         A document is never split, so a long one lengthens its row group. Texts are shuffled once,
-        into as many shards as their size calls for.
+        into as many shards as their size calls for. Other columns are ignored, and an empty table
+        gives an empty store.
         """
         ship_package(self.spark)
         folder = storage.qualify(self.spark, self.folder)

@@ -4,11 +4,14 @@ Subword tokenizers never merge across the point where a word ends and white spac
 split at those safe boundaries, which has two uses. Batches can be cut to an even number of bytes
 however long a text is, and the library has to see each distinct word only once, which makes
 encoding several times faster. The ids are exactly those of encoding each text whole. Each kind of
-boundary is first tried on the tokenizer at hand, and not used if it changes any id.
+boundary is first tried on the tokenizer at hand, and not used if it changes any id. Byte-level BPE
+also ends a word at any digit or mark, which splits the scripts that are written without spaces.
 """
 
 import os
+import re
 import string
+import unicodedata
 from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -26,6 +29,8 @@ BATCH_BYTES = 6 << 20
 
 _MEMORY_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
+# Only in a stretch longer than this does it pay to look for boundaries beyond ASCII.
+_LONG_WORD_BYTES = 256
 
 # The sign that sentencepiece writes for a space, and also reads as one.
 _SPACE_SIGN = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -103,11 +108,13 @@ class _Encoder:
         # Some tokenizers mark the start of a text. For those, a word from inside a text is encoded
         # behind a one-letter lead, whose ids are then dropped.
         self._lead = "" if self._is_safe(" ", "") else "a"
-        spaces = [space for space in " \n" if self._is_safe(space, self._lead)]
+        candidates = string.whitespace if library.plain_words else " \n"
+        spaces = [space for space in candidates if self._is_safe(space, self._lead)]
         # Byte-level BPE also never joins a letter with a digit or mark after it. That splits even
         # addresses, code and encoded data, which can run on for megabytes without a space.
         marks = set(string.digits + string.punctuation if library.plain_words else "")
-        self._is_mark = _byte_table(marks - set("".join(library.special_strings)))
+        self._in_specials = frozenset("".join(library.special_strings))
+        self._is_mark = _byte_table(marks - self._in_specials)
         self._may_start_word = _byte_table(spaces) | self._is_mark
         self._known_words = pa.array([], pa.binary())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
@@ -134,7 +141,19 @@ class _Encoder:
             ~_ends_white_space()[data[last - 1], data[last]],
         )
         is_end[starts[(starts > low) & (starts <= high)] - low - 1] = True
-        return low + 1 + np.flatnonzero(is_end)
+        ends = low + 1 + np.flatnonzero(is_end)
+        bounds = np.concatenate([[low], ends, [high]])
+        long = np.flatnonzero(np.diff(bounds) > _LONG_WORD_BYTES)
+        if not (len(long) and self.library.plain_words):
+            return ends
+        inner = [bounds[n] + self._ends_within(data[bounds[n] : bounds[n + 1]]) for n in long]
+        return np.sort(np.concatenate([ends, *inner]))
+
+    def _ends_within(self, stretch: np.ndarray) -> np.ndarray:
+        """Where letters or digits of any script end in some bytes, which may cut a character."""
+        text = stretch.tobytes().decode(errors="surrogateescape")
+        words = _class_changes(self._in_specials).split(text)[:-1]
+        return offsets_of([len(word.encode(errors="surrogateescape")) for word in words])[1:]
 
     def _encode_words(self, data: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> _Batch:
         words = binary_array(data[bounds[0] : bounds[-1]], bounds - bounds[0])
@@ -178,10 +197,12 @@ class _Encoder:
         return np.argsort(~is_plain, kind="stable"), encodings
 
     def _encode_each(self, words: pa.Array, lead: str = "") -> pa.ListArray:
-        calls = batched(map(bytes.decode, words.to_pylist()), _WORDS_PER_CALL)
-        found = [ids for some in calls for ids in self._behind(lead, some)]
-        ids = np.fromiter(chain.from_iterable(found), np.int32)
-        return list_array(ids, offsets_of(list(map(len, found))))
+        encodings = [self._known_ids[:0]]
+        for some in batched(map(bytes.decode, words.to_pylist()), _WORDS_PER_CALL):
+            found = self._behind(lead, some)
+            ids = np.fromiter(chain.from_iterable(found), np.int32)
+            encodings.append(list_array(ids, offsets_of(list(map(len, found)))))
+        return pa.concat_arrays(encodings)
 
     def _behind(self, lead: str, words: Sequence[str]) -> list[list[int]]:
         lead_ids, *found = self.library.encode([lead, *(lead + word for word in words)])
@@ -209,6 +230,23 @@ def _byte_table(characters: Container[str]) -> np.ndarray:
     return np.array([chr(byte) in characters for byte in range(256)])
 
 
+@lru_cache
+def _class_changes(reserved: frozenset[str]) -> re.Pattern:
+    """Matches between a letter and a digit or mark, and between a digit and a mark.
+
+    The library may know another version of Unicode, so only characters count that have been of the
+    same class since version 3.2. There is no match before a ``reserved`` one.
+    """
+
+    def any_of(classes: str, excluded: frozenset[str] = frozenset()) -> str:
+        found = (c for c in map(chr, range(1 << 16)) if unicodedata.category(c)[0] in classes)
+        settled = {c for c in found if unicodedata.ucd_3_2_0.category(c)[0] in classes}
+        return f"[{re.escape(''.join(sorted(settled - excluded)))}]"
+
+    after_letter, after_digit = any_of("NPS", reserved), any_of("PS", reserved)
+    return re.compile(f"(?<={any_of('L')})(?={after_letter})|(?<={any_of('N')})(?={after_digit})")
+
+
 @lru_cache
 def _ends_white_space() -> np.ndarray:
     """For the last two bytes before a position, whether they may be the end of white space."""

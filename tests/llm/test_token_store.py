@@ -4,7 +4,7 @@ import pytest
 from newsmill.llm import queries
 from newsmill.llm.token_store import TokenStore
 from tests.comparing import assert_same_rows, rows
-from tests.llm.corpus import id_checksum, library_ids
+from tests.llm.corpus import document, id_checksum, library_ids
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +23,13 @@ def test_documents_come_back_in_id_order(spark, corpus):
     assert_same_rows(queries.stored_token_ids(spark, corpus.tables_dir), expected)
 
 
+def test_different_texts_of_one_id_lie_together(spark, corpus_of):
+    table = [document(5, "one text"), document(9, "last"), document(5, "and another text")]
+    stored = rows(queries.stored_token_ids(spark, corpus_of(table).tables_dir))
+    assert [start for _, start, _, _ in stored] == [0, stored[0][2], stored[0][2] + stored[1][2]]
+    assert {row[3] for row in stored} == {id_checksum([*library_ids(r[1]), 0]) for r in table}
+
+
 def test_files_are_sorted_encoded_and_indexed(folder, sample):
     files = [pq.ParquetFile(path) for path in sorted(folder.glob("tokens/*.parquet"))]
     ids = [n for file in files for n in file.read(["doc_id"])["doc_id"].to_pylist()]
