@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 DIMENSIONS = 2048
 MAX_LANGUAGES = 2048
 
-_PREDICTION = pa.struct({"lang": pa.string(), "score": pa.float64()})
+_PREDICTION = pa.struct({"lang": pa.string(), "score": pa.float64(), "trigrams": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -42,12 +42,14 @@ class LanguageModel:
 
         The whole text counts, however long. A null text, one without a letter, and any text under
         a model without languages give ``und`` and 0. A tie goes to the language that sorts first.
+        ``trigrams`` is about how many distinct ones it takes to give a profile of the text's norm.
         """
         names = np.array([*self.languages, UNDETERMINED], object)
         prototypes = _unit_rows(self.prototypes)
 
         def predict_languages(texts: pa.Array) -> pa.Array:
             best, score = np.full(len(texts), len(prototypes)), np.zeros(len(texts))
+            trigrams = np.zeros(len(texts))
             for part in blocks(texts) if len(prototypes) else ():
                 rows = np.arange(part.stop - part.start)
                 profiles, lettered = bundle(texts[part], rows, prototypes.shape[1])
@@ -55,7 +57,8 @@ class LanguageModel:
                 cosines = np.round(_unit_rows(profiles[lettered]) @ prototypes.T, 9)
                 best[part][lettered] = cosines.argmax(axis=1)
                 score[part][lettered] = cosines.max(axis=1).clip(0, 1)
-            columns = [pa.array(names[best], pa.string()), pa.array(score)]
+                trigrams[part] = np.square(profiles).mean(axis=1)
+            columns = [pa.array(names[best], pa.string()), pa.array(score), pa.array(trigrams)]
             return pa.StructArray.from_arrays(columns, fields=list(_PREDICTION))
 
         return apply_to_column(text, predict_languages, _PREDICTION)
@@ -97,26 +100,30 @@ def fit_language_model(examples: DataFrame, dimensions: int = DIMENSIONS) -> Lan
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` for every row; see :meth:`LanguageModel.predict`."""
+    """``doc_id``, ``lang_pred`` and ``score`` for every row; see :meth:`LanguageModel.predict`.
+
+    Repeated rows each get a result, other columns are ignored, and an empty table gives no row.
+    """
     texts = spread(documents.select("doc_id", "text"))
     found = texts.select("doc_id", model.predict("text").alias("found"))
     return found.select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float, min_characters: int = 30
+    documents: DataFrame, model: LanguageModel, min_score: float, grace_trigrams: float = 6
 ) -> DataFrame:
     """The rows, with all their columns, whose text may be in a learned language.
 
-    Texts without a letter go, and so do those that score below ``min_score``. The cosine of an
-    unrelated text scatters around 0 by about ``1 / sqrt(dimensions)``. A text of fewer than
-    ``min_characters`` has too few trigrams to score well in any language, and is not rejected for
-    its score. A model without languages can tell nothing, and lets every text with a letter pass.
+    Texts without a letter go. The cosine of an unrelated text scatters around 0 by about
+    ``1 / sqrt(dimensions)``, whereas that of a text in the language grows with its trigrams. So a
+    text needs ``min_score * (1 - grace_trigrams / trigrams)``, which rises from nothing for one
+    word to ``min_score``. A model without languages lets every text with a letter pass.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     judged = spread(documents).select(whole_row(), model.predict("text").alias("found"))
-    plausible = (F.col("found.score") >= min_score) | (F.length("row.text") < min_characters)
+    evidence = 1 - F.try_divide(F.lit(grace_trigrams), "found.trigrams")
+    plausible = F.col("found.score") >= min_score * evidence
     return judged.where((F.col("found.lang") != UNDETERMINED) & plausible).select("row.*")
 
 

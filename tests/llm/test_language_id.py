@@ -75,6 +75,19 @@ def test_every_document_gets_a_language(spark, corpus):
     assert sum(right) >= 0.98 * len(right)
 
 
+def test_predictions_are_the_plain_cosines(spark, corpus_of):
+    langs = ["en", "fr", "ru"]
+    table = [document(n, prose(5 + n, n, langs[n % 3]), langs[n % 3]) for n in range(24)]
+    profiles = np.array([profile(row[1], language_id.DIMENSIONS) for row in table])
+    learned = [n for n in range(24) if zlib.crc32(str(n).encode()) % 4 != 2]
+    prototypes = np.array([sum(profiles[n] for n in learned if n % 3 == k) for k in range(3)])
+    norms = np.outer(np.linalg.norm(profiles, axis=1), np.linalg.norm(prototypes, axis=1))
+    cosines = profiles @ prototypes.T / norms
+    found = rows(queries.document_languages(spark, corpus_of(table).tables_dir))
+    assert [row[2] for row in found] == [langs[best] for best in cosines.argmax(axis=1)]
+    assert [row[3] for row in found] == pytest.approx(cosines.max(axis=1), abs=1e-8)
+
+
 def test_held_out_labels_are_not_learned(spark, corpus_of):
     table = [
         document(n, prose(30, n), "xx" if zlib.crc32(str(n).encode()) % 4 == 2 else "en")
@@ -92,8 +105,8 @@ def test_the_end_of_a_long_text_counts_and_ties_go_to_the_first_name(frame):
 
 
 def test_texts_in_no_learned_language_are_rejected(odd, frame):
-    unknown, short = document(50, "αλφα βητα γαμμα δελτα εψιλον ζητα"), document(51, "A.")
-    table = odd.frame.union(frame(DOCUMENTS, [unknown, short]))
+    unknown = [document(50, "αλφα βητα γαμμα δελτα εψιλον ζητα"[:size]) for size in range(20, 34)]
+    table = odd.frame.union(frame(DOCUMENTS, [*unknown, document(51, "A." + " 1" * 50)]))
     kept = keep_identified(table, fit_language_model(odd.frame), 0.06)
     assert kept.columns == odd.frame.columns
     expected = [51] + [row["doc_id"] for row in odd.rows if row["doc_id"] not in (1, 2, 3, 4)]
