@@ -50,7 +50,8 @@ def plan_mixture(documents: DataFrame, mixture: Mixture) -> DataFrame:
     Returns ``doc_id``, ``size``, its source's ``source_size`` and ``target``, the words ``taken``
     with repeats counted, and ``source``. A source's words taken add up to its target, rounded. A
     null source is a source of its own, repeated rows are separate documents, and a null or blank
-    text has size 0. Texts are read once, and only their sizes are shuffled.
+    text has size 0. A very long one counts whole, and may be taken in part. Other columns are
+    ignored, and an empty table gives no row. Texts are read once, and only sizes are shuffled.
     """
     plan = _allot(documents, mixture)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "origin.source")

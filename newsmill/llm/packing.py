@@ -4,32 +4,45 @@ Every source is a queue of tokens. Deficit round-robin serves them: in each roun
 grows by its quantum, it gives as many whole tokens as the deficit covers, and the rest is carried
 over. The tokens served are cut into sequences, so only the very last one needs padding.
 
-Because tokens all have size one, what a queue has given after any number of rounds follows from
-that number. A task can therefore resume the schedule anywhere, with exactly the deficits that a
-single pass from the start would have carried there, and no task waits for another.
+A round is as long as a window of sequences. Because tokens all have size one, what a queue has
+given after any number of rounds follows from that number. Each document can therefore be cut into
+its turns by itself, with exactly the deficits that a single pass from the start would have carried
+there, and one prefix sum over all turns gives each its place. The queues are rows of a table, so
+there may be any number of them.
 """
 
+import math
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsmill.llm._batches import binary_array, bytes_and_offsets, even_batches, offsets_of
-from newsmill.llm._columns import extended
+from newsmill.llm._batches import (
+    binary_array,
+    bytes_and_offsets,
+    even_batches,
+    expand_counts,
+    offsets_of,
+)
+from newsmill.llm._columns import extended, quotient
 from newsmill.llm.prefix_sums import NARROW_SHARE, with_offsets
 from newsmill.llm.tokenizer import Tokenizer
-from newsmill.partitioning import look_up, partitions_for, spread
-from newsmill.workspace import save_intermediate, ship_package
+from newsmill.partitioning import broadcast_if_few, partitions_for, spread
+from newsmill.workspace import checkpoint, save_intermediate, ship_package
 
 SEQUENCE_LENGTH = 2048
+# By default a window is so long that a source of median weight gives this many tokens in a turn.
+TURN_TOKENS = 512
 
 # Quanta and deficits are counted in this fraction of a token.
-_UNITS_PER_TOKEN = 1 << 16
+UNITS_PER_TOKEN = 1 << 16
+
+_LAST_ROUND = 2**63 - 1
 _CUT_BYTES = 2 << 20
 
+_WEIGHTS = "queue struct<source: string>, weight double"
 _ENCODED_COLUMNS = {"doc_tokens": pa.int64(), "token_ids": pa.binary()}
 _PIECE_COLUMNS = {
     "start": pa.int64(),
@@ -40,49 +53,6 @@ _PIECE_COLUMNS = {
 }
 
 
-@dataclass(frozen=True)
-class RoundRobin:
-    """The deficit round-robin schedule over queues of known ``sizes`` in tokens."""
-
-    sizes: np.ndarray
-    quanta: np.ndarray
-
-    @classmethod
-    def sharing(cls, round_tokens: int, sizes: list[int], weights: list[float]) -> "RoundRobin":
-        """The schedule in which the queues share the tokens of a round by their weights."""
-        shares = np.array(weights, float) / (sum(weights) or 1)
-        # Rounding the running total makes the quanta add up to a round exactly.
-        bounds = np.rint(np.cumsum(shares) * round_tokens * _UNITS_PER_TOKEN).astype(np.int64)
-        return cls(np.array(sizes, np.int64), np.maximum(np.diff(bounds, prepend=0), 1))
-
-    def served(self, queue: np.ndarray | int, rounds: np.ndarray) -> np.ndarray:
-        """The tokens that a queue has given in so many rounds: its credit less its deficit."""
-        rounds = np.minimum(rounds, self.round_of(queue, self.sizes[queue] - 1) + 1)
-        credit = rounds * self.quanta[queue]
-        deficit = credit % _UNITS_PER_TOKEN
-        return np.minimum((credit - deficit) // _UNITS_PER_TOKEN, self.sizes[queue])
-
-    def round_of(self, queue: np.ndarray | int, token: np.ndarray) -> np.ndarray:
-        """The round, from 0, in which a queue gives its n-th token."""
-        return ((token + 1) * _UNITS_PER_TOKEN - 1) // self.quanta[queue]
-
-    def turns(self, queue: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Split spans ``[low, high)`` of queues into the turns in which they are served.
-
-        Returns for each turn its span, its first token, and that token's place in the output.
-        """
-        first, last = self.round_of(queue, low), self.round_of(queue, high - 1)
-        # A queue whose quantum is below one token sits out some rounds, and gives single tokens.
-        span, step = _expand(np.minimum(last - first + 1, high - low))
-        queue = queue[span]
-        token = np.maximum(self.served(queue, first[span] + step), low[span] + step)
-        rounds = self.round_of(queue, token)
-        place = token - self.served(queue, rounds)
-        for other in range(len(self.sizes)):
-            place += self.served(other, rounds + (other < queue))
-        return span, token, place
-
-
 def pack_documents(
     documents: DataFrame,
     tokenizer: Tokenizer,
@@ -90,58 +60,94 @@ def pack_documents(
     *,
     length: int = SEQUENCE_LENGTH,
     weights: Mapping[str | None, float] | None = None,
-    window_sequences: int = 1,
-    max_queues: int = 128,
+    window_sequences: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Cut all documents into pieces, and give each piece its place in a sequence.
 
     Returns per piece ``doc_id``, ``source``, ``doc_tokens``, the document's ``queue_offset``, the
     piece's ``start`` in the document and its ``length``, its ``sequence_id`` and ``offset`` there,
-    and its ``token_ids`` as little-endian 32-bit integers. Every id is in exactly one piece. A null
-    or empty text is just its ``end_id``. A null source is a source of its own. Repeated rows are
-    packed as often as they occur, and ``queue_offset`` tells them apart. Texts are encoded once,
-    and their ids shuffled once.
+    its ``token_ids`` as little-endian 32-bit integers, and its ``window_id``. Every id is in just
+    one piece. A null or empty text is just its ``end_id``, and a very long one spans many windows.
+    A null source is a source of its own. Repeated rows are packed as often as they occur, and
+    ``queue_offset`` tells them apart. Other columns are ignored, and an empty table gives no piece.
+    Texts are encoded once, and their ids shuffled once.
 
     Args:
         end_id: The id that ends each document.
         length: The number of tokens in every sequence but the last.
         weights: Target proportions of the sources. By default they are those of the table, so all
             queues last to the end. With others, a queue that runs dry leaves its share to the rest,
-            and one without weight is served last, in single tokens.
-        window_sequences: Over how many sequences the proportions hold. More make pieces longer.
-        max_queues: Beyond so many sources, the smallest ones share a queue. They take turns in it
-            by their weights, a document at a time, so each still gets its proportion.
+            and one without weight is served after all others.
+        window_sequences: Over how many sequences the proportions hold. Fewer make pieces shorter.
+            By default it follows from the weights and ``TURN_TOKENS``.
         seed: Decides the order of the documents in each queue.
     """
-    if min(length, window_sequences, max_queues) < 1:
-        raise ValueError("length, window_sequences and max_queues must be positive")
+    if length < 1 or (window_sequences is not None and window_sequences < 1):
+        raise ValueError("length and window_sequences must be positive")
     ship_package(documents.sparkSession)
     stored_as = np.dtype("<u2" if max(tokenizer.vocabulary_size, end_id + 1) <= 1 << 16 else "<u4")
     encoded = save_intermediate(_encode(documents, tokenizer, end_id, stored_as, seed), "token-ids")
-    queued, sizes, shares = _form_queues(encoded.drop("token_ids"), weights, max_queues)
-    schedule = RoundRobin.sharing(length * window_sequences, sizes, shares)
-    order, ranges = ["key", "doc_id", "serial"], partitions_for(encoded, NARROW_SHARE)
-    if len(sizes) == max_queues:
-        shared = F.col("queue") == max_queues - 1
-        timed = _with_due_times(queued.where(shared), weights, order, ranges)
-        queued = timed.unionByName(queued.where(~shared).withColumn("due", F.lit(0.0)))
-        order = ["due", *order]
-    placed = with_offsets(queued, F.col("doc_tokens"), ["queue"], order, ranges)
-    places = placed.select("serial", "queue", F.col("offset").alias("queue_offset"))
+    # Wrapped, so that the null source joins too.
+    sized = encoded.select(F.struct("source").alias("queue"), "key", "serial", "doc_tokens")
+    quanta, window_sequences = _quanta(sized, weights, length, window_sequences)
+    ranges = partitions_for(encoded, NARROW_SHARE)
+    placed = with_offsets(sized, F.col("doc_tokens"), ["queue"], ["key", "serial"], ranges)
+    queued = placed.join(broadcast_if_few(quanta), "queue").withColumn("queue", F.xxhash64("queue"))
     by_serial = encoded.repartition(partitions_for(encoded), "serial")
     # A hash join spares the ids a sort.
-    lined_up = by_serial.join(places.hint("shuffle_hash"), "serial")
+    lined_up = by_serial.join(schedule_turns(queued, ranges).hint("shuffle_hash"), "serial")
     kept = ["doc_id", "source", "doc_tokens", "queue_offset"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in even_batches(batches, "token_ids", _CUT_BYTES):
-            rows, columns = _cut_pieces(batch, schedule, length, stored_as)
+            rows, columns = _cut_pieces(batch, length, stored_as)
             inherited = batch.select(kept).take(rows).columns
             yield pa.record_batch([*inherited, *columns], [*kept, *_PIECE_COLUMNS])
 
     schema = extended(lined_up.select(kept).schema, _PIECE_COLUMNS)
-    return lined_up.select(*kept, "queue", "token_ids").mapInArrow(cut, schema)
+    pieces = lined_up.select(*kept, "turns", "token_ids").mapInArrow(cut, schema)
+    return pieces.withColumn("window_id", quotient(F.col("sequence_id"), F.lit(window_sequences)))
+
+
+def schedule_turns(queued: DataFrame, ranges: int) -> DataFrame:
+    """Run deficit round-robin over documents that have their places in their queues.
+
+    Args:
+        queued: Per document: a ``serial`` number, its ``queue``, its ``offset`` there, its
+            ``doc_tokens``, and the queue's ``quantum`` in units, or null to be served last.
+        ranges: How many partitions the prefix sum takes.
+
+    Returns:
+        ``serial``, ``queue_offset`` and ``turns``: for each turn in which the document is served,
+        the number of its first ``token`` in the queue, and that token's ``place`` in the output.
+    """
+    low, size, step, quantum = map(F.col, ("queue_offset", "doc_tokens", "step", "quantum"))
+
+    def round_of(token: Column) -> Column:
+        return quotient((token + 1) * UNITS_PER_TOKEN - 1, quantum)
+
+    def start_of(turn: Column) -> Column:
+        # What a queue has given is its credit less its deficit. One whose quantum is below a token
+        # sits out some rounds, and gives single tokens.
+        served = quotient((round_of(low) + turn) * quantum, F.lit(UNITS_PER_TOKEN))
+        return F.greatest(served - low, turn)
+
+    narrow = queued.selectExpr("serial", "queue", "offset as queue_offset", "doc_tokens", "quantum")
+    last = F.least(F.zeroifnull(round_of(low + size - 1) - round_of(low)), size - 1)
+    steps = narrow.withColumn("step", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    turns = steps.select(
+        "serial",
+        "queue",
+        F.coalesce(round_of(low + start_of(step)), F.lit(_LAST_ROUND)).alias("round"),
+        (low + start_of(step)).alias("token"),
+        (F.when(step < last, start_of(step + 1)).otherwise(size) - start_of(step)).alias("size"),
+    )
+    turns = save_intermediate(turns, "turns")
+    placed = with_offsets(turns, F.col("size"), [], ["round", "queue", "token", "serial"], ranges)
+    in_order = F.sort_array(F.collect_list(F.struct("token", F.col("offset").alias("place"))))
+    found = placed.repartition("serial").groupBy("serial").agg(in_order.alias("turns"))
+    return found.select("serial", F.col("turns")[0]["token"].alias("queue_offset"), "turns")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -149,17 +155,18 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = SEQUENCE_LE
 
     Returns ``sequence_id``, its ``n_tokens``, ``token_ids`` padded to ``length`` as little-endian
     32-bit integers, and ``pieces``: the ``offset``, ``length``, ``doc_id`` and ``start`` of each,
-    from which attention masks are made.
+    from which attention masks are made. A sequence whose size is a power of two is not padded.
     """
     piece = F.struct("offset", "length", "doc_id", "start", "token_ids")
     sequences = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")
     )
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    padded = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens").cast("int")).otherwise(length)
     return sequences.select(
         "sequence_id",
         "n_tokens",
-        F.rpad(joined, 4 * length, F.lit(pad_id.to_bytes(4, "little"))).alias("token_ids"),
+        F.rpad(joined, 4 * padded, F.lit(pad_id.to_bytes(4, "little"))).alias("token_ids"),
         F.transform("pieces", lambda found: found.dropFields("token_ids")).alias("pieces"),
     )
 
@@ -180,65 +187,42 @@ def _encode(
     return texts.mapInArrow(encode, schema).withColumn("serial", F.monotonically_increasing_id())
 
 
-def _form_queues(
-    sized: DataFrame, weights: Mapping[str | None, float] | None, max_queues: int
-) -> tuple[DataFrame, list[int], list[float]]:
-    """The documents with a ``queue`` number, and each queue's size and weight."""
-    tokens = F.sum("doc_tokens").alias("tokens")
-    by_size = sized.groupBy("source").agg(tokens).orderBy(F.desc("tokens"), "source")
-    largest = dict(by_size.take(max_queues))
-    sizes = list(largest.values())
-    if len(largest) == max_queues:
-        largest.popitem()
-        sizes[-1] = sized.agg(tokens).first()[0] - sum(largest.values())
-    shares = sizes
+def _quanta(
+    sized: DataFrame, weights: Mapping[str | None, float] | None, length: int, window: int | None
+) -> tuple[DataFrame, int]:
+    """Each ``queue``'s ``quantum``, which is its share of a window, and the window's sequences."""
+    queues = sized.groupBy("queue").agg(F.sum("doc_tokens").alias("weight"))
     if weights is not None:
-        pooled = sum(weight for source, weight in weights.items() if source not in largest)
-        shares = [*(weights.get(source, 0) for source in largest), pooled][: len(sizes)]
-    own = [F.when(F.col("source").eqNullSafe(source), n) for n, source in enumerate(largest)]
-    return sized.withColumn("queue", F.coalesce(*own, F.lit(len(largest)))), sizes, shares
-
-
-def _with_due_times(
-    sized: DataFrame, weights: Mapping[str | None, float] | None, order: list[str], ranges: int
-) -> DataFrame:
-    """Add when each document is ``due``, for sources that take turns with whole documents.
-
-    A source earns credit at the rate of its weight, and a document is due once that covers the
-    source's earlier documents and half of itself. Those of a source without weight come last.
-    """
-    if weights is None:
-        shares = sized.groupBy("source").agg(F.sum("doc_tokens").alias("weight"))
-    else:
-        named = [(source, float(weight)) for source, weight in weights.items()]
-        shares = sized.sparkSession.createDataFrame(named, "source string, weight double")
-    # Wrapped, so that the null source joins too.
-    origin = F.struct("source").alias("origin")
-    weighted = look_up(sized.select("*", origin), shares.select(origin, "weight"), "origin")
-    placed = with_offsets(weighted, F.col("doc_tokens"), ["origin"], order, ranges)
-    due = F.try_divide(F.col("offset") + F.col("doc_tokens") / 2, "weight")
-    return placed.select(*sized.columns, F.coalesce(due, F.lit(float("inf"))).alias("due"))
+        named = [((source,), float(weight)) for source, weight in weights.items() if weight > 0]
+        given = sized.sparkSession.createDataFrame(named, _WEIGHTS)
+        queues = queues.drop("weight").join(given, "queue", "left")
+    queues = checkpoint(queues)
+    # Rounded, the weights take few values, however many queues there are.
+    total, median = queues.agg(F.sum("weight"), F.median(F.round(F.ln("weight"), 2))).first()
+    if total is None:
+        return queues.select("queue", F.lit(None).cast("long").alias("quantum")), window or 1
+    window = window or math.ceil(TURN_TOKENS * total / math.exp(median) / length)
+    quantum = F.ceil(F.col("weight") / total * float(window * length * UNITS_PER_TOKEN))
+    return queues.select("queue", quantum.alias("quantum")), window
 
 
 def _cut_pieces(
-    documents: pa.RecordBatch, schedule: RoundRobin, length: int, stored_as: np.dtype
+    documents: pa.RecordBatch, length: int, stored_as: np.dtype
 ) -> tuple[np.ndarray, list]:
     """For each piece, the row of its document and the values of ``_PIECE_COLUMNS``."""
-    queue, low, tokens = (documents[n].to_numpy() for n in ("queue", "queue_offset", "doc_tokens"))
-    row, token, place = schedule.turns(queue, low, low + tokens)
-    start, document_bounds = token - low[row], offsets_of(tokens)
+    row = documents["turns"].value_parent_indices().to_numpy()
+    token, place = (field.to_numpy() for field in documents["turns"].flatten().flatten())
+    start = token - documents["queue_offset"].to_numpy()[row]
+    # Turns with no other queue's in between are one.
+    apart = (start == 0) | (np.diff(place - start, prepend=0) != 0)
+    row, start, place = row[apart], start[apart], place[apart]
+    document_bounds = offsets_of(documents["doc_tokens"].to_numpy())
     size = np.diff(document_bounds[row] + start, append=document_bounds[-1])
     # A turn is cut again wherever a sequence ends.
-    turn, step = _expand((place + size - 1) // length - place // length + 1)
+    turn, step = expand_counts((place + size - 1) // length - place // length + 1)
     sequence = place[turn] // length + step
     begin = np.maximum(place[turn], sequence * length)
     row, start = row[turn], start[turn] + begin - place[turn]
     bounds = np.append(document_bounds[row] + start, document_bounds[-1])
     ids = bytes_and_offsets(documents["token_ids"])[0].view(stored_as).astype("<u4")
     return row, [start, np.diff(bounds), sequence, begin % length, binary_array(ids, bounds)]
-
-
-def _expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each index as often as its count says, and beside it the number of the repeat, from 0."""
-    owner = np.repeat(np.arange(len(counts)), counts)
-    return owner, np.arange(len(owner)) - offsets_of(counts)[owner]

@@ -3,6 +3,7 @@ from fractions import Fraction
 from itertools import cycle
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from newsmill.llm import queries
 from newsmill.llm.mixing import Mixture, mix_documents, plan_mixture
@@ -44,6 +45,25 @@ def test_each_source_is_cut_at_its_budget(spark, corpus):
         assert sum(not count.is_integer() for count in epochs) <= 1
 
 
+def test_taken_words_equal_a_walk_in_key_order(spark, sample):
+    def signed_key(row):
+        key = 42
+        for field in (bytes(4), row["doc_id"].to_bytes(8, "little"), row["text"].encode()):
+            key = xxh64_intdigest(field, key)
+        return key - (key >> 63 << 64)
+
+    taken = Counter()
+    for source, target in standard_targets(sample.rows)[1].items():
+        walk = cycle(sorted((r for r in sample.rows if r["source"] == source), key=signed_key))
+        budget = int(target + Fraction(1, 2))
+        while budget:
+            row = next(walk)
+            taken[row["doc_id"]] += (step := min(budget, words(row["text"])))
+            budget -= step
+    plan = queries.source_mixture(spark, sample.tables_dir)
+    assert Counter(dict(rows(plan, "doc_id", "taken"))) == taken
+
+
 def test_the_mix_holds_what_the_plan_takes_however_the_table_is_laid_out(odd):
     mixture = Mixture({"web": 4, "books": 90, "echo": 0.4, None: 1}, share=0.6, max_epochs=2.5)
     planned, found = Counter(), Counter()

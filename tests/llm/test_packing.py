@@ -1,13 +1,12 @@
+import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from newsmill.llm import queries
-from newsmill.llm.packing import RoundRobin, assemble_sequences, pack_documents
+from newsmill.llm.packing import UNITS_PER_TOKEN, assemble_sequences, pack_documents, schedule_turns
 from tests.comparing import rows
 from tests.llm.corpus import DOCUMENTS, document, id_checksum, library_ids, prose
 
@@ -50,22 +49,23 @@ def assert_packs(pieces, documents, length=2048):
         place += piece.length
 
 
-@settings(deadline=None)
-@given(
-    queues=st.lists(st.tuples(st.integers(1, 60), st.integers(1, 30)), min_size=1, max_size=5),
-    round_tokens=st.integers(1, 40),
-    data=st.data(),
-)
-def test_the_schedule_can_be_resumed_anywhere(queues, round_tokens, data):
-    sizes, weights = map(list, zip(*queues))
-    schedule = RoundRobin.sharing(round_tokens, sizes, weights)
-    order = serve_one_by_one(sizes, [Fraction(int(q), 1 << 16) for q in schedule.quanta])
-    queue, low = data.draw(st.sampled_from(order))
-    _, firsts, places = schedule.turns(*np.array([[queue], [low], [sizes[queue]]]))
-    assert firsts[0] == low
-    for first, end, place in zip(firsts, [*firsts[1:], sizes[queue]], places):
-        assert end > first
-        assert order[place : place + end - first] == [(queue, n) for n in range(first, end)]
+def test_the_schedule_equals_the_textbook_loop(frame):
+    chance, documents, sizes = random.Random(0), [], [0] * 200
+    tokens = [chance.choice([1, 2, 40 ** chance.uniform(-1, 1)]) for _ in sizes]
+    quanta = [int(UNITS_PER_TOKEN * quantum) for quantum in tokens]
+    for serial, queue in enumerate(chance.choices(range(len(sizes)), k=700)):
+        documents.append((serial, queue, sizes[queue], chance.randint(1, 40), quanta[queue]))
+        sizes[queue] += documents[-1][3]
+    queued = frame("serial long, queue long, offset long, doc_tokens long, quantum long", documents)
+
+    served = {}
+    for serial, offset, turns in schedule_turns(queued, ranges=5).collect():
+        ends = [turn.token for turn in turns[1:]] + [offset + documents[serial][3]]
+        for (first, place), end in zip(turns, ends):
+            assert first < end
+            served |= {place + n - first: (documents[serial][1], n) for n in range(first, end)}
+    order = serve_one_by_one(sizes, [Fraction(quantum, UNITS_PER_TOKEN) for quantum in quanta])
+    assert served == dict(enumerate(order))
 
 
 def test_every_id_is_packed_once(spark, corpus):
@@ -77,7 +77,8 @@ def test_every_sequence_holds_the_target_mixture(frame, tokenizer):
     table = [document(n, prose(200, n), source=sources[n % 3]) for n in range(60)]
     weights = {"a": 0.6, "b": 0.3, None: 0.1}
     layouts = [frame(DOCUMENTS, table), frame(DOCUMENTS, table[::-1]).repartition(7)]
-    packed, again = (pack_documents(t, tokenizer, 1, length=128, weights=weights) for t in layouts)
+    options = {"length": 128, "weights": weights, "window_sequences": 1}
+    packed, again = (pack_documents(layout, tokenizer, 1, **options) for layout in layouts)
     pieces = rows(packed, "sequence_id", "offset", "source", "length", "doc_id")
     assert pieces == rows(again, "sequence_id", "offset", "source", "length", "doc_id")
     held = Counter()
@@ -90,9 +91,10 @@ def test_every_sequence_holds_the_target_mixture(frame, tokenizer):
         assert np.abs(np.cumsum(shares - 128 * weight)).max() < len(weights)
 
 
-def test_small_sources_share_a_queue_and_sequences_are_assembled(frame, tokenizer):
+def test_sequences_are_assembled_and_unweighted_sources_come_last(frame, tokenizer):
     table = [document(n, prose(10 + n, n), source=f"site {n}") for n in range(9)]
-    pieces = pack_documents(frame(DOCUMENTS, table), tokenizer, 70_000, length=64, max_queues=3)
+    weights = {"site 4": 1, "site 7": 0, "absent": 5}
+    pieces = pack_documents(frame(DOCUMENTS, table), tokenizer, 70_000, length=64, weights=weights)
     rebuilt = defaultdict(list)
     for sequence in assemble_sequences(pieces, 9, length=64).orderBy("sequence_id").collect():
         ids = np.frombuffer(sequence.token_ids, "<u4").tolist()
@@ -100,16 +102,25 @@ def test_small_sources_share_a_queue_and_sequences_are_assembled(frame, tokenize
         for piece in sequence.pieces:
             rebuilt[piece.doc_id] += ids[piece.offset : piece.offset + piece.length]
     assert rebuilt == {row[0]: [*library_ids(row[1]), 70_000] for row in table}
-
-
-@pytest.mark.parametrize("weights", [None, {"large": 8, "a": 3, None: 1}])
-def test_sources_that_share_a_queue_keep_their_proportions(frame, tokenizer, weights):
-    sources = ["large"] * 160 + ["a"] * 60 + [None] * 20 + ["unweighted"] * 5
-    table = [document(n, prose(9, 0), source=source) for n, source in enumerate(sources)]
-    pieces = pack_documents(frame(DOCUMENTS, table), tokenizer, 1, weights=weights, max_queues=2)
-    starts = rows(pieces.where("start = 0"), "sequence_id", "offset", "source")
-    served = [source for *_, source in sorted(starts) if source != "large"]
-    assert Counter(served) == Counter(sources[160:])
-    lead = np.cumsum([{"a": 1, None: -3}.get(source, 0) for source in served])
-    assert np.abs(lead).max() <= 2
-    assert weights is None or served[-5:] == ["unweighted"] * 5
+    assert next(iter(rebuilt)) == 4
+
+
+def test_a_sequence_is_padded_unless_its_size_is_a_power_of_two(frame):
+    schema = "sequence_id long, offset long, length long, doc_id long, start long, token_ids binary"
+    pieces = frame(schema, [(size, 0, size, 1, 0, bytes(4 * size)) for size in (3, 4)])
+    sequences = rows(assemble_sequences(pieces, 9), "n_tokens", "token_ids")
+    assert [len(ids) // 4 for _, ids in sequences] == [2048, 4]
+
+
+@pytest.mark.parametrize("sources", [300, 5000])
+def test_every_window_holds_each_of_many_skewed_sources(frame, tokenizer, sources):
+    table = [
+        document(n, "the " * (1500 + 60_000 // (n + 1)), source=f"site {n}") for n in range(sources)
+    ]
+    pieces = pack_documents(frame(DOCUMENTS, table), tokenizer, 1)
+    window, source, length = np.array(rows(pieces, "window_id", "doc_id", "length")).T
+    held = np.zeros((window.max() + 1, sources))
+    np.add.at(held, (window, source), length)
+    targets = np.outer(held.sum(axis=1), held.sum(axis=0) / held.sum())
+    assert len(held) > 2 and (np.abs(np.cumsum(held - targets, axis=0)) <= targets[0]).all()
+    assert np.median(np.abs(held - targets)) < 2 and np.median(length) > 256
