@@ -9,9 +9,11 @@ ones can therefore be estimated without a single bad example, as the loss on the
 
 The prior comes from best-bin estimation (Garg et al., 2021). The model is linear and the loss
 logistic, so the risk is convex, and a few Newton steps minimise it. Each step is one pass over the
-features of all rows; nothing is sampled, and only sums of a fixed size leave the executors.
+features of all rows, and only sums of a fixed size leave the executors. The features measure how a
+text is written, and how familiar its words and trigrams are from the trusted texts.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,11 +25,17 @@ from pyspark.sql import functions as F
 
 from newsmill.functions.columns import as_column
 from newsmill.llm.text_features import FEATURE_NAMES, text_features
+from newsmill.llm.wording import Wording
 from newsmill.partitioning import spread
 from newsmill.session import core_count
 from newsmill.workspace import save_intermediate, ship_package
 
+log = logging.getLogger(__name__)
+
 RIDGE = 0.02
+# The weights that the penalty pulls towards, in its units. All others are pulled towards 0. A
+# corpus without gibberish cannot teach that gibberish is bad, so that is presumed.
+PRESUMED_WEIGHTS = {"unseen_trigrams": -0.75}
 
 _WIDTH = len(FEATURE_NAMES) + 1
 # A feature that hardly varies is not scaled up as if it did.
@@ -54,13 +62,15 @@ class QualityModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.bias))))
 
 
-def measure_documents(documents: DataFrame) -> DataFrame:
+def measure_documents(documents: DataFrame, wording: Wording) -> DataFrame:
     """``doc_id`` and ``features`` of every row, stored, so that texts are read only this once.
 
-    A null text is measured as an empty one, and is scored like any other.
+    A null text is measured as an empty one, and is scored like any other. A very long one is
+    measured whole. Repeated rows each get a result, other columns are ignored, and an empty table
+    gives no row.
     """
     texts = spread(documents.select("doc_id", "text"))
-    features = texts.select("doc_id", text_features("text").alias("features"))
+    features = texts.select("doc_id", text_features("text", wording).alias("features"))
     return save_intermediate(features, "features")
 
 
@@ -87,9 +97,12 @@ def fit_quality_model(trusted: DataFrame, corpus: DataFrame, ridge: float = RIDG
         return QualityModel()
     moments /= counts[:, None, None]
     variances = np.diag(moments[1]) - moments[1, -1] ** 2
-    scales = np.diag([*np.maximum(variances[:-1], _LEAST_SPREAD**2), 0])
+    spreads = np.maximum(variances[:-1], _LEAST_SPREAD**2) ** 0.5
+    scales = np.diag([*spreads**2, 0])
     prior = _estimate_prior(examples, moments, _RANKING_RIDGE * scales)
-    *weights, bias = _minimise_risk(examples, counts, prior, ridge * scales).tolist()
+    presumed = [PRESUMED_WEIGHTS.get(name, 0) for name in FEATURE_NAMES] / spreads
+    centre = np.append(presumed, np.log(prior / (1 - prior)) - presumed @ moments[1, -1, :-1])
+    *weights, bias = _minimise_risk(examples, counts, prior, ridge * scales, centre).tolist()
     return QualityModel(tuple(weights), bias, prior)
 
 
@@ -114,16 +127,16 @@ def _estimate_prior(examples: DataFrame, moments: np.ndarray, penalty: np.ndarra
 
 
 def _minimise_risk(
-    examples: DataFrame, counts: np.ndarray, prior: float, penalty: np.ndarray
+    examples: DataFrame, counts: np.ndarray, prior: float, penalty: np.ndarray, centre: np.ndarray
 ) -> np.ndarray:
     """Newton's method, with a step halved for as long as it would raise the risk."""
-    weights, step, lowest = np.zeros(_WIDTH), np.zeros(_WIDTH), np.inf
-    weights[-1] = np.log(prior / (1 - prior))
+    weights, step, lowest = centre, np.zeros(_WIDTH), np.inf
     for _ in range(_MAX_STEPS):
         trial = weights + step
         means = _sum_by_side(examples, partial(_losses, weights=trial)) / counts[:, None]
         (_, corpus_bad), (trusted_good, trusted_bad) = means.reshape(2, 2, -1)
-        penalised = _pack(trial @ penalty @ trial / 2, penalty @ trial, penalty)
+        pull = penalty @ (trial - centre)
+        penalised = _pack((trial - centre) @ pull / 2, pull, penalty)
         on_good, on_bad = prior * trusted_good + penalised, corpus_bad - prior * trusted_bad
         risk = on_good[0] + max(0.0, on_bad[0])
         if risk > lowest:
@@ -132,7 +145,8 @@ def _minimise_risk(
         weights, lowest = trial, risk
         step, expected = _newton_step(on_good, on_bad)
         if lowest - expected < _TOLERANCE:
-            break
+            return weights
+    log.warning("The risk has not converged after %d steps, and stands at %g", _MAX_STEPS, lowest)
     return weights
 
 

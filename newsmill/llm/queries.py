@@ -23,6 +23,7 @@ from newsmill.llm.tokenizer import Tokenizer
 from newsmill.llm.top_k import quantize, top_k
 from newsmill.llm.warc_bundles import WarcArchive
 from newsmill.llm.whitening import fit_whitening, usable
+from newsmill.llm.wording import learn_wording
 from newsmill.workspace import new_folder, save_intermediate
 
 STANDARD_MIXTURE = Mixture(weights=(5, 2, 1), share=1.0, max_epochs=3)
@@ -100,6 +101,7 @@ def pack_for_training(documents: DataFrame) -> DataFrame:
         "sequence_id",
         "offset",
         "source",
+        "window_id",
         "queue_offset",
         "token_ids",
     )
@@ -123,9 +125,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     The documents labelled with quality 1 are the trusted ones, and no other label is used. A fifth
     of all documents is ``held_out`` of training, to judge the scores by.
     """
-    held_out = _in_fold(0, of=5)
-    measured = measure_documents(read_table(spark, tables_dir, "documents"))
+    documents, held_out = read_table(spark, tables_dir, "documents"), _in_fold(0, of=5)
     good = read_table(spark, tables_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+    measured = measure_documents(documents, learn_wording(documents, good.where(~held_out)))
     corpus = measured.where(~held_out)
     model = fit_quality_model(corpus.join(good, "doc_id", "left_semi"), corpus)
     score = model.score("features").alias("score")

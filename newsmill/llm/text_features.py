@@ -1,4 +1,4 @@
-"""Measurements of how a text is written, which tell prose from spam, menus and word lists."""
+"""Measurements of how a text is written, which tell prose from spam, menus and gibberish."""
 
 import math
 import string
@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest
 
 from newsmill.llm._batches import each_as_bytes, line_blocks, list_array, word_blocks
+from newsmill.llm.wording import WORDING_FEATURES, Wording
 from newsmill.tasks import apply_to_column
 
 # Kinds of ASCII characters whose shares of a text are measured.
@@ -38,8 +39,9 @@ _WORD_KINDS = (
     "capitalised_words",
     "overlong_words",
 )
+_SIZES = ("log_words", "log_word_bytes")
 
-FEATURE_NAMES = (*_CHARACTER_KINDS, *_LINE_KINDS, *_WORD_KINDS, "log_words", "log_word_bytes")
+FEATURE_NAMES = (*_CHARACTER_KINDS, *_LINE_KINDS, *_WORD_KINDS, *_SIZES, *WORDING_FEATURES)
 
 _SENTENCE_ENDS = tuple(end.encode() for end in (".", "!", "?", '"', "”", "。"))
 _SHORT_LINE_BYTES = 30
@@ -49,21 +51,22 @@ _PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _IS_OF_KIND = np.array([[chr(n) in kind for n in range(256)] for kind in _CHARACTER_KINDS.values()])
 
 
-def text_features(text: Column | str) -> Column:
+def text_features(text: Column | str, wording: Wording) -> Column:
     """The values of ``FEATURE_NAMES`` for a whole text. They are all 0 for a null or empty one.
 
-    Shares are given as their square roots, which spreads out the small ones. A text is read a
-    megabyte at a time. Its words and lines are kept as hashes, so repeats count at any distance.
+    The shares of kinds are given as their square roots, which spreads out the small ones. A text is
+    read a megabyte at a time. Its words and lines are kept as hashes, so repeats count however far
+    apart they are.
     """
 
     def measure_texts(texts: pa.Array) -> pa.Array:
-        found = np.array(list(map(_measure, each_as_bytes(texts))), np.float32)
+        found = np.array([_measure(text, wording) for text in each_as_bytes(texts)], np.float32)
         return list_array(found.ravel(), np.arange(len(texts) + 1) * len(FEATURE_NAMES))
 
     return apply_to_column(text, measure_texts, pa.list_(pa.float32()))
 
 
-def _measure(text: bytes) -> np.ndarray:
+def _measure(text: bytes, wording: Wording) -> np.ndarray:
     if not text:
         return np.zeros(len(FEATURE_NAMES))
     blocks = (np.frombuffer(block, np.uint8) for block in word_blocks(text))
@@ -72,7 +75,7 @@ def _measure(text: bytes) -> np.ndarray:
     word_count, of_words = _count_words(text)
     shares = np.append(of_bytes / len(text), np.array(of_words) / max(word_count, 1))
     sizes = [math.log1p(word_count), math.log1p(len(text) / max(word_count, 1))]
-    return np.append(np.sqrt(shares), sizes)
+    return np.append(np.sqrt(shares), sizes + wording.measure(text))
 
 
 def _count_words(text: bytes) -> tuple[int, list[int]]:

@@ -1,3 +1,5 @@
+import random
+import re
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -7,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from newsmill.llm import queries
-from newsmill.llm.quality import RIDGE, fit_quality_model, measure_documents
+from newsmill.llm.quality import PRESUMED_WEIGHTS, RIDGE, fit_quality_model, measure_documents
 from newsmill.llm.text_features import FEATURE_NAMES, text_features
+from newsmill.llm.wording import learn_wording
 from tests.builders import put_table
 from tests.comparing import rows
 from tests.llm.corpus import DOCUMENTS, document, prose
@@ -20,6 +23,34 @@ def is_held_out(doc_id):
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
+def plain_fit(features, prior):
+    """The scores after subgradient descent on the non-negative risk. Every fifth row is trusted."""
+    spreads = np.maximum(features[::5].std(axis=0), 0.05)
+    x = np.column_stack([(features - features.mean(axis=0)) / spreads, np.ones(len(features))])
+    presumed = np.array([*(PRESUMED_WEIGHTS.get(name, 0) for name in FEATURE_NAMES), 0])
+    weights, penalised = presumed.copy(), np.arange(len(presumed)) < len(FEATURE_NAMES)
+    for step in range(30_000):
+        margin = x @ weights
+        good, as_bad = 1 / (1 + np.exp(-margin)), np.logaddexp(0, margin)
+        slope = prior * (good[::5] - 1) @ x[::5] / len(x[::5])
+        if as_bad.mean() > prior * as_bad[::5].mean():
+            slope += good @ x / len(x) - prior * good[::5] @ x[::5] / len(x[::5])
+        weights -= (slope + RIDGE * penalised * (weights - presumed)) / (2 + step / 500)
+    return good
+
+
+@pytest.fixture(scope="module")
+def features_of(frame, evaluate):
+    trusted = frame(DOCUMENTS, [document(n, prose(300, n)) for n in range(40)])
+    wording = learn_wording(trusted, trusted)
+
+    def measure(*texts):
+        found = evaluate(lambda text: text_features(text, wording), texts)
+        return [dict(zip(FEATURE_NAMES, values)) for values in found]
+
+    return measure
+
+
 def test_held_out_documents_are_told_apart(spark, sample):
     labels = pq.read_table(f"{sample.tables_dir}/labels.parquet").to_pydict()
     quality = dict(zip(labels["doc_id"], labels["quality"]))
@@ -30,6 +61,24 @@ def test_held_out_documents_are_told_apart(spark, sample):
         assert np.mean([row.predicted == label for row in judged]) >= 0.9
 
 
+def test_gibberish_in_the_shape_of_good_prose_is_rejected(spark, sample, corpus_of):
+    labels = pq.read_table(f"{sample.tables_dir}/labels.parquet")
+    good = {row["doc_id"] for row in labels.to_pylist() if row["quality"] == 1}
+    texts = [row["text"] for row in sample.rows if row["doc_id"] in good][:200]
+    chance = random.Random(0)
+
+    def scramble(letter):
+        return chance.choice("JKVWXZ" if letter[0].isupper() else "jkvwxz")
+
+    # Corrupted for the test, and given ids that keep them out of training.
+    ids = filter(is_held_out, range(10**6, 10**7))
+    corrupted = [document(n, re.sub(r"[^\W\d_]", scramble, text)) for n, text in zip(ids, texts)]
+    corpus = corpus_of([document(row["doc_id"], row["text"]) for row in sample.rows] + corrupted)
+    pq.write_table(labels, f"{corpus.tables_dir}/labels.parquet")
+    found = queries.quality_scores(spark, corpus.tables_dir).where("doc_id >= 1000000")
+    assert rows(found, "predicted") == [(0,)] * 200
+
+
 def test_odd_rows_are_scored_and_only_training_positives_matter(spark, corpus_of, odd):
     ids = [row["doc_id"] for row in odd.rows]
     trusted = [(n, 1) for n in ids[:30] if not is_held_out(n)]
@@ -55,38 +104,49 @@ def test_without_trusted_texts_every_score_is_a_half(spark, corpus_of, table):
 def test_the_prior_is_found_and_the_non_negative_risk_minimised(frame):
     # Made-up spam: 40 % of the corpus.
     texts = [prose(80, n) if n % 5 < 3 else prose(80, n).replace(" ", "$$ ") for n in range(1000)]
-    corpus = measure_documents(frame(DOCUMENTS, [document(*row) for row in enumerate(texts)]))
+    documents = frame(DOCUMENTS, [document(*row) for row in enumerate(texts)])
+    wording = learn_wording(documents, documents.where("doc_id % 5 = 0"))
+    corpus = measure_documents(documents, wording)
     model = fit_quality_model(corpus.where("doc_id % 5 = 0"), corpus)
     assert model.prior == pytest.approx(0.6, abs=0.02)
     scores = rows(corpus.select("doc_id", model.score("features").alias("score")))
     assert all((score > 0.5) == (n % 5 < 3) for n, score in scores)
 
     x = np.array([features for _, features in rows(corpus)])
+    assert [score for _, score in scores] == pytest.approx(plain_fit(x, model.prior), abs=0.02)
 
     def risk(weights):
         margin = x @ weights[:-1] + weights[-1]
         good, bad = np.logaddexp(0, -margin), np.logaddexp(0, margin)
         unbiased = bad.mean() - model.prior * bad[::5].mean()
-        penalty = RIDGE / 2 * np.maximum(x[::5].var(axis=0), 0.05**2) @ weights[:-1] ** 2
-        return model.prior * good[::5].mean() + max(0, unbiased) + penalty
+        scaled = np.maximum(x[::5].std(axis=0), 0.05) * weights[:-1]
+        away = scaled - [PRESUMED_WEIGHTS.get(name, 0) for name in FEATURE_NAMES]
+        return model.prior * good[::5].mean() + max(0, unbiased) + RIDGE / 2 * away @ away
 
     fitted = np.array([*model.weights, model.bias])
     nearby = fitted + np.random.default_rng(0).normal(0, 0.1, (300, len(fitted)))
     assert risk(fitted) <= min(map(risk, [*nearby, 0.9 * fitted, 1.1 * fitted])) + 2e-4
 
 
-def test_features_cover_the_whole_text(evaluate):
+def test_features_cover_the_whole_text(features_of):
     texts = [None, "", "GO GO go go", "word " * 400_000 + "$" * 2_000_000]
-    null, blank, short, long = (dict(zip(FEATURE_NAMES, f)) for f in evaluate(text_features, texts))
+    null, blank, short, long = features_of(*texts)
     assert null == blank and not any(null.values())
     assert short["upper_case_words"] == short["doubled_words"] == pytest.approx(0.5**0.5)
     assert long["symbols"] == pytest.approx(0.5**0.5)
 
 
-def test_repeats_count_however_far_apart_they_are(evaluate):
+def test_repeats_count_however_far_apart_they_are(features_of):
     half = "".join(f"a{n} b{n} c{n}\n" for n in range(100_000))
-    (found,) = (dict(zip(FEATURE_NAMES, f)) for f in evaluate(text_features, [2 * half]))
+    (found,) = features_of(2 * half)
     assert found["repeated_words"] == pytest.approx(0.5**0.5)
     assert found["repeated_word_pairs"] == pytest.approx((299_999 / 600_000) ** 0.5)
     assert found["repeated_lines"] == pytest.approx((0.5 - 50_000 / len(half)) ** 0.5)
     assert found["commonest_word"] == pytest.approx(600_000**-0.5)
+
+
+def test_a_trusted_text_is_no_more_familiar_than_others_like_it(features_of):
+    *found, foreign = features_of(*(prose(300, n) for n in range(80)), prose(300, 0, "ru"))
+    counted, fresh = np.reshape([values["unseen_words"] for values in found], (2, -1)).mean(axis=1)
+    assert 0 < counted == pytest.approx(fresh, abs=0.02)
+    assert min(foreign["unseen_words"], foreign["unseen_trigrams"]) > 0.98
