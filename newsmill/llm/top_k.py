@@ -1,23 +1,29 @@
 """Exact top-k search by inner product, with columnar branch-and-bound.
 
-Queries and candidates are each cut into blocks, and every task searches one block of candidates for
-one block of queries. There the candidates lie vertically, dimension by dimension. Scores add up a
-few dimensions at a time, and the dimensions still to come can add no more than the product of the
-two vectors' remaining norms. Pairs that cannot reach a query's k-th best score even so are dropped,
-and the survivors are compacted before the next dimensions are read.
+The candidates are cut into blocks, and a task lays one block out vertically, dimension by
+dimension, and streams all queries past it from shared storage. Scores add up a few dimensions at a
+time, and the dimensions still to come can add no more than the product of the two vectors'
+remaining norms. Pairs that cannot reach a query's k-th best score even so are dropped, and the
+survivors are compacted before the next dimensions are read.
+
+Blocks are searched in passes of growing size. Each pass starts from the k-th best scores of those
+before it, so its tasks prune from their first candidate on, and pass on only a few rows per query.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsmill.functions.columns import as_column
 from newsmill.llm._batches import values_and_offsets
+from newsmill.llm._side_table import SideTable
 from newsmill.session import core_count
-from newsmill.workspace import ship_package
+from newsmill.workspace import checkpoint, ship_package
 
 BLOCK_DIMENSIONS = 16
 BLOCK_VALUES = 1 << 21
@@ -26,7 +32,10 @@ _QUERIES_PER_STEP = 128
 _CANDIDATES_PER_STEP = 2048
 # Pairs are kept as a matrix until fewer than this share of them survives.
 _SPARSE_SHARE = 1 / 32
+_PASS_GROWTH = 8
 _LONG = np.iinfo(np.int64)
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
+_FOUND = "query_id long, vec_id long, score long"
 
 
 def quantize(vector: Column | str, scale: float) -> Column:
@@ -48,37 +57,39 @@ def top_k(
 
     Both tables have a ``vec_id`` and a ``vector`` of integers. Ties go to the smaller ``vec_id``,
     and a query gets all candidates if there are fewer than ``k``. A row whose id or vector is null
-    or holds a null takes no part, and of rows with the same id one counts. A shorter vector is
-    padded with zeros. A score beyond the range of a long is given as the end of that range.
+    or holds a null takes no part, and of rows with the same id the least vector counts. A shorter
+    vector is padded with zeros. A score beyond the range of a long is given as the end of that
+    range. Other columns are ignored, and if either table is empty, so is the result.
 
     Args:
         exclude_own_id: Whether a query skips the candidate that has its id.
         block_values: How many components a block holds. It bounds the memory of a task, and does
-            not change the result. Nothing is broadcast.
+            not change the result. Each candidate is shuffled once, and nothing is broadcast.
     """
     if k < 1:
         raise ValueError("k must be positive")
     spark = candidates.sparkSession
     ship_package(spark)
-    queries, candidates = _usable(queries), _usable(candidates)
-    rows = _block_count(queries, block_values)
-    columns = max(_block_count(candidates, block_values), -(-core_count(spark) // rows))
-    # A vector is in one block of its own side, and meets every block of the other side.
-    row, column = (F.pmod(F.hash("vec_id"), F.lit(blocks)) for blocks in (rows, columns))
-    across = F.sequence(row * columns, row * columns + columns - 1)
-    down = F.sequence(column, F.lit(rows * columns - 1), F.lit(columns))
-    asked, offered = (
-        _into_tiles(vectors, tiles).repartitionById(rows * columns, "tile").groupBy("tile")
-        for vectors, tiles in [(queries, across), (candidates, down)]
-    )
-
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_tile(asked, offered, k, exclude_own_id)
-
-    found = asked.cogroup(offered).applyInArrow(search, "query_id long, vec_id long, score long")
+    queries = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    candidates, blocks = _in_blocks(_usable(candidates), block_values)
+    best, low, high = _ranked(spark.createDataFrame([], _FOUND).limit(0), k), 0, core_count(spark)
+    while low < blocks:
+        bars = best.where(F.col("rank") == k).selectExpr(
+            "query_id as vec_id", "score as bar_score", "vec_id as bar_id"
+        )
+        asked = SideTable.store(queries.join(bars, "vec_id", "left"), "queries")
+        high = min(high, blocks)
+        offered = candidates.where(F.col("block").between(low, high - 1))
+        tasks = offered.repartitionById(high - low, F.col("block") - low)
+        found = tasks.mapInArrow(_BlockSearch(asked, k, exclude_own_id, block_values).run, _FOUND)
+        best = checkpoint(_ranked(found.unionByName(best.drop("rank")), k))
+        low, high = high, high * _PASS_GROWTH
+    return best
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -87,18 +98,17 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(whole).select(columns)
 
 
-def _block_count(vectors: DataFrame, block_values: int) -> int:
-    count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return max(1, min(count, -(-count * max(width or 0, BLOCK_DIMENSIONS) // block_values)))
-
-
-def _into_tiles(vectors: DataFrame, tiles: Column) -> DataFrame:
-    return vectors.select(
-        F.col("vec_id").alias("id"),
-        F.col("vector").alias("values"),
-        F.xxhash64("vector").alias("tie_break"),
-        F.explode(tiles).alias("tile"),
-    )
+def _in_blocks(vectors: DataFrame, block_values: int) -> tuple[DataFrame, int]:
+    """The vectors in their narrowest type with a ``block`` number, and the number of blocks."""
+    extremes = F.min(F.array_min("vector")), F.max(F.array_max("vector"))
+    measures = map(F.zeroifnull, [F.max(F.size("vector")), *extremes])
+    count, width, least, greatest = vectors.agg(F.count("*"), *measures).first()
+    bits = max(~least, greatest).bit_length() + 1
+    kind = next(name for name, size in _INTEGER_BITS.items() if bits <= size)
+    by_size = -(-count * max(width, BLOCK_DIMENSIONS) // block_values)
+    blocks = min(count, max(by_size, core_count(vectors.sparkSession)))
+    block = F.pmod(F.hash("vec_id"), F.lit(blocks)).alias("block")
+    return vectors.select("vec_id", F.col("vector").cast(f"array<{kind}>"), block), blocks
 
 
 @dataclass
@@ -127,37 +137,69 @@ class _Vectors:
         return _Vectors(self.ids[run], self.exact[run], self.vertical[:, run], self.mass[:, run])
 
 
-def _search_tile(asked: pa.Table, offered: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
-    found = [np.zeros((3, 0), np.int64)]
-    if len(asked) and len(offered):
-        queries, candidates = _lay_out(asked, offered)
+@dataclass(frozen=True)
+class _BlockSearch:
+    """The search of one block of candidates for all the queries ``asked``.
+
+    A query that has k results from earlier passes brings the ``bar_score`` and ``bar_id`` of the
+    last, and only candidates that beat it are passed on.
+    """
+
+    asked: SideTable
+    k: int
+    exclude_own_id: bool
+    block_values: int
+
+    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := [batch for batch in batches if len(batch)]):
+            return
+        candidates, order = _lay_out(pa.Table.from_batches(batches))
+        for table in self.asked.blocks(self.block_values):
+            matrix = _as_matrix(table, len(order))
+            queries = _Vectors.of(table["vec_id"].to_numpy(), matrix[:, order])
+            bar_score = table["bar_score"].fill_null(_LONG.min).to_numpy()
+            bar_id = table["bar_id"].fill_null(_LONG.max).to_numpy()
+            query, vec_id, score = np.hstack(list(self._steps(queries, candidates, bar_score)))
+            tied = (score == bar_score[query]) & (vec_id <= bar_id[query])
+            found = pa.record_batch(dict(query_id=queries.ids[query], vec_id=vec_id, score=score))
+            yield found.filter((score > bar_score[query]) | tied)
+
+    def _steps(
+        self, queries: _Vectors, candidates: _Vectors, bar_score: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        needed = np.where(bar_score > _LONG.min, bar_score, -np.inf)
         for low in range(0, len(queries.ids), _QUERIES_PER_STEP):
-            some = queries[low : low + _QUERIES_PER_STEP]
-            found.append(_search(some, candidates, k, exclude_own_id))
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
-
-
-def _lay_out(*tables: pa.Table) -> list[_Vectors]:
-    """The vectors of both sides, with the dimensions that weigh most in their scores first."""
-    sides = []
-    for table in tables:
-        table = table.sort_by([("id", "ascending"), ("tie_break", "ascending")])
-        ids, firsts = np.unique(table["id"].to_numpy(), return_index=True)
-        sides.append((ids, *values_and_offsets(table["values"].take(firsts).combine_chunks())))
-    longest = max(1, *(np.diff(offsets).max() for _, _, offsets in sides))
-    dimensions = np.arange(-(-longest // BLOCK_DIMENSIONS) * BLOCK_DIMENSIONS)
-    matrices = [np.zeros((len(ids), len(dimensions)), np.int64) for ids, _, _ in sides]
-    for matrix, (_, values, offsets) in zip(matrices, sides):
-        matrix[dimensions < np.diff(offsets)[:, None]] = values
-    weight = np.prod([np.linalg.norm(matrix.astype(float), axis=0) for matrix in matrices], axis=0)
-    order = np.argsort(-weight)
-    return [_Vectors.of(ids, matrix[:, order]) for matrix, (ids, _, _) in zip(matrices, sides)]
-
-
-def _search(queries: _Vectors, candidates: _Vectors, k: int, exclude_own_id: bool) -> np.ndarray:
-    """The rows query id, candidate id and score of the best candidates of a few queries."""
+            some = slice(low, low + _QUERIES_PER_STEP)
+            best = _search(queries[some], candidates, needed[some], self.k, self.exclude_own_id)
+            yield best + [[low], [0], [0]]
+
+
+def _lay_out(table: pa.Table) -> tuple[_Vectors, np.ndarray]:
+    """The least vector of each id, with the weightiest dimensions first, and their order."""
+    longest = max(1, pc.max(pc.list_value_length(table["vector"])).as_py())
+    matrix = _as_matrix(table, -(-longest // BLOCK_DIMENSIONS) * BLOCK_DIMENSIONS)
+    ids = table["vec_id"].to_numpy()
+    rows = np.argsort(ids)
+    if not np.diff(ids[rows]).all():
+        rows = np.lexsort([*matrix.T[::-1], ids])
+        rows = rows[np.unique(ids[rows], return_index=True)[1]]
+    order = np.argsort(-np.linalg.norm(matrix.astype(float), axis=0))
+    return _Vectors.of(ids[rows], matrix[rows][:, order]), order
+
+
+def _as_matrix(table: pa.Table, width: int) -> np.ndarray:
+    vectors = pc.list_slice(table["vector"].combine_chunks(), 0, width)
+    values, offsets = values_and_offsets(vectors)
+    matrix = np.zeros((len(table), width), np.int64)
+    matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
+    return matrix
+
+
+def _search(
+    queries: _Vectors, candidates: _Vectors, needed: np.ndarray, k: int, exclude_own_id: bool
+) -> np.ndarray:
+    """The rows query position, candidate id and score of the best that score what is ``needed``."""
     best = np.zeros((3, 0), np.int64)
-    needed = np.full(len(queries.ids), -np.inf)
     # The first steps are small, so that the bounds are tight before most candidates come.
     low, step = 0, min(4 * k, _CANDIDATES_PER_STEP)
     while low < len(candidates.ids):
@@ -171,10 +213,10 @@ def _search(queries: _Vectors, candidates: _Vectors, k: int, exclude_own_id: boo
         best = best[:, np.lexsort([best[1], ~best[2], best[0]])]
         place = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
         # Later candidates have larger ids and lose ties, so they need a higher score.
-        needed[best[0, place == k - 1]] = best[2, place == k - 1] + 1.0
+        np.maximum.at(needed, best[0, place == k - 1], best[2, place == k - 1] + 1.0)
         best = best[:, place < k]
         low, step = low + step, min(2 * step, _CANDIDATES_PER_STEP)
-    return np.vstack([queries.ids[best[0]], best[1:]])
+    return best
 
 
 def _survivors(queries: _Vectors, candidates: _Vectors, needed: np.ndarray) -> list[np.ndarray]:

@@ -1,5 +1,8 @@
+import math
+
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from newsmill.llm import queries
@@ -46,6 +49,28 @@ def test_results_match_sql(spark, sample, tmp_path, table):
     assert_same_rows(queries.nearest_vectors(spark, str(folder)), expected)
 
 
+def test_the_query_matches_plain_python(spark, sample):
+    table = pq.read_table(f"{sample.tables_dir}/embeddings.parquet").to_pylist()
+    offered = [(row["vec_id"], [math.floor(256 * x) for x in row["embedding"]]) for row in table]
+    asked = [row for row in offered if row[0] % 50 == 0]
+    found = queries.nearest_vectors(spark, sample.tables_dir)
+    assert_same_rows(found, brute_force(asked, offered, 5))
+
+
+def test_many_blocks_shuffle_each_candidate_once(frame, monkeypatch):
+    offered = list(enumerate(np.random.default_rng(2).integers(-3, 4, (400, 4)).tolist()))
+    table, shuffled = frame(VECTORS, [*offered, (7, [9, 9, 9, 9])]), []
+    deal_out = type(table).repartitionById
+
+    def count_and_deal_out(rows, *arguments):
+        shuffled.append(rows.count())
+        return deal_out(rows, *arguments)
+
+    monkeypatch.setattr(type(table), "repartitionById", count_and_deal_out)
+    assert_same_rows(top_k(table, table, 3, block_values=160), brute_force(offered, offered, 3))
+    assert len(shuffled) == 3 and sum(shuffled) == 401
+
+
 @pytest.mark.parametrize("block_values", [5000, 1 << 21])
 def test_pruning_and_blocks_lose_nothing(frame, block_values):
     rng = np.random.default_rng(1)
