@@ -1,5 +1,6 @@
 """Fit a word model to labelled texts with MLlib's logistic regression."""
 
+import logging
 import math
 
 import pyarrow as pa
@@ -13,6 +14,8 @@ from newsmill.tasks import apply_to_column
 from newsmill.word_model import WordModel, word_slots
 from newsmill.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 WORD_SLOTS = 1 << 18
 
 _REGULARIZATION = 0.005
@@ -54,6 +57,8 @@ def fit_word_model(
         standardization=False,
         maxIter=_MAX_ITERATIONS,
     ).fit(vectorizer.transform(training))
+    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
+        log.warning("Training was stopped after %d steps, before it converged", _MAX_ITERATIONS)
     by_slot = fitted.coefficientMatrix.toArray().T.tolist()
     return WordModel(labels, fitted.interceptVector.toArray().tolist(), width, seen, by_slot)
 
