@@ -3,7 +3,8 @@
 Run it as ``spark-submit corpus_pipeline.py TABLES_DIR OUTPUT_DIR``. Every stage takes
 ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
 columns they were given. Each result is written as Parquet to the shared workspace and read again,
-so a lost executor costs a part of one stage at most.
+so a lost executor costs a part of one stage at most. Every stage reads whole texts of any length,
+ignores further columns whatever their names, and gives no row for an empty table.
 """
 
 import argparse
@@ -27,17 +28,24 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Learn the languages from the documents that name one, and drop texts that are in none.
 
     Null texts and those without a letter go. If no document names a language, all others stay.
+    Repeated rows are each judged, and a tie between languages rejects nothing.
     """
     return keep_identified(docs, fit_language_model(docs), MIN_LANGUAGE_SCORE)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, then the smallest ``doc_id``."""
+    """Of texts that differ only in white space, keep the longest, then the smallest ``doc_id``.
+
+    Null, empty and blank texts are equal, a null id comes last, and a repeated row stays once.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts whose SimHashes are linked within 4 bits, keep that with the smallest ``doc_id``."""
+    """Of texts whose SimHashes are linked within 4 bits, keep that with the smallest ``doc_id``.
+
+    Texts without words share fingerprint 0, a null id comes last, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -45,6 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out or repeat each source to its weight. A repeated document keeps its ``doc_id``.
 
     Texts without words go. One text per source may be cut short, so ``n_chars`` is counted anew.
+    The null source is a source of its own, and repeated rows are separate documents.
     """
     mixed = mix_documents(docs, STANDARD_MIXTURE)
     if "n_chars" not in docs.columns:
@@ -55,7 +64,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into pieces of token ids, each with its place in a sequence of 2,048.
 
-    :func:`newsmill.llm.packing.assemble_sequences` joins them into one row per sequence.
+    A null or empty text is just the end id, and a repeated row is packed each time.
+    :func:`newsmill.llm.packing.assemble_sequences` joins the pieces into one row per sequence.
     """
     return pack_for_training(docs)
 
