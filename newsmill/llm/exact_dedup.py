@@ -12,12 +12,14 @@ share ``support`` of the table.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsmill.llm._columns import id_order, text_or_empty, whole_row
-from newsmill.llm._repeats import SUPPORT, thin_repeats
-from newsmill.partitioning import partitions_for, spread
+from newsmill.llm._removal import remove_rows, row_identity
+from newsmill.partitioning import spread
 from newsmill.session import core_count
 from newsmill.workspace import checkpoint
 
+# The share of a table from which a text is frequent. Spark's summary allows no smaller one.
+SUPPORT = 1e-4
+
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -25,24 +27,17 @@ def find_exact_duplicates(documents: DataFrame, support: float = SUPPORT) -> Dat
     """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` for every row.
 
     Null, empty and blank texts are all equal. Repeated rows count as copies, and exactly one row of
-    each group is ``kept``. Texts are read once, and only their digests are shuffled.
+    each group is ``kept``. A very long text is hashed whole, other columns are ignored, and an
+    empty table gives no row. Texts are read once, and only their digests are shuffled.
 
     Args:
         support: The share of rows from which a digest is frequent, 0.0001 or more. At most
             ``1 / support`` winners are broadcast.
     """
-    texts = spread(documents.select("doc_id", "text"))
-    # The serial number tells repeated rows apart.
-    digests = checkpoint(texts.select(_digest(), _rank(F.monotonically_increasing_id())))
-    marked = digests.join(_frequent_winners(digests, support), "digest", "left")
-    group = Window.partitionBy("digest")
-    frequent = marked.where(F.isnotnull("winner"))
-    others = marked.where(F.isnull("winner")).withColumns(
-        {"winner": F.min("rank").over(group), "group_size": F.count("*").over(group)}
-    )
-    return frequent.unionByName(others).select(
-        F.col("rank.doc_id"),
-        F.col("winner.doc_id").alias("keep_id"),
+    digests = _digests(documents)
+    return _judge(digests, _frequent_winners(digests, support)).select(
+        F.col("rank.identity.doc_id"),
+        F.col("winner.identity.doc_id").alias("keep_id"),
         "group_size",
         (F.col("rank") == F.col("winner")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
@@ -52,31 +47,46 @@ def find_exact_duplicates(documents: DataFrame, support: float = SUPPORT) -> Dat
 def drop_exact_duplicates(documents: DataFrame, support: float = SUPPORT) -> DataFrame:
     """The rows that :func:`find_exact_duplicates` marks as kept, with all their columns.
 
-    The copies of frequent texts are removed before the one shuffle of the remaining rows, and that
-    includes frequent repeats of the winning row itself.
+    The winners are chosen among the digests. Nearly all of them, and all copies of frequent texts,
+    are then settled where they are read, so only the texts of the other losers are shuffled.
     """
-    ranked = documents.select(_digest(), _rank(F.xxhash64("text")), whole_row())
-    digests = checkpoint(ranked.drop("row"))
-    winners, wins = _frequent_winners(digests, support), F.col("rank") == F.col("winner")
-    winning = digests.join(winners, "digest").where(wins).select("digest")
-    contenders = ranked.join(winners, "digest", "left").where(F.isnull("winner") | wins)
-    contenders = thin_repeats(contenders, winning, digests.count(), support)
-    grouped = contenders.select(ranked.columns).repartition(partitions_for(documents), "digest")
-    place = F.row_number().over(Window.partitionBy("digest").orderBy("rank"))
-    return grouped.withColumn("place", place).where(F.col("place") == 1).select("row.*")
-
-
-def _digest() -> Column:
-    text = text_or_empty()
+    digests = _digests(documents)
+    frequent = _frequent_winners(digests, support)
+    stays = F.col("identity") == F.col("winner.identity")
+    beaten = _judge(digests, frequent).where(F.col("rank") != F.col("winner"))
+
+    def without_frequent_losers(rows: DataFrame) -> DataFrame:
+        marked = rows.select("*", _digest("row.text")).join(frequent, "digest", "left")
+        return marked.where(F.isnull("winner") | stays).select(rows.columns)
+
+    suspects = beaten.select("rank.identity", "winner").withColumn("stays", stays)
+    return remove_rows(documents, suspects, without_frequent_losers)
+
+
+def _digests(documents: DataFrame) -> DataFrame:
+    """Each row's ``digest``, and a ``rank`` that is smallest for the row that stays."""
+    shortness = (-F.zeroifnull(F.length("text"))).alias("shortness")
+    # The serial number tells repeated rows apart.
+    rank = F.struct(shortness, row_identity(), F.monotonically_increasing_id().alias("serial"))
+    texts = spread(documents.select("doc_id", "text"))
+    return checkpoint(texts.select(_digest("text"), rank.alias("rank")))
+
+
+def _digest(column: str) -> Column:
+    text = F.coalesce(column, F.lit(""))
     for space in _WHITE_SPACE:
         text = F.replace(text, F.lit(space))
     return F.unhex(F.sha2(text, 256)).alias("digest")
 
 
-def _rank(tie_break: Column) -> Column:
-    """A value that is smallest for the row that stays."""
-    shortness = (-F.length(text_or_empty())).alias("shortness")
-    return F.struct(shortness, *id_order(), tie_break.alias("tie_break")).alias("rank")
+def _judge(digests: DataFrame, frequent_winners: DataFrame) -> DataFrame:
+    """Add the ``winner`` and the ``group_size`` of each row's digest."""
+    marked = digests.join(frequent_winners, "digest", "left")
+    group = Window.partitionBy("digest")
+    others = marked.where(F.isnull("winner")).withColumns(
+        {"winner": F.min("rank").over(group), "group_size": F.count("*").over(group)}
+    )
+    return marked.where(F.isnotnull("winner")).unionByName(others)
 
 
 def _frequent_winners(digests: DataFrame, support: float) -> DataFrame:

@@ -12,16 +12,15 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from newsmill.llm._batches import each_as_bytes, word_blocks
-from newsmill.llm._columns import id_order, whole_row
-from newsmill.llm._repeats import thin_repeats
+from newsmill.llm._removal import remove_rows, row_identity
 from newsmill.llm.components import connected_components
 from newsmill.llm.hamming_join import link_fingerprints
-from newsmill.partitioning import look_up, partitions_for, spread
+from newsmill.partitioning import look_up, spread
 from newsmill.tasks import apply_to_column
 from newsmill.workspace import checkpoint
 
@@ -64,28 +63,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of :func:`find_near_duplicates`: that with the smallest ``doc_id``.
 
-    All columns are kept. Exactly one row stays also where ids repeat or are null, and a row that
-    is repeated very often is thinned out before the texts are shuffled.
+    All columns are kept, and an empty table stays empty. Exactly one row stays also where ids
+    repeat or are null. The groups are found among the fingerprints, and little more than the texts
+    of the rows that go is shuffled.
     """
     fingerprints = _fingerprinted(documents, shingle_words)
     groups = _groups(fingerprints, max_distance)
-    winners = groups.where(F.col("identity") == F.col("winner")).select("identity")
-    rows = documents.select(_identity(), whole_row())
-    rows = thin_repeats(rows, fingerprints.select("identity"), fingerprints.count())
-    rows = rows.repartition(partitions_for(documents), "identity")
-    repeat_no = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    kept = rows.join(winners, "identity", "left_semi").withColumn("repeat_no", repeat_no)
-    return kept.where(F.col("repeat_no") == 1).select("row.*")
-
-
-def _identity() -> Column:
-    """What tells a row from all but its repeats. It is smallest for the row that stays."""
-    return F.struct(*id_order(), F.xxhash64("text").alias("text_hash")).alias("identity")
+    winners = groups.where("identity = winner").selectExpr("identity", "true as stays")
+    judged = fingerprints.groupBy("identity").count().join(winners, "identity", "left")
+    return remove_rows(documents, judged.fillna({"stays": False}).where("count > 1 or not stays"))
 
 
 def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
-    return checkpoint(spread(documents.select("doc_id", "text")).select(_identity(), fingerprint))
+    texts = spread(documents.select("doc_id", "text"))
+    return checkpoint(texts.select(row_identity(), fingerprint))
 
 
 def _groups(rows: DataFrame, max_distance: int) -> DataFrame:

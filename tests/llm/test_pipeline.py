@@ -22,8 +22,7 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, odd):
         mixed = [row for row in kept["source_mixing"] if row["source"] == source]
         assert abs(sum(words(row["text"]) for row in mixed) - target) <= 0.5
         assert all(row["n_chars"] == len(row["text"]) for row in mixed)
-    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, odd.tables_dir)
-    assert_packs(pieces.collect(), kept["source_mixing"])
+    assert_packs(corpus_pipeline.run(spark, odd.tables_dir).collect(), kept["source_mixing"])
 
 
 def test_clean_documents_pass_the_language_filter(spark, sample):

@@ -1,12 +1,13 @@
-"""Deduplication of a table in which one and the same row is repeated very often."""
+"""Dropping duplicates shuffles neither the rows that stay nor the repeats of one row."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from newsmill.llm._repeats import thin_repeats
+from newsmill.llm import _removal
 from newsmill.llm.exact_dedup import drop_exact_duplicates
 from newsmill.llm.simhash import drop_near_duplicates
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import document, prose
+from tests.llm.corpus import DOCUMENTS, document, prose
 
 
 def shuffled_rows(plan):
@@ -23,14 +24,18 @@ def shuffled_rows(plan):
 
 
 @pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
-def test_frequent_repeats_of_a_row_are_not_shuffled(corpus_of, drop):
-    distinct = [document(n or None, prose(30, n)) for n in range(20)]
-    kept = drop(corpus_of(distinct + distinct[:2] * 2000).frame)
+def test_few_texts_are_shuffled(corpus_of, drop):
+    distinct = [document(n or None, prose(30, n)) for n in range(300)]
+    copies = [document(1000 + n, prose(30, n)) for n in range(10, 30)]
+    kept = drop(corpus_of(distinct + copies + distinct[:2] * 2000).frame)
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(distinct, key=str)
-    assert 20 <= sum(shuffled_rows(kept._jdf.queryExecution().executedPlan())) < 40
+    assert 2 <= sum(shuffled_rows(kept._jdf.queryExecution().executedPlan())) < 30
 
 
-def test_only_frequent_keys_are_thinned_out(frame):
-    table = frame("key long, value string", [(1, "often")] * 50 + [(2, "twice")] * 2)
-    thinned = thin_repeats(table, table.select("key"), 52, support=0.1)
-    assert_same_rows(thinned, [(1, "often"), (2, "twice"), (2, "twice")])
+def test_an_overfull_filter_changes_no_result(frame, monkeypatch):
+    monkeypatch.setattr(_removal, "MAX_FILTER_WORDS", 1)
+    table = [document(n % 150, f"text {n}") for n in range(200)]
+    documents = frame(DOCUMENTS, table + table[:5])
+    named = frame(DOCUMENTS, table[:120]).withColumn("stays", F.col("doc_id") < 3)
+    kept = _removal.remove_rows(documents, named.select(_removal.row_identity(), "stays"))
+    assert_same_rows(kept, table[:3] + table[120:])
