@@ -8,7 +8,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsmill import storage
@@ -19,6 +19,7 @@ from newsmill.workspace import checkpoint
 BYTES_PER_TASK = 32 << 20
 
 _SMALLEST_SHARED_FILE = 1 << 20
+_FILES_PER_DECK = 200_000
 _BRANCHES = pa.schema({"branch": pa.string(), "recursive": pa.bool_()})
 _LANDED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -100,7 +101,7 @@ def scan_files(
     count, total, largest = measure_files(files)
 
     def scan(chosen: DataFrame) -> DataFrame:
-        dealt = deal_out(chosen.drop("size"), count, total)
+        dealt = _deal_out(chosen, count, tasks_for(files.sparkSession, count, total)).drop("size")
         return expand_rows(dealt, read_file, ["path"], outputs)
 
     oversize = max(2 * total // cores, _SMALLEST_SHARED_FILE)
@@ -118,11 +119,22 @@ def measure_files(files: DataFrame) -> tuple[int, int, int]:
     return tuple(files.agg(F.count("*"), *sizes).first())
 
 
-def deal_out(files: DataFrame, count: int, total_bytes: int) -> DataFrame:
-    """Spread a file table over as many tasks as its bytes call for, and over all cores."""
-    wanted = max(core_count(files.sparkSession), math.ceil(total_bytes / BYTES_PER_TASK))
-    # Ranges hold equally many files. Dealing at random would give some tasks several more.
-    return files.repartitionByRange(max(1, min(count, wanted)), F.xxhash64("path"))
+def tasks_for(spark: SparkSession, count: int, total_bytes: int) -> int:
+    """How many tasks it takes to read so many files, and to keep all cores busy."""
+    return max(1, min(count, max(core_count(spark), math.ceil(total_bytes / BYTES_PER_TASK))))
+
+
+def _deal_out(files: DataFrame, count: int, tasks: int) -> DataFrame:
+    """Deal files to and fro over the tasks, largest first, to even out their number and bytes.
+
+    A long list is dealt from several decks, so that no task sorts all of it.
+    """
+    decks = count // _FILES_PER_DECK + 1
+    deck = F.pmod(F.xxhash64("path"), F.lit(decks))
+    place = F.dense_rank().over(Window.partitionBy(deck).orderBy(F.desc("size"), "path")) - 1
+    turn = (place + deck * (count // decks)) % (2 * tasks)
+    dealt = files.withColumn("_task", F.least(turn, 2 * tasks - 1 - turn).cast("int"))
+    return dealt.repartitionById(tasks, "_task").drop("_task")
 
 
 def _branches(root: str) -> dict[str, bool]:

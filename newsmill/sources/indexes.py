@@ -19,11 +19,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 from newsmill import storage
 from newsmill.session import core_count
 from newsmill.sources._gunzip import DamagedFile, GzipFile, GzipStream
-from newsmill.sources.files import deal_out, measure_files, scan_files
+from newsmill.sources.files import measure_files, scan_files, tasks_for
 from newsmill.tasks import in_bounded_batches
 from newsmill.workspace import checkpoint, ship_package
 
-_PLACE = {
+PLACE_COLUMNS = {
     "path": pa.string(),
     "size": pa.int64(),
     "member_offset": pa.int64(),
@@ -67,8 +67,10 @@ class IndexedFormat:
             raise ValueError("range_bytes must be at least 1")
         files = index.select("path", "size").distinct()
         tasks = max(core_count(index.sparkSession), -(-measure_files(files)[1] // range_bytes))
-        ranges = index.repartitionByRange(tasks, "path", _range_of(range_bytes).asc_nulls_last())
-        return self._with_bodies(ranges.sortWithinPartitions("path", self.position))
+        # Faults have no place and come last, where they cannot disturb the order of the bodies.
+        members = ["path", F.asc_nulls_last("member_offset")]
+        ranges = index.repartitionByRange(tasks, *members, _stretch_of_member(range_bytes))
+        return self._with_bodies(ranges.sortWithinPartitions(*members, self.position))
 
     def read_split(self, files: DataFrame, range_bytes: int, outer: bool) -> DataFrame:
         """Index some files and read them in ranges at once."""
@@ -97,13 +99,15 @@ class IndexedFormat:
         # Python data source would not do: Spark 4.1 keeps the filters pushed into one for all later
         # uses of the same DataFrame, which then silently lose rows.
         heads = F.inline_outer(F.arrow_udf(index_files, from_arrow_type(columns))("path"))
-        dealt = deal_out(files, *measure_files(files)[:2])
-        index = dealt.select(*files.drop(*_PLACE).columns, heads).where(F.isnotnull(self.position))
-        return self._with_bodies(index).drop(*_PLACE)
+        # Ranges are cut after a condition on the listing, so a few chosen files make few tasks.
+        tasks = tasks_for(spark, *measure_files(files)[:2])
+        dealt = files.repartitionByRange(tasks, F.xxhash64("path"))
+        index = dealt.select(*files.drop(*PLACE_COLUMNS).columns, heads)
+        return self._with_bodies(index.where(F.isnotnull(self.position))).drop(*PLACE_COLUMNS)
 
     @property
     def _index_columns(self) -> dict[str, pa.DataType]:
-        return {self.position: pa.int64(), **self.head, "fault": pa.string(), **_PLACE}
+        return {self.position: pa.int64(), **self.head, "fault": pa.string(), **PLACE_COLUMNS}
 
     def _index_file(self, path: str) -> Iterator[tuple]:
         position, size, nowhere = 0, None, (None, None)
@@ -126,7 +130,7 @@ class IndexedFormat:
             places = (tuple(place.values()) for batch in batches for place in batch.to_pylist())
             return (pa.array(rows, body) for rows in in_bounded_batches(self._bodies_at(places)))
 
-        fetched = F.arrow_udf(fetch_bodies, from_arrow_type(body))(F.struct(*_PLACE))
+        fetched = F.arrow_udf(fetch_bodies, from_arrow_type(body))(F.struct(*PLACE_COLUMNS))
         return index.withColumns({name: fetched[name] for name in self.body})
 
     def _bodies_at(self, places: Iterable[tuple]) -> Iterator[tuple]:
@@ -146,8 +150,7 @@ def opened_files(spark: SparkSession, access_log: str) -> DataFrame:
     return spark.read.json(logs, "path string").groupBy("path").agg(F.count("*").alias("times"))
 
 
-def _range_of(range_bytes: int) -> Column:
-    """The byte range of its file that a record starts in. Long members are cut into several."""
+def _stretch_of_member(range_bytes: int) -> Column:
+    """Which part of its member a record starts in. Only a long member has several."""
     depth = F.log1p(F.col("skip_bytes") * (_USEFUL_SHARE / _INFLATION / range_bytes))
-    stretch = F.floor(depth / _USEFUL_SHARE)
-    return F.floor(F.col("member_offset") / range_bytes) + stretch
+    return F.floor(depth / _USEFUL_SHARE)

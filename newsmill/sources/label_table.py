@@ -21,7 +21,7 @@ _SCHEMA = (
     "load_id string, bucket int"
 )
 
-# Pages ingested together have neighbouring ids, so an upsert tends to touch few buckets.
+# The pages of one archive have neighbouring ids and share a bucket. A wave touches all buckets.
 _BUCKETS = 32
 _IDS_PER_RANGE = 1_000_000
 

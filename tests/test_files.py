@@ -5,6 +5,7 @@ import os
 import random
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from newsmill import storage
 from newsmill.sources import _gunzip, file_sink, warc
 from newsmill.sources.file_sink import write_files
-from newsmill.sources.files import list_files
+from newsmill.sources.files import list_files, scan_files
 from newsmill.sources.warc import read_warc, read_warc_responses
 from newsmill.sources.wrc import read_wrc, wrc_entry
 from tests.brute_force import files
@@ -105,6 +106,21 @@ def test_a_limit_stops_reading_before_later_damage(spark, tmp_path):
     assert rows(read_wrc(listed, max_entries=2), "html", "fault") == [("a", None), ("b", None)]
 
 
+@pytest.mark.parametrize("files_per_deck", [200_000, 150])
+def test_tasks_get_equal_shares_of_the_files_and_of_their_bytes(frame, monkeypatch, files_per_deck):
+    monkeypatch.setattr("newsmill.sources.files._FILES_PER_DECK", files_per_deck)
+    sizes = [None, 0, *range(1000, 1358), *[1_000_000] * 40]
+    listed = [(f"file:/{number}", size, size) for number, size in enumerate(sizes)]
+    table = frame("path string, size long, bytes long", listed)
+    read = scan_files(table, lambda path: [(0,)], {"position": pa.int64()})
+    shares = read.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("bytes"))
+    _, counts, totals = zip(*shares.collect())
+    decks = len(sizes) // files_per_deck + 1
+    assert len(counts) == 4 and sum(counts) == len(sizes)
+    assert max(counts) - min(counts) <= 2 * (decks - 1)
+    assert max(totals) - min(totals) <= 2000 + 2_000_000 * (decks - 1)
+
+
 def test_pages_survive_a_round_trip_through_a_file_written_by_many_tasks(frame, tmp_path):
     chance = random.Random(1)
     pages = [

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from newsmill.plans.imports import index_archives
 from newsmill.plans.ingest import ingest_month
+from newsmill.plans.validate import validate_files
+from newsmill.scorers import KeywordScorer
 from newsmill.settings import Settings
 from newsmill.sources.files import list_files
 from newsmill.sources.indexes import opened_files
@@ -145,3 +147,13 @@ def test_the_table_of_cleaned_page_files_has_the_rows_of_reading_them(spark, tmp
     folder = folder_of(tmp_path, contents)
     straight = read_wrc(list_files(spark, folder))
     assert_same_rows(wrc_table(spark, folder).select(straight.columns), straight.collect())
+
+
+def test_a_bad_entry_leaves_the_output_of_a_shared_file_in_order(spark, tmp_path):
+    pages = ["small"] * 20 + LARGE_PAGES
+    entries = [entry(f"u{n}", page) for n, page in enumerate(pages)]
+    entries.insert(1, b"u\nno size\n\n")
+    folder = folder_of(tmp_path, {"f.wrc.gz": b"".join(map(gzip.compress, entries))})
+    validate_files(spark, Settings(), folder, f"{tmp_path}/out", KeywordScorer())
+    written, _ = files.labelled_entries((tmp_path / "out/f.labelled.wrc").read_bytes())
+    assert [url for url, _, _ in written] == [f"u{n}" for n in range(len(pages))]
