@@ -1,15 +1,20 @@
 """Jobs that turn folders of files into tables."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsmill.operators.records import clean_messages
 from newsmill.partitioning import never_broadcast
+from newsmill.rules import CleanRules
 from newsmill.sources.files import list_files
 from newsmill.sources.indexes import opened_files
 from newsmill.sources.labelled import read_labelled
 from newsmill.sources.ledger import without_bookkeeping
 from newsmill.sources.results import Result, write_result, write_table
-from newsmill.sources.warc import index_warc, warc_table
+from newsmill.sources.salvage import index_behind_faults
+from newsmill.sources.warc import OVERSIZE, index_warc, read_indexed_warc, warc_table
 from newsmill.sources.wrc import wrc_table
 from newsmill.workspace import checkpoint, new_folder
 
@@ -17,6 +22,19 @@ from newsmill.workspace import checkpoint, new_folder
 _FOLDER_TABLES = {"warc": (warc_table, "content"), "wrc": (wrc_table, "html")}
 
 
+class Salvage(NamedTuple):
+    """What :func:`salvage_archives` recovered.
+
+    Attributes:
+        pages: ``file``, ``record_idx``, ``member_offset``, ``url`` and ``html`` of each.
+        report: Per damaged ``file``: the ``record_idx`` and kind of its ``fault``, and the
+            ``pages``, ``rejected`` responses and ``html_bytes`` found behind it.
+    """
+
+    pages: Result
+    report: DataFrame
+
+
 def index_archives(spark: SparkSession, folder: str, out_table: str) -> DataFrame:
     """Store where every record of the archives below a folder lies, and return that table.
 
@@ -25,6 +43,27 @@ def index_archives(spark: SparkSession, folder: str, out_table: str) -> DataFram
     return write_table(index_warc(list_files(spark, folder)), out_table)
 
 
+def salvage_archives(index: DataFrame, out_table: str, rules: CleanRules) -> Salvage:
+    """Clean and store the responses that lie behind the faults of some indexed archives.
+
+    Ingest keeps the pages before a fault, so the two share no page.
+    """
+    responses = checkpoint(index_behind_faults(index).where(F.col("record_type") == "response"))
+    cleaned = clean_messages(read_indexed_warc(responses), rules)
+    reason = F.coalesce("fault", "reason").alias("reason")
+    columns = ["file", "record_idx", "member_offset", "url", "html", reason]
+    stored = write_result(cleaned.select(*columns), out_table)
+
+    both = stored.kept.unionByName(stored.rejected, allowMissingColumns=True)
+    counts = both.groupBy("file").agg(
+        F.count("html").alias("pages"),
+        F.count("reason").alias("rejected"),
+        F.sum(F.octet_length("html")).alias("html_bytes"),
+    )
+    damaged = index.where(F.col("fault") != OVERSIZE).select("file", "record_idx", "fault")
+    return Salvage(stored, damaged.join(counts, "file", "left").fillna(0))
+
+
 def import_labelled(spark: SparkSession, folder: str, out_table: str) -> Result:
     """Load the labelled files below a folder into a table, with the broken ends of files apart.
 

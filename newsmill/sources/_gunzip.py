@@ -4,6 +4,7 @@ Gzip can be entered only where a member begins. A place in a file is therefore a
 """
 
 import io
+import re
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -16,6 +17,8 @@ from newsmill import storage
 
 _BLOCK_BYTES = 1 << 16
 _GZIP_FORMAT = zlib.MAX_WBITS | 16
+# The first bytes of a member, or as many of them as fit at the end of a block.
+_MEMBER_START = re.compile(rb"\x1f(?:\x8b\x08|\x8b?\Z)")
 # Arrow and Spark cannot hold a value of 2 GiB or more.
 LARGEST_VALUE = 2**31 - 1
 # No file is as long as a number of this many digits.
@@ -57,16 +60,44 @@ class GzipFile:
     def stream_at(self, member_offset: int, skip_bytes: int) -> GzipStream:
         """The content from a bookmark on. Going forward in a member inflates nothing twice."""
         if member_offset != self._stream_offset or skip_bytes < self._stream.tell():
-            chunks = _ChunkStream(_inflate(self._read_at, member_offset))
-            self._stream, self._stream_offset = GzipStream(chunks, _BLOCK_BYTES), member_offset
+            self._stream = self._content(member_offset, self.size)
+            self._stream_offset = member_offset
         read_value(self._stream, skip_bytes - self._stream.tell(), "cut_gzip", keep=False)
         return self._stream
 
+    def intact_members(self, start: int, stop: int) -> Iterator[tuple[int, GzipStream]]:
+        """The end and the content of each member with a right checksum that begins in a range.
+
+        The range may start at any byte. The inside of a member that has been found is not searched.
+        """
+        while start < min(stop, self.size):
+            data = self._read_at(start)
+            header = _MEMBER_START.search(data)
+            if not header or header.start():
+                start += header.start() if header else len(data)
+            elif end := self._end_of_member(start):
+                yield end, self._content(start, end)
+                start = end
+            else:
+                start += 1
+
     def close(self) -> None:
         """Release the file."""
         self._source.close()
         self._block, self._stream = b"", None
 
+    def _content(self, start: int, end: int) -> GzipStream:
+        chunks = _inflate(lambda offset: self._read_at(offset)[: end - offset], start)
+        return GzipStream(_ChunkStream(chunks), _BLOCK_BYTES)
+
+    def _end_of_member(self, offset: int) -> int | None:
+        member = zlib.decompressobj(_GZIP_FORMAT)
+        with suppress(zlib.error):
+            while not member.eof and (data := self._read_at(offset)):
+                member.decompress(data)
+                offset += len(data) - len(member.unused_data)
+        return offset if member.eof else None
+
     def _read_at(self, offset: int) -> bytes:
         if not 0 <= offset - self._block_offset < len(self._block):
             wanted = min(storage.BLOCK_BYTES, self.size - offset)

@@ -1,6 +1,6 @@
 """Read gzip web archives (WARC) as a table of records: straight through, or by an index."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -22,6 +22,9 @@ from newsmill.sources.files import BYTES_PER_TASK, list_files, scan_files
 from newsmill.sources.indexes import IndexedFormat
 
 OVERSIZE = "oversize_record"
+HEAD_COLUMNS = {"record_type": pa.string(), "url": pa.string(), "content_bytes": pa.int64()}
+
+ReadListener = Callable[[int], None]
 
 _RECORD = {
     "record_idx": pa.int64(),
@@ -41,17 +44,22 @@ def read_warc(files: DataFrame) -> DataFrame:
     return scan_files(files, _read_records, _RECORD)
 
 
-def read_warc_responses(files: DataFrame, max_pages: int | None = None) -> DataFrame:
+def read_warc_responses(
+    files: DataFrame, max_pages: int | None = None, on_read: ReadListener | None = None
+) -> DataFrame:
     """Like :func:`read_warc`, but only responses and faults leave the reader.
 
     A file with neither gives one row of nulls. With ``max_pages``, a file is closed as soon as
     that many responses with a body are found. Without, one that would keep the other cores waiting
     is indexed first and then read by many tasks.
+
+    Args:
+        on_read: Called in the task with the size of each response that it reads.
     """
     if max_pages is not None and max_pages < 1:
         raise ValueError("The limit per file must be at least 1")
-    read = partial(_read_responses, max_pages=max_pages)
-    split = None if max_pages else partial(_format("response").read_split, outer=True)
+    read = partial(_read_responses, max_pages=max_pages, on_read=on_read)
+    split = None if max_pages else partial(_format("response", on_read).read_split, outer=True)
     return scan_files(files, read, _RECORD, outer=True, read_split=split)
 
 
@@ -82,6 +90,15 @@ def warc_table(spark: SparkSession, folder: str, access_log: str | None = None)
     return _format().table(list_files(spark, folder), access_log)
 
 
+def read_heads(stream: GzipStream, record_type: str | None = None) -> Iterator[tuple | None]:
+    """Each record's bookmark, ``HEAD_COLUMNS`` and fault, or None for one of another type."""
+    while head := _read_head(stream):
+        read_value(stream, head.content_bytes, "cut_record", keep=False)
+        named = [_header(head.lines, name) for name in ("WARC-Type", "WARC-Target-URI")]
+        fault = None if fits_in_value(head.content_bytes) else OVERSIZE
+        yield (head.start, (*named, head.content_bytes), fault) if head.is_a(record_type) else None
+
+
 class _Head(NamedTuple):
     start: Bookmark
     lines: list[str]
@@ -91,27 +108,26 @@ class _Head(NamedTuple):
         return record_type is None or _header(self.lines, "WARC-Type") == record_type
 
 
-def _format(record_type: str | None = None) -> IndexedFormat:
+def _format(record_type: str | None = None, on_read: ReadListener | None = None) -> IndexedFormat:
     return IndexedFormat(
         position="record_idx",
-        head={"record_type": pa.string(), "url": pa.string(), "content_bytes": pa.int64()},
+        head=HEAD_COLUMNS,
         body={name: _RECORD[name] for name in ("header_lines", "content")},
-        read_heads=partial(_read_heads, record_type=record_type),
-        read_body=_read_body,
+        read_heads=partial(read_heads, record_type=record_type),
+        read_body=partial(_read_body, on_read=on_read),
     )
 
 
-def _read_heads(stream: GzipStream, record_type: str | None) -> Iterator[tuple | None]:
-    while head := _read_head(stream):
-        read_value(stream, head.content_bytes, "cut_record", keep=False)
-        named = [_header(head.lines, name) for name in ("WARC-Type", "WARC-Target-URI")]
-        fault = None if fits_in_value(head.content_bytes) else OVERSIZE
-        yield (head.start, (*named, head.content_bytes), fault) if head.is_a(record_type) else None
+def _read_body(stream: GzipStream, on_read: ReadListener | None) -> tuple:
+    head = _read_head(stream)
+    content = read_value(stream, head.content_bytes, "cut_record", keep=True)
+    _report(content, on_read)
+    return head.lines, content
 
 
-def _read_body(stream: GzipStream) -> tuple:
-    head = _read_head(stream)
-    return head.lines, read_value(stream, head.content_bytes, "cut_record", keep=True)
+def _report(content: bytes | None, on_read: ReadListener | None) -> None:
+    if on_read and content is not None:
+        on_read(len(content))
 
 
 def _read_records(path: str, record_type: str | None = None) -> Iterator[tuple]:
@@ -128,9 +144,12 @@ def _read_records(path: str, record_type: str | None = None) -> Iterator[tuple]:
         yield index, None, None, str(fault)
 
 
-def _read_responses(path: str, max_pages: int | None) -> Iterator[tuple]:
+def _read_responses(
+    path: str, max_pages: int | None, on_read: ReadListener | None = None
+) -> Iterator[tuple]:
     pages = 0
     for record in _read_records(path, "response"):
+        _report(record[2], on_read)
         yield record
         pages += any(end.encode() in (record[2] or b"") for end in HEAD_ENDS)
         if pages == max_pages:

@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from contextlib import suppress
 
 from tests.brute_force.markup import WHITE
 
@@ -82,6 +83,23 @@ def warc_places(data):
         position = head.end() + len(content)
 
 
+def records_behind_fault(data):
+    """``(position, member offset, header lines, content)`` of intact records after a fault."""
+    records, faulty = warc_records(data)
+    last = max((member for member, _ in warc_places(data)), default=-1) if faulty else len(data)
+    offset, position = max(last, 0), len(records)
+    while offset < len(data):
+        member = zlib.decompressobj(31)
+        with suppress(zlib.error):
+            member.decompress(data[offset:])
+        end = len(data) - len(member.unused_data) if member.eof else offset + 1
+        for lines, content in warc_records(data[offset:end])[0] if offset > last else ():
+            if headers(lines).get("WARC-Type"):
+                position += 1
+                yield position, offset, lines, content
+        offset = end
+
+
 def labelled_entries(data):
     """The ``(url, answer, html)`` of a labelled file's entries, and the rest that forms none."""
     entries = []
