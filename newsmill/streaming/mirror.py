@@ -126,7 +126,7 @@ class FollowedMirror:
         new = wanted.join(settled, PATH_KEY, "left_anti")
         new = checkpoint(new.withColumn("logged", F.lit(False)))
         listed, pending = new.agg(F.count("*"), F.count_if(is_pending())).first()
-        meter = ProgressMeter(pending, on_progress)
+        meter = ProgressMeter(pending, on_progress, self.settings.progress_seconds)
         for wave in in_waves(new, self.settings.archives_per_wave, PATH_KEY):
             if listed:
                 self._commit_wave(wave, meter)
