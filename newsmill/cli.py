@@ -73,9 +73,9 @@ def _ingest(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
 def _validate(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Label the pages in a folder of cleaned-page files."""
     scorer = make_scorer(spark, args.scorer)
-    run = validate.validate_files(
-        spark, settings, args.input, args.output, scorer, args.limit, skip_finished=args.resume
-    )
+    store = AnswerStore(spark, args.answers) if args.answers else None
+    options = {"limit": args.limit, "skip_finished": args.resume, "store": store}
+    run = validate.validate_files(spark, settings, args.input, args.output, scorer, **options)
     _show_counts(run.labelled.unionByName(run.rejected), "label", "reason")
 
 
@@ -118,6 +118,14 @@ def _index(spark: SparkSession, _: Settings, args: argparse.Namespace) -> None:
     _show_counts(imports.index_archives(spark, args.input, args.output), "record_type", "fault")
 
 
+def _salvage(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Store the pages that lie behind the faults of the archives in a stored index."""
+    index = spark.read.parquet(args.input)
+    report = imports.salvage_archives(index, args.output, settings.rules).report
+    totals = [F.sum(name).alias(name) for name in ("pages", "rejected")]
+    report.groupBy("fault").agg(F.count("*").alias("archives"), *totals).orderBy("fault").show()
+
+
 def _search(spark: SparkSession, _: Settings, args: argparse.Namespace) -> None:
     """Count the rows that meet a condition in a folder of archives or cleaned-page files."""
     found = imports.search_folder(spark, args.input, args.format, F.expr(args.where))
@@ -225,7 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     jobs = {
         "ingest": (_ingest, "months", "--until-settled"),
-        "validate": (_validate, "input", "output", "--scorer", "--limit", "--resume"),
+        "validate": (_validate, "input", "output", "--scorer", "--limit", "--resume", "--answers"),
         "validate-table": (
             _validate_table,
             *("output", "--scorer", "--pages", "--answers", "--by-archive"),
@@ -233,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
         "run": (_run, "months", "--scorer"),
         "preview": (_preview, "input", "output", "--limit"),
         "index": (_index, "input", "output"),
+        "salvage": (_salvage, "input", "output"),
         "search": (_search, "input", "--format", "--where"),
         "import-labelled": (_import_labelled, "input", "output"),
         "versions": (_versions, "--restore"),

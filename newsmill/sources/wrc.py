@@ -22,7 +22,7 @@ from newsmill.sources._gunzip import (
     parse_size,
     read_value,
 )
-from newsmill.sources.files import list_files, scan_files
+from newsmill.sources.files import BYTES_PER_TASK, list_files, scan_files
 from newsmill.sources.indexes import IndexedFormat
 from newsmill.sources.ledger import without_bookkeeping
 from newsmill.tasks import expand_rows
@@ -64,6 +64,16 @@ def read_wrc(
     return _decoded(scan_files(files, read, _ENTRY, outer=outer, read_split=split), trim_urls)
 
 
+def index_wrc(files: DataFrame, outer: bool = False) -> DataFrame:
+    """The rows of :func:`read_wrc` with the place of each entry in its file, but no ``html``."""
+    return _format().index(files, outer)
+
+
+def read_indexed_wrc(index: DataFrame, range_bytes: int = BYTES_PER_TASK) -> DataFrame:
+    """Add ``html`` to all or some rows of a stored :func:`index_wrc`."""
+    return _decoded(_format().read(index, range_bytes), trim_urls=True)
+
+
 def wrc_table(spark: SparkSession, folder: str, access_log: str | None = None) -> DataFrame:
     """All cleaned-page files below a folder as one table, which reads only what a query needs.
 
