@@ -61,6 +61,38 @@ FROM scores
 QUALIFY rank <= 5
 """
 
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words, is_item
+    FROM (
+        SELECT doc_id, text, false AS is_item FROM documents
+        UNION ALL BY NAME SELECT item_id::VARCHAR AS item_id, text, true AS is_item FROM benchmark
+    )
+), windows AS (
+    SELECT item_id, unnest([words[n : n + 9] FOR n IN range(1, greatest(len(words) - 8, 2))]) AS run
+    FROM texts WHERE is_item AND len(words) > 0
+), runs AS (
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        FROM texts WHERE NOT is_item
+    )
+), hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + size)) AS place
+    FROM (SELECT *, ahead[:size] AS run FROM runs, (SELECT DISTINCT len(run) AS size FROM windows))
+    JOIN (SELECT *, len(run) AS size FROM windows) USING (size, run)
+)
+SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       count(place) > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts WHERE NOT is_item)
+LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the corpus tables."""
