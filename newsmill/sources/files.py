@@ -130,11 +130,11 @@ def _deal_out(files: DataFrame, count: int, tasks: int) -> DataFrame:
     A long list is dealt from several decks, so that no task sorts all of it.
     """
     decks = count // _FILES_PER_DECK + 1
-    deck = F.pmod(F.xxhash64("path"), F.lit(decks))
-    place = F.dense_rank().over(Window.partitionBy(deck).orderBy(F.desc("size"), "path")) - 1
-    turn = (place + deck * (count // decks)) % (2 * tasks)
-    dealt = files.withColumn("_task", F.least(turn, 2 * tasks - 1 - turn).cast("int"))
-    return dealt.repartitionById(tasks, "_task").drop("_task")
+    in_decks = files.withColumn("_deck", F.pmod(F.xxhash64("path"), F.lit(decks)))
+    place = F.dense_rank().over(Window.partitionBy("_deck").orderBy(F.desc("size"), "path")) - 1
+    turn = (place + F.col("_deck") * (count // decks)) % (2 * tasks)
+    dealt = in_decks.withColumn("_task", F.least(turn, 2 * tasks - 1 - turn).cast("int"))
+    return dealt.repartitionById(tasks, "_task").select(files.columns)
 
 
 def _branches(root: str) -> dict[str, bool]:
