@@ -40,14 +40,16 @@ def spread(rows: DataFrame) -> DataFrame:
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join rows to a table that has one row per key, however often the rows repeat a key.
 
-    The rows of each of the most frequent keys are salted, so that they reach many tasks. They are
-    read twice, first to count the keys, and so should be cheap to read.
+    The rows of each of the most frequent keys are salted, so that they reach many tasks even if
+    they are identical. They are read twice, first to count the keys, so that should be cheap.
     """
     salts = F.least(F.ceil(F.count("*") / _ROWS_PER_SALT), F.lit(_MAX_SALTS)).alias("_salts")
     frequent = rows.groupBy(key).agg(salts).where(F.col("_salts") > 1)
     hot = F.broadcast(checkpoint(frequent.orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS)))
     width = F.coalesce("_salts", F.lit(1))
-    salt, every_salt = F.pmod(F.xxhash64(*rows.columns), width), F.sequence(F.lit(0), width - 1)
+    # Unlike a row's number, its partition stays the same when a task is repeated.
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), width)
+    every_salt = F.sequence(F.lit(0), width - 1)
     salted = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
     copies = table.join(hot, key, "left").withColumn("_salt", F.explode(every_salt)).drop("_salts")
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")

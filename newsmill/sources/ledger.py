@@ -6,8 +6,9 @@ line. Appending adds a file, so it works on object stores and cannot lose an ear
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from newsmill.functions.text import trim_white_space
 from newsmill.sources.file_sink import write_files
 from newsmill.sources.files import walk_files
 from newsmill.sources.manifests import Month, read_monthly_lines
+from newsmill.tasks import expand_rows
 from newsmill.workspace import checkpoint
 
 LEDGER_NAME = "completed"
@@ -29,19 +31,18 @@ def read_ledgers(
 ) -> DataFrame:
     """The lines of the ledgers: ``out_name, crawl_year, crawl_month``. A missing one is empty.
 
-    If ``months`` are given, the folders of all other months are not even listed.
+    A month's folder also holds all its outputs, so a task lists it and returns only the ledger's
+    files. If ``months`` are given, the folders of all other months are not even listed.
     """
     root = storage.qualify(spark, data_dir)
     wanted = None if months is None else set(map(tuple, months))
-    paths = [
-        f"{root}/{year}/{month}/{name}"
+    folders = [
+        f"{root}/{year}/{month}"
         for year in _numbered_folders(root)
         for month in _numbered_folders(f"{root}/{year}")
         if wanted is None or (int(year), int(month)) in wanted
-        for name, _ in storage.entries(f"{root}/{year}/{month}")
-        if re.fullmatch(_LEDGER_FILE, name)
     ]
-    return read_monthly_lines(spark, paths, "out_name")
+    return read_monthly_lines(spark, _ledger_files(spark, folders) if folders else [], "out_name")
 
 
 def months_of(rows: DataFrame) -> list[Month]:
@@ -110,6 +111,16 @@ def without_bookkeeping(files: DataFrame) -> DataFrame:
     return files.where(~F.col("file").rlike(f"{ledgers}|{tables}"))
 
 
+def _ledger_files(spark: SparkSession, folders: list[str]) -> list[str]:
+    def files_in(folder: str) -> Iterator[tuple]:
+        names = (name for name, _ in storage.entries(folder))
+        return ((f"{folder}/{name}",) for name in names if re.fullmatch(_LEDGER_FILE, name))
+
+    work = spark.createDataFrame(pa.table({"folder": folders}))
+    found = expand_rows(work, files_in, ["folder"], {"path": pa.string()})
+    return [path for (path,) in found.collect()]
+
+
 def _numbered_folders(parent: str) -> list[str]:
     found = storage.entries(parent)
     return [name for name, size in found if size is None and re.fullmatch("-?[0-9]+", name)]
