@@ -19,6 +19,7 @@ from newsmill.scorers import KeywordScorer, LanguageModelScorer, Scorer
 from newsmill.session import build_session, default_options, listing_options
 from newsmill.settings import Settings
 from newsmill.sources.answer_store import AnswerStore
+from newsmill.sources.index_store import IndexStore, read_index
 from newsmill.sources.manifests import Month
 from newsmill.sources.results import Result
 from newsmill.sources.versioned_pages import VersionedPageTable
@@ -118,9 +119,15 @@ def _index(spark: SparkSession, _: Settings, args: argparse.Namespace) -> None:
     _show_counts(imports.index_archives(spark, args.input, args.output), "record_type", "fault")
 
 
+def _update_index(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Keep an index of a growing folder, opening only the archives that are new or have changed."""
+    changes = IndexStore(spark, args.output).update(args.input, settings.archives_per_wave)
+    _show_counts(changes, "change")
+
+
 def _salvage(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Store the pages that lie behind the faults of the archives in a stored index."""
-    index = spark.read.parquet(args.input)
+    index = read_index(spark, args.input)
     report = imports.salvage_archives(index, args.output, settings.rules).report
     totals = [F.sum(name).alias(name) for name in ("pages", "rejected")]
     report.groupBy("fault").agg(F.count("*").alias("archives"), *totals).orderBy("fault").show()
@@ -241,6 +248,7 @@ def _parser() -> argparse.ArgumentParser:
         "run": (_run, "months", "--scorer"),
         "preview": (_preview, "input", "output", "--limit"),
         "index": (_index, "input", "output"),
+        "update-index": (_update_index, "input", "output"),
         "salvage": (_salvage, "input", "output"),
         "search": (_search, "input", "--format", "--where"),
         "import-labelled": (_import_labelled, "input", "output"),

@@ -21,17 +21,20 @@ BYTES_PER_TASK = 32 << 20
 _SMALLEST_SHARED_FILE = 1 << 20
 _FILES_PER_DECK = 200_000
 _BRANCHES = pa.schema({"branch": pa.string(), "recursive": pa.bool_()})
+_LISTED_FILE = dict(file=pa.string(), path=pa.string(), size=pa.int64(), modified_ns=pa.int64())
 _LANDED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, with_times: bool = False) -> DataFrame:
     """A snapshot of :func:`walk_files` for a folder that must exist."""
     if not storage.exists(storage.qualify(spark, folder)):
         raise FileNotFoundError(f"There is no folder {folder}")
-    return checkpoint(walk_files(spark, folder))
+    return checkpoint(walk_files(spark, folder, with_times=with_times))
 
 
-def walk_files(spark: SparkSession, folder: str, within: Iterable[str] | None = None) -> DataFrame:
+def walk_files(
+    spark: SparkSession, folder: str, within: Iterable[str] | None = None, with_times: bool = False
+) -> DataFrame:
     """The files below a folder: ``file`` (the relative path), ``path`` and ``size``.
 
     Each subfolder is listed by a task of its own. Unlike Spark's file sources this keeps empty
@@ -39,23 +42,19 @@ def walk_files(spark: SparkSession, folder: str, within: Iterable[str] | None =
 
     Args:
         within: The only subfolders to list, as relative paths. None of them may hold another.
+        with_times: Add ``modified_ns``, the time at which each file was last changed.
     """
     root = storage.qualify(spark, folder)
 
     def list_branch(branch: str, recursive: bool) -> Iterator[tuple]:
-        for name, size in storage.entries(f"{root}/{branch}".rstrip("/"), recursive):
-            if size is not None:
-                yield branch + name, f"{root}/{branch}{name}", size
+        for name, size, time in storage.dated_files(f"{root}/{branch}".rstrip("/"), recursive):
+            yield branch + name, f"{root}/{branch}{name}", size, time
 
     branches = _branches(root) if within is None else {f"{name}/": True for name in within}
     work = pa.table([list(branches), list(branches.values())], schema=_BRANCHES)
-    files = expand_rows(
-        spark.createDataFrame(work),
-        list_branch,
-        inputs=["branch", "recursive"],
-        outputs={"file": pa.string(), "path": pa.string(), "size": pa.int64()},
-    )
-    return files.where(~F.col("file").rlike("(^|/)[._]"))
+    files = expand_rows(spark.createDataFrame(work), list_branch, _BRANCHES.names, _LISTED_FILE)
+    visible = files.where(~F.col("file").rlike("(^|/)[._]"))
+    return visible if with_times else visible.drop("modified_ns")
 
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,9 +72,15 @@ def file_size(uri: str) -> int | None:
 
 def entries(folder: str, recursive: bool = False) -> Iterator[tuple[str, int | None]]:
     """``(relative path, size)`` of everything in a folder. Folders have no size."""
-    system, path = locate(folder)
-    for entry in system.get_file_info(fs.FileSelector(path, True, recursive)):
-        yield entry.path[len(path) + 1 :], entry.size if entry.is_file else None
+    for name, entry in _listing(folder, recursive):
+        yield name, entry.size if entry.is_file else None
+
+
+def dated_files(folder: str, recursive: bool = False) -> Iterator[tuple[str, int, int | None]]:
+    """``(relative path, size, time of change in nanoseconds)`` of the files in a folder."""
+    for name, entry in _listing(folder, recursive):
+        if entry.is_file:
+            yield name, entry.size, entry.mtime_ns
 
 
 def open_file(uri: str) -> pa.NativeFile:
@@ -164,6 +170,12 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, root + path
 
 
+def _listing(folder: str, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
+    system, path = locate(folder)
+    for entry in system.get_file_info(fs.FileSelector(path, True, recursive)):
+        yield entry.path[len(path) + 1 :], entry
+
+
 @lru_cache
 def _file_system(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
     system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")

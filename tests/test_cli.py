@@ -30,10 +30,11 @@ def test_ingest_then_validate(spark, tmp_path, capsys):
     assert main([*search, "no_such_column"]) == 1
 
 
-def test_index_then_salvage(spark, tmp_path, capsys):
+@pytest.mark.parametrize("job", ["index", "update-index"])
+def test_index_then_salvage(spark, tmp_path, capsys, job):
     put(tmp_path / "in", "damaged", archive("before") + b"made-up damage" + archive("x", "y"))
     settings = f"--settings={put(tmp_path, 's.yaml', '')}"
-    assert main(["index", f"{tmp_path}/in", f"{tmp_path}/index", settings]) == 0
+    assert main([job, f"{tmp_path}/in", f"{tmp_path}/index", settings]) == 0
     assert main(["salvage", f"{tmp_path}/index", f"{tmp_path}/pages", settings]) == 0
     assert "|damaged_gzip|       1|    2|       0|" in capsys.readouterr().out
 
