@@ -35,12 +35,14 @@ class Salvage(NamedTuple):
     report: DataFrame
 
 
-def index_archives(spark: SparkSession, folder: str, out_table: str) -> DataFrame:
+def index_archives(
+    spark: SparkSession, folder: str, out_table: str, range_bytes: int | None = None
+) -> DataFrame:
     """Store where every record of the archives below a folder lies, and return that table.
 
     :func:`~newsmill.sources.warc.read_indexed_warc` reads any selection of its rows.
     """
-    return write_table(index_warc(list_files(spark, folder)), out_table)
+    return write_table(index_warc(list_files(spark, folder), range_bytes), out_table)
 
 
 def salvage_archives(index: DataFrame, out_table: str, rules: CleanRules) -> Salvage:

@@ -70,22 +70,30 @@ class GzipFile:
 
         The range may start at any byte. The inside of a member that has been found is not searched.
         """
+        for offset, end in self._intact_spans(start, stop):
+            yield end, self._content(offset, end)
+
+    def first_intact_member(self, start: int, stop: int) -> int | None:
+        """Where the first of :meth:`intact_members` begins, if there is one."""
+        return next((offset for offset, _ in self._intact_spans(start, stop)), None)
+
+    def close(self) -> None:
+        """Release the file."""
+        self._source.close()
+        self._block, self._stream = b"", None
+
+    def _intact_spans(self, start: int, stop: int) -> Iterator[tuple[int, int]]:
         while start < min(stop, self.size):
             data = self._read_at(start)
             header = _MEMBER_START.search(data)
             if not header or header.start():
                 start += header.start() if header else len(data)
             elif end := self._end_of_member(start):
-                yield end, self._content(start, end)
+                yield start, end
                 start = end
             else:
                 start += 1
 
-    def close(self) -> None:
-        """Release the file."""
-        self._source.close()
-        self._block, self._stream = b"", None
-
     def _content(self, start: int, end: int) -> GzipStream:
         chunks = _inflate(lambda offset: self._read_at(offset)[: end - offset], start)
         return GzipStream(_ChunkStream(chunks), _BLOCK_BYTES)

@@ -76,6 +76,7 @@ def scan_files(
     *,
     outer: bool = False,
     read_split: Callable[[DataFrame, int], DataFrame] | None = None,
+    split_above: int = _SMALLEST_SHARED_FILE,
 ) -> DataFrame:
     """Stream every file of a file table through ``read``, in tasks of similar size.
 
@@ -86,6 +87,7 @@ def scan_files(
         outer: Give a file without rows one row of nulls, so that it can still be accounted for.
         read_split: Gives the same rows for a file table, from byte ranges of the size passed to it.
             Set this if heavy work follows: it then reads the files far above one core's share.
+        split_above: The size up to which a file is not worth splitting.
     """
 
     def read_file(path: str) -> Iterator[tuple]:
@@ -103,10 +105,10 @@ def scan_files(
         dealt = _deal_out(chosen, count, tasks_for(files.sparkSession, count, total)).drop("size")
         return expand_rows(dealt, read_file, ["path"], outputs)
 
-    oversize = max(2 * total // cores, _SMALLEST_SHARED_FILE)
+    oversize = max(2 * total // cores, split_above)
     if not read_split or largest <= oversize:
         return scan(files)
-    whole = scan(files.where(F.col("size") <= oversize))
+    whole = scan(files.where(F.zeroifnull("size") <= oversize))
     range_bytes = min(BYTES_PER_TASK, math.ceil(total / cores))
     split = read_split(files.where(F.col("size") > oversize), range_bytes)
     return whole.union(split.select(whole.columns))

@@ -9,6 +9,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from newsmill import storage
 from newsmill.session import core_count
 from newsmill.sources._gunzip import DamagedFile, GzipFile, GzipStream
 from newsmill.sources.files import measure_files, scan_files, tasks_for
+from newsmill.sources.range_index import index_in_ranges
 from newsmill.tasks import in_bounded_batches
 from newsmill.workspace import checkpoint, ship_package
 
@@ -33,6 +35,8 @@ PLACE_COLUMNS = {
 _INFLATION = 4
 # A range deep inside a member is at least this share of what its task must inflate to get there.
 _USEFUL_SHARE = 1 / 8
+# One task indexes a file of this size in about the time that it takes to share the work out.
+_QUICKLY_INDEXED = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -55,8 +59,22 @@ class IndexedFormat:
     read_body: Callable[[GzipStream], tuple]
 
     def index(self, files: DataFrame, outer: bool = False) -> DataFrame:
-        """The index of a file table. Damage ends a file with one row that has only a ``fault``."""
-        return scan_files(files, self._index_file, self._index_columns, outer=outer)
+        """The index of a file table. Damage ends a file with one row that has only a ``fault``.
+
+        A large file that would keep the other cores waiting goes to :meth:`index_split`.
+        """
+        return scan_files(
+            files,
+            self._index_file,
+            self._index_columns,
+            outer=outer,
+            read_split=partial(self.index_split, outer=outer),
+            split_above=_QUICKLY_INDEXED,
+        )
+
+    def index_split(self, files: DataFrame, range_bytes: int, outer: bool = False) -> DataFrame:
+        """The rows of :meth:`index`, from byte ranges that can each go to another task."""
+        return index_in_ranges(files, self._index_file, self._index_columns, range_bytes, outer)
 
     def read(self, index: DataFrame, range_bytes: int) -> DataFrame:
         """Add the body to the rows of a stored index. A task gets consecutive byte ranges.
@@ -109,12 +127,12 @@ class IndexedFormat:
     def _index_columns(self) -> dict[str, pa.DataType]:
         return {self.position: pa.int64(), **self.head, "fault": pa.string(), **PLACE_COLUMNS}
 
-    def _index_file(self, path: str) -> Iterator[tuple]:
+    def _index_file(self, path: str, first_member: int = 0) -> Iterator[tuple]:
         position, size, nowhere = 0, None, (None, None)
         try:
             with closing(GzipFile(path)) as file:
                 size = file.size
-                for record in self.read_heads(file.stream_at(0, 0)):
+                for record in self.read_heads(file.stream_at(first_member, 0)):
                     if record:
                         bookmark, head, fault = record
                         yield position, *head, fault, path, size, *(bookmark or nowhere)

@@ -63,14 +63,20 @@ def read_warc_responses(
     return scan_files(files, read, _RECORD, outer=True, read_split=split)
 
 
-def index_warc(files: DataFrame) -> DataFrame:
+def index_warc(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
     """Where the records of a file table lie: one row for each row of :func:`read_warc`.
 
     In place of headers and content it has the ``record_type``, the ``url`` and the
     ``content_bytes``, and the place of the record's first byte: the ``path`` and ``size`` of its
     file, the ``member_offset`` of its gzip member and the ``skip_bytes`` before it in there.
+
+    Args:
+        range_bytes: Index every archive in ranges of this size, which changes no row. By default
+            only large archives that would keep the other cores waiting are cut up.
     """
-    return _format().index(files)
+    if range_bytes is None:
+        return _format().index(files)
+    return _format().index_split(files, range_bytes)
 
 
 def read_indexed_warc(index: DataFrame, range_bytes: int = BYTES_PER_TASK) -> DataFrame:
