@@ -125,6 +125,16 @@ def _update_index(spark: SparkSession, settings: Settings, args: argparse.Namesp
     _show_counts(changes, "change")
 
 
+def _compact_index(spark: SparkSession, _: Settings, args: argparse.Namespace) -> None:
+    """Merge the small segments of an updated index, and list the folders that it no longer uses."""
+    if not storage.exists(f"{storage.qualify(spark, args.input)}/_commits"):
+        raise FileNotFoundError(f"There is no updated index at {args.input}")
+    index = IndexStore(spark, args.input)
+    print(f"Merged {index.compact(args.fully)} segments")
+    for folder in index.unused_folders():
+        print(f"Unused: {folder}")
+
+
 def _salvage(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Store the pages that lie behind the faults of the archives in a stored index."""
     index = read_index(spark, args.input)
@@ -236,6 +246,7 @@ def _parser() -> argparse.ArgumentParser:
         "--by-archive": {"action": "store_true", "help": "give up on archives that hang the model"},
         "--format": {"choices": ("warc", "wrc"), "default": "warc", "help": "the kind of files"},
         "--where": {"required": True, "help": "a condition in Spark SQL"},
+        "--fully": {"action": "store_true", "help": "merge all segments, whatever their sizes"},
         "--restore": {"type": int, "metavar": "VERSION", "help": "make this version the latest"},
     }
     jobs = {
@@ -249,6 +260,7 @@ def _parser() -> argparse.ArgumentParser:
         "preview": (_preview, "input", "output", "--limit"),
         "index": (_index, "input", "output"),
         "update-index": (_update_index, "input", "output"),
+        "compact-index": (_compact_index, "input", "--fully"),
         "salvage": (_salvage, "input", "output"),
         "search": (_search, "input", "--format", "--where"),
         "import-labelled": (_import_labelled, "input", "output"),

@@ -9,6 +9,9 @@ Under its path it keeps::
 Segments are never changed, and their names sort in the order of their commits. The latest one that
 names a file speaks for it. An update that stops therefore keeps its finished waves, and nothing of
 an unfinished one is ever read.
+
+Compaction adds a segment named ``<number>-<id>-from-<first>``, which stands for all earlier ones
+from the number ``first`` on. Those stay where they are for the readers that still use them.
 """
 
 import uuid
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from newsmill import storage
-from newsmill.partitioning import broadcast_if_few, in_waves, never_broadcast
+from newsmill.partitioning import broadcast_if_few, in_waves, never_broadcast, partitions_for
 from newsmill.sources.files import list_files
 from newsmill.sources.indexes import PLACE_COLUMNS
 from newsmill.sources.warc import HEAD_COLUMNS, index_warc
@@ -28,6 +31,7 @@ from newsmill.workspace import checkpoint
 
 FILES_PER_WAVE = 2000
 
+_MERGED_FROM = "-from-"
 # A file is as it was if all of these are. They are null for one that has been removed.
 _STAMP = {"path": pa.string(), "size": pa.int64(), "modified_ns": pa.int64()}
 _TABLES = {
@@ -68,7 +72,49 @@ class IndexStore:
 
         Later updates do not change the frame. Conditions on it reach the Parquet scan.
         """
+        return self._records(self._segments())
+
+    def compact(self, fully: bool = False) -> int:
+        """Merge the latest segments into one, sorted by file, without the rows that are outdated.
+
+        An older segment joins in only once those after it name as many files as it does. However
+        often this is called, a growing index thus has logarithmically many segments, and rewrites
+        each row logarithmically often. :meth:`records` gives the same rows before, during and
+        after, also if the merge stops. It counts as the index's one writer.
+
+        Args:
+            fully: Merge all segments, whatever their sizes.
+
+        Returns:
+            How many segments were merged, or 0 if nothing was written.
+        """
         segments = self._segments()
+        merged = segments if fully else self._worth_merging(segments)
+        if len(merged) < 2:
+            return 0
+        files = self._files(merged).where("latest")
+        if merged == segments:
+            # No older segment is left in which a removed file could come to light again.
+            files = files.where(F.isnotnull("path"))
+        records, order = self._records(merged), ["file", "record_idx"]
+        ranges = records.repartitionByRange(partitions_for(records), *order)
+        self._commit(ranges.sortWithinPartitions(order), files, _MERGED_FROM + _number(merged[0]))
+        return len(merged)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of merged segments and of stopped writes, which no new reader opens.
+
+        Nothing is ever deleted here. These may be, while no writer or older reader is under way.
+        """
+        used = set(self._segments())
+        return sorted(
+            f"{self._root}/{table}/{segment}"
+            for table in _TABLES
+            for segment, size in storage.entries(f"{self._root}/{table}")
+            if size is None and segment not in used
+        )
+
+    def _records(self, segments: list[str]) -> DataFrame:
         replaced = self._files(segments).where(~F.col("latest")).select("file", "segment")
         stored = self._read("records", segments)
         current = stored.join(broadcast_if_few(replaced), replaced.columns, "left_anti")
@@ -87,9 +133,23 @@ class IndexStore:
         return both.select("file", *_STAMP, change.alias("change"))
 
     def _add_segment(self, files: DataFrame) -> None:
-        segment = f"{len(self._segments()) + 1:010}-{uuid.uuid4().hex}"
         present = files.where(F.isnotnull("path")).select("file", "path", "size")
-        for table, rows in {"records": index_warc(present), "files": files}.items():
+        self._commit(index_warc(present), files)
+
+    def _worth_merging(self, segments: list[str]) -> list[str]:
+        """The segments from the first on that names no more files than all after it together."""
+        sizes = dict(self._read("files", segments).groupBy("segment").count().collect())
+        later = sum(sizes.values())
+        for place, segment in enumerate(segments):
+            later -= sizes.get(segment, 0)
+            if sizes.get(segment, 0) <= later:
+                return segments[place:]
+        return []
+
+    def _commit(self, records: DataFrame, files: DataFrame, suffix: str = "") -> None:
+        last = max(map(_number, self._segments()), default="0")
+        segment = f"{int(last) + 1:010}-{uuid.uuid4().hex}{suffix}"
+        for table, rows in {"records": records, "files": files}.items():
             named = rows.select("file", *_TABLES[table], F.lit(segment).alias("segment"))
             named.write.parquet(f"{self._root}/{table}/{segment}")
         storage.write_whole(f"{self._root}/_commits/{segment}", b"")
@@ -110,7 +170,14 @@ class IndexStore:
         return self.spark.read.schema(from_arrow_schema(columns)).parquet(*folders)
 
     def _segments(self) -> list[str]:
-        return [name for name, _ in storage.entries(f"{self._root}/_commits") if name[0].isdigit()]
+        """The committed segments that have not been merged into a later one, oldest first."""
+        commits, segments = storage.entries(f"{self._root}/_commits"), []
+        for segment in sorted(name for name, _ in commits if name[0].isdigit()):
+            first = segment.partition(_MERGED_FROM)[2]
+            while first and segments and _number(segments[-1]) >= first:
+                segments.pop()
+            segments.append(segment)
+        return segments
 
     @property
     def _root(self) -> str:
@@ -124,5 +191,9 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _number(segment: str) -> str:
+    return segment.partition("-")[0]
+
+
 def _stamp() -> Column:
     return F.struct(*_STAMP)

@@ -39,6 +39,17 @@ def test_index_then_salvage(spark, tmp_path, capsys, job):
     assert "|damaged_gzip|       1|    2|       0|" in capsys.readouterr().out
 
 
+def test_compacting_needs_an_updated_index(spark, tmp_path, capsys):
+    index, settings = f"{tmp_path}/index", f"--settings={put(tmp_path, 's.yaml', '')}"
+    assert main(["compact-index", index, settings]) == 1
+    for name in "ab":
+        put(tmp_path / "in", name, archive(name))
+        assert main(["update-index", f"{tmp_path}/in", index, settings]) == 0
+    assert main(["compact-index", index, settings]) == 0
+    shown = capsys.readouterr().out
+    assert "Merged 2 segments" in shown and shown.count("Unused: ") == 4
+
+
 def test_scorers_are_named_on_the_command_line(spark):
     assert make_scorer(spark, "language-model:/models/x") == LanguageModelScorer("/models/x")
     assert make_scorer(spark, "newsmill.scorers:BrittleScorer") == BrittleScorer()
