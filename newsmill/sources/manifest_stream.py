@@ -6,14 +6,16 @@ lines anywhere, so the task gives all of them, and it is for the job to pass ove
 """
 
 import base64
+import os
 import pickle
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http import HTTPStatus
 from urllib.error import HTTPError
 
-from pyspark import cloudpickle
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -34,14 +36,29 @@ def stream_manifests(
     Args:
         onwards: Also follow every month after the last given one, as the calendar reaches it.
     """
-    ship_package(spark)
-    spark.dataSource.register(_ManifestSource)
+    _register_source(spark)
     reader = _ManifestReader(manifest_mirror(spark, address), set(map(tuple, months)), onwards)
     # Options are text, and a mirror may be any object.
     packed = base64.b64encode(cloudpickle.dumps(reader)).decode()
     return spark.readStream.load(format=_ManifestSource.name(), reader=packed)
 
 
+def _register_source(spark: SparkSession) -> None:
+    """Register the source with the code that was sent to the workers on its path.
+
+    Spark asks for offsets in a process beside the driver, which does not see that code by itself.
+    """
+    ship_package(spark)
+    context, root = spark.sparkContext, SparkFiles.getRootDirectory()
+    given, shipped = context.environment, [path for path in sys.path if str(path).startswith(root)]
+    search_path = os.pathsep.join(filter(None, [*shipped, given.get("PYTHONPATH")]))
+    context.environment = given | {"PYTHONPATH": search_path}
+    try:
+        spark.dataSource.register(_ManifestSource)
+    finally:
+        context.environment = given
+
+
 class _ManifestSource(DataSource):
     @classmethod
     def name(cls) -> str:

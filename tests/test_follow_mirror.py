@@ -1,5 +1,8 @@
 """Following a mirror whose manifests grow, across stops at any point."""
 
+import os
+import subprocess
+import sys
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -17,6 +20,23 @@ from tests.fakes import CallLog, WatchedMirror
 MONTHS = [(2025, 3), (2025, 4)]
 NAMESAKE = f"elsewhere/{archive_path(2)}"
 
+PRINT_MANIFEST = """
+import sys
+
+sys.path.insert(0, sys.argv[1])
+from newsmill.session import build_session
+from newsmill.sources.manifest_stream import stream_manifests
+
+spark = build_session({"spark.master": "local[1]", "spark.checkpoint.dir": "shared"})
+environment = dict(spark.sparkContext.environment)
+lines = stream_manifests(spark, "mirror", [(2025, 3)])
+assert spark.sparkContext.environment == environment
+query = lines.writeStream.start(format="memory", queryName="lines", checkpointLocation="progress")
+query.processAllAvailable()
+query.stop()
+print([tuple(row) for row in spark.table("lines").collect()])
+"""
+
 
 @pytest.fixture
 def settings(tmp_path):
@@ -88,6 +108,15 @@ def test_a_stop_loses_and_doubles_nothing(spark, settings, tmp_path, monkeypatch
     assert len(downloads(settings)) == fetched
 
 
+def test_manifests_are_followed_where_the_package_is_not_installed(tmp_path):
+    put_manifest(tmp_path / "mirror", ["a", "b"])
+    command = [sys.executable, "-c", PRINT_MANIFEST, Path(__file__).parent.parent]
+    bare = os.environ | {"PYTHONPATH": ""}
+    job = subprocess.run(command, cwd=tmp_path, env=bare, capture_output=True, timeout=300)
+    assert job.returncode == 0, job.stderr.decode()[-2000:]
+    assert b"[('a', 2025, 3), ('b', 2025, 3)]" in job.stdout.splitlines()
+
+
 def test_offsets_name_only_the_manifests_that_changed(tmp_path):
     reader = _ManifestReader(FolderMirror(f"file:{tmp_path}"), {(2024, 12)}, onwards=True)
     today = datetime.now(UTC)
