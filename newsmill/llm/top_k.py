@@ -32,6 +32,10 @@ _QUERIES_PER_STEP = 128
 _CANDIDATES_PER_STEP = 2048
 # Pairs are kept as a matrix until fewer than this share of them survives.
 _SPARSE_SHARE = 1 / 32
+# Copying the matrix pays once no more than this share of its candidates survives.
+_COMPACT_SHARE = 1 / 2
+# Below this norm all sums in a bound are integers under 2**24, which are exact in 32-bit floats.
+_SHORT_NORM = 2048
 _PASS_GROWTH = 8
 _LONG = np.iinfo(np.int64)
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
@@ -117,24 +121,29 @@ class _Vectors:
 
     Attributes:
         exact: The components, one row per vector.
-        vertical: The same as floats, indexed by block of dimensions, vector and dimension.
-        mass: For each block and vector, the norm of its components from that block on.
+        vertical: The same as floats, indexed by block of dimensions, vector and dimension. Two
+            values follow each block, both rounded up: the norm that remains after it, and that
+            which remained after the block before it, if there is one.
+        norms: The norm of each vector.
     """
 
     ids: np.ndarray
     exact: np.ndarray
     vertical: np.ndarray
-    mass: np.ndarray
+    norms: np.ndarray
 
     @classmethod
     def of(cls, ids: np.ndarray, exact: np.ndarray) -> "_Vectors":
         blocks = exact.reshape(len(ids), -1, BLOCK_DIMENSIONS).transpose(1, 0, 2)
-        vertical = np.ascontiguousarray(blocks, float)
-        energy = np.vstack([(vertical**2).sum(axis=2), np.zeros(len(ids))])
-        return cls(ids, exact, vertical, np.sqrt(np.cumsum(energy[::-1], axis=0)[::-1]))
+        vertical = np.zeros((len(blocks), len(ids), BLOCK_DIMENSIONS + 2))
+        vertical[:, :, :BLOCK_DIMENSIONS] = blocks
+        mass = np.sqrt(np.cumsum((vertical**2).sum(axis=2)[::-1], axis=0)[::-1])
+        vertical[:-1, :, -2] = vertical[1:, :, -1] = np.ceil(mass[1:])
+        kind = np.float32 if mass[0].max() < _SHORT_NORM else np.float64
+        return cls(ids, exact, vertical.astype(kind, copy=False), mass[0])
 
     def __getitem__(self, run: slice) -> "_Vectors":
-        return _Vectors(self.ids[run], self.exact[run], self.vertical[:, run], self.mass[:, run])
+        return _Vectors(self.ids[run], self.exact[run], self.vertical[:, run], self.norms[run])
 
 
 @dataclass(frozen=True)
@@ -222,33 +231,37 @@ def _search(
 def _survivors(queries: _Vectors, candidates: _Vectors, needed: np.ndarray) -> list[np.ndarray]:
     """The positions of the pairs whose score may be what the query ``needed``, or more."""
     # The allowance for rounding can only let a pair through that the exact score then turns away.
-    needed = needed - 1e-11 * queries.mass[0] * candidates.mass[0].max()
-    blocks = iter(range(len(queries.vertical)))
+    needed = needed - 1e-11 * len(queries.vertical) * queries.norms * candidates.norms.max()
+    needed = needed.astype(np.result_type(queries.vertical, candidates.vertical))
+    # One product adds a block's score, and swaps the old bound on the rest for the new one.
+    terms = queries.vertical.copy()
+    terms[:, :, -1] *= -1
+    blocks = iter(range(len(terms)))
     live = np.arange(len(candidates.ids))
-    partial = np.zeros((len(queries.ids), len(live)))
     for block in blocks:
-        partial += queries.vertical[block] @ candidates.vertical[block, live].T
-        remaining = np.outer(queries.mass[block + 1], candidates.mass[block + 1, live])
-        alive = partial + remaining >= needed[:, None]
-        if not (wanted := alive.any(axis=0)).all():
-            live, partial, alive = live[wanted], partial[:, wanted], alive[:, wanted]
+        factors = terms[block], candidates.vertical[block].take(live, axis=0).T
+        if block == 0:
+            bound = np.matmul(*factors)
+        else:
+            bound += np.matmul(*factors)
+        alive = bound >= needed[:, None]
+        if len(wanted := np.flatnonzero(alive.any(axis=0))) <= _COMPACT_SHARE * len(live):
+            live, bound, alive = (kept.take(wanted, axis=-1) for kept in (live, bound, alive))
         if np.count_nonzero(alive) <= _SPARSE_SHARE * alive.size:
             break
     query, column = np.nonzero(alive)
-    candidate, partial = live[column], partial[query, column]
+    candidate, bound = live[column], bound[query, column]
     for block in blocks:
-        factors = queries.vertical[block, query], candidates.vertical[block, candidate]
-        partial += np.einsum("ij,ij->i", *factors)
-        remaining = queries.mass[block + 1, query] * candidates.mass[block + 1, candidate]
-        alive = partial + remaining >= needed[query]
-        query, candidate, partial = query[alive], candidate[alive], partial[alive]
+        bound += np.einsum("ij,ij->i", terms[block, query], candidates.vertical[block, candidate])
+        alive = bound >= needed[query]
+        query, candidate, bound = query[alive], candidate[alive], bound[alive]
     return [query, candidate]
 
 
 def _exact_scores(
     queries: _Vectors, candidates: _Vectors, query: np.ndarray, candidate: np.ndarray
 ) -> np.ndarray:
-    fits = queries.mass[0].max() * candidates.mass[0].max() < _LONG.max / 2
+    fits = queries.norms.max() * candidates.norms.max() < _LONG.max / 2
     kind = np.int64 if fits else object
     scores = np.zeros(len(query), kind)
     for low in range(0, queries.exact.shape[1], BLOCK_DIMENSIONS):

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 
 import duckdb
 import numpy as np
@@ -6,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from newsmill.llm import queries
-from newsmill.llm.top_k import top_k
+from newsmill.llm.top_k import _survivors, _Vectors, top_k
 from tests.builders import put_table
 from tests.comparing import assert_same_rows
 
@@ -83,6 +84,31 @@ def test_pruning_and_blocks_lose_nothing(frame, block_values):
     assert_same_rows(found, brute_force(asked, offered, 7))
 
 
+@pytest.mark.parametrize("norms", [(2040, 2040), (2040, 10**5), (10**5, 2040), (9000, 9000)])
+@pytest.mark.parametrize("decay", [1, 6, 60])
+def test_pruning_keeps_just_the_pairs_that_reach_the_bar(norms, decay):
+    matrix = np.random.default_rng(3).normal(size=(2048, 64)) * np.geomspace(decay, 1, 64)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    asked, offered = (_Vectors.of(np.arange(2048), (matrix * n).astype(int)) for n in norms)
+    scores = asked.exact[:128] @ offered.exact.T
+    for bars in (scores.max(axis=1), scores.max(axis=1) + 1, np.sort(scores)[:, -5]):
+        found = _survivors(asked[:128], offered, bars)
+        assert np.array_equal(found, np.nonzero(scores >= bars[:, None]))
+
+
+def test_pruning_short_vectors_takes_few_bytes_for_each_pair():
+    vectors = _Vectors.of(np.arange(2048), np.random.default_rng(4).integers(-60, 61, (2048, 64)))
+    bars = np.sort(vectors.exact[:128] @ vectors.exact.T)[:, -5]
+    tracemalloc.start()
+    try:
+        _survivors(vectors[:128], vectors, bars)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # The time of a large search goes into passes over these bytes.
+    assert peak < 12 * 128 * 2048
+
+
 def test_scores_beyond_the_precision_of_doubles_are_exact(frame):
     offered = [(n, [2**30, n % 50]) for n in range(200)] + [(900, [2**60, 0])]
     asked = [(49, [2**30, 1])]
