@@ -1,12 +1,14 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
 
-from newsmill.session import build_session
+from newsmill.session import build_session, default_options
 from newsmill.settings import Settings
 from newsmill.sources.tables import SCHEMAS
+from newsmill.workspace import shared_folder
 from tests import fakes, odd_crawl
 from tests.brute_force.crawl import Crawl
 from tests.builders import arrow_table, put_table
@@ -68,6 +70,24 @@ def crawl(request, spark, data_root, tmp_path_factory):
     return Crawl(folder)
 
 
+@pytest.fixture
+def share_remotely(spark, tmp_path):
+    """Puts the shared folder in ``tmp_path``, by an address that only Spark can resolve.
+
+    The scheme is ``viewfs``, or the made-up ``vault`` for a store of which Arrow knows nothing.
+    """
+    hadoop, table = spark.sparkContext._jsc.hadoopConfiguration(), f"t{uuid.uuid4().hex}"
+    hadoop.set("fs.vault.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    hadoop.set(f"fs.viewfs.mounttable.{table}.link./scratch", tmp_path.as_uri())
+    hadoop.set("fs.viewfs.overload.scheme.target.file.impl", "org.apache.hadoop.fs.LocalFileSystem")
+    key = "spark.checkpoint.dir"
+    given = spark.conf.get(key)
+    with default_options(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        yield lambda scheme: spark.conf.set(key, f"{scheme}://{table}/scratch/not yet/made")
+        spark.conf.set(key, given)
+    shared_folder(spark)
+
+
 @pytest.fixture
 def spy(tmp_path):
     return SpyScorer(CallLog(tmp_path / "scorer-calls"))
