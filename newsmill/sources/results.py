@@ -55,7 +55,7 @@ def with_status(rows: DataFrame) -> DataFrame:
 def _check_replaceable(rows: DataFrame, path: str) -> None:
     """Spark empties the folder that it overwrites, so it may hold only an earlier result."""
     folder = storage.qualify(rows.sparkSession, path)
-    present = [name for name, _ in storage.entries(folder)]
+    present = storage.table_entries(rows.sparkSession, folder)
     if foreign := [name for name in present if not name.startswith(_TABLE_ENTRIES)]:
         raise FileExistsError(f"{path} holds {foreign[0]!r}, so it is not a table to replace")
     inputs = [storage.as_uri(unquote(file)) for file in rows.inputFiles()] if present else []
