@@ -5,34 +5,41 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 from newsmill import storage
 from newsmill.llm._batches import gathered
-from newsmill.workspace import new_folder
+from newsmill.workspace import new_folder, ship_file
 
 _ROWS_PER_READ = 256
 
 
 @dataclass(frozen=True)
 class SideTable:
-    """Parquet files in the shared workspace."""
+    """Parquet files in the shared workspace, or ``shipped`` from it if Arrow cannot open it."""
 
     files: tuple[str, ...]
+    shipped: bool = False
 
     @classmethod
     def store(cls, rows: DataFrame, purpose: str) -> "SideTable":
         """Write the rows now, in few files."""
-        folder = new_folder(rows.sparkSession, purpose)
+        spark = rows.sparkSession
+        folder = new_folder(spark, purpose)
         rows.hint("rebalance").write.parquet(folder)
-        names = sorted(name for name, _ in storage.entries(folder) if name.startswith("part-"))
-        return cls(tuple(f"{folder}/{name}" for name in names))
+        names = sorted(storage.table_entries(spark, folder))
+        files = tuple(f"{folder}/{name}" for name in names if name.startswith("part-"))
+        if storage.arrow_can_open(folder):
+            return cls(files)
+        return cls(tuple(ship_file(spark, file) for file in files), shipped=True)
 
     def blocks(self, block_bytes: int) -> Iterator[pa.Table]:
         """All rows, about so many bytes at a time."""
         return map(pa.Table.from_batches, gathered(self._batches(), block_bytes))
 
     def _batches(self) -> Iterator[pa.RecordBatch]:
-        for system, path in map(storage.locate, self.files):
+        for name in self.files:
+            system, path = (None, SparkFiles.get(name)) if self.shipped else storage.locate(name)
             with pq.ParquetFile(path, filesystem=system, buffer_size=storage.BLOCK_BYTES) as file:
                 yield from file.iter_batches(_ROWS_PER_READ, use_threads=False)
