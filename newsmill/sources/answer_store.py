@@ -32,7 +32,8 @@ class AnswerStore:
         If it has done so twice, the first answer counts. Only the scorer's own folder is read, and
         for a small run that is not even shuffled.
         """
-        folders = filter(storage.exists, [self._folder(scorer)])
+        folder = self._folder(scorer)
+        folders = [folder] if storage.table_exists(self.spark, folder) else []
         stored = self.spark.read.schema(_SCHEMA).parquet(*folders)
         wanted = broadcast_if_few(prompts.select("prompt_sha256"))
         first = F.min(F.struct("answered_at", "answer"))["answer"].alias("answer")
