@@ -4,13 +4,13 @@ import hashlib
 import json
 import string
 import zlib
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 
 from newsmill import storage
 from newsmill.scorers import Model, Scorer, prompt_text
@@ -57,12 +57,12 @@ class WordModel:
 
     def save(self, folder: str) -> "TrainedScorer":
         """Write the model into a folder, given as a URI, and return a scorer that uses it."""
-        draft = storage.unique_name(folder, "_draft")
-        storage.create_folder(folder)
-        with storage.create_file(draft) as file:
-            file.write(json.dumps(asdict(self)).encode())
-        storage.publish(draft, f"{folder}/model.json")
-        return TrainedScorer(folder)
+        target, content = f"{folder}/model.json", json.dumps(asdict(self)).encode()
+        if storage.arrow_can_open(folder):
+            storage.write_whole(target, content)
+            return TrainedScorer(folder)
+        storage.write_through_spark(SparkSession.active(), target, content)
+        return TrainedScorer(folder, content)
 
     @cached_property
     def _known_slots(self) -> pa.Array:
@@ -77,14 +77,15 @@ class WordModel:
 class TrainedScorer(Scorer):
     """Answers with the :class:`WordModel` saved in ``folder``, a URI that executors can read.
 
+    Where Arrow cannot open the folder, the scorer carries the saved file's ``content`` with it.
     No two of these compare equal, so a worker never keeps a model that has been retrained.
     """
 
     folder: str
+    content: bytes | None = field(default=None, repr=False)
 
     def load(self) -> Model:
-        with storage.open_file(f"{self.folder}/model.json") as file:
-            model = WordModel(**json.loads(file.read()))
+        model = WordModel(**json.loads(self._saved()))
 
         def answer(prompts: list[str]) -> list[str]:
             texts = pa.array([prompt_text(prompt) for prompt in prompts])
@@ -93,8 +94,13 @@ class TrainedScorer(Scorer):
         return answer
 
     def identity(self) -> str:
+        return f"word model {hashlib.sha256(self._saved()).hexdigest()}"
+
+    def _saved(self) -> bytes:
+        if self.content is not None:
+            return self.content
         with storage.open_file(f"{self.folder}/model.json") as file:
-            return f"word model {hashlib.file_digest(file, 'sha256').hexdigest()}"
+            return file.read()
 
 
 def word_slots(texts: pa.Array, width: int) -> pa.Array:
